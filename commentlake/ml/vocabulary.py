@@ -67,10 +67,12 @@ def vocabulary_table(processed: DataFrame, stop_words: Iterable[str], size: int
     Each comment also contributes one null term, so the same pass that counts the terms counts the comments.
     """
     occurrences = _with_sorted_terms(processed, stop_words).selectExpr(
-        "inline(concat(transform(terms, (term, i) -> struct(term, NOT term <=> get(terms, i - 1) AS is_first)), "
-        "array(struct(string(NULL) AS term, true AS is_first)))) AS (term, is_first)"
+        "terms", "posexplode(array_prepend(terms, string(NULL))) AS (position, term)"
+    )
+    counts = occurrences.groupBy("term").agg(
+        F.expr("count(*) AS total_count"),
+        F.expr("count_if(position < 2 OR term != get(terms, position - 2)) AS doc_count"),
     )
-    counts = occurrences.groupBy("term").agg(F.expr("count(*) AS total_count"), F.expr("count_if(is_first) AS doc_count"))
     leaders = counts.orderBy(F.expr("term IS NOT NULL"), F.desc("total_count"), "term").limit(size + 1)
     return leaders.selectExpr(
         "term",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from commentlake.functions.times import utc_date
 from commentlake.operators import inbox
 from commentlake.operators.ranking import number_rows
+from commentlake.session import shuffle_partitions
 from commentlake.sources import folders, formats, storage
 from commentlake.sources.batches import Batch, BatchStore
 from commentlake.sources.tables import COMMENT_COLUMNS, read_table, table_path
@@ -98,9 +99,10 @@ def export_json(comments: DataFrame, root: str) -> str:
 
 
 def _load_unless(batch: Batch, read_records, files: DataFrame, loaded_snapshots: DataFrame) -> None:
-    records = read_records(files.join(loaded_snapshots, "snapshot", "left_anti").drop("snapshot"))
-    # Gathers each date into few files, and lets adaptive execution split a date that is too large for one task.
-    batch.write_screened(records.hint("rebalance", "snapshot_date"), partition_by=["snapshot_date"])
+    wanted = files.join(loaded_snapshots, "snapshot", "left_anti").drop("snapshot")
+    # Ranges gather a quiet date into one file and spread a busy one over many tasks.
+    by_date = wanted.repartitionByRange(shuffle_partitions(batch.spark), "snapshot_date", "inbox_id")
+    batch.write_screened(read_records(by_date), partition_by=["snapshot_date"])
 
 
 def _file_statuses(batch: Batch, files: DataFrame, skipped: DataFrame) -> DataFrame:

@@ -26,6 +26,11 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("commentlake").config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. Naming it in a repartition keeps Spark from merging small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run a few independent Spark actions at once, so that one's stragglers do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

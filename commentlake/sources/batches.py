@@ -48,7 +48,7 @@ class BatchStore:
 
     def holds(self, name: str) -> bool:
         """Whether a batch of this name has been finished."""
-        return storage.exists(self.spark, f"{self.root}/batch=????????-{_checked(name)}")
+        return storage.matches_any(self.spark, f"{self.root}/batch=????????-{_checked(name)}")
 
     @contextmanager
     def new_batch(self, name: str = "load") -> Iterator[Batch]:
@@ -114,6 +114,6 @@ def _checked(name: str) -> str:
 
 
 def _read(spark: SparkSession, base: str, pattern: str, schema: str) -> DataFrame:
-    if not storage.exists(spark, f"{base}/{pattern}"):
+    if not storage.matches_any(spark, f"{base}/{pattern}"):
         return empty_table(spark, schema)
     return spark.read.schema(schema).option("basePath", base).parquet(f"{base}/{pattern}").drop("batch", "table")

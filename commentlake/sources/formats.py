@@ -13,13 +13,20 @@ from commentlake.sources.tables import COUNT_COLUMNS, require_columns
 ROWS_PER_CSV_FILE = 500_000
 
 # RFC 4180: quotes are doubled, backslashes are ordinary, and white space belongs to the field.
-_CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+_UTC_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"}
 
 
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write UTF-8 CSV files with a header. Null and the empty string both become an empty field."""
-    writer = rows.write.options(**_CSV_DIALECT, lineSep="\n", emptyValue="", maxRecordsPerFile=ROWS_PER_CSV_FILE)
-    writer.partitionBy(*partition_by).csv(folder)
+    writer = rows.write.options(**_CSV_DIALECT, **_UTC_TIMES, lineSep="\n", emptyValue="")
+    writer.option("maxRecordsPerFile", ROWS_PER_CSV_FILE).partitionBy(*partition_by).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -29,7 +36,7 @@ def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 def write_json_lines(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write UTF-8 files of one JSON object per line, with every key present and non-ASCII text as it is."""
-    rows.write.option("ignoreNullFields", False).partitionBy(*partition_by).json(folder)
+    rows.write.options(**_UTC_TIMES, ignoreNullFields=False).partitionBy(*partition_by).json(folder)
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -45,11 +52,12 @@ def read_comments(spark: SparkSession, location: str, required: Iterable[str]) -
     if not storage.exists(spark, location):
         raise FileNotFoundError(f"There is no table at {location}")
     if location.endswith(".csv"):
-        rows = spark.read.options(**_CSV_DIALECT, multiLine=True).csv(location)
+        header = spark.read.options(**_CSV_DIALECT).csv(storage.literal(location)).schema
+        rows = spark.read.schema(header).options(**_CSV_DIALECT, multiLine=True).csv(storage.literal(location))
         counts = [name for name in COUNT_COLUMNS if name in rows.columns]
         rows = rows.withColumns({name: F.expr(whole_number(name, allow_point_zero=True)) for name in counts})
     else:
-        rows = spark.read.parquet(location)
+        rows = spark.read.parquet(storage.literal(location))
     require_columns(rows, required)
     if "row_id" in rows.columns:
         return rows

@@ -17,12 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 from commentlake.session import run_together
 
 
-def exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether a path, which may hold wildcards, names any file or folder."""
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path with wildcards names any file or folder."""
     file_system, path = _resolve(spark, pattern)
     return bool(file_system.globStatus(path))
 
 
+def literal(location: str) -> str:
+    """``location`` for Spark's readers, which would take brackets and the like for wildcards."""
+    return re.sub(r"[*?\[\]{}]", r"\\\g<0>", location)
+
+
 def absolute(spark: SparkSession, location: str) -> str:
     """``location`` with its scheme and from the root of its file system."""
     file_system, path = _resolve(spark, location)

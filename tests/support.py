@@ -2,12 +2,20 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
+from unittest.mock import patch
 
 import duckdb
+import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from commentlake.sources import storage
 from commentlake.sources.tables import SCHEMAS, table_path
 
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "array<int>": "INTEGER[]"}
@@ -23,9 +31,16 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def frame(spark: SparkSession, rows: Iterable[Mapping | tuple], schema: str) -> DataFrame:
+    """Rows as a table inside the JVM, which is far quicker to query than one that Python workers supply."""
+    fields = StructType.fromDDL(schema)
+    named = [row if isinstance(row, Mapping) else dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+
+
 def table(spark: SparkSession, name: str, rows: Iterable[Mapping | tuple]) -> DataFrame:
     """Rows with the declared schema of the source table ``name``; keys that a row lacks are null."""
-    return spark.createDataFrame(list(rows), SCHEMAS[name])
+    return frame(spark, rows, SCHEMAS[name])
 
 
 def raw_comments(spark: SparkSession, *rows: Mapping) -> DataFrame:
@@ -42,7 +57,7 @@ def values(result: DataFrame, *columns: str) -> list[tuple]:
 
 def evaluate(spark: SparkSession, expression: str, texts: Iterable[str | None]) -> list:
     """The value of a SQL expression over the column ``text`` for each of ``texts``."""
-    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    rows = frame(spark, enumerate(texts), "n int, text string")
     return [value for _, value in values(rows, "n", expression)]
 
 
@@ -72,6 +87,37 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     assert_same_rows(values(result), expected.fetchall())
 
 
+@contextmanager
+def stopped_before_publishing(after: int = 0) -> Iterator[None]:
+    """Expect the enclosed job to be stopped once it has written, but not published, its output number ``after + 1``."""
+    publishing, published = storage.publishing, count()
+
+    @contextmanager
+    def stopping(spark: SparkSession, folder: str) -> Iterator[str]:
+        with publishing(spark, folder) as staging:
+            yield staging
+            if next(published) == after:
+                raise InterruptedError("stopped by the test")
+
+    with patch.object(storage, "publishing", stopping), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+@contextmanager
+def stopped_after_publishing() -> Iterator[None]:
+    """Expect the enclosed job to be stopped right after it has published its first output."""
+    publishing = storage.publishing
+
+    @contextmanager
+    def stopping(spark: SparkSession, folder: str) -> Iterator[str]:
+        with publishing(spark, folder) as staging:
+            yield staging
+        raise InterruptedError("stopped by the test")
+
+    with patch.object(storage, "publishing", stopping), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def plan_of(result: DataFrame) -> str:
     """The text of the physical plan."""
     return result._jdf.queryExecution().executedPlan().toString()
