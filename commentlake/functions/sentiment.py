@@ -12,8 +12,9 @@ def score(text: str, whole_words: bool = False) -> str:
 
     A word is found anywhere, so "loved" counts and so does "whatever". With ``whole_words`` it must stand alone.
     """
-    edge = " " if whole_words else ""
-    haystack = f"concat(' ', lower(coalesce({text}, '')), ' ')"
+    edge, haystack = "", f"lower(coalesce({text}, ''))"
+    if whole_words:
+        edge, haystack = " ", f"concat(' ', {haystack}, ' ')"
 
     def found(words: tuple[str, ...]) -> str:
         return " + ".join(f"int(contains({haystack}, '{edge}{word}{edge}'))" for word in words)

@@ -5,11 +5,15 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
-from commentlake.sources.tables import read_table
+from commentlake.sources.tables import table_path
 
 # The lexicon travels inside query plans. Its size depends on the language, not on the number of comments.
 MAX_ENTRIES = 500_000
 
+# The three tables are read in one scan; each leaves the columns of the others null.
+_TABLES = ("stop_words", "noun_lemmas", "emoji_ranges")
+_ENTRY_SCHEMA = "word string, list_name string, lemma string, first_code bigint, last_code bigint"
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -22,16 +26,14 @@ class Lexicon:
 
 
 def load_lexicon(spark: SparkSession, folder: str) -> Lexicon:
-    """Read the ``stop_words``, ``noun_lemmas`` and ``emoji_ranges`` tables of ``folder`` in one small job."""
-    stop_words = read_table(spark, folder, "stop_words").selectExpr("list_name", "word", "NULL")
-    lemmas = read_table(spark, folder, "noun_lemmas").selectExpr("'lemma'", "word", "lemma")
-    emoji = read_table(spark, folder, "emoji_ranges").selectExpr("'emoji'", "string(first_code)", "string(last_code)")
-    entries = stop_words.union(lemmas).union(emoji).coalesce(1).take(MAX_ENTRIES + 1)
+    """Read the ``stop_words``, ``noun_lemmas`` and ``emoji_ranges`` tables of ``folder``."""
+    scan = spark.read.schema(_ENTRY_SCHEMA).parquet(*(table_path(folder, name) for name in _TABLES))
+    entries = scan.coalesce(1).take(MAX_ENTRIES + 1)
     if len(entries) > MAX_ENTRIES:
         raise ValueError(f"The lexicon in {folder} has more than {MAX_ENTRIES:,} entries")
     return Lexicon(
-        cleaning_stop_words=frozenset(word for kind, word, _ in entries if kind == "cleaning"),
-        feature_stop_words=frozenset(word for kind, word, _ in entries if kind == "features"),
-        lemmas={word: lemma for kind, word, lemma in entries if kind == "lemma"},
-        emoji_ranges=tuple(sorted((int(first), int(last)) for kind, first, last in entries if kind == "emoji")),
+        cleaning_stop_words=frozenset(row.word for row in entries if row.list_name == "cleaning"),
+        feature_stop_words=frozenset(row.word for row in entries if row.list_name == "features"),
+        lemmas={row.word: row.lemma for row in entries if row.lemma is not None},
+        emoji_ranges=tuple(sorted((row.first_code, row.last_code) for row in entries if row.first_code is not None)),
     )

@@ -60,7 +60,8 @@ def _walk_by_doubling(pages: DataFrame) -> DataFrame:
     pages on, with the comments passed on the way. Jumping from all placed pages places the next ``stride`` pages.
     """
     answers = pages.selectExpr(*FETCH, "page_token AS next_token", "page_id AS target")
-    jumps = pages.join(answers, [*FETCH, "next_token"]).selectExpr("page_id", "target", "comments AS passed")
+    linked = lookup_join(pages, answers, [*FETCH, "next_token"], "inner", spread_by="page_id")
+    jumps = linked.selectExpr("page_id", "target", "comments AS passed")
     placed = pages.where("page_token IS NULL").selectExpr("page_id", "1 AS page_no", "0L AS comments_before")
     stride = 1
     while not placed.where(f"page_no = {stride}").isEmpty():

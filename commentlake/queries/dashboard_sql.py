@@ -39,7 +39,8 @@ WHERE sentiment <> 'neutral' AND published_day BETWEEN DATE '2026-03-10' AND DAT
 FILTERED_INSIGHTS_REPORT = f"SELECT {_HEADLINE}, {_SPAN} FROM ({FILTER_COMMENTS})"
 
 KPIS_BY_FILTER = f"""
-SELECT video_id, published_day, sentiment, {_HEADLINE} FROM ({_DATED}) GROUP BY CUBE (video_id, published_day, sentiment)"""
+SELECT video_id, published_day, sentiment, {_HEADLINE} FROM ({_DATED})
+GROUP BY CUBE (video_id, published_day, sentiment) HAVING count(*) > 0"""
 
 SENTIMENT_BREAKDOWN = f"""
 SELECT sentiment, count(row_id) AS comments, coalesce(100 * comments / nullif(sum(comments) OVER (), 0), 0) AS percentage

@@ -9,13 +9,13 @@ from commentlake.operators import answers, ingest, paging, search
 from commentlake.plans import end_to_end, ingestion
 from commentlake.queries.inputs import AS_OF, raw
 from commentlake.sources.storage import scratch_folder
-from commentlake.sources.tables import read_table
+from commentlake.sources.tables import read_table, spread
 
 
 def video_search(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The 50 newest catalog videos of the last 60 days for each keyword that was searched."""
     keywords = read_table(spark, sf_dir, "search_runs")
-    return search.search_videos(keywords, read_table(spark, sf_dir, "video_catalog"), as_of)
+    return search.search_videos(keywords, spread(read_table(spark, sf_dir, "video_catalog")), as_of)
 
 
 def search_video_ids(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -134,8 +134,10 @@ def test_ingestion_writes_each_snapshot_once(spark, tmp_path, folder):
     assert values(stored, "row_no", "text", "view_count") == list(zip(range(1, 6), texts, [0, 70, 70, 70, 0]))
 
     land(spark, landing, 2, "ac/dc: live?")
+    land(spark, landing, 3, "very long " * 40)
     for _ in range(2):
-        assert values(ingestion.ingest_runs(spark, landing, folder).groupBy("run_id").count()) == [(1, 5), (2, 5)]
+        stored = ingestion.ingest_runs(spark, landing, folder)
+        assert values(stored.groupBy("run_id").count()) == [(1, 5), (2, 5), (3, 5)]
 
     snapshot = "batch=*/{0}/snapshot_name=comments_phone_update_20260305_120000/*/*.{0}"
     csv_files, json_files = (sorted(Path(folder).glob(snapshot.format(form))) for form in ("csv", "json"))
