@@ -8,7 +8,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commentlake.lexicon import load_lexicon
+from commentlake.lexicon import BASIC_ENGLISH, Lexicon, load_lexicon
 from commentlake.ml.classifiers import CLASSIFIERS, FOREST_DEPTH
 from commentlake.ml.lstm import LSTM
 from commentlake.operators.filters import CommentFilter
@@ -38,7 +38,7 @@ _ARGUMENTS = {
     "--input": {"required": True, "help": "table, CSV file or folder to read"},
     "--processed": {"required": True, "help": "a processed table, or a folder of runs of which the newest is taken"},
     "--output": {"required": True, "help": "location to write to"},
-    "--lexicon": {"required": True, "help": "folder of the tables stop_words, noun_lemmas and emoji_ranges"},
+    "--lexicon": {"help": "folder of stop_words, noun_lemmas and emoji_ranges; by default basic English lists"},
     "--models": {"default": "models", "help": "folder of saved models"},
     "--keyword": {"default": "all", "help": "names the processed table"},
     "--snapshot": {"help": "file_path of the snapshot to take in place of the latest"},
@@ -67,7 +67,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _answers_to_stats(spark: SparkSession, args: Namespace) -> None:
     """Run ingestion, preprocessing and per-video statistics, resuming after a stop."""
-    end_to_end.answers_to_video_stats(spark, args.tables, args.output, load_lexicon(spark, args.lexicon))
+    end_to_end.answers_to_video_stats(spark, args.tables, args.output, _lexicon(spark, args))
 
 
 def _import_folder(spark: SparkSession, args: Namespace) -> None:
@@ -88,7 +88,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _preprocess(spark: SparkSession, args: Namespace) -> None:
     """Deduplicate and clean a raw table or CSV file."""
-    lexicon = load_lexicon(spark, args.lexicon)
+    lexicon = _lexicon(spark, args)
     run = preprocessing.preprocess_table(spark, args.input, args.output, lexicon, args.keyword, args.decode_html)
     print(run.location)
 
@@ -96,14 +96,14 @@ def _preprocess(spark: SparkSession, args: Namespace) -> None:
 def _preprocess_snapshot(spark: SparkSession, args: Namespace) -> None:
     """Deduplicate and clean the latest snapshot, or a chosen one."""
     listing, raw = (read_table(spark, args.tables, name) for name in ("snapshot_files", "raw_comments"))
-    lexicon = load_lexicon(spark, args.lexicon)
+    lexicon = _lexicon(spark, args)
     print(preprocessing.preprocess_snapshot(listing, raw, args.output, lexicon, args.keyword, args.snapshot).location)
 
 
 def _preprocess_backlog(spark: SparkSession, args: Namespace) -> None:
     """Deduplicate and clean every snapshot that is not done yet, each on its own."""
     raw = read_table(spark, args.tables, "raw_comments")
-    preprocessing.preprocess_backlog(raw, args.output, load_lexicon(spark, args.lexicon))
+    preprocessing.preprocess_backlog(raw, args.output, _lexicon(spark, args))
 
 
 def _deliver(spark: SparkSession, args: Namespace) -> None:
@@ -112,7 +112,7 @@ def _deliver(spark: SparkSession, args: Namespace) -> None:
     if args.into == "comments":
         incremental.CurrentComments(spark, args.output).merge(delivery)
     elif args.into == "processed":
-        incremental.ProcessedComments(spark, args.output, load_lexicon(spark, args.lexicon)).add(delivery, args.number)
+        incremental.ProcessedComments(spark, args.output, _lexicon(spark, args)).add(delivery, args.number)
     else:
         incremental.VideoEngagement(spark, args.output).refresh(delivery, f"delivery-{args.number}")
 
@@ -128,6 +128,11 @@ def _advanced(spark: SparkSession, args: Namespace) -> None:
     print(reports.write_advanced(_processed(spark, args), args.output).folder)
 
 
+def _filter_lookup(spark: SparkSession, args: Namespace) -> None:
+    """Write the headline figures for every choice of video, day and sentiment."""
+    print(reports.write_filter_lookup(_processed(spark, args), args.output).folder)
+
+
 def _explore(spark: SparkSession, args: Namespace) -> None:
     """Write the catalog of snapshot files."""
     listing, raw = (read_table(spark, args.tables, name) for name in ("snapshot_files", "raw_comments"))
@@ -137,7 +142,7 @@ def _explore(spark: SparkSession, args: Namespace) -> None:
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train and compare sentiment models, and save the best."""
     options = training.TrainingOptions(args.compare, args.fit_on_train_only, args.forest_depth)
-    lexicon = load_lexicon(spark, args.lexicon)
+    lexicon = _lexicon(spark, args)
     training.train_on_latest(spark, args.processed, args.models, lexicon, options).comparison().show()
 
 
@@ -148,14 +153,14 @@ def _predict(spark: SparkSession, args: Namespace) -> None:
 
 def _analyze(spark: SparkSession, args: Namespace) -> None:
     """Judge the table typed_texts by the saved model, or by the word rule if there is none."""
-    texts, lexicon = read_table(spark, args.tables, "typed_texts"), load_lexicon(spark, args.lexicon)
+    texts, lexicon = read_table(spark, args.tables, "typed_texts"), _lexicon(spark, args)
     storage.publish_table(prediction.analyze_texts(texts, lexicon, args.models).verdicts, args.output)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a stored table current as Parquet files land in the input folder."""
     rows = read_table_stream(spark, args.input, _STREAM_SOURCES[args.stream])
-    lexicon = load_lexicon(spark, args.lexicon)
+    lexicon = _lexicon(spark, args)
     start, *needs = {
         "pages": [jobs.start_page_flattening],
         "clean": [jobs.start_cleaning, lexicon],
@@ -172,6 +177,10 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     storage.publish_table(QUERIES[args.query](spark, args.tables), args.output).show()
 
 
+def _lexicon(spark: SparkSession, args: Namespace) -> Lexicon:
+    return load_lexicon(spark, args.lexicon) if args.lexicon else BASIC_ENGLISH
+
+
 def _processed(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_comments(spark, preprocessing.latest_processed(spark, args.processed), required=["cleaned_text"])
 
@@ -188,6 +197,7 @@ _COMMANDS = {
     "deliver": (_deliver, "--input --output --lexicon --into --number"),
     "insights": (_insights, "--processed --output --sentiments --videos --first-day --last-day"),
     "advanced": (_advanced, "--processed --output"),
+    "filter-lookup": (_filter_lookup, "--processed --output"),
     "explore": (_explore, "--tables --output --as-of"),
     "train": (_train, "--processed --models --lexicon --compare --fit-on-train-only --forest-depth"),
     "predict": (_predict, "--processed --models"),

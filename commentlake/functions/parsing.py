@@ -46,4 +46,4 @@ def csv_is_unclosed(field: str) -> str:
 def csv_value(field: str) -> str:
     """The text that a field stands for; null if it is empty."""
     unquoted = rf"""replace(regexp_replace({field}, r'\A"({_QUOTED})"', '$1'), '""', '"')"""
-    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN startswith({field}, '"') THEN {unquoted} ELSE {field} END"""
+    return f"""if({field} IN ('', '""'), NULL, if(startswith({field}, '"'), {unquoted}, {field}))"""

@@ -14,6 +14,25 @@ MAX_ENTRIES = 500_000
 _TABLES = ("stop_words", "noun_lemmas", "emoji_ranges")
 _ENTRY_SCHEMA = "word string, list_name string, lemma string, first_code bigint, last_code bigint"
 
+# Common English function words of three or more letters. Cleaning drops shorter words anyway.
+_ENGLISH_STOP_WORDS = """
+    about above after again against ain all and any are aren because been before being below between both but can
+    couldn did didn does doesn doing don down during each few for from further had hadn has hasn have haven having her
+    here hers herself him himself his how into isn its itself just mightn more most mustn myself needn nor not now off
+    once only other our ours ourselves out over own same shan she should shouldn some such than that the their theirs
+    them themselves then there these they this those through too under until very was wasn were weren what when where
+    which while who whom why will with won wouldn you your yours yourself yourselves"""
+
+# The Unicode blocks that hold nearly all emoji, with the joiner, variation selectors and tags that combine them.
+_EMOJI_BLOCKS = (
+    (0x200D, 0x200D),
+    (0x2600, 0x27BF),
+    (0x2B00, 0x2BFF),
+    (0xFE0E, 0xFE0F),
+    (0x1F000, 0x1FAFF),
+    (0xE0020, 0xE007F),
+)
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -25,6 +44,10 @@ class Lexicon:
     emoji_ranges: tuple[tuple[int, int], ...] = ()
 
 
+# For getting started without lexicon tables. It knows no base forms, so nouns stay as they are written.
+BASIC_ENGLISH = Lexicon(cleaning_stop_words=frozenset(_ENGLISH_STOP_WORDS.split()), emoji_ranges=_EMOJI_BLOCKS)
+
+
 def load_lexicon(spark: SparkSession, folder: str) -> Lexicon:
     """Read the ``stop_words``, ``noun_lemmas`` and ``emoji_ranges`` tables of ``folder``."""
     scan = spark.read.schema(_ENTRY_SCHEMA).parquet(*(table_path(folder, name) for name in _TABLES))

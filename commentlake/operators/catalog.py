@@ -21,7 +21,8 @@ def latest_files(files: DataFrame) -> DataFrame:
         inline(array(
             struct('modified' AS chosen_by, true AS applies, modified_at AS by_time, '' AS by_stamp),
             struct('name' AS chosen_by, is_snapshot AS applies, NULL AS by_time, '' AS by_stamp),
-            struct('stamp' AS chosen_by, is_snapshot AND stamp != '' AS applies, NULL AS by_time, stamp AS by_stamp)))"""
+            struct('stamp' AS chosen_by, is_snapshot AND stamp != '' AS applies, NULL AS by_time, stamp AS by_stamp)
+        ))"""
     candidates = files.where(_IS_TOP_LEVEL_CSV).selectExpr(
         "*",
         "startswith(file_path, 'comments_') AS is_snapshot",
@@ -64,6 +65,7 @@ def files_by_date(files: DataFrame, as_of: datetime) -> DataFrame:
             F.expr("min_by(file_path, struct(-unix_micros(modified_at), file_path)) AS newest_path"),
         )
     )
+    # This window holds one row per calendar day.
     place = "row_number() OVER (ORDER BY modified_day DESC) AS place"
     return days.selectExpr("modified_day", place, "files", "recent_files", "newest_path")
 

@@ -115,5 +115,6 @@ def _tallies() -> list[Column]:
 
 def _headline_figures() -> list[Column]:
     """The headline from :func:`_tallies` that hold one row per video."""
-    figures = "coalesce(sum(comments), 0) AS total_comments", "count(*) AS unique_videos", _TOTAL_LIKES, _SENTIMENT_SCORE
+    counts = "coalesce(sum(comments), 0) AS total_comments", "count(*) AS unique_videos"
+    figures = *counts, _TOTAL_LIKES, _SENTIMENT_SCORE
     return [F.expr(figure) for figure in figures]

@@ -41,7 +41,8 @@ def number_rows(rows: DataFrame, order: str, rank: str = "place") -> DataFrame:
     """
     columns = _sort_columns(order)
     ranges = rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
-    stored = materialize(ranges.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id"))
+    positions = "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id"
+    stored = materialize(ranges.selectExpr("*", *positions))
     sizes = stored.groupBy("_range").agg(F.expr("count(*) AS size"), F.expr("min(_id) AS first_id"))
     offsets = sizes.selectExpr("_range", "sum(size) OVER (ORDER BY _range) - size - first_id + 1 AS _offset")
     # There is one offset per shuffle partition, however many rows the table has.

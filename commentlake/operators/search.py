@@ -3,7 +3,6 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from commentlake.functions.times import time_literal
 from commentlake.operators.joins import lookup_join

@@ -13,7 +13,8 @@ from commentlake.sources.storage import materialize
 # A frequent-items sketch of this size is off by at most 3.5 / 16,384 of the words it has seen.
 TRACKED_WORDS = 10_000
 
-_MOST_FREQUENT = "frequency DESC, first_seen"
+_THEN_FIRST_SEEN = "frequency DESC, first_seen"
+_THEN_BY_WORD = "frequency DESC, word"
 
 
 def top_words(processed: DataFrame, limit: int = 20, by: Sequence[str] = ()) -> DataFrame:
@@ -25,7 +26,7 @@ def top_words(processed: DataFrame, limit: int = 20, by: Sequence[str] = ()) ->
         .groupBy(*by, "word")
         .agg(F.expr("count(*) AS frequency"), F.expr("min(row_start + position) AS first_seen"))
     )
-    leaders = top_per_group(counts, by, _MOST_FREQUENT, limit) if by else top(counts, _MOST_FREQUENT, limit)
+    leaders = top_per_group(counts, by, _THEN_FIRST_SEEN, limit) if by else top(counts, _THEN_FIRST_SEEN, limit)
     return leaders.select(*by, "word", "place", "frequency")
 
 
@@ -46,7 +47,7 @@ def estimated_top_words(labelled: DataFrame, limit: int = 20, tracked: int = TRA
     )
     if flat:
         exact = occurrences.where(is_in("sentiment", flat)).groupBy("sentiment", "word")
-        leaders = top_per_group(exact.agg(F.expr("count(*) AS frequency")), ["sentiment"], "frequency DESC, word", limit)
+        leaders = top_per_group(exact.agg(F.expr("count(*) AS frequency")), ["sentiment"], _THEN_BY_WORD, limit)
         counts = counts.unionByName(leaders.drop("place").join(sketches.drop("leaders"), "sentiment"))
-    ranked = top_per_group(counts, ["sentiment"], "frequency DESC, word", limit)
+    ranked = top_per_group(counts, ["sentiment"], _THEN_BY_WORD, limit)
     return ranked.select("sentiment", "place", "word", "frequency", "total_words")

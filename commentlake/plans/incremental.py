@@ -4,6 +4,7 @@ A delivery writes only its own rows, and becomes visible whole or not at all.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from commentlake.lexicon import Lexicon
 from commentlake.operators import dedup
@@ -12,6 +13,7 @@ from commentlake.operators.joins import lookup_join, unseen
 from commentlake.operators.preprocess import clean_comments
 from commentlake.plans.preprocessing import PROCESSED_SCHEMA
 from commentlake.sources.batches import BatchStore, MergedTable
+from commentlake.sources.storage import materialize
 
 
 class CurrentComments:
@@ -45,10 +47,14 @@ class ProcessedComments:
     def add(self, delivery: DataFrame, number: int) -> None:
         """Clean and insert the texts that are not stored yet, marked with the delivery's ``number``.
 
-        Stored texts are known by their SHA-256 digest, so none of them is read or shuffled again.
+        Stored texts are known by their SHA-256 digest, so none of them is read again. The digests are first matched
+        against the delivery's, which for a small delivery takes a scan of that one column and no shuffle of it.
         """
-        first_rows = dedup.first_of_each_text(delivery).selectExpr("*", "unhex(sha2(text, 256)) AS digest")
-        new_rows = first_rows.join(self._store.read("comments", "digest binary"), "digest", "left_anti")
+        new_rows = dedup.first_of_each_text(delivery).selectExpr("*", "unhex(sha2(text, 256)) AS digest")
+        if self._store.batches():
+            offered = materialize(new_rows)
+            known = self._store.read("comments", "digest binary").join(offered, "digest", "left_semi")
+            new_rows = offered.join(known, "digest", "left_anti")
         comments = clean_comments(new_rows, self._lexicon).selectExpr("*", f"{number:d} AS delivery")
         with self._store.new_batch(f"delivery-{number}") as batch:
             batch.write({"comments": comments})
@@ -87,7 +93,7 @@ class VideoEngagement:
             .join(previous.selectExpr("video_id", "total_likes AS likes_before"), "video_id", "left")
             .selectExpr("* EXCEPT (likes_before)", "total_likes - coalesce(likes_before, 0) AS likes_change")
         )
-        kept = previous.join(touched, "video_id", "left_anti").selectExpr("* EXCEPT (likes_change)", "0L AS likes_change")
+        kept = previous.join(touched, "video_id", "left_anti").withColumn("likes_change", F.lit(0))
         with self._store.new_batch(name) as batch:
             self._versions.upsert(batch, incoming, figures=refreshed.unionByName(kept))
 

@@ -113,4 +113,4 @@ def _file_statuses(batch: Batch, files: DataFrame, skipped: DataFrame) -> DataFr
         CASE WHEN comments > 0 THEN 'loaded' WHEN is_twin THEN 'twin'
              WHEN rejected > 0 THEN 'rejected' ELSE 'empty' END AS status"""
     marked = files.join(skipped.selectExpr("file_name", "true AS is_twin"), "file_name", "left")
-    return marked.selectExpr("inbox_id", "file_name", status, "comments", "rejected").fillna(0, ["comments", "rejected"])
+    return marked.selectExpr("inbox_id", "file_name", status, "comments", "rejected").fillna(0)

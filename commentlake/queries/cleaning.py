@@ -84,7 +84,7 @@ def processed_previews(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def label_comments(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The processed comments with their word-rule sentiment and publishing time: the base of dashboards and training."""
+    """The processed comments with their sentiment and publishing time: the base of dashboards and training."""
     columns = "row_id", "video_id", "like_count", "view_count", "published_at", "cleaned_text", "score", "sentiment"
     return labelled(spark, sf_dir).select(*columns)
 

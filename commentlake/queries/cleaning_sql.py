@@ -66,7 +66,8 @@ def sentiment_of(haystack: str) -> str:
 
 def preprocessed(rows: str, group: str = "text", order: str = "row_id") -> str:
     """The first row of each ``group`` in the statement ``rows``, cleaned, unless nothing is left of it."""
-    firsts = f"FROM ({rows}) WHERE text IS NOT NULL QUALIFY row_number() OVER (PARTITION BY {group} ORDER BY {order}) = 1"
+    is_first = f"row_number() OVER (PARTITION BY {group} ORDER BY {order}) = 1"
+    firsts = f"FROM ({rows}) WHERE text IS NOT NULL QUALIFY {is_first}"
     return f"SELECT * FROM ({with_cleaned_text(firsts)}) WHERE cleaned_text <> ''"
 
 
@@ -103,7 +104,8 @@ def latest_versions(rows: str) -> str:
 LATEST_COMMENT_VERSIONS = latest_versions("raw_comments")
 
 NEWEST_COMMENTS_PER_VIDEO = f"""
-SELECT video_id, (row_number() OVER (PARTITION BY video_id ORDER BY published_at DESC NULLS LAST, row_id))::INT AS place,
+SELECT video_id,
+       (row_number() OVER (PARTITION BY video_id ORDER BY published_at DESC NULLS LAST, row_id))::INT AS place,
        row_id, author, text, like_count, published_at
 FROM (SELECT * REPLACE ({read_time("published_at")} AS published_at) FROM ({LATEST_COMMENT_VERSIONS}))
 QUALIFY place <= 100"""

@@ -8,7 +8,8 @@ _DATED = f"SELECT *, published_at::DATE AS published_day FROM ({LABEL_COMMENTS})
 _BY_SENTIMENT = ", ".join(f"count(*) FILTER (sentiment = '{name}') AS {name}" for name in ("bad", "good", "neutral"))
 _SPAN = "min(published_at)::DATE AS first_day, max(published_at)::DATE AS last_day"
 _HEADLINE = """
-count(*) AS total_comments, count(DISTINCT video_id) AS unique_videos, coalesce(sum(like_count), 0)::BIGINT AS total_likes,
+count(*) AS total_comments, count(DISTINCT video_id) AS unique_videos,
+coalesce(sum(like_count), 0)::BIGINT AS total_likes,
 avg(CASE sentiment WHEN 'good' THEN 100 WHEN 'neutral' THEN 50 ELSE 0 END) AS sentiment_score"""
 
 
@@ -43,7 +44,8 @@ SELECT video_id, published_day, sentiment, {_HEADLINE} FROM ({_DATED})
 GROUP BY CUBE (video_id, published_day, sentiment) HAVING count(*) > 0"""
 
 SENTIMENT_BREAKDOWN = f"""
-SELECT sentiment, count(row_id) AS comments, coalesce(100 * comments / nullif(sum(comments) OVER (), 0), 0) AS percentage
+SELECT sentiment, count(row_id) AS comments,
+       coalesce(100 * comments / nullif(sum(comments) OVER (), 0), 0) AS percentage
 FROM {SENTIMENTS} AS classes(sentiment) LEFT JOIN ({_DATED}) USING (sentiment) GROUP BY sentiment"""
 
 
@@ -102,7 +104,8 @@ SELECT file_id, word,
 FROM ({words_of(PREPROCESS_EACH_SNAPSHOT)}) GROUP BY file_id, word QUALIFY place <= 20"""
 
 ADVANCED_REPORT = f"""
-SELECT 'words' AS section, place, 'frequency' AS measure, word AS subject, frequency::DOUBLE AS amount FROM ({TOP_WORDS})
+SELECT 'words' AS section, place, 'frequency' AS measure, word AS subject, frequency::DOUBLE AS amount
+FROM ({TOP_WORDS})
 UNION ALL
 SELECT 'heatmap', place, unnest(['bad', 'good', 'neutral']), video_id, unnest([bad, good, neutral])
 FROM ({VIDEO_SENTIMENT_HEATMAP})
@@ -127,6 +130,8 @@ SELECT file_id, {_HEADLINE}, {_SPAN} FROM ({labelled(PREPROCESS_EACH_SNAPSHOT)})
 WHERE published_at IS NOT NULL GROUP BY file_id"""
 
 SNAPSHOT_SENTIMENT_BREAKDOWN = f"""
-SELECT file_id, class AS sentiment, count(*) FILTER (sentiment = class) AS comments, 100 * comments / count(*) AS percentage
-FROM (SELECT file_id, sentiment, unnest(['bad', 'good', 'neutral']) AS class FROM ({labelled(PREPROCESS_EACH_SNAPSHOT)}))
+SELECT file_id, class AS sentiment, count(*) FILTER (sentiment = class) AS comments,
+       100 * comments / count(*) AS percentage
+FROM (SELECT file_id, sentiment, unnest(['bad', 'good', 'neutral']) AS class
+      FROM ({labelled(PREPROCESS_EACH_SNAPSHOT)}))
 GROUP BY file_id, class"""

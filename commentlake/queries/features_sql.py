@@ -26,7 +26,8 @@ FROM (SELECT term, sum(term_count)::BIGINT AS total_count, count(*) AS doc_count
 
 def _weights(terms: str) -> str:
     return f"""
-    SELECT row_id, term, term_index, term_count * idf / sqrt(sum((term_count * idf) ^ 2) OVER (PARTITION BY row_id)) AS weight
+    SELECT row_id, term, term_index,
+           term_count * idf / sqrt(sum((term_count * idf) ^ 2) OVER (PARTITION BY row_id)) AS weight
     FROM ({terms}) JOIN ({TFIDF_VOCABULARY}) USING (term)"""
 
 
@@ -47,7 +48,8 @@ FEATURE_VECTORS = f"""
 WITH entries AS (
     SELECT row_id, term_index AS feature_index, weight AS feature_value FROM ({TFIDF_WEIGHTS})
     UNION ALL
-    SELECT row_id, (SELECT count(*)::INT FROM ({TFIDF_VOCABULARY})) + unnest([0, 1]), unnest([like_standard, view_standard])
+    SELECT row_id, (SELECT count(*)::INT FROM ({TFIDF_VOCABULARY})) + unnest([0, 1]),
+           unnest([like_standard, view_standard])
     FROM ({SCALE_COUNTS}))
 SELECT entries.*, sentiment FROM entries JOIN ({LABEL_COMMENTS}) USING (row_id)"""
 

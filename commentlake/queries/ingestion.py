@@ -64,7 +64,8 @@ def ingest_comments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def responses_to_video_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per-video statistics straight from the landed answers, through stored raw and processed stages."""
-    return end_to_end.answers_to_video_stats(spark, sf_dir, scratch_folder(spark, "stages"), load_lexicon(spark, sf_dir))
+    folder = scratch_folder(spark, "stages")
+    return end_to_end.answers_to_video_stats(spark, sf_dir, folder, load_lexicon(spark, sf_dir))
 
 
 def backfill_view_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

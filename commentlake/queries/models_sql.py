@@ -12,7 +12,8 @@ SELECT sentiment AS truth, {sentiment_of("string_split(cleaned_text, ' ')")} AS
 FROM ({LABEL_COMMENTS})"""
 
 CLASSIFICATION_REPORT = f"""
-SELECT class AS sentiment, count(*) FILTER (truth = class) AS true_rows, count(*) FILTER (guess = class) AS predicted_rows,
+SELECT class AS sentiment, count(*) FILTER (truth = class) AS true_rows,
+       count(*) FILTER (guess = class) AS predicted_rows,
        count(*) FILTER (truth = class AND guess = class) AS correct_rows,
        correct_rows / greatest(predicted_rows, 1) AS "precision", correct_rows / greatest(true_rows, 1) AS recall,
        if(correct_rows = 0, 0, 2 * "precision" * recall / ("precision" + recall)) AS f1
@@ -31,5 +32,6 @@ WITH grid AS (
     FROM (SELECT unnest(['bad', 'good', 'neutral']) AS sentiment))
 SELECT sentiment, predicted_sentiment, count(truth) AS comments,
        comments / greatest(sum(comments) OVER (PARTITION BY sentiment), 1) AS share
-FROM grid LEFT JOIN (FROM ({_AGAINST_EACH_CLASS}) WHERE class = truth) ON truth = sentiment AND guess = predicted_sentiment
+FROM grid
+LEFT JOIN (FROM ({_AGAINST_EACH_CLASS}) WHERE class = truth) ON truth = sentiment AND guess = predicted_sentiment
 GROUP BY sentiment, predicted_sentiment"""

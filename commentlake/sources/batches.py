@@ -79,7 +79,7 @@ class MergedTable:
     max_changes: int = 15
 
     def upsert(self, batch: Batch, rows: DataFrame, **alongside: DataFrame) -> None:
-        """Insert the new keys of ``rows`` and update the known ones, writing any other tables of ``batch`` alongside."""
+        """Insert the new keys of ``rows`` and update the known ones. Other tables can be written ``alongside``."""
         live = self._live_batches()
         if live and len(live) <= self.max_changes:
             batch.write({"changes": self.merge(rows), **alongside})

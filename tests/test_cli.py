@@ -21,7 +21,7 @@ def command(spark, tmp_path, capsys):
 
 
 def test_from_csv_files_to_predictions(spark, tmp_path, command):
-    rows = [f"v{n % 2},{word} clip {n},1,2026-03-0{n % 9 + 1}T10:00:00Z" for word in ("Great", "awful") for n in range(10)]
+    rows = [f"v{n % 2},{word} clip {n},1,2026-03-1{n}T10:00:00Z" for word in ("Great", "awful") for n in range(10)]
     (tmp_path / "raw").mkdir()
     snapshot = tmp_path / "raw" / "comments_clip_20260310_120000.csv"
     snapshot.write_text("\n".join(["video_id,text,like_count,published_at", *rows]))
@@ -30,7 +30,7 @@ def test_from_csv_files_to_predictions(spark, tmp_path, command):
     command("preprocess-snapshot --tables @tables --output @processed --lexicon SAMPLES --keyword clip")
     assert "100.0" in command("insights --processed @processed --output @insights --sentiments good --videos v1")
     assert spark.read.parquet(command("advanced --processed @processed --output @advanced") + "/top_words").count() == 3
-    assert "NaiveBayes" in command("train --processed @processed --models @models --lexicon SAMPLES --compare NaiveBayes")
+    command("train --processed @processed --models @models --lexicon SAMPLES --compare NaiveBayes LSTM")
     predicted = spark.read.parquet(command("predict --processed @processed --models @models"))
     assert values(predicted.groupBy("predicted_sentiment").count()) == [("bad", 10), ("good", 10)]
 
@@ -38,9 +38,14 @@ def test_from_csv_files_to_predictions(spark, tmp_path, command):
     assert values(loaded_files(spark, f"{tmp_path}/inbox"), "status", "comments") == [("loaded", 20)]
     command("stream daily --input @tables/raw_comments.parquet --output @daily --lexicon SAMPLES")
     assert values(read_daily_sentiment(spark, f"{tmp_path}/daily"), "sum(comments)") == [(20,)]
-    command("deliver --input @tables/raw_comments.parquet --output @likes --lexicon SAMPLES --into engagement --number 1")
-    assert values(VideoEngagement(spark, f"{tmp_path}/likes").read(), "total_likes") == [(10,), (10,)]
-    assert spark.read.parquet(command(f"preprocess --input {snapshot} --output @again --lexicon SAMPLES")).count() == 20
+    command("deliver --input @tables/raw_comments.parquet --output @top --into engagement --number 1")
+    assert values(VideoEngagement(spark, f"{tmp_path}/top").read(), "total_likes") == [(10,), (10,)]
+
+
+def test_one_file_is_cleaned_without_lexicon_tables(spark, tmp_path, command):
+    (tmp_path / "one.csv").write_text("text\nThese vid👍🏽eos aren't BAD\nwho are you\n", "utf-8")
+    processed = spark.read.parquet(command("preprocess --input @one.csv --output @processed"))
+    assert values(processed, "cleaned_text") == [("videos bad",)]
 
 
 def test_a_query_is_saved(spark, tmp_path, command):

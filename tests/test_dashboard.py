@@ -124,7 +124,8 @@ def test_word_estimates_keep_their_bound_on_a_vocabulary_larger_than_the_sketch(
     skewed = "concat('w', int(pow(200000 / (id + 1), 0.7)), ' only', id)"
     texts = f"CASE WHEN id < 3 THEN 'few words' WHEN id % 2 = 0 THEN {skewed} ELSE concat('only', id) END"
     rows = spark.range(200_000, numPartitions=5).selectExpr(
-        "CASE WHEN id < 3 THEN 'bad' WHEN id % 2 = 0 THEN 'good' ELSE 'neutral' END AS sentiment", f"{texts} AS cleaned_text"
+        "CASE WHEN id < 3 THEN 'bad' WHEN id % 2 = 0 THEN 'good' ELSE 'neutral' END AS sentiment",
+        f"{texts} AS cleaned_text",
     )
     listed, comments = values(words.estimated_top_words(rows)), values(rows)
     for sentiment in ("bad", "good", "neutral"):

@@ -85,12 +85,13 @@ def test_the_sample_split_agrees_with_its_summary(spark):
 def test_sequences_keep_the_last_known_words(spark):
     comments = texts_of(spark, "bb aa aa rare bb aa", "bb", "other")
     encoded = WordNumbering.fit(comments, size=2, length=3).encode(comments)
-    assert values(encoded, "row_id", "token_ids", "known_words") == [(1, [2, 1, 2], 5), (2, [0, 0, 1], 1), (3, [0, 0, 0], 0)]
+    assert values(encoded, "token_ids", "known_words") == [([0, 0, 0], 0), ([0, 0, 1], 1), ([2, 1, 2], 5)]
 
 
 def test_only_classes_that_occur_are_numbered(spark):
     rows = classes_of(spark, 1, 0, 1)
-    assert values(labels.encode_labels(rows, labels.fit_classes(rows))) == [(0, "good", 0, [1, 0]), (1, "neutral", 1, [0, 1])]
+    encoded = labels.encode_labels(rows, labels.fit_classes(rows))
+    assert values(encoded) == [(0, "good", 0, [1, 0]), (1, "neutral", 1, [0, 1])]
 
 
 def test_metrics_cover_classes_that_are_only_predicted(spark):

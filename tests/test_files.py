@@ -115,7 +115,8 @@ def test_each_snapshot_is_loaded_once(spark, folder):
 
 def test_the_sample_inbox_loads_json_only_in_place_of_csv(spark):
     tables = sample_tables("sf0.01")
-    from_csv, from_json = values(files.read_csv_snapshots(spark, tables)), values(files.read_json_snapshots(spark, tables))
+    from_csv = values(files.read_csv_snapshots(spark, tables))
+    from_json = values(files.read_json_snapshots(spark, tables))
     twins = {row[2].removesuffix(".csv") + ".json" for row in from_csv}
     expected = from_csv + [row for row in from_json if row[2] not in twins]
     assert_same_rows(values(files.load_snapshot_inbox(spark, tables).drop("snapshot_date")), expected)
@@ -175,7 +176,8 @@ def test_latest_files_by_each_rule(spark):
 
 def test_the_catalog_marks_recent_files_and_counts_rows(spark):
     as_of, day_before = at("2026-03-05T01:00"), at("2026-03-04T01:00")
-    listing = table(spark, "snapshot_files", [(1, "b.csv", day_before), (2, "a/b.csv", day_before), (3, "c.csv", ARRIVAL)])
+    rows = [(1, "b.csv", day_before), (2, "a/b.csv", day_before), (3, "c.csv", ARRIVAL)]
+    listing = table(spark, "snapshot_files", rows)
     listed = catalog.file_catalog(listing, raw_comments(spark, {}, {}, {"file_id": 9}), as_of)
     assert values(listed, "place", "caption", "is_recent", "comments") == [
         (1, "c.csv (2026-03-05 01:00)", True, 0),

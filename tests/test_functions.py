@@ -115,7 +115,8 @@ def test_times_are_read_strictly_and_as_utc(spark):
 
 def test_times_are_shown_in_utc(spark):
     time = times.parse_time("text")
-    days = {"1969-12-31T23:59:59.9": date(1969, 12, 31), "0001-01-01T00:00:00": date.min, "9999-12-31T23:59:59": date.max}
+    days = {"1969-12-31T23:59:59.9": date(1969, 12, 31)}
+    days |= {"0001-01-01T00:00:00": date.min, "9999-12-31T23:59:59": date.max}
     check(spark, times.utc_date(time), days)
     check(spark, times.utc_text(time), {"2026-03-08T02:30:00.9": "2026-03-08 02:30:00"})
     check(spark, times.utc_stamp(time), {"2026-03-08T02:30:00.9": "20260308_023000"})

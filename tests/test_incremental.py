@@ -60,4 +60,8 @@ def test_refetched_likes_replace_the_earlier_ones(spark, raw, folder):
     assert values(engagement.read()) == [("quiet", 0, 4, 4.0, 4, 4), ("v", 1, 9, 9.0, 9, 9)]
     for _ in range(2):
         engagement.refresh(raw.where("row_id <= 3"), "second")
-    assert values(engagement.read()) == [("new", 1, 0, None, None, 0), ("quiet", 0, 4, 4.0, 4, 0), ("v", 1, 2, 2.0, 2, -7)]
+    assert values(engagement.read()) == [
+        ("new", 1, 0, None, None, 0),
+        ("quiet", 0, 4, 4.0, 4, 0),
+        ("v", 1, 2, 2.0, 2, -7),
+    ]

@@ -57,7 +57,8 @@ def test_hits_keep_their_position(spark):
 
 
 def test_the_last_view_count_wins_even_if_unusable(spark):
-    pages = [counts(2, 1, [("a", "5"), ("b", "hidden"), ("a", "6"), (None, "1")]), counts(1, 1, [("b", "9"), ("A", "1")])]
+    later = counts(2, 1, [("a", "5"), ("b", "hidden"), ("a", "6"), (None, "1")])
+    pages = [later, counts(1, 1, [("b", "9"), ("A", "1")])]
     statistics = table(spark, "statistics_pages", [*pages, pages[0], (3, 1, NOON, None), (4, 1, NOON, [None])])
     assert values(answers.view_counts(statistics), "video_id", "view_count") == [("A", 1), ("a", 6), ("b", 0)]
 
@@ -66,7 +67,8 @@ def test_backfill_prefers_the_snapshot_then_the_newest_answer(spark):
     pages = [counts(1, 1, [("v", "5")]), counts(2, 2, [("v", "6")]), counts(3, 3, [("v", "7")], at("2026-03-01"))]
     raw = raw_comments(spark, {"view_count": 0}, {}, {"video_id": "w"})
     filled = answers.backfill_view_counts(raw, table(spark, "statistics_pages", pages))
-    assert values(filled, "row_id", "view_count", "origin") == [(1, 0, "snapshot"), (2, 6, "statistics"), (3, 0, "default")]
+    assert values(filled, "origin", "view_count") == [("default", 0), ("snapshot", 0), ("statistics", 6)]
+    assert values(filled, "row_id", "origin") == [(1, "snapshot"), (2, "statistics"), (3, "default")]
 
 
 def test_failed_pages_are_set_aside_and_no_page_loads_twice(spark, folder):
@@ -95,15 +97,20 @@ def walk(pages):
 def test_chains_equal_a_page_by_page_walk(spark, max_pages_in_a_row):
     rng = random.Random(3)
     tokens, ids = [None, "", *"abcde"], iter(rng.sample(range(10_000), 2_000))
+
+    def answer(comments):
+        return rng.choices([body("x" * comments, rng.choice(tokens)), None], [9, 1])[0]
+
     fetches = {
         f"v{n}": [
-            (next(ids), f"v{n}", rng.choice(tokens), rng.choices([body("x" * (k % 3), rng.choice(tokens)), None], [9, 1])[0])
+            (next(ids), f"v{n}", rng.choice(tokens), answer(k % 3))
             for k in range(rng.randrange(1, 14))
         ]
         for n in range(120)
     }
     fetches["loop"] = [(next(ids), "loop", f"t{n}" if n else None, body("xy", f"t{n % 37 + 1}")) for n in range(38)]
-    chains = page_chains(pages_of(spark, [page for pages in fetches.values() for page in pages] * 2), max_pages_in_a_row)
+    landed = pages_of(spark, [page for pages in fetches.values() for page in pages] * 2)
+    chains = page_chains(landed, max_pages_in_a_row)
     expected = sorted((video, *step) for video, pages in fetches.items() for step in walk(pages))
     assert values(chains, "video_id", "page_no", "page_id", "comments", "comments_before") == expected
 
@@ -174,7 +181,8 @@ def test_search_equals_trying_all_pairs(spark, monkeypatch, max_broadcast_rows):
     keywords = {"", *(words(6) for _ in range(30)), *(title[rng.randrange(3) :][:14].upper() for title in titles)}
     expected = []
     for keyword in keywords:
-        found = [v for v in videos if v[4].day >= 3 and any(t is not None and keyword.lower() in t.lower() for t in v[2:4])]
+        holding = [video for video in videos if any(t is not None and keyword.lower() in t.lower() for t in video[2:4])]
+        found = [video for video in holding if video[4].day >= 3]
         newest = sorted(found, key=lambda video: (-video[4].day, video[0]))[:5]
         expected += [(keyword, place, video[0]) for place, video in enumerate(newest, start=1)]
 

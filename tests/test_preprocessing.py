@@ -31,7 +31,8 @@ def test_every_row_is_dropped_for_one_reason_or_kept(raw, lexicon):
 
 def test_markup_can_be_decoded_first(spark, lexicon):
     raw = raw_comments(spark, {"text": "&quot;Clip&quot;<br>"})
-    assert values(preprocess(raw, lexicon, decode_html=True), "text", "cleaned_text") == [("&quot;Clip&quot;<br>", "clip")]
+    processed = preprocess(raw, lexicon, decode_html=True)
+    assert values(processed, "text", "cleaned_text") == [("&quot;Clip&quot;<br>", "clip")]
 
 
 def test_labelling_shuffles_once_and_cleans_once_in_the_jvm(raw, lexicon):
@@ -50,7 +51,8 @@ def test_versions_are_compared_as_times(spark):
         {"text": ""},
         {"text": ""},
     )
-    assert values(dedup.latest_with_snapshot_counts(raw), "row_id", "like_count", "snapshots") == [(1, None, 2), (5, None, 1)]
+    latest = dedup.latest_with_snapshot_counts(raw)
+    assert values(latest, "row_id", "like_count", "snapshots") == [(1, None, 2), (5, None, 1)]
     assert values(dedup.latest(dedup.versions(raw)), "row_id") == [(1,), (5,)]
 
 
@@ -84,7 +86,8 @@ def test_missing_input_fails_clearly(spark, raw, tmp_path, folder, lexicon):
 def test_one_snapshot_is_chosen_by_stamp_or_by_path(spark, raw, folder, lexicon):
     older, newer = "comments_z_20260301_000000.csv", "comments_a_20260302_000000.csv"
     files = table(spark, "snapshot_files", [(1, older, at("2026-04-01")), (2, newer, at("2026-03-02"))])
-    assert values(preprocessing.preprocess_snapshot(files, raw, folder, lexicon, "k").comments, "row_id") == [(7,), (8,)]
+    latest = preprocessing.preprocess_snapshot(files, raw, folder, lexicon, "k")
+    assert values(latest.comments, "row_id") == [(7,), (8,)]
     assert preprocessing.preprocess_snapshot(files, raw, folder, lexicon, "k", older).rows_loaded == 6
     for listing, path in ((files, "other.csv"), (files.limit(0), None)):
         with pytest.raises(FileNotFoundError, match="no snapshot"):

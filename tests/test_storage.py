@@ -27,7 +27,7 @@ def test_documents_keep_their_text(spark, folder):
 
 def test_a_merged_table_is_compacted_without_changing(spark, folder):
     store, schema = BatchStore(spark, folder), "key int, total bigint"
-    totals = MergedTable(store, schema, lambda rows: rows.groupBy("key").agg(F.sum("total").alias("total")), max_changes=1)
+    totals = MergedTable(store, schema, lambda rows: rows.groupBy("key").agg(F.sum("total").alias("total")), 1)
     for n in range(1, 5):
         with store.new_batch() as batch:
             totals.upsert(batch, frame(spark, [(0, 1), (n, 1)], schema))

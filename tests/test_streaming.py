@@ -58,7 +58,8 @@ def test_each_text_passes_once(spark, raw, run_stream, folder):
 
 def test_each_comment_counts_once_however_late(spark, raw, run_stream, folder, lexicon):
     run_stream("raw_comments", snapshots(raw), lambda stream: jobs.start_daily_sentiment(stream, folder, lexicon))
-    assert values(jobs.read_daily_sentiment(spark, folder)) == [(date(2020, 1, 1), "bad", 1), (date(2026, 3, 1), "good", 2)]
+    stored = values(jobs.read_daily_sentiment(spark, folder))
+    assert stored == [(date(2020, 1, 1), "bad", 1), (date(2026, 3, 1), "good", 2)]
 
 
 def test_a_late_older_version_does_not_win(spark, raw, run_stream, folder):
@@ -86,8 +87,9 @@ def test_a_page_delivered_again_adds_nothing(spark, run_stream, folder):
 def test_verdicts_equal_those_outside_the_stream(spark, raw, run_stream, tmp_path, folder, lexicon):
     model_root = str(tmp_path / "models")
     train(preprocess(raw, lexicon, within=["file_id"]), model_root, lexicon, TrainingOptions([NAIVE_BAYES]))
-    texts = table(spark, "typed_texts", [(n, None, text) for n, text in enumerate(["Nice!", " ", "awful", "😢", "Nice!"])])
+    submitted = ["Nice!", " ", "awful", "😢", "Nice!"]
+    texts = table(spark, "typed_texts", [(n, None, text) for n, text in enumerate(submitted)])
     parts = [texts.where(f"text_id % 3 = {n}") for n in range(3)]
-    run_stream("typed_texts", parts, lambda stream: jobs.start_verdicts(stream, folder, lexicon, model_root), crashes=())
+    run_stream("typed_texts", parts, lambda rows: jobs.start_verdicts(rows, folder, lexicon, model_root), crashes=())
     expected = prediction.analyze_texts(texts, lexicon, model_root).verdicts.drop("method")
     assert values(jobs.read_verdicts(spark, folder)) == values(expected)
