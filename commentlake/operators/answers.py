@@ -60,13 +60,14 @@ def distinct_pages(thread_pages: DataFrame) -> DataFrame:
     return thread_pages.dropDuplicates(["page_id"])
 
 
-def parse_pages(thread_pages: DataFrame) -> DataFrame:
+def parse_pages(thread_pages: DataFrame, open_items: bool = True) -> DataFrame:
     """Replace ``body`` by the page's ``items``, its ``next_token`` and its ``problem``.
 
     The problem is null for a good page, else ``disabled``, ``timeout``, ``malformed`` or ``error``. Such a page has
-    no items and no next token.
+    no items and no next token. Without ``open_items`` the items can be counted but their comments are not decoded.
     """
-    answer = strict_json("body", f"struct<nextPageToken: string, error: string, items: array<{_ITEM}>>")
+    item = _ITEM if open_items else "struct<kind: string>"
+    answer = strict_json("body", f"struct<nextPageToken: string, error: string, items: array<{item}>>")
     problem = """
         CASE WHEN answer IS NOT NULL AND answer.error IS NULL THEN NULL
              WHEN contains(body, 'commentsDisabled') THEN 'disabled'

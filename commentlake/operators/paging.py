@@ -24,7 +24,7 @@ def page_chains(thread_pages: DataFrame, max_pages_in_a_row: int = MAX_PAGES_IN_
     Of several answers to the same token the last counts. A chain ends with a failed page, or with a page whose token
     is absent, unanswered or leads back. ``comments_before`` sums the ``comments`` of the chain's earlier pages.
     """
-    summaries = parse_pages(thread_pages).selectExpr(
+    summaries = parse_pages(thread_pages, open_items=False).selectExpr(
         *FETCH, "page_token", "page_id", "problem", "next_token", "bigint(size(items)) AS comments"
     )
     pages = materialize(first_per_group(summaries, [*FETCH, "page_token"], "page_id DESC"))

@@ -1,8 +1,11 @@
 """Jobs that load snapshot files into stored raw tables, and export raw tables as files."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commentlake.functions.literals import string_array
 from commentlake.functions.times import utc_date
 from commentlake.operators import inbox
 from commentlake.operators.ranking import number_rows
@@ -12,9 +15,9 @@ from commentlake.sources.batches import Batch, BatchStore
 from commentlake.sources.tables import COMMENT_COLUMNS, read_table, table_path
 
 STORED_RECORD_SCHEMA = f"{inbox.RECORD_SCHEMA}, snapshot_date date"
-LOADED_FILE_SCHEMA = "inbox_id bigint, file_name string, status string, comments bigint, rejected bigint"
-
-_SNAPSHOT = r"regexp_replace(file_name, r'\.(csv|json)\z', '') AS snapshot"
+LOADED_FILE_SCHEMA = (
+    "inbox_id bigint, file_name string, modified_at timestamp, status string, comments bigint, rejected bigint"
+)
 
 
 def store_records(records: DataFrame, output: str) -> DataFrame:
@@ -29,25 +32,23 @@ def load_inbox(inbox_files: DataFrame, output: str) -> DataFrame:
     """Load the snapshots that ``output`` does not hold yet, and return the stored table, which is split by date.
 
     A snapshot is loaded from its CSV file, or from its JSON twin if the CSV file is absent or gives no rows. Once it
-    is loaded, a twin is skipped unread, even one that arrives later. Files are known by name.
+    is loaded, further files of it are skipped, also ones that arrive later. A file that gave no rows is tried again
+    if it is handed in with a new modification time.
     """
     store = BatchStore(inbox_files.sparkSession, output)
     known = store.read("files", LOADED_FILE_SCHEMA)
     pending = (
         inbox_files.where(f"{inbox.IS_CSV} OR {inbox.IS_JSON}")
-        .join(known, "file_name", "left_anti")
-        .selectExpr("inbox_id", "file_name", "file_text", _SNAPSHOT, f"{utc_date('modified_at')} AS snapshot_date")
+        .join(known, ["file_name", "modified_at"], "left_anti")
+        .selectExpr("*", f"{utc_date('modified_at')} AS snapshot_date")
     )
     if not pending.isEmpty():
         with store.new_batch("inbox") as batch:
-            loaded = known.where("comments > 0").selectExpr(_SNAPSHOT)
-            _load_unless(batch, inbox.csv_records, pending, loaded)
-            from_csv = batch.read("comments", "file_name string").select("file_name").distinct().selectExpr(_SNAPSHOT)
-            _load_unless(batch, inbox.json_records, pending, loaded.union(from_csv))
-            skipped = loaded.selectExpr("explode(array(snapshot || '.csv', snapshot || '.json'))").union(
-                from_csv.selectExpr("snapshot || '.json'")
-            )
-            batch.write({"files": _file_statuses(batch, pending, skipped.toDF("file_name"))})
+            skipped = _twins(known.where("comments > 0"), ".csv", ".json")
+            _load_unless(batch, inbox.csv_records, pending, skipped)
+            skipped = skipped.union(_twins(batch.read("comments", "file_name string"), ".json"))
+            _load_unless(batch, inbox.json_records, pending, skipped)
+            batch.write({"files": _file_statuses(batch, pending, skipped)})
     return store.read("comments", STORED_RECORD_SCHEMA)
 
 
@@ -98,11 +99,17 @@ def export_json(comments: DataFrame, root: str) -> str:
     return f"{folder}/json"
 
 
-def _load_unless(batch: Batch, read_records, files: DataFrame, loaded_snapshots: DataFrame) -> None:
-    wanted = files.join(loaded_snapshots, "snapshot", "left_anti").drop("snapshot")
+def _twins(files: DataFrame, *endings: str) -> DataFrame:
+    """The names of ``files`` with each of ``endings`` in place of their own."""
+    names = files.select("file_name").distinct().selectExpr("*", f"explode({string_array(endings)}) AS ending")
+    return names.selectExpr(r"regexp_replace(file_name, r'\.(csv|json)\z', ending) AS file_name")
+
+
+def _load_unless(batch: Batch, parse: Callable[[DataFrame], DataFrame], files: DataFrame, skipped: DataFrame) -> None:
+    wanted = files.join(skipped, "file_name", "left_anti").drop("modified_at")
     # Ranges gather a quiet date into one file and spread a busy one over many tasks.
     by_date = wanted.repartitionByRange(shuffle_partitions(batch.spark), "snapshot_date", "inbox_id")
-    batch.write_screened(read_records(by_date), partition_by=["snapshot_date"])
+    batch.write_screened(parse(by_date), partition_by=["snapshot_date"])
 
 
 def _file_statuses(batch: Batch, files: DataFrame, skipped: DataFrame) -> DataFrame:
@@ -113,4 +120,4 @@ def _file_statuses(batch: Batch, files: DataFrame, skipped: DataFrame) -> DataFr
         CASE WHEN comments > 0 THEN 'loaded' WHEN is_twin THEN 'twin'
              WHEN rejected > 0 THEN 'rejected' ELSE 'empty' END AS status"""
     marked = files.join(skipped.selectExpr("file_name", "true AS is_twin"), "file_name", "left")
-    return marked.selectExpr("inbox_id", "file_name", status, "comments", "rejected").fillna(0)
+    return marked.selectExpr("inbox_id", "file_name", "modified_at", status, "comments", "rejected").fillna(0)

@@ -36,7 +36,8 @@ def flatten_thread_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def failed_thread_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pages that give no comments and why, so that those worth it can be requested again."""
-    failed = answers.parse_pages(read_table(spark, sf_dir, "thread_pages")).where("problem IS NOT NULL")
+    pages = answers.parse_pages(read_table(spark, sf_dir, "thread_pages"), open_items=False)
+    failed = pages.where("problem IS NOT NULL")
     return failed.select("page_id", "run_id", "video_id", "page_token", "problem").distinct()
 
 

@@ -5,6 +5,7 @@ import io
 import json
 import os
 import random
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -101,7 +102,7 @@ def test_each_snapshot_is_loaded_once(spark, folder):
     stored = loading.load_inbox(inbox_of(spark, texts | {"c.csv": "text\nlate", "d.csv": "text\ncsv\n,"}), folder)
     assert values(stored, "file_name") == [("a.csv",), ("b.json",), ("c.json",), ("d.csv",)]
     assert set(values(stored, "snapshot_date")) == {(date(2026, 3, 5),)}
-    assert values(loading.loaded_files(spark, folder).drop("inbox_id")) == [
+    assert values(loading.loaded_files(spark, folder).drop("inbox_id", "modified_at")) == [
         ("a.csv", "loaded", 1, 0),
         ("a.json", "twin", 0, 0),
         ("b.csv", "empty", 0, 0),
@@ -113,6 +114,13 @@ def test_each_snapshot_is_loaded_once(spark, folder):
     ]
 
 
+def test_only_a_file_that_gave_nothing_is_loaded_when_handed_in_again(spark, folder):
+    loading.load_inbox(inbox_of(spark, {"a.csv": "text\nfirst", "b.csv": None}), folder)
+    again = [(n, name, at("2026-03-06"), "text\nsecond") for n, name in enumerate(["a.csv", "b.csv"])]
+    stored = loading.load_inbox(table(spark, "inbox_files", again), folder)
+    assert values(stored, "file_name", "text") == [("a.csv", "first"), ("b.csv", "second")]
+
+
 def test_the_sample_inbox_loads_json_only_in_place_of_csv(spark):
     tables = sample_tables("sf0.01")
     from_csv = values(files.read_csv_snapshots(spark, tables))
@@ -120,6 +128,8 @@ def test_the_sample_inbox_loads_json_only_in_place_of_csv(spark):
     twins = {row[2].removesuffix(".csv") + ".json" for row in from_csv}
     expected = from_csv + [row for row in from_json if row[2] not in twins]
     assert_same_rows(values(files.load_snapshot_inbox(spark, tables).drop("snapshot_date")), expected)
+    reported = values(files.inbox_load_report(spark, tables).where("status = 'loaded'"), "file_name", "comments")
+    assert dict(reported) == Counter(row[2] for row in expected)
 
 
 def test_exports_read_back_without_loss(spark, folder):

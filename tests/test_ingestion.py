@@ -141,12 +141,14 @@ def test_ingestion_writes_each_snapshot_once(spark, tmp_path, folder):
     assert values(stored, "row_no", "text", "view_count") == list(zip(range(1, 6), texts, [0, 70, 70, 70, 0]))
 
     land(spark, landing, 2, "ac/dc: live?")
-    land(spark, landing, 3, "very long " * 40)
+    land(spark, landing, 3, "ac/dc:_live?")
+    land(spark, landing, 4, "very long " * 40)
     for _ in range(2):
         stored = ingestion.ingest_runs(spark, landing, folder)
-        assert values(stored.groupBy("run_id").count()) == [(1, 5), (2, 5), (3, 5)]
+        assert values(stored.groupBy("run_id").count()) == [(1, 5), (2, 5), (3, 5), (4, 5)]
+    assert len(list(Path(folder).glob("batch=*/csv/snapshot=*"))) == 4
 
-    snapshot = "batch=*/{0}/snapshot_name=comments_phone_update_20260305_120000/*/*.{0}"
+    snapshot = "batch=*/{0}/snapshot=comments_phone_update_20260305_120000/*.{0}"
     csv_files, json_files = (sorted(Path(folder).glob(snapshot.format(form))) for form in ("csv", "json"))
     from_csv = [row for file in csv_files for row in csv.DictReader(file.read_text("utf-8").splitlines(keepends=True))]
     json_lines = [line for file in json_files for line in file.read_text("utf-8").splitlines()]
