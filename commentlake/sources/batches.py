@@ -109,7 +109,7 @@ class MergedTable:
 
 def _checked(name: str) -> str:
     if not name or name != storage.safe_name(name):
-        raise ValueError(f"A batch name may hold only letters, digits, '_', '.' and '-': {name!r}")
+        raise ValueError(f"A batch name may hold only ASCII letters, digits, '_', '.' and '-': {name!r}")
     return name
 
 

@@ -93,9 +93,15 @@ def publish_table(table: DataFrame, location: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(location)
 
 
-def safe_name(text: str) -> str:
-    """``text`` as part of a file name: spaces, separators and wildcards become underscores."""
-    return re.sub(r"[^\w.-]", "_", text)
+def needs_ascii_names(spark: SparkSession, folder: str) -> bool:
+    """Whether names in ``folder`` must be ASCII, as on a mounted disk when the JVM's locale is not a UTF-8 one."""
+    is_mounted = _resolve(spark, folder)[0].getUri().getScheme() == "file"
+    return is_mounted and spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8"
+
+
+def safe_name(text: str, ascii_only: bool = True) -> str:
+    """``text`` as part of a file name: all but letters, digits, points and hyphens becomes an underscore."""
+    return re.sub(r"[^\w.-]", "_", text, flags=re.ASCII if ascii_only else re.UNICODE)
 
 
 def run_stamp() -> str:

@@ -158,6 +158,13 @@ def test_ingestion_writes_each_snapshot_once(spark, tmp_path, folder):
     assert "café" in json_lines[0]
 
 
+def test_snapshot_names_fall_back_on_ascii_where_they_must(spark, tmp_path, folder, monkeypatch):
+    monkeypatch.setattr(ingestion, "needs_ascii_names", lambda *_: True)
+    land(spark, str(tmp_path / "landing"), 1, "café")
+    ingestion.ingest_runs(spark, str(tmp_path / "landing"), folder)
+    assert len(list(Path(folder).glob("batch=*/*/snapshot=comments_caf__20260305_120000"))) == 2
+
+
 def test_the_whole_job_resumes_at_the_first_unfinished_stage(spark, tmp_path, folder, lexicon):
     landing = str(tmp_path / "landing")
     land(spark, landing, 1, "phone update")
