@@ -14,10 +14,10 @@ from commentlake.ml.lstm import LSTM
 from commentlake.operators.filters import CommentFilter
 from commentlake.plans import end_to_end, incremental, loading, prediction, preprocessing, reports, training
 from commentlake.plans.ingestion import ingest_runs
+from commentlake.plans.inputs import latest_processed, read_comments
 from commentlake.queries import cleaning, dashboard, features, files, ingestion, models, queries_of
 from commentlake.session import build_session
 from commentlake.sources import folders, storage
-from commentlake.sources.formats import read_comments
 from commentlake.sources.tables import COMMENT_COLUMNS, MissingColumnsError, read_table, read_table_stream
 from commentlake.streaming import jobs
 
@@ -182,7 +182,7 @@ def _lexicon(spark: SparkSession, args: Namespace) -> Lexicon:
 
 
 def _processed(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_comments(spark, preprocessing.latest_processed(spark, args.processed), required=["cleaned_text"])
+    return read_comments(spark, latest_processed(spark, args.processed), required=["cleaned_text"])
 
 
 _COMMANDS = {

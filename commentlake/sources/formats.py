@@ -1,13 +1,12 @@
 """CSV and JSON files that carry any comment text without loss."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlake.functions.parsing import whole_number
-from commentlake.sources import storage
-from commentlake.sources.tables import COUNT_COLUMNS, require_columns
+from commentlake.sources.tables import COUNT_COLUMNS
 
 # Quoted line breaks make a CSV file unsplittable, so files are kept small enough for one task each.
 ROWS_PER_CSV_FILE = 500_000
@@ -44,21 +43,9 @@ def read_json_lines(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("mode", "FAILFAST").json(folder)
 
 
-def read_comments(spark: SparkSession, location: str, required: Iterable[str]) -> DataFrame:
-    """A raw or processed table from Parquet or from one ``.csv`` file, checked for the ``required`` columns.
-
-    Rows that bring no ``row_id`` are numbered in file order.
-    """
-    if not storage.exists(spark, location):
-        raise FileNotFoundError(f"There is no table at {location}")
-    if location.endswith(".csv"):
-        header = spark.read.options(**_CSV_DIALECT).csv(storage.literal(location)).schema
-        rows = spark.read.schema(header).options(**_CSV_DIALECT, multiLine=True).csv(storage.literal(location))
-        counts = [name for name in COUNT_COLUMNS if name in rows.columns]
-        rows = rows.withColumns({name: F.expr(whole_number(name, allow_point_zero=True)) for name in counts})
-    else:
-        rows = spark.read.parquet(storage.literal(location))
-    require_columns(rows, required)
-    if "row_id" in rows.columns:
-        return rows
-    return storage.materialize(rows.selectExpr("monotonically_increasing_id() AS row_id", "*"))
+def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
+    """One CSV file with the columns that its header names. Counts become numbers, and all else stays text."""
+    header = spark.read.options(**_CSV_DIALECT).csv(path).schema
+    rows = spark.read.schema(header).options(**_CSV_DIALECT, multiLine=True).csv(path)
+    counts = [name for name in COUNT_COLUMNS if name in rows.columns]
+    return rows.withColumns({name: F.expr(whole_number(name, allow_point_zero=True)) for name in counts})

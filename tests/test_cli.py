@@ -36,6 +36,7 @@ def test_from_csv_files_to_predictions(spark, tmp_path, command):
 
     command("load-inbox --input @raw --output @inbox")
     assert values(loaded_files(spark, f"{tmp_path}/inbox"), "status", "comments") == [("loaded", 20)]
+    assert spark.read.parquet(command("preprocess --input @inbox --output @processed")).count() == 20
     command("stream daily --input @tables/raw_comments.parquet --output @daily --lexicon SAMPLES")
     assert values(read_daily_sentiment(spark, f"{tmp_path}/daily"), "sum(comments)") == [(20,)]
     command("deliver --input @tables/raw_comments.parquet --output @top --into engagement --number 1")
@@ -48,6 +49,15 @@ def test_one_file_is_cleaned_without_lexicon_tables(spark, tmp_path, command):
     assert values(processed, "cleaned_text") == [("videos bad",)]
 
 
+def test_ingested_runs_can_be_taken_on_step_by_step(spark, tmp_path, command):
+    command("ingest --tables SAMPLES --output @raw")
+    command("preprocess --input @raw --output @processed")
+    command("insights --processed @processed --output @insights")
+    command("answers-to-stats --tables SAMPLES --output @stages")
+    stepwise, at_once = (spark.read.parquet(f"{tmp_path}/{path}/video_stats") for path in ("insights/*", "stages"))
+    assert values(stepwise) == values(at_once) != []
+
+
 def test_a_query_is_saved(spark, tmp_path, command):
     command("query top_words --tables SAMPLES --output @words")
     assert spark.read.parquet(f"{tmp_path}/words").count() == 20

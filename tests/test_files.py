@@ -7,12 +7,11 @@ import os
 import random
 from collections import Counter
 from datetime import date
-from pathlib import Path
 
 import pytest
 
 from commentlake.operators import catalog, inbox
-from commentlake.plans import loading
+from commentlake.plans import inputs, loading
 from commentlake.queries import files
 from commentlake.sources import folders, formats
 from commentlake.sources.tables import COMMENT_COLUMNS, COUNT_COLUMNS, SCHEMAS, read_table
@@ -164,9 +163,9 @@ def test_a_real_folder_becomes_source_tables(spark, tmp_path, folder):
 
 
 def test_one_csv_file_is_numbered_in_file_order(spark, tmp_path):
-    path = Path(tmp_path / "one [copy].csv")
+    path = tmp_path / "one [copy].csv"
     path.write_text('text,like_count\n"b\nb",2.0\nnull,\na,many\n')
-    rows = formats.read_comments(spark, str(path), required=["text"])
+    rows = inputs.read_comments(spark, str(path), required=["text"])
     assert [row[1:] for row in values(rows)] == [("b\nb", 2), ("null", None), ("a", None)]
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from commentlake.operators import dedup
 from commentlake.operators.preprocess import drop_counts, label, preprocess
-from commentlake.plans import preprocessing
+from commentlake.plans import inputs, preprocessing
 from commentlake.sources.storage import materialize
 from commentlake.sources.tables import MissingColumnsError
 from tests.support import at, plan_of, raw_comments, stopped_before_publishing, table, values
@@ -69,7 +69,7 @@ def test_readers_find_the_newest_finished_run(spark, raw, tmp_path, folder, lexi
     runs = [preprocessing.preprocess_table(spark, source, folder, lexicon, keyword) for keyword in ("z", "a/b c")]
     with stopped_before_publishing():
         preprocessing.preprocess_table(spark, source, folder, lexicon)
-    assert preprocessing.latest_processed(spark, folder) == runs[1].location
+    assert inputs.latest_processed(spark, folder) == runs[1].location
     assert runs[1].location.endswith("/cleaned_comments_a_b_c")
     assert [(run.rows_loaded, run.rows_kept, run.comments.count()) for run in runs] == [(9, 3, 3)] * 2
 
