@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from commentlake.lexicon import BASIC_ENGLISH, Lexicon, load_lexicon
 from commentlake.ml.classifiers import CLASSIFIERS, FOREST_DEPTH
 from commentlake.ml.lstm import LSTM
+from commentlake.ml.vocabulary import VOCABULARY_SIZE
 from commentlake.operators.filters import CommentFilter
 from commentlake.plans import end_to_end, incremental, loading, prediction, preprocessing, reports, training
 from commentlake.plans.ingestion import ingest_runs
@@ -54,6 +55,7 @@ _ARGUMENTS = {
     "--compare": {"nargs": "+", "choices": [*CLASSIFIERS, LSTM], "default": CLASSIFIERS, "help": "models to train"},
     "--fit-on-train-only": {"action": "store_true", "help": "keep test rows out of vocabulary and scaling"},
     "--forest-depth": {"type": int, "default": FOREST_DEPTH},
+    "--terms": {"type": int, "default": VOCABULARY_SIZE, "help": "size of the TF-IDF vocabulary"},
     "--every": {"help": "keep running with this trigger interval, such as '1 minute'"},
     "stream": {"choices": list(_STREAM_SOURCES)},
     "query": {"choices": list(QUERIES), "metavar": "query", "help": "one of: %(choices)s"},
@@ -141,7 +143,7 @@ def _explore(spark: SparkSession, args: Namespace) -> None:
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train and compare sentiment models, and save the best."""
-    options = training.TrainingOptions(args.compare, args.fit_on_train_only, args.forest_depth)
+    options = training.TrainingOptions(args.compare, args.fit_on_train_only, args.forest_depth, args.terms)
     lexicon = _lexicon(spark, args)
     training.train_on_latest(spark, args.processed, args.models, lexicon, options).comparison().show()
 
@@ -199,7 +201,7 @@ _COMMANDS = {
     "advanced": (_advanced, "--processed --output"),
     "filter-lookup": (_filter_lookup, "--processed --output"),
     "explore": (_explore, "--tables --output --as-of"),
-    "train": (_train, "--processed --models --lexicon --compare --fit-on-train-only --forest-depth"),
+    "train": (_train, "--processed --models --lexicon --compare --fit-on-train-only --forest-depth --terms"),
     "predict": (_predict, "--processed --models"),
     "analyze": (_analyze, "--tables --output --lexicon --models"),
     "stream": (_stream, "stream --input --output --lexicon --models --every"),
