@@ -30,7 +30,9 @@ def has_content(text: str) -> str:
 
 def decode_html(text: str) -> str:
     """``text`` with a space for each tag and with the common entities decoded."""
-    plain = f"regexp_replace({text}, '<[^>]*+>', ' ')"
+    # No tag follows the last ">". Searching there would scan to the end of the text once for every "<".
+    tail = f"substring_index({text}, '>', -1)"
+    plain = f"concat(regexp_replace(left({text}, length({text}) - length({tail})), '<[^>]*+>', ' '), {tail})"
     for entity, character in HTML_ENTITIES.items():
         plain = f"replace({plain}, {quote(entity)}, {quote(character)})"
     return plain

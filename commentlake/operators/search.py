@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from commentlake.functions.times import time_literal
 from commentlake.operators.joins import lookup_join
@@ -11,6 +12,7 @@ from commentlake.sources.storage import materialize
 
 # A keyword is spotted by its longest prefix that has one of these lengths.
 PREFIX_WIDTHS = (0, 1, 2, 4, 8)
+PIECE_LENGTH = 1000
 
 
 def search_videos(
@@ -19,16 +21,14 @@ def search_videos(
     """For each ``keyword``, the newest videos of the last days whose title or description holds it, in any case."""
     spellings = materialize(keywords.select("keyword").distinct().selectExpr("keyword", "lower(keyword) AS phrase"))
     recent = catalog.where(f"published_at >= {time_literal(as_of - timedelta(days=days_back))}")
-    texts = recent.selectExpr(
-        "video_id", "published_at", "posexplode(array(lower(title), lower(description))) AS (field, text)"
-    )
-    matches = _occurrences(texts, spellings.select("phrase").distinct()).select("phrase", "video_id", "published_at")
-    newest = top_per_group(matches.distinct(), ["phrase"], "published_at DESC, video_id", limit)
+    texts = recent.selectExpr("video_id", "published_at", "array(lower(title), lower(description)) AS texts")
+    matches = _occurrences(texts, spellings.select("phrase").distinct()).distinct()
+    newest = top_per_group(matches, ["phrase"], "published_at DESC, video_id", limit)
     return spellings.join(newest, "phrase").select("keyword", "place", "video_id", "published_at")
 
 
-def _occurrences(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """The ``texts`` with each ``phrase`` that they contain, found by equality joins and never by trying all pairs.
+def _occurrences(videos: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The videos with each ``phrase`` that their ``texts`` contain, found by equality joins and not pair by pair.
 
     Every position of a text is looked up among the prefixes of the phrases. Where one starts, the text is cut at each
     length that a phrase with this prefix has, and the cuts are looked up among the phrases. The work per text does
@@ -36,14 +36,23 @@ def _occurrences(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """
     width = f"array_max(filter(array{PREFIX_WIDTHS}, width -> width <= length(phrase)))"
     prefixes = phrases.selectExpr(f"left(phrase, {width}) AS prefix", "length(phrase) AS phrase_length").distinct()
-    widths = [row[0] for row in phrases.selectExpr(width).distinct().collect()] or PREFIX_WIDTHS[-1:]
+    longest_by_width = dict(prefixes.groupBy(F.length("prefix")).max("phrase_length").collect()) or {0: 0}
 
-    windows = ", ".join(f"regexp_extract_all(text, '(?s)(?=(.{{{width}}})).?', 1)" for width in widths)
-    positions = texts.selectExpr("video_id", "field", f"explode(array({windows})) AS windows").selectExpr(
-        "video_id", "field", "posexplode(windows) AS (position, prefix)"
+    pieces = _pieces(videos, overlap=max(longest_by_width.values()))
+    windows = ", ".join(f"regexp_extract_all(piece, '(?s)(?=(.{{{width}}})).?', 1)" for width in longest_by_width)
+    positions = pieces.selectExpr("video_id", "piece_no", f"explode(array({windows})) AS windows").selectExpr(
+        "video_id", "piece_no", "posexplode(windows) AS (position, prefix)"
     )
     starts = lookup_join(positions, prefixes, ["prefix"], "inner", spread_by="video_id")
-    cuts = starts.join(texts, ["video_id", "field"]).selectExpr(
-        "video_id", "published_at", "substring(text, position + 1, phrase_length) AS phrase"
+    cuts = starts.join(pieces, ["video_id", "piece_no"]).selectExpr(
+        "video_id", "published_at", "substring(piece, position + 1, phrase_length) AS phrase"
     )
     return lookup_join(cuts, phrases, ["phrase"], "left_semi", spread_by="video_id")
+
+
+def _pieces(videos: DataFrame, overlap: int) -> DataFrame:
+    """The ``texts`` in overlapping pieces, because finding a position in a text costs as much as reading up to it."""
+    step = max(PIECE_LENGTH, overlap)
+    cut = f"regexp_extract_all(text, '(?s)(?=(.{{1,{step + overlap}}})).{{1,{step}}}', 1)"
+    pieces = f"flatten(transform(array_compact(texts), text -> if(length(text) > {step}, {cut}, array(text))))"
+    return videos.selectExpr("video_id", "published_at", f"posexplode({pieces}) AS (piece_no, piece)")

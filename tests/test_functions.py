@@ -81,6 +81,8 @@ def test_html_is_decoded_once(spark):
     cases = {
         None: None,
         "a<br>b": "a b",
+        "é>😢<<b>>": "é>😢 >",
+        "<" * 300_000: "<" * 300_000,
         "<a\nhref='x'>y</a> 1 < 2": " y  1 < 2",
         "&amp;lt; &lt;b&gt; &quot;&#39; &AMP; &nbsp;": "&lt; <b> \"' &AMP; &nbsp;",
     }

@@ -7,9 +7,8 @@ from pathlib import Path
 
 import pytest
 
-from commentlake.operators import answers, ingest, joins
+from commentlake.operators import answers, ingest, joins, search
 from commentlake.operators.paging import page_chains
-from commentlake.operators.search import search_videos
 from commentlake.plans import end_to_end, ingestion
 from commentlake.sources.tables import table_path
 from tests.support import at, frame, plan_of, raw_comments, stopped_before_publishing, table, values
@@ -174,8 +173,9 @@ def test_the_whole_job_resumes_at_the_first_unfinished_stage(spark, tmp_path, fo
     assert values(stats) == [("a", 2, 2, 1.0, 0, 1, 1), ("b", 1, 1, 1.0, 1, 0, 0)]
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [1000, 0])
-def test_search_equals_trying_all_pairs(spark, monkeypatch, max_broadcast_rows):
+@pytest.mark.parametrize(("max_broadcast_rows", "piece_length"), [(1000, 1000), (0, 1)])
+def test_search_equals_trying_all_pairs(spark, monkeypatch, max_broadcast_rows, piece_length):
+    monkeypatch.setattr(search, "PIECE_LENGTH", piece_length)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     rng = random.Random(5)
 
@@ -197,6 +197,6 @@ def test_search_equals_trying_all_pairs(spark, monkeypatch, max_broadcast_rows):
 
     asked = frame(spark, [(keyword,) for keyword in keywords] * 2, "keyword string")
     catalog = table(spark, "video_catalog", [*videos, ("undated", "c", "a", "a", None)])
-    found = search_videos(asked, catalog, at("2026-03-05"), days_back=2, limit=5)
+    found = search.search_videos(asked, catalog, at("2026-03-05"), days_back=2, limit=5)
     assert values(found, "keyword", "place", "video_id") == sorted(expected)
     assert "NestedLoop" not in plan_of(found) and "Cartesian" not in plan_of(found)
