@@ -96,7 +96,8 @@ def test_blank_texts(spark):
 
 def test_word_rule(spark):
     check(spark, sentiment.score("text"), {None: 0, "whatever": -1, "glove": 1, "good good bad": 0, "BEST nice": 2})
-    check(spark, sentiment.label("text"), {None: "neutral", "not good": "good", "awful worst love": "bad"})
+    labels = {None: "neutral", "not good": "good", "goodbye": "good", "awful worst love": "bad"}
+    check(spark, sentiment.label("text"), labels)
     check(spark, sentiment.label("text", whole_words=True), {"whatever": "neutral", "goodbye bad": "bad"})
 
 

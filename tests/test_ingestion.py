@@ -3,6 +3,7 @@
 import csv
 import json
 import random
+from itertools import groupby
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from commentlake.operators import answers, ingest, joins, search
 from commentlake.operators.paging import page_chains
 from commentlake.plans import end_to_end, ingestion
 from commentlake.sources.tables import table_path
-from tests.support import at, frame, plan_of, raw_comments, stopped_before_publishing, table, values
+from tests.support import at, frame, plan_of, raw_comments, sample_tables, stopped_before_publishing, table, values
 
 NOON = at("2026-03-05T12:00:00")
 DISABLED = '{"error": {"code": 403, "errors": [{"reason": "commentsDisabled"}]}}'
@@ -157,6 +158,18 @@ def test_ingestion_writes_each_snapshot_once(spark, tmp_path, folder):
     assert "café" in json_lines[0]
 
 
+def test_every_sample_snapshot_holds_its_run_in_order(spark, folder):
+    stored = values(ingestion.ingest_runs(spark, sample_tables("sf0.1"), folder), "run_id", "row_no", "author", "text")
+    runs = [[(author or "", text or "") for _, _, author, text in rows] for _, rows in groupby(stored, lambda r: r[0])]
+
+    def read(snapshot):
+        for file in sorted(snapshot.glob("*.csv")):
+            with file.open(encoding="utf-8", newline="") as lines:
+                yield from ((row["author"], row["text"]) for row in csv.DictReader(lines))
+
+    assert sorted(list(read(snapshot)) for snapshot in Path(folder).glob("batch=*/csv/snapshot=*")) == sorted(runs)
+
+
 def test_snapshot_names_fall_back_on_ascii_where_they_must(spark, tmp_path, folder, monkeypatch):
     monkeypatch.setattr(ingestion, "needs_ascii_names", lambda *_: True)
     land(spark, str(tmp_path / "landing"), 1, "café")
