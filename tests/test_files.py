@@ -52,7 +52,9 @@ def test_csv_snapshots_equal_the_standard_parser(spark):
     assert_same_rows(values(files.read_csv_snapshots(spark, tables).drop("file_name")), expected)
 
 
-def test_csv_fields_survive_any_quoting(spark):
+@pytest.mark.parametrize("large_file_bytes", [inbox.LARGE_FILE_BYTES, 1000])
+def test_csv_fields_survive_any_quoting(spark, monkeypatch, large_file_bytes):
+    monkeypatch.setattr(inbox, "LARGE_FILE_BYTES", large_file_bytes)
     texts, written = [*awkward_texts(2000), '"x", ' * 20_000], io.StringIO()
     csv.writer(written).writerows([("author", "other", "text"), *((text, "", text) for text in texts)])
     records = inbox.csv_records(inbox_of(spark, {"a.csv": written.getvalue()}))
