@@ -1,7 +1,8 @@
 """Folders on the cluster's file system.
 
-Nothing here overwrites or deletes. Output is written to a hidden folder and renamed when it is complete, so readers
-see all of a result or none of it, and a stopped job can simply be run again.
+Nothing here overwrites, and all that is ever deleted are scratch tables that this process made. Output is written to a
+hidden folder and renamed when it is complete, so readers see all of a result or none of it, and a stopped job can
+simply be run again.
 """
 
 import json
@@ -10,12 +11,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from commentlake.session import run_together
 
+# The tables materialized in the innermost `temporary_tables` block, with their folders.
+_TEMPORARY: ContextVar[dict[DataFrame, str] | None] = ContextVar("temporary_tables", default=None)
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
@@ -51,10 +56,15 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
 
 def write_json(spark: SparkSession, location: str, document: object) -> None:
     """Save a small document, such as a report or fitted parameters, as a new file."""
+    write_bytes(spark, location, json.dumps(document, indent=2, ensure_ascii=False).encode())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Save ``content`` as a new file."""
     file_system, path = _resolve(spark, location)
     stream = file_system.create(path, False)
     try:
-        stream.write(json.dumps(document, indent=2, ensure_ascii=False).encode())
+        stream.write(content)
     finally:
         stream.close()
 
@@ -82,8 +92,14 @@ def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
         raise FileExistsError(f"{folder} exists already")
     staging = f"{file_system.makeQualified(target).getParent().toString()}/_unfinished-{uuid.uuid4().hex}"
     yield staging
-    if file_system.exists(target) or not file_system.rename(_resolve(spark, staging)[1], target):
-        raise OSError(f"Could not publish {staging} as {folder}")
+    rename(spark, staging, folder)
+
+
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    file_system, target = _resolve(spark, new_location)
+    if file_system.exists(target) or not file_system.rename(_resolve(spark, location)[1], target):
+        raise OSError(f"Could not rename {location} to {new_location}")
 
 
 def publish_table(table: DataFrame, location: str) -> DataFrame:
@@ -135,12 +151,38 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(table: DataFrame) -> DataFrame:
     """Compute ``table`` once into the shared scratch folder and read it from there.
 
-    The copy outlives any executor, and unlike a checkpoint it can be read column by column and has a known size.
+    The copy outlives any executor, and unlike a checkpoint it can be read column by column and has a known size. It
+    lasts until the end of the enclosing :func:`temporary_tables` block, or for good if there is none.
     """
     spark = table.sparkSession
     folder = scratch_folder(spark, "table")
     table.write.parquet(folder)
-    return spark.read.schema(table.schema).parquet(folder)
+    stored = spark.read.schema(table.schema).parquet(folder)
+    if (made := _TEMPORARY.get()) is not None:
+        made[stored] = folder
+    return stored
+
+
+@contextmanager
+def temporary_tables() -> Iterator[set[DataFrame]]:
+    """Delete the tables materialized in the block when it ends, except those that it adds to the yielded set."""
+    made, kept = {}, set()
+    entered = _TEMPORARY.set(made)
+    try:
+        yield kept
+    finally:
+        release(*(made.keys() - kept))
+        _TEMPORARY.reset(entered)
+        if (enclosing := _TEMPORARY.get()) is not None:
+            enclosing.update(made)
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete now those of ``tables`` that were materialized in the current :func:`temporary_tables` block."""
+    made = _TEMPORARY.get() or {}
+    for table in made.keys() & set(tables):
+        file_system, path = _resolve(table.sparkSession, made.pop(table))
+        file_system.delete(path, True)
 
 
 def _resolve(spark: SparkSession, location: str):
