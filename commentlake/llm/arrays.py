@@ -45,14 +45,15 @@ def slices(sizes: np.ndarray) -> Iterator[slice]:
     return map(slice, firsts, [*firsts[1:], len(sizes)])
 
 
-def byte_lengths(texts: pa.Array) -> np.ndarray:
-    """The size of each text; null has none."""
-    return pc.binary_length(texts).fill_null(0).to_numpy()
+def lengths(values: pa.Array) -> np.ndarray:
+    """The number of bytes of each text, or of items of each list; null has none."""
+    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    return measure(values).fill_null(0).to_numpy()
 
 
 def pack_texts(texts: pa.Array) -> Texts:
     """The bytes of a string or binary array, with null as the empty text."""
-    ends = np.cumsum(byte_lengths(texts) + 1, dtype=np.int64) - 1
+    ends = np.cumsum(lengths(texts) + 1, dtype=np.int64) - 1
     # The padding lets eight bytes be read from any position.
     joined = b"\n".join([*texts.cast(pa.large_binary()).fill_null(b"").to_pylist(), b"\n" * 8])
     return Texts(np.frombuffer(joined, np.uint8), np.append(0, ends + 1)[:-1], ends)
@@ -113,12 +114,12 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     hashes = np.empty(len(starts), np.uint64)
     for first in range(0, len(starts), _SPANS_AT_ONCE):
         some = slice(first, first + _SPANS_AT_ONCE)
-        lengths = ends[some] - starts[some]
-        span, place = expand((lengths + 7) >> 3)
+        sizes = ends[some] - starts[some]
+        span, place = expand((sizes + 7) >> 3)
         offsets = place << 3
-        chunks = eight_bytes(data)[starts[some][span] + offsets] & _LOW_BYTES[np.minimum(lengths[span] - offsets, 8)]
+        chunks = eight_bytes(data)[starts[some][span] + offsets] & _LOW_BYTES[np.minimum(sizes[span] - offsets, 8)]
         sums = np.add.reduceat(mix(chunks + place.view(np.uint64) * _GOLDEN_RATIO), np.flatnonzero(place == 0))
-        hashes[some] = mix(sums + lengths.astype(np.uint64))
+        hashes[some] = mix(sums + sizes.astype(np.uint64))
     return hashes
 
 

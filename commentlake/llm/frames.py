@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-from commentlake.llm.arrays import byte_lengths, slices
+from commentlake.llm.arrays import lengths, slices
 from commentlake.session import setting, shuffle_partitions
 from commentlake.sources.shipping import ship_package
 from commentlake.sources.storage import materialize, temporary_tables
@@ -41,13 +41,13 @@ def stores_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 
 def text_function(function: Callable[..., pa.Array | list], result_type: str) -> Callable[..., Column]:
-    """``function`` as a function of columns. It gets short slices of them as Arrow arrays, of which the first is text."""
+    """``function`` as a function of columns. It gets short slices of them as Arrow arrays, the first of texts or lists."""
     ship_package(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        results = (function(*(column[part] for column in columns)) for part in slices(byte_lengths(columns[0])))
+        results = (function(*(column[part] for column in columns)) for part in slices(lengths(columns[0])))
         return pa.chunked_array([pa.array(result, arrow_type) for result in results], arrow_type).combine_chunks()
 
     apply.__name__ = getattr(function, "func", function).__name__
@@ -67,7 +67,7 @@ def explode_texts(rows: DataFrame, function: Callable[[pa.Array], tuple], schema
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(byte_lengths(batch["text"])):
+            for part in slices(lengths(batch["text"])):
                 owners, *columns = function(batch["text"][part])
                 repeated = batch[part].drop_columns("text").take(pa.array(owners, pa.int64()))
                 yield pa.record_batch([*repeated.columns, *columns], schema=arrow_schema)

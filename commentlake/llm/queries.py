@@ -3,13 +3,57 @@
 They apply one operator to a whole table and report on every row, with digests in place of bulky output.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commentlake.llm import bpe
+from commentlake.llm.frames import text_function
+from commentlake.llm.mixing import Recipe, account_for_mix
 from commentlake.llm.near_duplicates import group_near_duplicates
 from commentlake.llm.passages import remove_repeated_passages
+from commentlake.llm.repetition import check_repetition
 from commentlake.llm.suffix_dedup import remove_repeated_strings
 from commentlake.llm.tables import read_corpus_table
+from commentlake.llm.toxicity import fit_toxicity, score_toxicity
+from commentlake.llm.warc import read_archives, write_archives
+from commentlake.sources.storage import scratch_folder
+
+# The sources weigh 5, 2 and 1 in turn. The mix is as large as the corpus and repeats nothing more than three times.
+STANDARD_MIX = Recipe(weights=(5, 2, 1), total_share=1.0, max_epochs=3)
+
+
+def is_held_out() -> Column:
+    """Marks the third of the documents whose labels are kept for evaluation."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
+    vocabulary = bpe.Vocabulary.load()
+    decoded = bpe.decode(bpe.encode(read_corpus_table(spark, sf_dir, "documents"), vocabulary), vocabulary)
+    return decoded.select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        text_function(_id_digests, "string")("token_ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive all pages, and list the records that the archives hold."""
+    folder = scratch_folder(spark, "archives")
+    write_archives(read_corpus_table(spark, sf_dir, "pages"), folder)
+    return read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity by a model that has not seen the labels of the held-out ones."""
+    documents = read_corpus_table(spark, sf_dir, "documents")
+    model = fit_toxicity(documents, read_corpus_table(spark, sf_dir, "labels").where(~is_held_out()))
+    return score_toxicity(documents, model).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
 def passage_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -26,6 +70,18 @@ def passage_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def repetition_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much every document repeats itself, and whether it is good enough to keep."""
+    checked = check_repetition(read_corpus_table(spark, sf_dir, "documents"))
+    base = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
+    return checked.select("doc_id", *base, "kept", "n_repeats", "covered_chars", "longest_repeat")
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document the standard mix takes, and into which shards."""
+    return account_for_mix(read_corpus_table(spark, sf_dir, "documents"), STANDARD_MIX)
+
+
 def near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group of near copies, at a similarity of 85 percent, and whether it is the one to keep."""
     grouped = group_near_duplicates(read_corpus_table(spark, sf_dir, "documents"), min_percent=85)
@@ -43,3 +99,7 @@ def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def _id_digests(id_lists: pa.Array) -> list[str]:
+    return [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in id_lists]

@@ -178,7 +178,7 @@ def _sparse_suffixes(texts: pa.Array, min_bytes: int) -> tuple[np.ndarray, ...]:
 def _excerpts(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     """For each run of windows, the bytes that they cover."""
     for whole in batches:
-        for part in arrays.slices(arrays.byte_lengths(whole["text"])):
+        for part in arrays.slices(arrays.lengths(whole["text"])):
             batch = whole[part]
             contents = batch["text"].cast(pa.binary()).to_pylist()
             owners, _ = arrays.expand(pc.list_value_length(batch["runs"]).to_numpy())
