@@ -2,8 +2,9 @@
 
 import base64
 import os
+import sys
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cache, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -12,28 +13,28 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
+from commentlake.llm import arrays
 from commentlake.llm.frames import text_function
-from commentlake.llm.transducer import MergeTransducer, Utf8Stream
+from commentlake.llm.transducer import END_OF_TEXT, ENDS_PIECE, MergeTransducer, Utf8Stream
 
 # Cuts a text into contractions, words, numbers, symbols and white space, across which no merge reaches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PIECES = 1 << 17
-_LONGEST_REMEMBERED_PIECE = 32
+_CONTRACTION = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d")
+_OTHER, _LETTER, _NUMBER, _SPACE, _SEPARATOR = range(5)
 _IDS_PER_CHUNK = 4096
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The content of a rank file, whose lines hold a token in base64 and its rank, and the pattern that goes with it."""
+    """The content of a rank file for ``SPLIT_PATTERN``, whose lines hold a token in base64 and its rank."""
 
     rank_file: bytes = field(repr=False)
-    pattern: str = SPLIT_PATTERN
 
     @classmethod
-    def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
-        """Read a rank file, by default ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``. Executors need no copy of it."""
-        vocabulary = cls(Path(path or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).read_bytes(), pattern)
+    def load(cls, path: str | None = None) -> "Vocabulary":
+        """Read a rank file, by default ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``. Executors need no copy."""
+        vocabulary = cls(Path(path or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).read_bytes())
         if sum(len(token) == 1 for token in vocabulary.ranks()) != 256:
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
         return vocabulary
@@ -43,28 +44,30 @@ class Vocabulary:
         fields = self.rank_file.split()
         return dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2]), strict=True))
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
-        split, ids_of = regex.compile(self.pattern).findall, _piece_encoder(self).__getitem__
-        strings = (content.decode(errors="replace") for content in texts.cast(pa.large_binary()).fill_null(b"").to_pylist())
-        return [np.frombuffer(b"".join(map(ids_of, split(text))), "<i4") for text in strings]
+        ids = _transducer(self).run(_symbols(texts))
+        ends = np.flatnonzero(ids < 0) - np.arange(len(texts))
+        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids[ids >= 0])
 
     def decode(self, id_lists: pa.Array) -> list[str]:
-        """The text of each list of ids."""
-        tokens, stream, texts = _token_table(self), Utf8Stream(), []
-        for ids in id_lists:
-            ids = ids.values.fill_null(-1).to_numpy() if ids.is_valid else np.empty(0, np.int32)
-            known = np.where((ids >= 0) & (ids < len(tokens)), ids, len(tokens) - 1)
-            chunks = (tokens.take(known[first : first + _IDS_PER_CHUNK]) for first in range(0, len(ids), _IDS_PER_CHUNK))
-            texts.append("".join(stream.feed(_concatenated(chunk)) for chunk in chunks) + stream.finish())
-        return texts
+        """The text of each list of ids, which passes through the UTF-8 stream chunk by chunk."""
+        tokens, counts = _token_table(self), arrays.lengths(id_lists)
+        ids = np.minimum(id_lists.flatten().fill_null(-1).to_numpy().astype(np.uint64), len(tokens) - 1)
+        rows, numbers = arrays.expand(-(-counts // _IDS_PER_CHUNK))
+        offsets = np.append((np.cumsum(counts) - counts)[rows] + numbers * _IDS_PER_CHUNK, len(ids))
+        chunks = pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), tokens.take(ids)), b"")
+        streams, parts = [Utf8Stream() for _ in counts], [[] for _ in counts]
+        for row, chunk in zip(rows.tolist(), chunks.to_pylist()):
+            parts[row].append(streams[row].feed(chunk))
+        return ["".join(own) + stream.finish() for own, stream in zip(parts, streams)]
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text``, without special tokens.
 
-    A null or empty text has no ids, and ill-formed UTF-8 is read as U+FFFD. Time is linear in the length of a text, even
-    if it is one long word. Rows are independent, so repeated rows stay repeated and an empty table stays empty.
+    A null or empty text has no ids, and ill-formed UTF-8 is read as U+FFFD. Time is linear in the length of a text,
+    even if it is one long word. Rows are independent, so repeated rows stay repeated and an empty table stays empty.
     """
     return documents.withColumn("token_ids", text_function(vocabulary.encode, "array<int>")("text"))
 
@@ -77,33 +80,52 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", text_function(vocabulary.decode, "string")("token_ids"))
 
 
-class _PieceEncoder(dict):
-    """Maps a piece of text to its packed ids, and remembers the transducer's answers for recent short pieces."""
+def _symbols(texts: pa.Array) -> np.ndarray:
+    """The transducer's input: the bytes of ``texts``, marked where a match of ``SPLIT_PATTERN`` ends.
 
-    def __init__(self, transducer: MergeTransducer):
-        super().__init__()
-        self._encode = transducer.encode
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self._encode(piece.encode())
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _LONGEST_REMEMBERED_PIECE:
-            self[piece] = ids
-        return ids
+    The matches follow from the kinds of neighbouring characters, which is many times faster than running the pattern.
+    """
+    strings = [content.decode(errors="replace") for content in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()]
+    joined = "\0".join([*strings, ""])
+    separators = np.cumsum([len(text) + 1 for text in strings], dtype=np.int64) - 1
+    codes = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+    kinds = _character_kinds().take(codes)
+    kinds[separators] = _SEPARATOR
+
+    # The last white space before other characters leaves its run, and joins them if it is a plain space.
+    next_kinds = np.roll(kinds, -1)
+    is_last_space = (kinds == _SPACE) & (next_kinds < _SPACE)
+    ends_piece = ((kinds != next_kinds) | np.roll(is_last_space, -1)) & ~(is_last_space & (codes == ord(" ")))
+    for start in np.flatnonzero((codes == ord("'")) & np.roll(ends_piece, 1)).tolist():
+        if contraction := _CONTRACTION.match(joined, start):
+            ends_piece[start], ends_piece[contraction.end() - 1] = False, True
+
+    content = np.frombuffer(joined.encode(), np.uint8)
+    marks = ends_piece * np.int16(ENDS_PIECE)
+    marks[separators] = END_OF_TEXT
+    symbols = np.zeros(len(content), np.int16)
+    symbols[np.roll(content, -1) & 0xC0 != 0x80] = marks
+    return symbols | content
+
+
+@cache
+def _character_kinds() -> np.ndarray:
+    characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    kinds = np.full(len(characters), _OTHER, np.uint8)
+    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
+        for run in regex.finditer(pattern, characters):
+            kinds[run.start() : run.end()] = kind
+    return kinds
 
 
 @lru_cache(maxsize=1)
-def _piece_encoder(vocabulary: Vocabulary) -> _PieceEncoder:
-    return _PieceEncoder(MergeTransducer(vocabulary.ranks()))
+def _transducer(vocabulary: Vocabulary) -> MergeTransducer:
+    return MergeTransducer(vocabulary.ranks())
 
 
 @lru_cache(maxsize=1)
 def _token_table(vocabulary: Vocabulary) -> pa.Array:
     """The tokens by id, followed by the stand-in for unknown ids."""
     tokens = {rank: token for token, rank in vocabulary.ranks().items()}
-    return pa.array([tokens.get(rank, "�".encode()) for rank in range(max(tokens) + 2)], pa.binary())
-
-
-def _concatenated(tokens: pa.Array) -> bytes:
-    return pc.binary_join(pa.ListArray.from_arrays([0, len(tokens)], tokens), b"")[0].as_py()
+    unknown = "\N{REPLACEMENT CHARACTER}".encode()
+    return pa.array([tokens.get(rank, unknown) for rank in range(max(tokens) + 2)], pa.binary())

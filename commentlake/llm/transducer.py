@@ -10,62 +10,127 @@ they are built when first reached.
 from collections.abc import Mapping
 from functools import lru_cache
 
+import numpy as np
+
+# An input symbol is a byte, plus ENDS_PIECE if no merge may reach beyond it. END_OF_TEXT emits the id -1.
+ENDS_PIECE = 256
+END_OF_TEXT = 512
 # The transducer starts afresh when it has built this many transitions, which bounds its memory.
-MAX_TRANSITIONS = 400_000
+MAX_TRANSITIONS = 500_000
 
 _ID_BYTES = 4
+_SYMBOLS_AT_ONCE = 1 << 17
+_FEW_PIECES = 32
+_INDEX_SLOTS = 1_048_573
+# A key packs a state and a symbol. A transition packs its target state and the place and number of the ids it emits.
+_SYMBOL_BITS, _COUNT_BITS, _OUTPUT_BITS = 10, 14, 40
 
 
 class MergeTransducer:
-    """Encodes byte strings to ids, as little-endian 32-bit integers, by merging the pair of least rank first."""
+    """Encodes pieces of text to ids as if by merging the pair of least rank first, and of equal ones the leftmost.
+
+    A piece that is a token is that token, whether or not merges lead to it.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks = ranks
-        self._ids = {token: rank.to_bytes(_ID_BYTES, "little") for token, rank in ranks.items()}
-        self._tokens = {packed: token for token, packed in self._ids.items()}
-        self._prefixes = {token[:length] for token in ranks for length in range(1, len(token) + 1)}
-        self._is_encoding = lru_cache(MAX_TRANSITIONS // 4)(self._check_encoding)
+        self._tokens = {rank.to_bytes(_ID_BYTES, "little"): token for token, rank in ranks.items()}
+        self._prefixes = {prefix: prefix for token in ranks for prefix in (token[: n + 1] for n in range(len(token)))}
+        self._is_encoding = lru_cache(MAX_TRANSITIONS // 8)(self._check_encoding)
         self._start_afresh()
 
-    def encode(self, piece: bytes) -> bytes:
-        """The ids of ``piece``. A piece that is a token is that token, whether or not merges lead to it."""
-        if whole := self._ids.get(piece):
-            return whole
-        state, emitted = 0, []
-        for byte in piece:
-            state, output = self._transitions.get(state + byte) or self._add_transition(state, byte)
-            emitted.append(output)
-        emitted.append(self._final_outputs[state >> 8])
-        return b"".join(emitted)
+    def run(self, symbols: np.ndarray) -> np.ndarray:
+        """The ids that a stream of whole pieces emits."""
+        state, emitted = 0, [np.empty(0, np.int32)]
+        for first in range(0, len(symbols), _SYMBOLS_AT_ONCE):
+            if len(self._transitions) > MAX_TRANSITIONS:
+                guesses = self._states[state]
+                self._start_afresh()
+                state = self._number(guesses)
+            taken = self._walk(symbols[first : first + _SYMBOLS_AT_ONCE], state)
+            state = int(taken[-1] >> _OUTPUT_BITS)
+            outputs = taken[taken & (1 << _COUNT_BITS) - 1 != 0] & (1 << _OUTPUT_BITS) - 1
+            places, counts = outputs >> _COUNT_BITS, outputs & (1 << _COUNT_BITS) - 1
+            spread = np.repeat(places - (np.cumsum(counts) - counts), counts)
+            emitted.append(np.frombuffer(self._outputs, "<i4")[spread + np.arange(len(spread))])
+        return np.concatenate(emitted)
+
+    def _walk(self, symbols: np.ndarray, first_state: int) -> np.ndarray:
+        """The transition taken at each symbol. Every piece starts in state 0, so all are walked side by side."""
+        taken = np.empty(len(symbols), np.int64)
+        cursors = np.append(0, np.flatnonzero(symbols[:-1] >= ENDS_PIECE) + 1)
+        states = np.where(cursors == 0, first_state, 0)
+        while len(cursors) > _FEW_PIECES:
+            taken[cursors] = transitions = self._look_up(states << _SYMBOL_BITS | symbols[cursors])
+            states, cursors = transitions >> _OUTPUT_BITS, cursors + 1
+            unfinished = np.flatnonzero((states != 0) & (cursors < len(symbols)))
+            states, cursors = states[unfinished], cursors[unfinished]
+        for first, state in zip(cursors.tolist(), states.tolist()):
+            for cursor in range(first, len(symbols)):
+                taken[cursor] = transition = self._transition(state << _SYMBOL_BITS | symbols.item(cursor))
+                if not (state := transition >> _OUTPUT_BITS):
+                    break
+        return taken
+
+    def _look_up(self, keys: np.ndarray) -> np.ndarray:
+        """Transitions by way of a direct-mapped index, which numpy can probe."""
+        slots = keys % _INDEX_SLOTS
+        found = self._indexed_transitions[slots]
+        missed = np.flatnonzero(self._indexed_keys[slots] != keys)
+        new_keys, which = np.unique(keys[missed], return_inverse=True)
+        transitions = np.array([self._transition(key) for key in new_keys.tolist()], np.int64)
+        new_slots, winners = np.unique(new_keys % _INDEX_SLOTS, return_index=True)
+        self._indexed_keys[new_slots], self._indexed_transitions[new_slots] = new_keys[winners], transitions[winners]
+        found[missed] = transitions[which]
+        return found
 
     def _start_afresh(self) -> None:
-        # A state is a tuple of guesses. Each is the ids not yet emitted and, after them, the start of a further token.
-        # States are numbered in steps of 256, so that adding a byte gives the key of a transition.
-        self._states, self._final_outputs, self._numbers, self._transitions = [()], [b""], {}, {}
-
-    def _add_transition(self, state: int, byte: int) -> tuple[int, bytes]:
-        symbol, flat = bytes([byte]), self._states[state >> 8]
-        guesses = [(ids, longer) for ids, start in zip(flat[::2], flat[1::2]) if (longer := start + symbol) in self._prefixes]
-        guesses.append((pending := self._final_outputs[state >> 8], symbol))
-        agreed = pending
+        # A state tells whether its piece has emitted nothing yet, and then lists guesses. A guess is two items: the ids
+        # not yet emitted and, after them, the first bytes of a further token.
+        self._states, self._numbers = [(True,)], {(True,): 0}
+        self._outputs, self._transitions = bytearray(b"\xff" * _ID_BYTES), {END_OF_TEXT: 1}
+        self._indexed_keys = np.full(_INDEX_SLOTS, -1, np.int32)
+        self._indexed_transitions = np.zeros(_INDEX_SLOTS, np.int64)
+
+    def _transition(self, key: int) -> int:
+        if key not in self._transitions:
+            target, output = self._advance(self._states[key >> _SYMBOL_BITS], bytes([key & 0xFF]))
+            if key & ENDS_PIECE:
+                target, output = self._states[0], output + self._final_output(target)
+            place, count = len(self._outputs) // _ID_BYTES, len(output) // _ID_BYTES
+            self._outputs += output
+            self._transitions[key] = self._number(target) << _OUTPUT_BITS | place << _COUNT_BITS | count
+        return self._transitions[key]
+
+    def _number(self, state: tuple) -> int:
+        number = self._numbers.setdefault(state, len(self._states))
+        if number == len(self._states):
+            self._states.append(state)
+        return number
+
+    def _advance(self, state: tuple, byte: bytes) -> tuple[tuple, bytes]:
+        """The state after one more byte, which lengthens a token or starts one, and the ids on which all guesses agree."""
+        guesses = [(ids, longer) for ids, start in zip(state[1::2], state[2::2]) if (longer := self._prefixes.get(start + byte))]
+        guesses.append((agreed := self._completed(state), byte))
         for ids, _ in guesses:
             while not ids.startswith(agreed):
                 agreed = agreed[:-_ID_BYTES]
-        target = tuple(part for ids, start in guesses for part in (ids[len(agreed) :], start))
-        if len(self._transitions) >= MAX_TRANSITIONS:
-            self._start_afresh()
-            return self._number(target), agreed
-        self._transitions[state + byte] = transition = self._number(target), agreed
-        return transition
-
-    def _number(self, state: tuple[bytes, ...]) -> int:
-        if state not in self._numbers:
-            self._numbers[state] = len(self._states) << 8
-            self._states.append(state)
-            # If the input ends here, exactly one guess ends in a token that may follow the one before it.
-            endings = (ids + self._ids[start] for ids, start in zip(state[::2], state[1::2]) if start in self._ids)
-            self._final_outputs.append(next(ids for ids in endings if self._is_encoding(ids[-2 * _ID_BYTES :])))
-        return self._numbers[state]
+        return (state[0] and not agreed, *(part for ids, start in guesses for part in (ids[len(agreed) :], start))), agreed
+
+    def _completed(self, state: tuple) -> bytes:
+        """The pending ids if a token ends here. Exactly one guess ends in a token that may follow the one before it."""
+        for ids, start in zip(state[1::2], state[2::2]):
+            if start in self._ranks:
+                ids += self._ranks[start].to_bytes(_ID_BYTES, "little")
+                if self._is_encoding(ids[-2 * _ID_BYTES :]):
+                    return ids
+        return b""
+
+    def _final_output(self, state: tuple) -> bytes:
+        is_untouched, ids, start = state[:3]
+        if is_untouched and not ids and start in self._ranks:
+            return self._ranks[start].to_bytes(_ID_BYTES, "little")
+        return self._completed(state)
 
     def _check_encoding(self, ids: bytes) -> bool:
         """Whether merging the bytes of one token, or of two, gives them back."""
