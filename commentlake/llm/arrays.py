@@ -11,10 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Batches are worked off in slices of about this size, which keeps the temporary arrays in the processor's cache.
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 18
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
-_SPANS_AT_ONCE = 1 << 16
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_SPANS_AT_ONCE = 1 << 13
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -101,7 +101,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def random_bits(count: int, seed: int) -> np.ndarray:
     """``count`` pseudo-random 64-bit integers that depend on nothing but ``seed``."""
-    return mix(np.arange(1, count + 1, dtype=np.uint64) * _GOLDEN_RATIO + mix(np.array([seed], np.uint64)))
+    return mix(np.arange(1, count + 1, dtype=np.uint64) * GOLDEN_RATIO + mix(np.array([seed], np.uint64)))
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:
@@ -110,22 +110,26 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each non-empty byte range."""
-    hashes = np.empty(len(starts), np.uint64)
-    for first in range(0, len(starts), _SPANS_AT_ONCE):
-        some = slice(first, first + _SPANS_AT_ONCE)
-        sizes = ends[some] - starts[some]
-        span, place = expand((sizes + 7) >> 3)
-        offsets = place << 3
-        chunks = eight_bytes(data)[starts[some][span] + offsets] & _LOW_BYTES[np.minimum(sizes[span] - offsets, 8)]
-        sums = np.add.reduceat(mix(chunks + place.view(np.uint64) * _GOLDEN_RATIO), np.flatnonzero(place == 0))
-        hashes[some] = mix(sums + sizes.astype(np.uint64))
+    """A 64-bit hash of each byte range: the sum of its eight-byte chunks, each mixed with the number of bytes left."""
+
+    def terms(firsts: np.ndarray, left: np.ndarray) -> np.ndarray:
+        chunks = eight_bytes(data)[firsts] & _LOW_BYTES.take(left, mode="clip")
+        return mix(chunks + left.view(np.uint64) * GOLDEN_RATIO)
+
+    hashes = terms(starts, ends - starts)
+    longer = np.flatnonzero(ends - starts > 8)
+    for first in range(0, len(longer), _SPANS_AT_ONCE):
+        some = longer[first : first + _SPANS_AT_ONCE]
+        span, place = expand((ends[some] - starts[some] - 1) >> 3)
+        firsts = (starts[some] + 8)[span] + (place << 3)
+        hashes[some] += np.add.reduceat(terms(firsts, ends[some][span] - firsts), np.flatnonzero(place == 0))
     return hashes
 
 
-def window_hashes(values: np.ndarray, width: int, covered: int = 1) -> np.ndarray:
-    """A hash of every run of ``width`` positions, where each of the 64-bit ``values`` stands for ``covered`` of them."""
-    return mix(slide(lambda left, right: mix(left + _GOLDEN_RATIO) + right * _GOLDEN_RATIO, values, width, covered))
+def window_hashes(hashes: np.ndarray, width: int, covered: int = 1) -> np.ndarray:
+    """A hash of every run of ``width`` positions, from ``hashes`` of the runs of ``covered`` positions."""
+    multipliers = iter(random_bits(64, seed=0) << np.uint64(3) | np.uint64(5))
+    return slide(lambda left, right: left * next(multipliers) + right, hashes, width, covered)
 
 
 def slide(combine, values: np.ndarray, width: int, covered: int = 1) -> np.ndarray:

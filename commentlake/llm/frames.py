@@ -17,8 +17,11 @@ from commentlake.sources.storage import materialize, temporary_tables
 # Names a document even where ids repeat. Rows that agree in id and text share their key and get the same result.
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 
-_SAMPLED_ROWS_PER_PARTITION = 200
-_SAMPLED_ROWS_OF_HOT_KEY = 20
+# A key is hot if it fills a tenth of a shuffle partition, as judged from a sample.
+SAMPLED_ROWS_PER_PARTITION = 200
+SAMPLED_ROWS_OF_HOT_KEY = 20
+
+_SMALL_GROUP_ROWS = 200
 
 
 def store(table: DataFrame) -> DataFrame:
@@ -101,14 +104,9 @@ def with_leader(rows: DataFrame, key: str, order: Column | str) -> DataFrame:
     partition, are found in a sample; their figures are aggregated in the map tasks and broadcast, so their rows do not
     move at all. The result does not depend on the sample. ``rows`` is read several times and should be stored.
     """
-    spark = rows.sparkSession
     figures = {"leader": F.min(order), "group_size": F.count("*")}
     by_window = {name: figure.over(Window.partitionBy(key)) for name, figure in figures.items()}
-    key_hash = F.xxhash64(key)
-
-    share = min(1.0, _SAMPLED_ROWS_PER_PARTITION * shuffle_partitions(spark) / max(rows.count(), 1))
-    sampled = rows.select(key).sample(share, seed=0).groupBy(key_hash).count()
-    hot_hashes = [row[0] for row in sampled.where(F.col("count") >= _SAMPLED_ROWS_OF_HOT_KEY).collect()]
+    hot_hashes = _hot_key_hashes(rows, key)
     if not hot_hashes:
         return rows.withColumns(by_window)
 
@@ -126,3 +124,13 @@ def bounded_sample(rows: DataFrame, limit: int, *identity: str) -> DataFrame:
     draw = F.xxhash64(*identity)
     share = (1.1 * limit + 100) / max(rows.count(), 1)
     return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(limit)
+
+
+def _hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
+    count = rows.count()
+    if count <= _SMALL_GROUP_ROWS:
+        return []
+    share = min(1.0, SAMPLED_ROWS_PER_PARTITION * shuffle_partitions(rows.sparkSession) / count)
+    sampled = rows.select(key).sample(share, seed=0).groupBy(F.xxhash64(key)).count()
+    least = max(SAMPLED_ROWS_OF_HOT_KEY, share * _SMALL_GROUP_ROWS)
+    return [key_hash for key_hash, _ in sampled.where(f"count >= {least}").collect()]

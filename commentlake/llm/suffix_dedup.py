@@ -5,7 +5,7 @@ suffixes start at *synchronising positions*, about one in ``min_bytes / 6``. The
 them alone, so all copies of a string have them in the same places. The stretch from one to the next, with the bytes
 that decided on the next, is a *phrase*.
 
-1. Suffixes are sorted by their first phrase. A suffix's rank is the least position among its equals.
+1. Suffixes are sorted by their first phrase. A suffix's rank is one position among its equals.
 2. Each is paired with the rank 1, 2, 4, ... phrases on, and the pairs are sorted and ranked again. A suffix leaves when
    it is unique, or when its prefix is past the threshold: it then holds every window of ``min_bytes`` that starts in
    its first phrase, and all of these repeat.
@@ -20,13 +20,14 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentlake.llm import arrays
 from commentlake.llm.frames import (
     DOCUMENT_KEY,
+    SAMPLED_ROWS_OF_HOT_KEY,
+    SAMPLED_ROWS_PER_PARTITION,
     explode_texts,
     store,
     stores_result,
@@ -35,11 +36,12 @@ from commentlake.llm.frames import (
     with_leader,
     wrap,
 )
-from commentlake.sources.storage import release
+from commentlake.session import shuffle_partitions
 
 EDGES_PER_GROUP = 200
 
 _GRAM_BYTES = 8
+_SAMPLED_TEXTS_PER_PARTITION = 20
 _SPAN = [*DOCUMENT_KEY, "start", "end"]
 
 
@@ -63,61 +65,92 @@ def remove_repeated_strings(documents: DataFrame, min_bytes: int = 200) -> DataF
 
 @stores_result
 def _repeated_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """For each text with repeats, ``spans`` whose union is what must go."""
-    columns = "start int, end int, reach int, windows_before int, prefix bigint"
-    suffixes = explode_texts(texts, partial(_sparse_suffixes, min_bytes=min_bytes), columns)
-    # The phrases of a text are made by one task and stored at once, so their positions are consecutive and stay fixed.
-    shared = _rerank(suffixes.withColumn("position", F.monotonically_increasing_id()))
-    repeated = _double_prefixes(shared.drop("windows_before"))
-    whole = repeated.where(F.col("end") - F.col("start") >= min_bytes).select(_SPAN)
-    spans = whole.unionByName(_repeats_at_edges(texts, _edges(shared, repeated), min_bytes))
-    return spans.groupBy(DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    """For each text with repeats, the ``spans`` whose union must go, with start and end packed into one number."""
+    runs = _runs_of_windows(texts, min_bytes)
+    settled = runs.where("is_settled").selectExpr(*DOCUMENT_KEY, "start", f"start + windows + {min_bytes - 1} AS end")
+    spans = settled.unionByName(_repeats_at_edges(texts, _edges(runs), min_bytes))
+    return spans.groupBy(DOCUMENT_KEY).agg(F.expr("collect_set(shiftleft(bigint(start), 32) + end) AS spans"))
 
 
 @stores_result
-def _rerank(suffixes: DataFrame) -> DataFrame:
-    """The suffixes whose ``prefix`` is not unique, with a ``rank`` in its place."""
-    ranked = with_leader(store(suffixes), "prefix", "position")
-    return ranked.where("group_size > 1").withColumnRenamed("leader", "rank").drop("prefix", "group_size")
+def _runs_of_windows(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """The ``windows`` from each ``start`` of a phrase that a shared phrase follows, with the ``rank`` of the latter.
+
+    A run ``is_settled`` if doubling showed all its windows to repeat. Of equal settled runs, all but one are copies.
+    """
+    columns = "start int, reach int, windows_before int, prefix bigint"
+
+    def suffixes(rows: DataFrame) -> DataFrame:
+        # A text's phrases come from one task, so their positions are consecutive. They are fixed once ranked and stored.
+        phrases = explode_texts(rows, partial(_sparse_suffixes, min_bytes=min_bytes), columns)
+        return phrases.withColumn("position", F.monotonically_increasing_id())
+
+    sample = suffixes(_sample(texts, texts.count(), _SAMPLED_TEXTS_PER_PARTITION))
+    shared = _rerank(suffixes(texts), sample.selectExpr("prefix", "-1 - position AS position"))
+    repeated = _double_prefixes(shared.select("position", "reach", "rank"))
+    before = repeated.selectExpr("position + 1 AS position", "rank != position AS is_copy")
+    return shared.where("windows_before > 0").join(before, "position", "left").selectExpr(
+        *DOCUMENT_KEY,
+        "start - windows_before AS start",
+        "windows_before AS windows",
+        "rank",
+        "is_copy IS NOT NULL AS is_settled",
+        "is_copy IS TRUE AS is_copy",
+    )
 
 
-@stores_result
 def _double_prefixes(ranked: DataFrame) -> DataFrame:
     """The suffixes that share all their ``reach`` phrases with another one, ranked by those phrases."""
     length, finished = 1, []
-    while not (growing := ranked.where(F.col("reach") > length)).isEmpty():
-        finished.append(ranked.where(F.col("reach") <= length))
-        # A suffix's last step is shortened, so that the two halves overlap and end just at its reach.
-        offset = F.least(F.lit(length), F.col("reach") - length)
-        later = ranked.select(F.col("position").alias("later_position"), F.col("rank").alias("later_rank"))
-        paired = growing.join(later, F.col("later_position") == F.col("position") + offset)
-        prefix = F.struct("rank", "later_rank", offset.alias("offset")).alias("prefix")
-        ranked = _rerank(paired.select(*_SPAN, "position", "reach", prefix))
+    while count := (growing := ranked.where(f"reach > {length}")).count():
+        finished.append(ranked.where(f"reach <= {length}"))
+        sample = F.broadcast(_sample(growing, count, SAMPLED_ROWS_PER_PARTITION))
+        ranked = _rerank(_pair(growing, ranked, length), _pair(sample, ranked, length))
         length *= 2
-    return reduce(DataFrame.unionByName, finished, ranked)
+    return reduce(lambda left, right: left.unionByName(right), finished, ranked)
 
 
-@stores_result
-def _edges(shared: DataFrame, repeated: DataFrame) -> DataFrame:
-    """The runs of windows to compare at every byte, each with the ``rank`` of the phrase that follows it.
+def _pair(suffixes: DataFrame, ranked: DataFrame, length: int) -> DataFrame:
+    """Pair each rank with that ``length`` phrases on. The last step is shortened, so as to end just at the reach."""
+    stepped = suffixes.withColumn("offset", F.expr(f"least({length}, reach - {length})"))
+    later = ranked.selectExpr("position AS later_position", "rank AS later_rank")
+    paired = stepped.join(later, F.expr("later_position = position + offset"))
+    return paired.selectExpr("position", "reach", "struct(rank, later_rank, offset) AS prefix")
 
-    These are the runs that doubling left open, and one of each set of equal, settled runs that they could match. The
-    runs of a frequent phrase are dealt over several shards.
+
+def _rerank(suffixes: DataFrame, sample: DataFrame) -> DataFrame:
+    """Sort the suffixes by ``prefix``, and store those that are not unique with a ``rank`` in its place.
+
+    The prefixes that are most frequent in the ``sample``, at most ten for each partition, take their rank from there,
+    so their suffixes need not meet and are spread evenly.
     """
-    settled = repeated.selectExpr("position + 1 AS position", "rank = position AS is_first")
-    runs = shared.where("windows_before > 0").join(settled, "position", "left").where("is_first IS NOT FALSE")
-    runs = runs.selectExpr(
-        *DOCUMENT_KEY,
-        "start - windows_before AS start",
-        "windows_before AS windows",
-        "rank",
-        "is_first IS NOT NULL AS is_settled",
+    counted = sample.groupBy("prefix").agg(F.expr("count(*) AS sightings"), F.expr("min(position) AS hot_rank"))
+    frequent = counted.where(f"sightings >= {SAMPLED_ROWS_OF_HOT_KEY}").orderBy(F.desc("sightings"))
+    hot = frequent.limit(10 * shuffle_partitions(sample.sparkSession)).drop("sightings")
+    equals = "OVER (PARTITION BY sort_key, prefix)"
+    return store(
+        suffixes.join(F.broadcast(hot), "prefix", "left")
+        .selectExpr("*", "if(hot_rank IS NULL, hash(prefix), hash(position)) AS sort_key")
+        .selectExpr("*", f"min(position) {equals} AS first", f"count(*) {equals} AS copies")
+        .where("copies > 1 OR hot_rank IS NOT NULL")
+        .selectExpr(*suffixes.drop("prefix").columns, "coalesce(hot_rank, first) AS rank")
     )
-    contested = with_leader(store(runs), "rank", "is_settled").where("NOT leader AND group_size > 1")
-    shards = F.ceil(F.col("group_size") / EDGES_PER_GROUP)
-    shard = F.when(shards > 1, F.pmod(F.xxhash64(*DOCUMENT_KEY, "start"), shards))
-    runs = F.collect_list(F.struct("start", "windows", "rank", shard.alias("shard")))
-    return contested.groupBy(DOCUMENT_KEY).agg(runs.alias("runs"))
+
+
+def _sample(rows: DataFrame, count: int, per_partition: int) -> DataFrame:
+    return rows.sample(min(1.0, per_partition * shuffle_partitions(rows.sparkSession) / max(count, 1)), seed=0)
+
+
+def _edges(runs: DataFrame) -> DataFrame:
+    """For each text, its ``runs`` of windows that must be compared at every byte.
+
+    These are the runs that doubling left open, and one of each set of equal, settled runs that they could match. The
+    runs before a frequent phrase are dealt over several shards.
+    """
+    contested = with_leader(runs.where("NOT is_copy"), "rank", "is_settled").where("NOT leader AND group_size > 1")
+    shards = f"ceil(group_size / {EDGES_PER_GROUP})"
+    shard = f"if({shards} > 1, pmod(xxhash64(doc_id, start), {shards}), NULL) AS shard"
+    return contested.groupBy(DOCUMENT_KEY).agg(F.expr(f"collect_list(struct(start, windows, rank, {shard})) AS runs"))
 
 
 def _repeats_at_edges(texts: DataFrame, edges: DataFrame, min_bytes: int) -> DataFrame:
@@ -126,10 +159,11 @@ def _repeats_at_edges(texts: DataFrame, edges: DataFrame, min_bytes: int) -> Dat
         partial(_excerpts, min_bytes=min_bytes),
         "doc_id bigint, text_hash int, start int, rank bigint, shard bigint, excerpt binary",
     )
-    groups = excerpts.groupBy("rank", "shard").agg(F.collect_list(F.struct(*DOCUMENT_KEY, "start", "excerpt")).alias("runs"))
-    compare = partial(_compare_windows, min_bytes=min_bytes)
-    found = store(groups.mapInArrow(compare, "doc_id bigint, text_hash int, start int, end int, window bigint"))
-    release(edges)
+    runs = F.collect_list(F.struct(*DOCUMENT_KEY, "start", "excerpt")).alias("runs")
+    found = excerpts.repartition("rank", "shard").groupBy("rank", "shard").agg(runs).mapInArrow(
+        partial(_compare_windows, min_bytes=min_bytes), "doc_id bigint, text_hash int, start int, end int, window bigint"
+    )
+    found = store(found)
     across = with_leader(found.where("window IS NOT NULL"), "window", "start").where("group_size > 1")
     return found.where("window IS NULL").select(_SPAN).unionByName(across.select(_SPAN))
 
@@ -142,7 +176,7 @@ def _synchronising_positions(data: np.ndarray, gap: int) -> np.ndarray:
     found = []
     for first in range(0, len(data) - gap - _GRAM_BYTES + 1, arrays.SLICE_BYTES):
         grams = arrays.eight_bytes(data[first : first + arrays.SLICE_BYTES + gap + _GRAM_BYTES - 1])
-        hashes = arrays.mix(grams.copy()).astype(np.uint32)
+        hashes = (grams * arrays.GOLDEN_RATIO >> np.uint64(32)).astype(np.uint32)
         least = arrays.slide(np.minimum, hashes, gap + 1)
         found.append(first + np.flatnonzero((least == hashes[:-gap]) | (least == hashes[gap:])))
     return np.concatenate([np.empty(0, np.int64), *found])
@@ -151,8 +185,8 @@ def _synchronising_positions(data: np.ndarray, gap: int) -> np.ndarray:
 def _sparse_suffixes(texts: pa.Array, min_bytes: int) -> tuple[np.ndarray, ...]:
     """One suffix for each phrase.
 
-    ``reach`` counts the phrases that take it past the threshold, and ``end`` is where the last of them ends.
-    ``windows_before`` counts the windows that start in the phrase before, if the first of them fits in the text.
+    ``reach`` counts the phrases that take it past the threshold. ``windows_before`` counts the windows that start in
+    the phrase before, if the first of them fits in the text.
     """
     data, text_starts, text_ends = arrays.pack_texts(texts)
     # A window must hold its first two synchronising positions and the bytes that decide on the second.
@@ -170,9 +204,8 @@ def _sparse_suffixes(texts: pa.Array, min_bytes: int) -> tuple[np.ndarray, ...]:
     final = np.where(numbers == last, last, np.minimum(np.searchsorted(ends, next_starts - 1 + min_bytes), last))
     follows_window = ~arrays.is_first(owners) & (previous_starts + min_bytes <= text_ends[owners])
     windows_before = (starts - previous_starts) * follows_window
-    origin = text_starts[owners]
     phrases = arrays.span_hashes(data, starts, ends).view(np.int64)
-    return owners, starts - origin, ends[final] - origin, final - numbers + 1, windows_before, phrases
+    return owners, starts - text_starts[owners], final - numbers + 1, windows_before, phrases
 
 
 def _excerpts(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -181,7 +214,7 @@ def _excerpts(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.
         for part in arrays.slices(arrays.lengths(whole["text"])):
             batch = whole[part]
             contents = batch["text"].cast(pa.binary()).to_pylist()
-            owners, _ = arrays.expand(pc.list_value_length(batch["runs"]).to_numpy())
+            owners, _ = arrays.expand(arrays.lengths(batch["runs"]))
             starts, windows, ranks, shards = batch["runs"].flatten().flatten()
             excerpts = [
                 contents[owner][start : start + count - 1 + min_bytes]
@@ -194,13 +227,13 @@ def _excerpts(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.
 def _compare_windows(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     """The spans that repeat within a group and, of a group that is one of several shards, each distinct ``window``."""
     for batch in batches:
-        sizes = pc.list_value_length(batch["runs"]).to_numpy()
+        sizes = arrays.lengths(batch["runs"])
         for part in arrays.slices(sizes.astype(np.int64) * min_bytes):
             runs = batch["runs"][part].flatten()
             data, firsts, ends = arrays.pack_texts(runs.field("excerpt"))
             run, place = arrays.expand(ends - firsts - min_bytes + 1)
             starts = firsts[run] + place
-            hashes = arrays.window_hashes(arrays.eight_bytes(data).copy(), min_bytes, covered=8)[starts]
+            hashes = arrays.window_hashes(arrays.mix(arrays.eight_bytes(data).copy()), min_bytes, covered=8)[starts]
             order = np.argsort(hashes)
             is_new = arrays.is_first(hashes[order])
             repeats = np.sort(starts[order[~(is_new & np.roll(is_new, -1))]])
@@ -228,7 +261,8 @@ def _cut(texts: pa.Array, spans: pa.Array) -> list[dict]:
         if content is None:
             results.append({"spans": []})
             continue
-        starts, ends = arrays.merge_spans(*(field.to_numpy() for field in own.values.flatten()))
+        starts, ends = np.divmod(own.values.to_numpy(), 1 << 32)
+        starts, ends = arrays.merge_spans(starts, np.minimum(ends, len(content)))
         merged = list(zip(starts.tolist(), ends.tolist()))
         results.append({"spans": merged, "kept": arrays.without_spans(content, starts, ends)})
     return results
