@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commentlake.llm import arrays
@@ -94,9 +94,11 @@ def drop_near_duplicates(
 
     Of rows that agree in id and text, one stays.
     """
-    grouped = group_near_duplicates(wrap(documents), min_percent, minhash)
-    first = F.min_by("document", F.xxhash64(F.to_json(F.col("document").dropFields("text"))))
-    return unwrap(grouped.where("kept").groupBy(DOCUMENT_KEY).agg(first.alias("document")), {})
+    rows = wrap(documents)
+    dropped = _groups(rows.drop("document"), min_percent, minhash).where("doc_id != component_id")
+    repeats = Window.partitionBy(*DOCUMENT_KEY, F.xxhash64("text")).orderBy(F.xxhash64(F.to_json("document")))
+    numbered = rows.join(dropped, DOCUMENT_KEY, "left_anti").withColumn("repeat", F.row_number().over(repeats))
+    return unwrap(numbered.where("repeat = 1"), {})
 
 
 @stores_result

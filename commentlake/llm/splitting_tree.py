@@ -5,8 +5,7 @@ blocks, drawn without replacement, so their numbers by source are multivariate h
 rest. Every draw is a function of the seed and the node, so a repeated task repeats it.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 _LEVELS_PER_STAGE = 8
 _DEVIATIONS = 10
@@ -17,9 +16,8 @@ def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
 
     Shards differ by at most one block. The sources meet in one row, so their number must have been checked.
     """
-    ranges = F.struct("source_number", F.lit(0).cast("bigint").alias("first"), F.col("quota").cast("bigint").alias("count"))
-    nodes = quotas.where("quota > 0").agg(F.sort_array(F.collect_list(ranges)).alias("ranges"))
-    nodes = nodes.select(F.lit(0).alias("first_shard"), F.lit(shards).alias("shards"), "ranges")
+    ranges = "sort_array(collect_list(struct(source_number, 0L AS first, bigint(quota) AS count))) AS ranges"
+    nodes = quotas.where("quota > 0").selectExpr("0 AS first_shard", f"{shards} AS shards", ranges)
     for level in range(1, (shards - 1).bit_length() + 1):
         nodes = _split(nodes, seed)
         if level % _LEVELS_PER_STAGE == 0:
@@ -28,53 +26,52 @@ def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     return leaves.selectExpr("source_number", "explode(sequence(first, first + count - 1)) AS draw", "shard")
 
 
-def hypergeometric(population: Column, marked: Column, draws: Column, key: Column) -> Column:
-    """How many of the ``marked`` items are among ``draws`` taken from ``population``, for a random ``key``.
+def hypergeometric(population: str, marked: str, draws: str, key: str) -> str:
+    """How many of the ``marked`` items are among ``draws`` taken from ``population``, all bigints, for a random ``key``.
 
     It walks the outcomes by the ratios of their probabilities and takes the one whose log-probability plus Gumbel noise
-    is greatest. Outcomes beyond ten deviations, less likely together than a double can tell from 0, are left out.
+    is greatest. Outcomes beyond ten deviations, too unlikely for 64 random bits ever to choose, are left out.
     """
-    mean = F.coalesce(F.try_divide(draws.cast("double") * marked, population), F.lit(0.0))
-    reach = _DEVIATIONS * (F.sqrt(mean) + 2)
-    least = F.greatest(draws + marked - population, F.floor(mean - reach), F.lit(0))
-    most = F.least(marked, draws, F.ceil(mean + reach))
-
-    def consider(walk: Column, outcome: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(key, outcome), 12) + 0.5) / 2.0**52
-        offer = F.struct((walk["log_weight"] - F.log(-F.log(uniform))).alias("value"), outcome.alias("outcome"))
-        ratio = (marked - outcome) / (outcome + 1) * (draws - outcome) / (population - marked - draws + outcome + 1)
-        return F.struct((walk["log_weight"] + F.log(ratio)).alias("log_weight"), F.greatest(walk["best"], offer).alias("best"))
-
-    start = F.expr("CAST(struct(0, NULL) AS struct<log_weight: double, best: struct<value: double, outcome: bigint>>)")
-    return F.aggregate(F.sequence(least, most), start, consider)["best"]["outcome"]
+    mean = f"coalesce(try_divide(double({draws}) * {marked}, {population}), 0)"
+    reach = f"{_DEVIATIONS} * (sqrt({mean}) + 2)"
+    least = f"greatest({draws} + {marked} - {population}, floor({mean} - {reach}), 0)"
+    most = f"least({marked}, {draws}, ceil({mean} + {reach}))"
+    ratio = f"({marked} - k) / (k + 1) * ({draws} - k) / ({population} - {marked} - {draws} + k + 1)"
+    uniform = f"(shiftrightunsigned(xxhash64({key}, k), 12) + 0.5D) / {2**52}"
+    return f"""aggregate(
+        sequence({least}, {most}),
+        CAST(struct(0, NULL) AS struct<log_weight: double, best: struct<value: double, outcome: bigint>>),
+        (walk, k) -> struct(
+            walk.log_weight + ln({ratio}) AS log_weight,
+            greatest(walk.best, struct(walk.log_weight - ln(-ln({uniform})) AS value, k AS outcome)) AS best)
+    ).best.outcome"""
 
 
 def _split(nodes: DataFrame, seed: int) -> DataFrame:
     """Both halves of each node. A single shard has an empty lower half, and nodes without blocks are dropped."""
-    total = F.aggregate("ranges", F.lit(0).cast("bigint"), lambda blocks, own: blocks + own["count"])
-    nodes = nodes.withColumns({"lower_shards": F.expr("int(shards DIV 2)"), "total": total})
-
-    def draw_source(urn: Column, own: Column) -> Column:
-        key = F.xxhash64(F.lit(seed), "first_shard", "shards", own["source_number"])
-        drawn = hypergeometric(urn["blocks"], own["count"], urn["due"], key)
-        return F.transform(
-            F.array(drawn),
-            lambda count: F.struct(
-                (urn["blocks"] - own["count"]).alias("blocks"),
-                (urn["due"] - count).alias("due"),
-                F.array_append(urn["counts"], count).alias("counts"),
-            ),
+    key = f"xxhash64({seed}, first_shard, shards, own.source_number)"
+    # Source by source, draw how many of the blocks still due to the lower half are its own.
+    lower_counts = f"""aggregate(
+        ranges,
+        CAST(struct(total, CAST(total AS decimal(20)) * lower_shards DIV shards, array())
+             AS struct<blocks: bigint, due: bigint, counts: array<bigint>>),
+        (urn, own) -> transform(
+            array({hypergeometric("urn.blocks", "own.count", "urn.due", key)}),
+            drawn -> struct(
+                urn.blocks - own.count AS blocks, urn.due - drawn AS due, array_append(urn.counts, drawn) AS counts)
         )[0]
-
-    due = "CAST(total AS decimal(20)) * lower_shards DIV shards"
-    urn = F.expr(f"CAST(struct(total, {due}, array()) AS struct<blocks: bigint, due: bigint, counts: array<bigint>>)")
-    drawn = nodes.withColumn("lower_counts", F.aggregate("ranges", urn, draw_source)["counts"])
+    ).counts"""
 
     def half(first_shard: str, shards: str, first: str, count: str) -> str:
-        own = f"named_struct('source_number', own.source_number, 'first', {first}, 'count', {count})"
+        own = f"struct(own.source_number AS source_number, {first} AS first, {count} AS count)"
         ranges = f"filter(zip_with(ranges, lower_counts, (own, lower) -> {own}), own -> own.count > 0)"
-        return f"named_struct('first_shard', {first_shard}, 'shards', {shards}, 'ranges', {ranges})"
+        return f"struct({first_shard} AS first_shard, {shards} AS shards, {ranges} AS ranges)"
 
     lower = half("first_shard", "lower_shards", "own.first", "lower")
     upper = half("first_shard + lower_shards", "shards - lower_shards", "own.first + lower", "own.count - lower")
-    return drawn.selectExpr(f"inline(filter(array({lower}, {upper}), node -> size(node.ranges) > 0))")
+    total = "aggregate(ranges, 0L, (blocks, own) -> blocks + own.count) AS total"
+    return (
+        nodes.selectExpr("*", "int(shards DIV 2) AS lower_shards", total)
+        .selectExpr("*", f"{lower_counts} AS lower_counts")
+        .selectExpr(f"inline(filter(array({lower}, {upper}), node -> size(node.ranges) > 0))")
+    )
