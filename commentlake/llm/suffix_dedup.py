@@ -15,8 +15,9 @@ that decided on the next, is a *phrase*.
 Phrases and windows are compared by their 64-bit hashes. A collision cannot hide a repeat.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +58,7 @@ def remove_repeated_strings(documents: DataFrame, min_bytes: int = 200) -> DataF
         raise ValueError(f"min_bytes must be at least {_GRAM_BYTES + 2}")
     rows = wrap(documents).withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text")))
     rows = rows.join(_repeated_spans(rows.select(*DOCUMENT_KEY, "text"), min_bytes), DOCUMENT_KEY, "left")
-    cut = text_function(_cut, "spans array<struct<start: int, end: int>>, kept binary")
+    cut = text_function(partial(_cut, min_bytes=min_bytes), "spans array<struct<start: int, end: int>>, kept binary")
     result = cut(F.when(F.col("spans").isNotNull(), F.col("text")), "spans")
     kept = F.coalesce(result["kept"], F.col("text").cast("binary"), F.lit(b""))
     return unwrap(rows, {"removed_spans": result["spans"], "kept_bytes": kept})
@@ -182,30 +183,67 @@ def _synchronising_positions(data: np.ndarray, gap: int) -> np.ndarray:
     return np.concatenate([np.empty(0, np.int64), *found])
 
 
+class _Phrases(NamedTuple):
+    """The byte ranges and hashes of consecutive phrases, and the numbers of the texts that they lie in."""
+
+    owners: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    hashes: np.ndarray
+
+
+def _phrase_parser(data: np.ndarray, min_bytes: int) -> Callable[[np.ndarray, np.ndarray], _Phrases]:
+    """A function that cuts texts in ``data``, given by their starts and ends, into phrases. Short texts have none."""
+    # A window must hold its first two synchronising positions and the bytes that decide on the second.
+    gap = (min_bytes + 1 - _GRAM_BYTES) // 3
+    overlap = gap + _GRAM_BYTES - 1
+    cuts = _synchronising_positions(data, gap) + 1
+
+    def parse(text_starts: np.ndarray, text_ends: np.ndarray) -> _Phrases:
+        starts = np.sort(np.append(text_starts, cuts))
+        owners = np.searchsorted(text_starts, starts, "right") - 1
+        is_long = (text_ends - text_starts >= min_bytes)[owners]
+        usable = arrays.is_first(starts) & is_long & (starts + overlap <= text_ends[owners])
+        starts, owners = starts[usable], owners[usable]
+        ends = np.where(np.roll(arrays.is_first(owners), -1), text_ends[owners], np.roll(starts, -1) + overlap)
+        return _Phrases(owners, starts, ends, arrays.span_hashes(data, starts, ends))
+
+    return parse
+
+
+def _periodic_middles(phrases: _Phrases, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the parts of periodic stretches that need no suffixes.
+
+    A stretch with a short period, such as one word over and over, has a phrase or two in each period. After its first
+    window and period, every window repeats an earlier one, up to those that reach beyond its end.
+    """
+    owners, starts, ends, hashes = phrases
+    recurs = np.flatnonzero((hashes[2:] == hashes[:-2]) & (owners[2:] == owners[:-2])) + 2
+    firsts, beyond = arrays.merge_spans(recurs, recurs + 1)
+    middle_starts, middle_ends = starts[firsts] + min_bytes, ends[beyond - 1] - min_bytes + 1
+    return middle_starts[middle_starts < middle_ends], middle_ends[middle_starts < middle_ends]
+
+
 def _sparse_suffixes(texts: pa.Array, min_bytes: int) -> tuple[np.ndarray, ...]:
-    """One suffix for each phrase.
+    """One suffix for each phrase of what is left of the texts without their periodic middles.
 
     ``reach`` counts the phrases that take it past the threshold. ``windows_before`` counts the windows that start in
-    the phrase before, if the first of them fits in the text.
+    the phrase before, if the first of them fits.
     """
     data, text_starts, text_ends = arrays.pack_texts(texts)
-    # A window must hold its first two synchronising positions and the bytes that decide on the second.
-    gap = (min_bytes + 1 - _GRAM_BYTES) // 3
-    overlap = gap + _GRAM_BYTES - 1
-    starts = np.union1d(text_starts, _synchronising_positions(data, gap) + 1)
-    owners = np.searchsorted(text_starts, starts, "right") - 1
-    usable = (starts + overlap <= text_ends[owners]) & ((text_ends - text_starts)[owners] >= min_bytes)
-    starts, owners = starts[usable], owners[usable]
+    parse = _phrase_parser(data, min_bytes)
+    phrases = parse(text_starts, text_ends)
+    middle_starts, middle_ends = _periodic_middles(phrases, min_bytes)
+    part_starts, part_ends = np.sort(np.append(text_starts, middle_ends)), np.sort(np.append(text_ends, middle_starts))
+    parts, starts, ends, hashes = parse(part_starts, part_ends) if len(middle_starts) else phrases
 
-    numbers = np.arange(len(starts))
-    last = np.searchsorted(owners, owners, "right") - 1
+    numbers, last = np.arange(len(starts)), np.searchsorted(parts, parts, "right") - 1
     next_starts, previous_starts = np.roll(starts, -1), np.roll(starts, 1)
-    ends = np.where(numbers == last, text_ends[owners], next_starts + overlap)
     final = np.where(numbers == last, last, np.minimum(np.searchsorted(ends, next_starts - 1 + min_bytes), last))
-    follows_window = ~arrays.is_first(owners) & (previous_starts + min_bytes <= text_ends[owners])
+    follows_window = ~arrays.is_first(parts) & (previous_starts + min_bytes <= part_ends[parts])
     windows_before = (starts - previous_starts) * follows_window
-    phrases = arrays.span_hashes(data, starts, ends).view(np.int64)
-    return owners, starts - text_starts[owners], final - numbers + 1, windows_before, phrases
+    owners = np.searchsorted(text_ends, starts)
+    return owners, starts - text_starts[owners], final - numbers + 1, windows_before, hashes.view(np.int64)
 
 
 def _excerpts(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -255,14 +293,20 @@ def _spans_in_texts(
     return pa.record_batch(columns | {"window": pa.nulls(len(run), pa.int64()) if windows is None else windows})
 
 
-def _cut(texts: pa.Array, spans: pa.Array) -> list[dict]:
-    results = []
-    for content, own in zip(texts.cast(pa.binary()).to_pylist(), spans):
-        if content is None:
-            results.append({"spans": []})
-            continue
-        starts, ends = np.divmod(own.values.to_numpy(), 1 << 32)
-        starts, ends = arrays.merge_spans(starts, np.minimum(ends, len(content)))
-        merged = list(zip(starts.tolist(), ends.tolist()))
-        results.append({"spans": merged, "kept": arrays.without_spans(content, starts, ends)})
+def _cut(texts: pa.Array, spans: pa.Array, min_bytes: int) -> list[dict]:
+    """Cut out the ``spans`` and the periodic middles. A text with a middle has a span too: the start of its stretch."""
+    data, text_starts, text_ends = arrays.pack_texts(texts)
+    middle_starts, middle_ends = _periodic_middles(_phrase_parser(data, min_bytes)(text_starts, text_ends), min_bytes)
+    owners, _ = arrays.expand(arrays.lengths(spans))
+    starts, ends = np.divmod(spans.flatten().to_numpy(), 1 << 32) + text_starts[owners]
+    ends = np.minimum(ends, text_ends[owners])
+    starts, ends = arrays.merge_spans(np.append(starts, middle_starts), np.append(ends, middle_ends + min_bytes - 1))
+
+    results = [{"spans": []}] * len(texts)
+    for row in np.unique(owners):
+        origin, end = text_starts[row], text_ends[row]
+        own = slice(*np.searchsorted(starts, [origin, end]))
+        own_starts, own_ends = starts[own] - origin, ends[own] - origin
+        kept = arrays.without_spans(data[origin:end].tobytes(), own_starts, own_ends)
+        results[row] = {"spans": list(zip(own_starts.tolist(), own_ends.tolist())), "kept": kept}
     return results

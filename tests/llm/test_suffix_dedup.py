@@ -21,6 +21,7 @@ def made_up_rows(width):
     texts = [f"{excerpt()}{prose(rng.randint(0, 3), n)}{excerpt()}" for n in range(60)]
     texts += [f"{prose(2, n)} {common} {prose(2, -n)}" for n in range(450)]
     texts += ["".join(rng.choices("ab", k=1500)), "xy" * (width // 2) + "x", "z" * (width + 1), "w" * width, None, ""]
+    texts += [f"{excerpt()}{prose(n % 3 + 1, n % 7) * rng.randint(2, 120)}{excerpt()}"[n:] for n in range(40)]
     texts += [prose(200, "self") + "|" + prose(100, "self"), prose(50_000, "long") + common, *["v" * (width - 1)] * 2]
     return [*enumerate(texts), *[(900, prose(80, "twice"))] * 2, (900, prose(80, "once")), (None, prose(90, "twice"))]
 
