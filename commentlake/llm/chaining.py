@@ -10,6 +10,8 @@ EDIT_COST = 4
 # An extension is given up when it has fallen this far below its best score.
 MAX_DROP = 20
 
+_LOOKAHEAD = 32
+
 
 class Fragment(NamedTuple):
     """A run of words that the text and the source have in common."""
@@ -152,20 +154,33 @@ def _extension(words: Sequence, source: Sequence, first: int, source_first: int,
     """
     room = len(words) - first if step > 0 else first + 1
     source_room = len(source) - source_first if step > 0 else source_first + 1
-    best_score, best = 0, (0, 0, 0)
-    edits, front = 0, {0: 0}
+
+    def slide(taken: int, diagonal: int) -> int:
+        limit, place, source_place = min(room, source_room - diagonal), first, source_first + step * diagonal
+        while taken < limit and words[place + step * taken] == source[source_place + step * taken]:
+            taken += 1
+        return taken
+
+    best_score = slide(0, 0)
+    best, edits, front = (best_score, best_score, 0), 0, {0: best_score}
+    ahead = step * best_score
+    if _paying_runs(words, first + ahead, step).isdisjoint(_paying_runs(source, source_first + ahead, step)):
+        return best
     while front:
-        following = {}
-        for diagonal, taken in front.items():
-            limit = min(room, source_room - diagonal)
-            while taken < limit and words[first + step * taken] == source[source_first + step * (taken + diagonal)]:
-                taken += 1
-            score = taken + diagonal / 2 - EDIT_COST * edits
-            if taken > limit or score < best_score - MAX_DROP:
-                continue
-            if score > best_score:
-                best_score, best = score, (taken, taken + diagonal, edits)
-            for neighbour, reached in ((diagonal, taken + 1), (diagonal - 1, taken + 1), (diagonal + 1, taken)):
-                following[neighbour] = max(following.get(neighbour, 0), reached)
-        edits, front = edits + 1, following
+        edits, before, front = edits + 1, front, {}
+        for diagonal in range(min(before) - 1, max(before) + 2):
+            taken = max(before.get(diagonal, -2) + 1, before.get(diagonal + 1, -2) + 1, before.get(diagonal - 1, -1))
+            if 0 <= taken <= room and taken + diagonal <= source_room:
+                taken = slide(taken, diagonal)
+                score = taken + diagonal / 2 - EDIT_COST * edits
+                if score > best_score:
+                    best_score, best = score, (taken, taken + diagonal, edits)
+                if score >= best_score - MAX_DROP:
+                    front[diagonal] = taken
     return best
+
+
+def _paying_runs(words: Sequence, first: int, step: int) -> set[tuple]:
+    """The runs just beyond ``first`` that are long enough to pay for an edit. Most extensions have none in common."""
+    near = words[first : first + _LOOKAHEAD] if step > 0 else words[max(first + 1 - _LOOKAHEAD, 0) : first + 1]
+    return set(zip(*(near[skipped:] for skipped in range(EDIT_COST))))

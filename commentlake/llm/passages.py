@@ -33,6 +33,7 @@ from commentlake.llm.frames import (
     wrap,
 )
 
+_SOURCE_KEY = ["source_id", "source_hash"]
 _BLOCK_WORDS = 128
 # A source is fetched at least this far beyond both ends of a chain, for the alignment to extend into.
 _MARGIN_WORDS = 64
@@ -83,12 +84,11 @@ def remove_repeated_passages(documents: DataFrame, search: PassageSearch = Passa
 def _chains_with_sources(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """For each text with promising ``chains``, those, and the ``blocks`` of their sources' words around them."""
     chains = _chains(texts, search)
-    wanted = """inline(array_distinct(flatten(transform(chains, chain ->
-        transform(sequence(chain.first_block, chain.last_block), block ->
-            named_struct('source_id', chain.source_id, 'source_hash', chain.source_hash, 'block', block))))))"""
-    blocks = explode_texts(texts.toDF("source_id", "source_hash", "text"), _word_blocks, "block int, words binary")
-    fetched = chains.selectExpr(*DOCUMENT_KEY, wanted).join(blocks, ["source_id", "source_hash", "block"])
-    gathered = fetched.distinct().groupBy(DOCUMENT_KEY).agg(F.collect_list(F.struct(*blocks.columns)).alias("blocks"))
+    numbers = "explode(sequence(first_block, last_block)) AS block"
+    wanted = chains.selectExpr(*DOCUMENT_KEY, "inline(chains)").selectExpr(*DOCUMENT_KEY, *_SOURCE_KEY, numbers)
+    blocks = explode_texts(texts.toDF(*_SOURCE_KEY, "text"), _word_blocks, "block int, words binary")
+    fetched = wanted.distinct().join(blocks, [*_SOURCE_KEY, "block"])
+    gathered = fetched.groupBy(DOCUMENT_KEY).agg(F.collect_set(F.struct(*blocks.columns)).alias("blocks"))
     return chains.join(gathered, DOCUMENT_KEY)
 
 
@@ -166,7 +166,7 @@ def _align_and_cut(texts: pa.Array, chains: pa.Array, blocks: pa.Array, search:
 
 
 def _alignments(words: list[int], chains: list[dict], blocks: list[dict], search: PassageSearch) -> list[tuple[Alignment, int]]:
-    """The close alignments of a text's ``chains``, with their sources. A chain inside a longer alignment is skipped."""
+    """The close alignments of a text's ``chains``, with their sources. A chain inside earlier alignments is skipped."""
     fetched = {(block["source_id"], block["source_hash"], block["block"]): block["words"] for block in blocks}
     is_covered, found = np.zeros(len(words), bool), []
     for chain in sorted(chains, key=lambda chain: -sum(length for *_, length in chain["fragments"])):
@@ -177,7 +177,7 @@ def _alignments(words: list[int], chains: list[dict], blocks: list[dict], search
         numbers = range(chain["first_block"], chain["last_block"] + 1)
         source = b"".join(fetched.get((chain["source_id"], chain["source_hash"], number), b"") for number in numbers)
         for aligned in _close_alignments(fragments, words, np.frombuffer(source, "<u4").tolist(), search):
-            is_covered[aligned.start : aligned.end] |= aligned.end - aligned.start >= search.min_words
+            is_covered[aligned.start : aligned.end] = True
             moved = aligned._replace(source_start=aligned.source_start + origin, source_end=aligned.source_end + origin)
             found.append((moved, chain["source_id"]))
     return found
