@@ -24,6 +24,7 @@ RECORD_SCHEMA = (
     "payload_digest string, archive string, offset bigint, length bigint"
 )
 
+_PAGE_KEY = ["page_id", "digest"]
 _DICTIONARY_BYTES = 110 << 10
 # A dictionary helps only until a record's own history takes over, so its trainer is shown this much of each.
 _TRAINING_BYTES_PER_RECORD = 16 << 10
@@ -56,8 +57,9 @@ def write_archives(
     pages = pages.select("page_id", F.make_valid_utf8("url").alias("url"), payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
 
     with storage.temporary_tables(), storage.publishing(spark, folder) as staging:
-        dictionary = _build_dictionary(pages, dictionary_records, date)
-        records = pages.join(_revisits(pages, min_revisit_bytes), ["page_id", "digest"], "left")
+        revisits = _revisits(pages, min_revisit_bytes)
+        dictionary = _build_dictionary(pages, revisits, dictionary_records, date)
+        records = pages.join(revisits, _PAGE_KEY, "left")
         pack = partial(_pack, date=date, dictionary=dictionary, level=level, archive_bytes=archive_bytes)
         archives = records.mapInArrow(pack, "archive binary").select(F.col("archive").cast("string"))
         # Spark's text writer copies a row's bytes as they are, reaches any file system and commits each task once. The
@@ -101,10 +103,11 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     return store(led.select("page_id", "digest", F.col("leader").alias("original")).distinct())
 
 
-def _build_dictionary(pages: DataFrame, count: int, date: str) -> bytes:
-    openings = pages.select("page_id", "url", F.substring("payload", 1, _TRAINING_BYTES_PER_RECORD).alias("payload"))
-    sample = bounded_sample(openings, count, "page_id", "url").withColumn("digest", F.sha2("payload", 256))
-    records = [_record(page.asDict(), date) for page in sample.collect()]
+def _build_dictionary(pages: DataFrame, revisits: DataFrame, count: int, date: str) -> bytes:
+    """Train on records as they will be archived, so that a payload with many copies weighs no more than any other."""
+    openings = pages.withColumn("payload", F.substring("payload", 1, _TRAINING_BYTES_PER_RECORD))
+    sample = bounded_sample(openings, count, "page_id", "url").join(revisits, _PAGE_KEY, "left")
+    records = sorted(_record(page.asDict(), date) for page in sample.collect())
     if not records:
         return b""
     records *= -(-_LEAST_TRAINING_RECORDS // len(records))
