@@ -19,8 +19,8 @@ from pyspark.sql.types import StructType
 
 from commentlake.llm import arrays
 from commentlake.llm.frames import bounded_sample, store, text_function
-from commentlake.llm.label_model import UNLABELLED, LabelModel, fit_label_model
-from commentlake.llm.voters import Voters, mine_lexicons
+from commentlake.llm.label_model import FOR, UNLABELLED, LabelModel, fit_label_model
+from commentlake.llm.voters import Voters, mine_lexicons, votes_from_hits
 from commentlake.sources.storage import read_json, temporary_tables, write_json
 
 THRESHOLD = 0.7
@@ -39,7 +39,7 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        rows, indices, values = _features(texts, self.voters)
+        rows, indices, values = _features(texts, *self.voters.count_hits(texts))
         margins = np.bincount(rows, self.weights[indices] * values, len(texts)) + self.intercept
         return np.exp(-np.logaddexp(0, -margins))
 
@@ -138,15 +138,17 @@ def _fit_classifier(texts: DataFrame, voters: Voters, label_model: LabelModel) -
     weighted = examples.select(vector.alias("features"), "posterior").selectExpr(
         "features", "stack(2, 1D, posterior, 0D, 1 - posterior) AS (label, weight)"
     )
-    regression = LogisticRegression(weightCol="weight", regParam=0.1 / count, standardization=False, maxIter=30, tol=1e-4)
-    fitted = regression.fit(weighted)
+    # The L1 penalty is about what it takes to keep a word of a single text from getting a weight.
+    penalty = {"elasticNetParam": 1.0, "regParam": 0.5 / count**0.5}
+    fitted = LogisticRegression(weightCol="weight", maxIter=30, tol=1e-3, **penalty).fit(weighted)
     return ToxicityModel(voters, fitted.coefficients.toArray(), fitted.intercept)
 
 
 def _examples(texts: pa.Array, voters: Voters, label_model: LabelModel) -> list[tuple]:
-    rows, indices, values = _features(texts, voters)
+    hits, word_counts = voters.count_hits(texts)
+    rows, indices, values = _features(texts, hits, word_counts)
     cuts = np.searchsorted(rows, np.arange(1, len(texts)))
-    posteriors = label_model.posterior(np.stack(voters.vote(texts)))
+    posteriors = label_model.posterior(votes_from_hits(hits, word_counts))
     return list(zip(posteriors, np.split(indices.astype(np.int32), cuts), np.split(values.astype(np.float32), cuts)))
 
 
@@ -154,15 +156,15 @@ def _feature_count(voters: Voters) -> int:
     return _WORD_FEATURES + len(voters.names) + 1
 
 
-def _features(texts: pa.Array, voters: Voters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _features(texts: pa.Array, hits: np.ndarray, word_counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """A sparse matrix, as sorted rows, columns and values: a text's hashed words at unit length, then its graded hits."""
     words, hashes = arrays.hash_words(pc.ascii_lower(texts))
     cells = np.sort((np.repeat(np.arange(len(texts)), words.counts) << 32) + hashes.view(np.int64) % _WORD_FEATURES)
     cells = cells[arrays.is_first(cells)]
     values = np.bincount(cells >> 32)[cells >> 32] ** -0.5
 
-    hits, counts = voters.count_hits(texts)
-    graded = np.column_stack([np.log1p(hits), hits[:, -1] >= 2, np.sqrt(hits[:, -1] / np.maximum(counts, 1))])
+    is_sustained = votes_from_hits(hits, word_counts)[:, -2] == FOR
+    graded = np.column_stack([np.log1p(hits), is_sustained, np.sqrt(hits[:, -1] / np.maximum(word_counts, 1))])
     rows, columns = np.nonzero(graded)
     cells, values = np.append(cells, (rows << 32) + _WORD_FEATURES + columns), np.append(values, graded[rows, columns])
     order = np.argsort(cells, kind="stable")

@@ -1,6 +1,7 @@
 """The lexicons and patterns that vote on whether a text is toxic.
 
-A lexicon's entries are whole words or phrases in lower case, or stems, which end in ``*``.
+A lexicon's entries are whole words or phrases in lower case, or stems. A stem ends in ``*`` if further letters may
+follow it, and in ``+`` if they must.
 """
 
 import math
@@ -42,12 +43,15 @@ PATTERNS = (
 
 MAX_MINED_ENTRIES = 10_000
 
-_STEM_LETTERS = (4, 5, 6, 7)
+_STEM_LETTERS = (5, 6, 7)
 _MENTIONS_PER_TEXT = 3
-_MIN_PRECISION = 0.9
+_MIN_PRECISION = 0.8
+_MIN_EVIDENCE = 0.55
 _MINED_TIERS = 3
 # One hit in more words than this is a stray word rather than the tone of the text.
 _WORDS_PER_HIT = 200
+_SHORT_TEXT_WORDS = 30
+_MANY_HITS = 5
 
 
 @dataclass(frozen=True)
@@ -63,33 +67,44 @@ class Voters:
         return [name for name, _ in (*self.lexicons, *self.patterns)] + ["number of hits", "density of hits"]
 
     def count_hits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For each text, the hits of each lexicon and pattern followed by the places hit by any, and its number of words."""
+        """For each text, the hits of each lexicon and pattern followed by their total, and its number of words.
+
+        The total counts a place once, however many lexicons hit it, and the same word at most twice.
+        """
         lowered = pc.utf8_lower(texts.fill_null(""))
         hits = np.zeros((len(texts), len(self.lexicons) + len(self.patterns) + 1), np.int64)
         for row, text in enumerate(lowered.to_pylist()):
-            found = set(_lexicon_hits(self.lexicons, text))
-            for _, lexicon in found:
+            found = list(_lexicon_hits(self.lexicons, text))
+            for _, lexicon in {(start, lexicon) for start, _, lexicon in found}:
                 hits[row, lexicon] += 1
-            hits[row, -1] = len({start for start, _ in found})
+            longest = {start: text[start:end] for start, end, _ in found}
+            hits[row, -1] = sum(min(count, 2) for count in Counter(longest.values()).values())
         for column, (_, pattern) in enumerate(self.patterns, start=len(self.lexicons)):
             hits[:, column] = pc.count_substring_regex(lowered, pattern).to_numpy()
             hits[:, -1] += hits[:, column]
         return hits, arrays.find_words(arrays.pack_texts(texts)).counts
 
     def vote(self, texts: pa.Array) -> list[np.ndarray]:
-        """The votes on each text. A lexicon or pattern votes for toxicity if it has a hit, and otherwise abstains."""
-        hits, words = self.count_hits(texts)
-        total = hits[:, -1]
-        by_number = np.select([total >= 2, total == 0], [FOR, AGAINST], ABSTAIN)
-        by_density = np.where(total * _WORDS_PER_HIT > words, FOR, AGAINST)
-        return list(np.column_stack([np.where(hits[:, :-1] > 0, FOR, ABSTAIN), by_number, by_density]).astype(np.int8))
+        """The votes on each text."""
+        return list(votes_from_hits(*self.count_hits(texts)))
+
+
+def votes_from_hits(hits: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The votes that follow from :meth:`Voters.count_hits`. On a few stray hits in a long text most voters abstain."""
+    total = hits[:, -1]
+    is_dense = total * _WORDS_PER_HIT > words
+    is_sustained = (total >= _MANY_HITS) | (total >= 2) & is_dense
+    is_telling = (hits[:, :-1] > 0) & (is_sustained | (words <= _SHORT_TEXT_WORDS))[:, None]
+    by_number = np.select([is_sustained, total == 0], [FOR, AGAINST], ABSTAIN)
+    votes = [np.where(is_telling, FOR, ABSTAIN), by_number, np.where(is_dense, FOR, AGAINST)]
+    return np.column_stack(votes).astype(np.int8)
 
 
 def mine_lexicons(labelled: DataFrame) -> tuple[Lexicon, ...]:
     """Lexicons of the words and stems that mark the ``toxic`` ones among labelled texts, in whatever language.
 
-    An entry must occur in two toxic texts and seldom in others, and its likelihood ratio must exceed the number of terms
-    tried. Entries are put in tiers by that evidence, so that the label model can trust each tier as it deserves.
+    An entry must occur in two toxic texts and seldom in others, and its log-likelihood ratio must be large for the number
+    of terms tried. Entries are put in tiers by that evidence, so that the label model can trust each tier as it deserves.
     """
     ship_package(labelled.sparkSession)
     counted = labelled.select("text", "toxic").mapInArrow(_count_terms, "term string, clean bigint, toxic bigint, texts bigint")
@@ -100,12 +115,12 @@ def mine_lexicons(labelled: DataFrame) -> tuple[Lexicon, ...]:
 
     share, precision = toxic / (clean + toxic), F.col("toxic") / (F.col("toxic") + F.col("clean"))
     against = F.coalesce(F.col("clean") * F.log((1 - precision) / (1 - share)), F.lit(0.0))
-    evidence = (F.col("toxic") * F.log(precision / share) + against) / math.log(tried + 1)
+    evidence = (F.col("toxic") * F.log(precision / share) + against) / (_MIN_EVIDENCE * math.log(tried + 1))
     marking = terms.where((F.col("texts") >= 2) & (precision >= max(_MIN_PRECISION, share)) & (evidence >= 1))
     tier = F.least(F.floor(F.log(4.0, evidence)), F.lit(_MINED_TIERS - 1))
     lexicons = {}
     for term, level in marking.orderBy(evidence.desc(), "term").limit(MAX_MINED_ENTRIES).select("term", tier).collect():
-        lexicons.setdefault(f"mined {'stems' if term.endswith('*') else 'words'} {level + 1}", []).append(term)
+        lexicons.setdefault(f"mined {'stems' if term.endswith('+') else 'words'} {level + 1}", []).append(term)
     return tuple((name, tuple(entries)) for name, entries in sorted(lexicons.items()))
 
 
@@ -116,7 +131,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         clean, toxic, toxic_texts = Counter(), Counter(), Counter()
         for text, is_toxic in zip(pc.utf8_lower(batch["text"].fill_null("")).to_pylist(), batch["toxic"].to_pylist()):
             words = find_words(text)
-            terms = Counter(words + [word[:n] + "*" for n in _STEM_LETTERS for word in words if len(word) >= n])
+            terms = Counter(words + [word[:n] + "+" for n in _STEM_LETTERS for word in words if len(word) > n])
             mentions = toxic if is_toxic else clean
             for least in range(_MENTIONS_PER_TEXT):
                 mentions.update([term for term, count in terms.items() if count > least])
@@ -128,14 +143,14 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": pa.array(terms, pa.string()), **columns})
 
 
-def _lexicon_hits(lexicons: tuple[Lexicon, ...], text: str) -> Iterator[tuple[int, int]]:
-    """Where an entry starts a word of ``text``, and ends one unless it is a stem, with the number of its lexicon."""
+def _lexicon_hits(lexicons: tuple[Lexicon, ...], text: str) -> Iterator[tuple[int, int, int]]:
+    """The start, end and lexicon of each entry that starts a word of ``text`` and ends as it should, by their ends."""
     automaton = _automaton(lexicons)
     for last, (length, entries) in automaton.iter(text) if len(automaton) else ():
         start = last + 1 - length
         if not text[start - 1 : start].isalpha():
-            ends_word = not text[last + 1 : last + 2].isalpha()
-            yield from ((start, lexicon) for lexicon, is_stem in entries if is_stem or ends_word)
+            fitting = "*", "+" if text[last + 1 : last + 2].isalpha() else ""
+            yield from ((start, last + 1, lexicon) for lexicon, ending in entries if ending in fitting)
 
 
 @lru_cache(maxsize=2)
@@ -143,8 +158,8 @@ def _automaton(lexicons: tuple[Lexicon, ...]) -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
     for number, (_, entries) in enumerate(lexicons):
         for entry in entries:
-            letters = entry.removesuffix("*")
+            letters = entry.rstrip("*+")
             _, others = automaton.get(letters, (0, []))
-            automaton.add_word(letters, (len(letters), [*others, (number, letters != entry)]))
+            automaton.add_word(letters, (len(letters), [*others, (number, entry[len(letters) :])]))
     automaton.make_automaton()
     return automaton

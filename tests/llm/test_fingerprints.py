@@ -23,7 +23,8 @@ def test_estimates_are_unbiased_for_texts_that_fill_few_bins_or_all(spark, bits)
     exact = [len(a & b) / len(a | b) for a, b in (map(shingles_of, pair) for pair in pairs)]
     errors = (np.array(estimates(spark, pairs, OnePermutationMinHash(bits=bits))) - exact).reshape(len(sizes), -1)
     assert np.abs(errors.mean(axis=1)).max() < 0.04 / bits**0.5
-    assert errors.std(axis=1).max() < 0.08 / bits**0.5
+    # To the binomial error of 256 bins, a very short text adds about 0.03, as two of its few shingles may share a bin.
+    assert errors.std(axis=1).max() < np.hypot(0.5 / 256**0.5 / (1 - 0.5**bits), 0.03)
 
 
 def test_odd_texts_have_defined_similarities(spark):
