@@ -1,5 +1,5 @@
 """Operators that prepare a text corpus for training language models. Nothing else in the library imports them.
 
-Documents are rows with an integer ``doc_id`` and a ``text``. An operator keeps whatever other columns they have and adds
-its own, which replace columns of the same name. A *word* is a run of characters other than ASCII white space.
+Documents are rows with an integer ``doc_id`` and a ``text``. An operator keeps whatever other columns they have and
+adds its own, which replace columns of the same name. A *word* is a run of characters other than ASCII white space.
 """

@@ -78,7 +78,8 @@ def chain_scores(fragments: Sequence[Fragment]) -> tuple[list[float], list[int]]
     A predecessor ends, in both texts, no later than the fragment starts. The gap cost is a sum of one term for each of
     the two, so a sweep along the text finds the best one as a prefix maximum over ends in the source.
     """
-    slots = {position: slot for slot, position in enumerate(sorted({p for f in fragments for p in (f.source_start, f.source_end)}))}
+    positions = {position for fragment in fragments for position in (fragment.source_start, fragment.source_end)}
+    slots = {position: slot for slot, position in enumerate(sorted(positions))}
     finished = FenwickMaximum(len(slots), (float("-inf"), -1))
     waiting = sorted(range(len(fragments)), key=lambda number: -fragments[number].end)
     scores, predecessors = [], []
@@ -144,7 +145,8 @@ def _extended(piece: Alignment, words: Sequence, source: Sequence) -> Alignment:
     back, source_back, edits_before = _extension(words, source, piece.start - 1, piece.source_start - 1, -1)
     on, source_on, edits_after = _extension(words, source, piece.end, piece.source_end, 1)
     edits = edits_before + piece.edits + edits_after
-    return Alignment(piece.start - back, piece.end + on, piece.source_start - source_back, piece.source_end + source_on, edits)
+    in_source = piece.source_start - source_back, piece.source_end + source_on
+    return Alignment(piece.start - back, piece.end + on, *in_source, edits)
 
 
 def _extension(words: Sequence, source: Sequence, first: int, source_first: int, step: int) -> tuple[int, int, int]:

@@ -31,13 +31,15 @@ class ChatTemplate:
     def render(self, turns: Column | str) -> Column:
         """A struct of the ``formatted`` text of an array of turns (``role``, ``text``), and its ``loss_spans``.
 
-        The spans are the ranges of code points that hold the texts of the trained roles. Null roles and texts are empty.
+        The spans are the ranges of code points with the texts of the trained roles. Null roles and texts are empty.
         """
-        return text_function(self._render_all, "formatted string, loss_spans array<struct<start: int, end: int>>")(turns)
+        schema = "formatted string, loss_spans array<struct<start: int, end: int>>"
+        return text_function(self._render_all, schema)(turns)
 
     def parse(self, formatted: Column | str, loss_spans: Column | str) -> Column:
-        """A struct of the ``turns`` of a rendered text and of ``loss_text``, all that lies under the mask, unescaped."""
-        return text_function(self._parse_all, "turns array<struct<role: string, text: string>>, loss_text string")(formatted, loss_spans)
+        """A struct of the ``turns`` of a rendered text and of ``loss_text``, all that is under the mask, unescaped."""
+        schema = "turns array<struct<role: string, text: string>>, loss_text string"
+        return text_function(self._parse_all, schema)(formatted, loss_spans)
 
     def escape(self, text: str) -> str:
         """``text`` without any control string."""
@@ -59,7 +61,8 @@ class ChatTemplate:
     def _render(self, turns: Iterable[dict]) -> tuple[str, list[tuple[int, int]]]:
         parts, spans, length = [_BEGIN], [], len(_BEGIN)
         for turn in turns:
-            header, text = f"{_OPEN_ROLE}{self.escape(turn['role'] or '')}{_CLOSE_ROLE}\n", self.escape(turn["text"] or "")
+            role, text = (self.escape(turn[name] or "") for name in ("role", "text"))
+            header = f"{_OPEN_ROLE}{role}{_CLOSE_ROLE}\n"
             if turn["role"] in self.trained_roles:
                 spans.append((length + len(header), length + len(header) + len(text)))
             parts.append(f"{header}{text}{_END_OF_TURN}\n")

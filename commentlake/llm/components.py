@@ -17,7 +17,7 @@ LINKS_PER_TASK = 1_000_000
 
 @stores_result
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """For each ``node`` of ``links``, two columns of non-null integers, the least node that it reaches as ``component``.
+    """Each ``node`` of ``links``, two columns of non-null integers, with the least one it reaches as ``component``.
 
     The links are dealt evenly, whatever the nodes' degrees, and each task contracts its share to stars. A node that
     lies in several stars links their centres, which gives a smaller graph to treat in the same way. Centres are chosen
@@ -59,4 +59,5 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     priorities = mix(nodes.view(np.uint64)).view(np.int64)
     order = np.lexsort((priorities, labels))
     centres = order[np.searchsorted(labels[order], labels)]
-    yield pa.record_batch([nodes, nodes[centres], priorities[centres], nodes[labels]], ["node", "centre", "priority", "least"])
+    stars = {"node": nodes, "centre": nodes[centres], "priority": priorities[centres], "least": nodes[labels]}
+    yield pa.record_batch(stars)

@@ -57,7 +57,8 @@ class OnePermutationMinHash:
         return F.when((first != "") & (second != ""), corrected).otherwise((first == second).cast("double"))
 
     def _fingerprints(self, texts: pa.Array) -> list[str]:
-        return [self._pack(self._densified_bins(s)) if len(s) else "" for s in arrays.shingle_sets(texts, self.shingle_words)]
+        sets = arrays.shingle_sets(texts, self.shingle_words)
+        return [self._pack(self._densified_bins(shingles)) if len(shingles) else "" for shingles in sets]
 
     def _densified_bins(self, shingles: np.ndarray) -> np.ndarray:
         """The least of the sorted ``shingles`` in each bin, or in the first filled bin that it probes."""
@@ -87,7 +88,7 @@ def add_fingerprints(documents: DataFrame, minhash: OnePermutationMinHash = OneP
 
 @lru_cache(maxsize=4)
 def _probe_orders(bins: int) -> tuple[np.ndarray, np.ndarray]:
-    """``probes[i, a]`` is the bin that bin ``i`` tries at attempt ``a``, itself first; ``attempts[j, i]`` is when it tries ``j``."""
+    """Bin ``i`` tries ``probes[i, a]`` at attempt ``a``, itself first, and so bin ``j`` at ``attempts[j, i]``."""
     draws = arrays.random_bits(bins * bins, seed=0).reshape(bins, bins)
     np.fill_diagonal(draws, 0)
     probes = np.argsort(draws, axis=1).astype(np.int16)

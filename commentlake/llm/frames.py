@@ -44,7 +44,7 @@ def stores_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 
 def text_function(function: Callable[..., pa.Array | list], result_type: str) -> Callable[..., Column]:
-    """``function`` as a function of columns. It gets short slices of them as Arrow arrays, the first of texts or lists."""
+    """``function`` as a function of columns, which it gets in short Arrow slices. The first holds texts or lists."""
     ship_package(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
@@ -98,7 +98,7 @@ def unwrap(wrapped: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 
 
 def with_leader(rows: DataFrame, key: str, order: Column | str) -> DataFrame:
-    """``rows`` with the least ``order`` among those of the same non-null ``key`` as ``leader``, and their ``group_size``.
+    """Add to each row the least ``order`` among those of its non-null ``key`` as ``leader``, and their ``group_size``.
 
     Ordinary keys are sorted together in one shuffle. Keys that fill a tenth of a partition or more, at most ten per
     partition, are found in a sample; their figures are aggregated in the map tasks and broadcast, so their rows do not

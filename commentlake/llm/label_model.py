@@ -18,7 +18,7 @@ _MAX_ROUNDS = 200
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``tables[y, j, u, v]`` is the probability that voter ``j`` votes ``v - 1`` given label ``y`` and its parent's ``u - 1``."""
+    """``tables[y, j, u + 1, v + 1]`` is the chance that voter ``j`` votes ``v`` at label ``y`` and parent's ``u``."""
 
     prior: float
     parents: np.ndarray
@@ -36,8 +36,8 @@ class LabelModel:
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
     """Fit to patterns of ``votes`` that occur ``counts`` times. ``labels`` fixes the label of some, and may fix none.
 
-    The fit starts from the majority vote. Labelled patterns weigh at least as much in all as the others, so that a large
-    corpus cannot turn the hidden label into some other trait that the voters share.
+    The fit starts from the majority vote. Labelled patterns weigh at least as much in all as the others, so that a
+    large corpus cannot turn the hidden label into some other trait that the voters share.
     """
     is_known = labels != UNLABELLED
     weights = np.where(is_known, counts * max(1, counts[~is_known].sum() / max(counts[is_known].sum(), 1)), counts)

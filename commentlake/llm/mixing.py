@@ -32,8 +32,8 @@ class Recipe:
     """How to mix. Sizes are numbers of words.
 
     ``weights`` maps sources to their weights, any other source weighing 0, or is a sequence that is dealt round and
-    round over the sources in the order of their code points, null last. The targets share ``total_share`` times the size
-    of the corpus by weight. None exceeds ``max_epochs`` times its source; the excess is shared among the others.
+    round over the sources in the order of their code points, null last. The targets share ``total_share`` times the
+    size of the corpus by weight. None exceeds ``max_epochs`` times its source; the excess is shared among the others.
     Without ``shards``, there is one for every four million words, and at least 16.
     """
 
@@ -46,7 +46,8 @@ class Recipe:
 
     def __post_init__(self):
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
-        if not weights or min(weights) < 0 or min(self.total_share, self.max_epochs, self.block_words, self.shards or 1) <= 0:
+        sizes = self.total_share, self.max_epochs, self.block_words, self.shards or 1
+        if not weights or min(weights) < 0 or min(sizes) <= 0:
             raise ValueError("A recipe needs weights that are not negative, and positive sizes")
 
 
@@ -59,7 +60,8 @@ def mix_sources(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """
     rows = documents.select(F.struct("*").alias("document"), *_unit_columns())
     placed = rows.join(_placements(_sizes(documents), recipe), _UNIT)
-    shuffled = placed.repartition("shard").sortWithinPartitions("shard", F.xxhash64("unit", "epoch", F.lit(recipe.seed)))
+    draw = F.xxhash64("unit", "epoch", F.lit(recipe.seed))
+    shuffled = placed.repartition("shard").sortWithinPartitions("shard", draw)
     return unwrap(shuffled, {"shard": F.col("shard"), "epoch": F.col("epoch")})
 
 
@@ -102,14 +104,16 @@ def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     else:
         weights, index = recipe.weights, F.col("source_number") % len(recipe.weights)
     weight = F.get(F.lit([float(value) for value in weights]), index)
-    sources = sources.withColumns({"weight": weight, "cap": F.col("source_size") * F.signum(weight) * recipe.max_epochs})
+    cap = F.col("source_size") * F.signum(weight) * recipe.max_epochs
+    sources = sources.withColumns({"weight": weight, "cap": cap})
 
     # Suppose that just the sources which fill up before this one are at their caps, and the others share the rest.
     # Each such guess gives too few words per unit of weight, except the right one.
     filling = Window.orderBy(F.try_divide("cap", "weight"), "source_number")
     everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rest = recipe.total_share * F.sum("source_size").over(everything) - (F.sum("cap").over(filling) - F.col("cap"))
-    sources = sources.withColumn("level", F.try_divide(rest, F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))))
+    sharing = F.sum("weight").over(everything) - (F.sum("weight").over(filling) - F.col("weight"))
+    sources = sources.withColumn("level", F.try_divide(rest, sharing))
     target = F.least("cap", F.col("weight") * F.max("level").over(everything))
     return sources.select("source_key", "source_number", "source_size", "rows", target.alias("target"))
 
@@ -118,7 +122,8 @@ def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
 def _placements(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """The ``epoch`` and ``shard`` of each time that a unit is taken."""
     units = store(sizes.groupBy(_UNIT).agg(F.sum("size").alias("size")))
-    sources = _targets(units, recipe).where("target > 0").withColumn("blocks", F.ceil(F.col("source_size") / recipe.block_words))
+    blocks = F.ceil(F.col("source_size") / recipe.block_words)
+    sources = _targets(units, recipe).where("target > 0").withColumn("blocks", blocks)
     quota = f"floor(target / source_size) * blocks + ceil(target % source_size / {recipe.block_words})"
     sources = store(sources.withColumn("quota", F.expr(quota)))
     words = sources.agg(F.sum("target")).first()[0] or 0
@@ -128,13 +133,14 @@ def _placements(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     slot = f"bigint(pmod(CAST(draw AS decimal(17)) * {_PRIME} + xxhash64(source_key, {recipe.seed}), quota))"
     drawn = draws.selectExpr("source_key", "shard", f"int({slot} DIV blocks) AS epoch", f"{slot} % blocks AS block")
     laid_out = _with_offsets(units.where("size > 0").join(F.broadcast(sources), "source_key"), recipe.seed)
-    placed = laid_out.withColumn("block", F.expr(f"offset DIV {recipe.block_words}")).join(drawn, ["source_key", "block"])
+    in_blocks = laid_out.withColumn("block", F.expr(f"offset DIV {recipe.block_words}"))
+    placed = in_blocks.join(drawn, ["source_key", "block"])
     # The last block of a quota ends with the document that comes nearest to the target.
     return placed.where("epoch * source_size + offset + size / 2 < target").select(*_UNIT, "epoch", "shard")
 
 
 def _with_offsets(units: DataFrame, seed: int) -> DataFrame:
-    """Add the words before each unit in its shuffled source. A source of ``n`` units is summed in ``sqrt(n)`` buckets."""
+    """Add the words before each unit in its shuffled source, whose ``n`` units are summed in ``sqrt(n)`` buckets."""
     draw = F.xxhash64("unit", F.lit(seed))
     units = units.withColumn("bucket", F.pmod(draw, F.greatest(F.ceil(F.sqrt("rows")), F.lit(_LEAST_BUCKETS))))
     buckets = units.groupBy("source_key", "bucket").agg(F.sum("size").alias("size"))

@@ -81,7 +81,7 @@ def group_near_duplicates(
     empty table.
     """
     rows = wrap(documents)
-    groups = _groups(rows.drop("document"), min_percent, minhash).withColumnsRenamed({"doc_id": "id", "text_hash": "hash"})
+    groups = _groups(rows.drop("document"), min_percent, minhash).toDF("id", "hash", "n_shingles", "component_id")
     rows = rows.join(groups, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return unwrap(rows, {"n_shingles": F.col("n_shingles"), "component_id": F.col("component_id"), "kept": kept})
@@ -104,7 +104,8 @@ def drop_near_duplicates(
 @stores_result
 def _groups(texts: DataFrame, min_percent: int, minhash: CirculantMinHash) -> DataFrame:
     sketch = text_function(minhash.sketch, "n_shingles bigint, digest binary, buckets array<bigint>")
-    sketches = store(texts.select(*DOCUMENT_KEY, sketch("text").alias("sketch")).select(*DOCUMENT_KEY, "sketch.*").distinct())
+    sketched = texts.select(*DOCUMENT_KEY, sketch("text").alias("sketch"))
+    sketches = store(sketched.select(*DOCUMENT_KEY, "sketch.*").distinct())
     copies = store(with_leader(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"), "digest", "doc_id"))
 
     banded = copies.where("doc_id = leader").select("doc_id", F.explode("buckets").alias("bucket"))

@@ -38,7 +38,10 @@ _BLOCK_WORDS = 128
 # A source is fetched at least this far beyond both ends of a chain, for the alignment to extend into.
 _MARGIN_WORDS = 64
 
-_CHAINS = "array<struct<source_id: bigint, source_hash: int, first_block: int, last_block: int, fragments: array<array<int>>>>"
+_CHAINS = (
+    "array<struct<source_id: bigint, source_hash: int, first_block: int, last_block: int, "
+    "fragments: array<array<int>>>>"
+)
 _PASSAGES = "array<struct<start: int, end: int, source_start: int, source_end: int, edits: int, source_id: bigint>>"
 
 
@@ -47,8 +50,8 @@ class PassageSearch:
     """What counts as a repeated passage, and how it is looked for.
 
     A passage has ``min_words`` or more, of which at most the share ``max_edit_share`` differs from its source, and no
-    more than ``max_gap_edits`` between two seeds. Alignments that overlap count as one passage, since its parts may have
-    first appeared in different documents. Any ``seed_words + window - 1`` words without an edit hold a seed.
+    more than ``max_gap_edits`` between two seeds. Alignments that overlap count as one passage, since its parts may
+    have first appeared in different documents. Any ``seed_words + window - 1`` words without an edit hold a seed.
     """
 
     min_words: int = 50
@@ -59,7 +62,7 @@ class PassageSearch:
 
     def __post_init__(self):
         if not 2 <= self.window <= self.seed_words <= self.min_words - self.window + 1:
-            raise ValueError("Seeds must overlap and fit in a passage: 2 <= window <= seed_words <= min_words - window + 1")
+            raise ValueError("Seeds must overlap (2 <= window <= seed_words), and a window must fit in min_words")
 
 
 def remove_repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -74,7 +77,8 @@ def remove_repeated_passages(documents: DataFrame, search: PassageSearch = Passa
     rows = wrap(documents)
     texts = rows.where("doc_id IS NOT NULL").select(*DOCUMENT_KEY, "text")
     rows = rows.join(_chains_with_sources(texts, search), DOCUMENT_KEY, "left")
-    cut = text_function(partial(_align_and_cut, search=search), f"passages {_PASSAGES}, removed_words bigint, kept binary")
+    schema = f"passages {_PASSAGES}, removed_words bigint, kept binary"
+    cut = text_function(partial(_align_and_cut, search=search), schema)
     result = cut(F.when(F.col("chains").isNotNull(), F.col("text")), "chains", "blocks")
     text = F.coalesce(result["kept"].cast("string"), "text")
     return unwrap(rows, {"text": text, "passages": result["passages"], "removed_words": result["removed_words"]})
@@ -122,10 +126,11 @@ def _seeds(texts: pa.Array, search: PassageSearch) -> tuple[np.ndarray, ...]:
 
 
 def _promising_chains(matches: pa.StructArray, search: PassageSearch) -> list[tuple]:
-    """The chains of a text that match two seeds' worth of words, or lie where its repeated seeds could span a passage."""
+    """A text's chains that match two seeds' worth of words, or lie where its repeated seeds could span a passage."""
     source_ids, source_hashes, positions, source_positions = (field.to_numpy() for field in matches.flatten())
     by_source = defaultdict(list)
-    for source, match in zip(zip(source_ids.tolist(), source_hashes.tolist()), zip(positions.tolist(), source_positions.tolist())):
+    sources = zip(source_ids.tolist(), source_hashes.tolist())
+    for source, match in zip(sources, zip(positions.tolist(), source_positions.tolist())):
         by_source[source].append(match)
     starts, ends = arrays.merge_spans(positions, positions + search.seed_words)
     spans_passage = ends - starts >= search.min_words - 2 * (search.window - 1)
@@ -156,22 +161,26 @@ def _align_and_cut(texts: pa.Array, chains: pa.Array, blocks: pa.Array, search:
     results = [([], 0, None)] * len(texts)
     for row in np.flatnonzero(words.counts):
         own = slice(*words.bounds[row : row + 2])
-        passages = _passages(_alignments(hashes[own].tolist(), chains[row].as_py(), blocks[row].as_py(), search), search)
+        alignments = _alignments(hashes[own].tolist(), chains[row].as_py(), blocks[row].as_py(), search)
+        passages = _passages(alignments, search)
         if passages:
             starts, ends = arrays.merge_spans(*np.array([passage[:2] for passage in passages]).T)
             offsets = np.append(words.starts[own], text_ends[row]) - text_starts[row]
-            kept = arrays.without_spans(data[text_starts[row] : text_ends[row]].tobytes(), offsets[starts], offsets[ends])
+            content = data[text_starts[row] : text_ends[row]].tobytes()
+            kept = arrays.without_spans(content, offsets[starts], offsets[ends])
             results[row] = passages, int((ends - starts).sum()), kept
     return results
 
 
-def _alignments(words: list[int], chains: list[dict], blocks: list[dict], search: PassageSearch) -> list[tuple[Alignment, int]]:
+def _alignments(
+    words: list[int], chains: list[dict], blocks: list[dict], search: PassageSearch
+) -> list[tuple[Alignment, int]]:
     """The close alignments of a text's ``chains``, with their sources. A chain inside earlier alignments is skipped."""
     fetched = {(block["source_id"], block["source_hash"], block["block"]): block["words"] for block in blocks}
     is_covered, found = np.zeros(len(words), bool), []
     for chain in sorted(chains, key=lambda chain: -sum(length for *_, length in chain["fragments"])):
         origin = chain["first_block"] * _BLOCK_WORDS
-        fragments = [Fragment(start, source_start - origin, length) for start, source_start, length in chain["fragments"]]
+        fragments = [Fragment(start, in_source - origin, length) for start, in_source, length in chain["fragments"]]
         if is_covered[fragments[0].start : fragments[-1].end].all():
             continue
         numbers = range(chain["first_block"], chain["last_block"] + 1)
@@ -183,8 +192,10 @@ def _alignments(words: list[int], chains: list[dict], blocks: list[dict], search
     return found
 
 
-def _close_alignments(chain: list[Fragment], words: list[int], source: list[int], search: PassageSearch) -> set[Alignment]:
-    """The alignments of ``chain`` with few enough edits. Where it has too many, its fragments are aligned one by one."""
+def _close_alignments(
+    chain: list[Fragment], words: list[int], source: list[int], search: PassageSearch
+) -> set[Alignment]:
+    """The alignments of ``chain`` with few enough edits. If it has too many, its fragments are aligned one by one."""
 
     def is_close(aligned: Alignment) -> bool:
         return aligned.edits <= search.max_edit_share * (aligned.end - aligned.start)

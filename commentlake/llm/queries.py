@@ -46,7 +46,8 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive all pages, and list the records that the archives hold."""
     folder = scratch_folder(spark, "archives")
     write_archives(read_corpus_table(spark, sf_dir, "pages"), folder)
-    return read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    return read_archives(spark, folder).select(*columns)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ from commentlake.llm.frames import text_function, with_fields
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 5
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_repeats", "covered_chars", "longest_repeat")
+BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+MEASURES = (*BASE_MEASURES, "n_repeats", "covered_chars", "longest_repeat")
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ def check_repetition(documents: DataFrame, limits: RepetitionLimits = Repetition
     - ``n_words``, ``word_chars`` (their code points) and ``n_symbols`` (characters among ``SYMBOLS``);
     - ``n_dup_lines``: lines with a word that equal an earlier line;
     - ``n_repeat_words``: words in windows of five that occur twice or more, overlapping or not;
-    - ``n_repeats`` and ``covered_chars``: the occurrences of maximal repeats of ``min_repeat_words`` or more that lie in
+    - ``n_repeats`` and ``covered_chars``: occurrences of maximal repeats of ``min_repeat_words`` or more that lie in
       no longer one, and the code points of the words in their union;
     - ``longest_repeat``, in words;
     - ``base_failed``: the text has too few words, or too many in repeated windows;
@@ -50,16 +51,17 @@ def check_repetition(documents: DataFrame, limits: RepetitionLimits = Repetition
     and an empty table stays empty.
     """
     schema = ", ".join(f"{name} bigint" for name in MEASURES)
-    measured = with_fields(documents, text_function(partial(_measure, min_repeat_words=limits.min_repeat_words), schema)("text"))
-    base_failed = F.expr(f"n_words < {limits.min_words} OR 100 * n_repeat_words > {limits.max_window_percent} * n_words")
-    is_varied = F.expr(
-        f"100 * covered_chars <= {limits.max_covered_percent} * word_chars AND longest_repeat <= {limits.max_repeat_words}"
-    )
+    measure = text_function(partial(_measure, min_repeat_words=limits.min_repeat_words), schema)
+    measured = with_fields(documents, measure("text"))
+    is_repetitive = 100 * F.col("n_repeat_words") > limits.max_window_percent * F.col("n_words")
+    base_failed = (F.col("n_words") < limits.min_words) | is_repetitive
+    covers_little = 100 * F.col("covered_chars") <= limits.max_covered_percent * F.col("word_chars")
+    is_varied = covers_little & (F.col("longest_repeat") <= limits.max_repeat_words)
     return measured.withColumns({"base_failed": base_failed, "kept": ~base_failed & is_varied})
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """The starts of the suffixes in ascending order, by prefix doubling over the ties. The last symbol must be unique."""
+    """The starts of the suffixes in ascending order, by prefix doubling over ties. The last symbol must be unique."""
     order = np.argsort(symbols)
     keys, tied, ranks, offset = symbols[order], np.arange(len(symbols)), np.empty_like(order), 1
     while len(tied):
@@ -89,7 +91,8 @@ def lcp_array(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
     while len(growing):
         compared = ends[growing, None] + np.arange(step)
         other = compared + (before[growing] - growing)[:, None]
-        agreed = np.logical_and.accumulate(symbols[np.minimum(compared, last)] == symbols[np.minimum(other, last)], axis=1)
+        is_equal = symbols[np.minimum(compared, last)] == symbols[np.minimum(other, last)]
+        agreed = np.logical_and.accumulate(is_equal, axis=1)
         ends[growing] += agreed.sum(axis=1)
         growing = growing[agreed[:, -1]]
         step = min(2 * step, len(symbols) // max(len(growing), 1))
@@ -100,7 +103,8 @@ def _measure(texts: pa.Array, min_repeat_words: int) -> pa.StructArray:
     data, text_starts, text_ends = packed = arrays.pack_texts(texts)
     words = arrays.find_words(packed)
     continuations = np.flatnonzero(data & 0xC0 == 0x80)
-    chars = words.ends - words.starts - np.bincount(np.searchsorted(words.ends, continuations), minlength=len(words.ends))
+    continued = np.bincount(np.searchsorted(words.ends, continuations), minlength=len(words.ends))
+    chars = words.ends - words.starts - continued
 
     # All texts share one suffix array. Each ends in a symbol of its own and shares no symbol with another.
     owners = np.repeat(np.arange(len(texts)), words.counts + 1)
@@ -153,5 +157,6 @@ def _duplicate_lines(texts: arrays.Texts, words: arrays.Words) -> np.ndarray:
 def _number_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A number for each of the ascending byte ranges, the same exactly where their bytes are."""
     offsets = np.append(0, np.column_stack([starts, ends]))
-    spans_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, *map(pa.py_buffer, (offsets, data))])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    spans_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
     return pc.dictionary_encode(spans_and_gaps.take(np.arange(1, len(offsets), 2))).indices.to_numpy()

@@ -13,8 +13,10 @@ from commentlake.llm.frames import store, stores_result, with_fields
 from commentlake.operators.ranking import first_per_group
 
 
-def format_reply_trees(messages: DataFrame, paths_per_tree: int | None = 1, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """The :func:`best_paths` of ``messages``, each with its ``formatted`` text and ``loss_spans`` in place of its turns."""
+def format_reply_trees(
+    messages: DataFrame, paths_per_tree: int | None = 1, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
+    """The :func:`best_paths` of ``messages``, each with its ``formatted`` text and ``loss_spans`` for its turns."""
     return with_fields(best_paths(messages, paths_per_tree), template.render("turns")).drop("turns")
 
 
@@ -22,17 +24,17 @@ def format_reply_trees(messages: DataFrame, paths_per_tree: int | None = 1, temp
 def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame:
     """The ``paths_per_tree`` best paths of each tree, or all of them for ``None``.
 
-    ``messages`` has ``tree_id``, ``message_id`` (within its tree), ``parent_id``, ``role``, ``text`` and ``score``; other
-    columns are ignored. A path has its ``tree_id``, ``leaf_id``, ``place`` in its tree, ``score``, which is the mean of
-    its messages' scores, and ``turns`` from the root on. Ties go to the longer path, then to the lesser leaf.
+    ``messages`` has ``tree_id``, ``message_id`` (within its tree), ``parent_id``, ``role``, ``text`` and ``score``;
+    other columns are ignored. A path has its ``tree_id``, ``leaf_id``, ``place`` in its tree, ``score``, which is the
+    mean of its messages' scores, and ``turns`` from the root on. Ties go to the longer path, then to the lesser leaf.
 
     A message whose parent is null or absent is a root. A null score counts as 0, and a null id is an id like any other,
-    except that nothing can reply to it. Of rows with the same ids, that with the best score counts. Messages on or below
-    a cycle are on no path from a root and give nothing. An empty table gives an empty table.
+    except that nothing can reply to it. Of rows with the same ids, that with the best score counts. Messages on or
+    below a cycle are on no path from a root and give nothing. An empty table gives an empty table.
     """
     messages = messages.select(
         F.struct("tree_id", "message_id").alias("node"),
-        F.when(F.col("parent_id").isNotNull(), F.struct("tree_id", F.col("parent_id").alias("message_id"))).alias("parent"),
+        F.expr("if(parent_id IS NULL, NULL, struct(tree_id, parent_id AS message_id)) AS parent"),
         F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score"),
         "role",
         "text",
@@ -40,24 +42,27 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame
     messages = store(first_per_group(messages, ["node"], "score DESC, parent, role, text"))
     jumps = _jump_tables(messages)
     parents = jumps[0].where("above IS NOT NULL").select(F.col("above").alias("node")).distinct()
-    leaves = jumps[-1].where("above IS NULL").join(parents, "node", "left_anti").withColumn("score", F.col("total") / F.col("length"))
+    leaves = jumps[-1].where("above IS NULL").join(parents, "node", "left_anti")
+    leaves = leaves.withColumn("score", F.col("total") / F.col("length"))
     ranking = Window.partitionBy("node.tree_id").orderBy(F.desc("score"), F.desc("length"), "node")
     leaves = leaves.withColumn("place", F.row_number().over(ranking))
     chosen = leaves if paths_per_tree is None else leaves.where(F.col("place") <= paths_per_tree)
 
     path = F.struct("node.tree_id", F.col("node.message_id").alias("leaf_id"), "place", "score")
-    members = _with_ancestors(chosen.select(path.alias("path"), "node", F.lit(0).cast("bigint").alias("height")), jumps[:-1])
+    members = _with_ancestors(chosen.select(path.alias("path"), "node", F.expr("0L AS height")), jumps[:-1])
     numbered = F.struct((-F.col("height")).alias("order"), F.struct("role", "text").alias("turn"))
-    gathered = members.join(messages, "node").groupBy("path").agg(F.sort_array(F.collect_list(numbered)).alias("numbered"))
+    in_order = F.sort_array(F.collect_list(numbered)).alias("numbered")
+    gathered = members.join(messages, "node").groupBy("path").agg(in_order)
     return gathered.select("path.*", F.col("numbered.turn").alias("turns"))
 
 
 def _jump_tables(messages: DataFrame) -> list[DataFrame]:
-    """Table ``r`` has each node's ancestor ``2**r`` levels ``above``, or null, and the ``length`` and ``total`` score up to it."""
+    """Table ``r`` has each node's ancestor ``2**r`` levels ``above``, and the way's ``length`` and ``total`` score."""
     known = messages.select(F.col("node").alias("above"))
     # A root looks for itself, which it must not find, so that the roots do not all meet under a null key.
-    linked = messages.join(known, (F.coalesce("parent", "node") == F.col("above")) & F.col("parent").isNotNull(), "left")
-    tables = [store(linked.select("node", "above", F.lit(1).cast("bigint").alias("length"), F.col("score").alias("total")))]
+    is_parent = (F.coalesce("parent", "node") == F.col("above")) & F.col("parent").isNotNull()
+    linked = messages.join(known, is_parent, "left")
+    tables = [store(linked.selectExpr("node", "above", "1L AS length", "score AS total"))]
     unfinished = None
     while True:
         table = tables[-1]
@@ -74,7 +79,7 @@ def _jump_tables(messages: DataFrame) -> list[DataFrame]:
 def _with_ancestors(members: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     """Add to the leaf of each path all nodes above it, with their ``height`` over the leaf."""
     for level, table in reversed(list(enumerate(jumps))):
-        both = f"array(named_struct('node', node, 'height', height), named_struct('node', above, 'height', height + {2**level}))"
+        both = f"array(struct(node, height), struct(above AS node, height + {2**level} AS height))"
         joined = members.join(table.select("node", "above"), "node")
         members = joined.selectExpr("path", f"inline(filter({both}, member -> member.node IS NOT NULL))")
     return members

@@ -27,7 +27,7 @@ def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
 
 
 def hypergeometric(population: str, marked: str, draws: str, key: str) -> str:
-    """How many of the ``marked`` items are among ``draws`` taken from ``population``, all bigints, for a random ``key``.
+    """How many ``marked`` items are among ``draws`` taken from ``population``, all bigints, for a random ``key``.
 
     It walks the outcomes by the ratios of their probabilities and takes the one whose log-probability plus Gumbel noise
     is greatest. Outcomes beyond ten deviations, too unlikely for 64 random bits ever to choose, are left out.

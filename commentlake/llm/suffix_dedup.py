@@ -49,10 +49,10 @@ _SPAN = [*DOCUMENT_KEY, "start", "end"]
 def remove_repeated_strings(documents: DataFrame, min_bytes: int = 200) -> DataFrame:
     """Remove each byte that lies in a string of ``min_bytes`` which also starts anywhere else in ``documents``.
 
-    Adds ``removed_spans``, the maximal removed ranges of the text's UTF-8 bytes, and ``kept_bytes``, the rest, which may
-    start or end inside a character. All copies go, the first too. Copies may overlap or lie in one text, but never run
-    across texts. A null text is empty, and a text shorter than ``min_bytes`` stays whole. Repeated rows are copies of
-    each other; ids may be null or repeat. An empty table gives an empty table.
+    Adds ``removed_spans``, the maximal removed ranges of the text's UTF-8 bytes, and ``kept_bytes``, the rest, which
+    may start or end inside a character. All copies go, the first too. Copies may overlap or lie in one text, but never
+    run across texts. A null text is empty, and a text shorter than ``min_bytes`` stays whole. Repeated rows are copies
+    of each other; ids may be null or repeat. An empty table gives an empty table.
     """
     if min_bytes < _GRAM_BYTES + 2:
         raise ValueError(f"min_bytes must be at least {_GRAM_BYTES + 2}")
@@ -82,7 +82,9 @@ def _runs_of_windows(texts: DataFrame, min_bytes: int) -> DataFrame:
     columns = "start int, reach int, windows_before int, prefix bigint"
 
     def suffixes(rows: DataFrame) -> DataFrame:
-        # A text's phrases come from one task, so their positions are consecutive. They are fixed once ranked and stored.
+        # A text's phrases come from one task, so their positions are consecutive. Sorting the texts makes a task that
+        # is run again number them in the same way.
+        rows = rows.sortWithinPartitions(DOCUMENT_KEY)
         phrases = explode_texts(rows, partial(_sparse_suffixes, min_bytes=min_bytes), columns)
         return phrases.withColumn("position", F.monotonically_increasing_id())
 
@@ -162,7 +164,8 @@ def _repeats_at_edges(texts: DataFrame, edges: DataFrame, min_bytes: int) -> Dat
     )
     runs = F.collect_list(F.struct(*DOCUMENT_KEY, "start", "excerpt")).alias("runs")
     found = excerpts.repartition("rank", "shard").groupBy("rank", "shard").agg(runs).mapInArrow(
-        partial(_compare_windows, min_bytes=min_bytes), "doc_id bigint, text_hash int, start int, end int, window bigint"
+        partial(_compare_windows, min_bytes=min_bytes),
+        "doc_id bigint, text_hash int, start int, end int, window bigint",
     )
     found = store(found)
     across = with_leader(found.where("window IS NOT NULL"), "window", "start").where("group_size > 1")

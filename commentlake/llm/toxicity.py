@@ -51,7 +51,8 @@ class ToxicityModel:
     def load(cls, spark: SparkSession, location: str) -> "ToxicityModel":
         """Read a saved model."""
         saved = read_json(spark, location)
-        voters = Voters(tuple((name, tuple(entries)) for name, entries in saved["lexicons"]), tuple(map(tuple, saved["patterns"])))
+        lexicons = tuple((name, tuple(entries)) for name, entries in saved["lexicons"])
+        voters = Voters(lexicons, tuple(map(tuple, saved["patterns"])))
         return cls(voters, np.array(saved["weights"]), saved["intercept"])
 
 
@@ -64,23 +65,24 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train on ``documents`` and, if given, on ``labels`` (``doc_id``, ``toxic`` as 0 or 1) for some of them.
 
-    The label model is fitted to the votes on all documents. Lexicons are mined from at most ``max_labelled_rows`` labels
-    and the classifier is fitted to at most ``max_training_rows`` documents, both drawn by hash. Null labels are ignored,
-    and a document or text with several labels is toxic if any says so. Without any sign of toxicity, as in an empty
-    table, the model scores every text near 0.
+    The label model is fitted to the votes on all documents. Lexicons are mined from at most ``max_labelled_rows``
+    labels and the classifier is fitted to at most ``max_training_rows`` documents, both drawn by hash. Null labels are
+    ignored, and a document or text with several labels is toxic if any says so. Without any sign of toxicity, as in an
+    empty table, the model scores every text near 0.
     """
     texts = documents.select("doc_id", _valid("text").alias("text"))
     with temporary_tables():
         labelled = _labelled_texts(texts, labels, max_labelled_rows)
         voters = replace(voters, lexicons=voters.lexicons + mine_lexicons(labelled))
-        label_model = _fit_to_votes(texts.select("text", F.lit(UNLABELLED).alias("toxic")).unionByName(labelled), voters)
+        unlabelled = texts.select("text", F.lit(UNLABELLED).alias("toxic"))
+        label_model = _fit_to_votes(unlabelled.unionByName(labelled), voters)
         return _fit_classifier(_sample_texts(texts, max_training_rows), voters, label_model)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add the ``score`` of each whole ``text``, from 0 to 1, and ``predicted``, 1 if it reaches ``threshold``, else 0.
 
-    A null text scores as the empty one. Rows are independent, so repeated rows score alike and an empty table stays empty.
+    A null text scores as the empty one. Repeated rows score alike, and an empty table stays empty.
     """
     scored = documents.withColumn("score", _score(model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -103,7 +105,8 @@ def _labelled_texts(texts: DataFrame, labels: DataFrame | None, limit: int) -> D
     """The distinct texts of at most ``limit`` labelled documents, which are few enough to broadcast their ids."""
     if labels is None:
         return texts.select("text", F.lit(0).alias("toxic")).limit(0)
-    known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean").cast("int")).alias("toxic"))
+    is_toxic = F.expr("max(int(boolean(toxic))) AS toxic")
+    known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(is_toxic)
     labelled = texts.join(F.broadcast(bounded_sample(known, limit, "doc_id")), "doc_id")
     return store(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
 
@@ -126,7 +129,8 @@ def _fit_to_votes(texts: DataFrame, voters: Voters) -> LabelModel:
 def _fit_classifier(texts: DataFrame, voters: Voters, label_model: LabelModel) -> ToxicityModel:
     """Minimise the expected log loss: each text stands once for either label, weighted by that label's posterior."""
     size = _feature_count(voters)
-    example = text_function(partial(_examples, voters=voters, label_model=label_model), "posterior double, indices array<int>, values array<float>")
+    schema = "posterior double, indices array<int>, values array<float>"
+    example = text_function(partial(_examples, voters=voters, label_model=label_model), schema)
     examples = store(texts.select(example("text").alias("example")).select("example.*"))
     count, toxic = examples.agg(F.count("*"), F.sum("posterior")).first()
     if not count or not 0.5 < toxic < count - 0.5:
@@ -157,7 +161,7 @@ def _feature_count(voters: Voters) -> int:
 
 
 def _features(texts: pa.Array, hits: np.ndarray, word_counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """A sparse matrix, as sorted rows, columns and values: a text's hashed words at unit length, then its graded hits."""
+    """A sparse matrix as sorted rows, columns and values: a text's hashed words at unit length, then its hits."""
     words, hashes = arrays.hash_words(pc.ascii_lower(texts))
     cells = np.sort((np.repeat(np.arange(len(texts)), words.counts) << 32) + hashes.view(np.int64) % _WORD_FEATURES)
     cells = cells[arrays.is_first(cells)]

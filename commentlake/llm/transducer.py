@@ -109,13 +109,15 @@ class MergeTransducer:
         return number
 
     def _advance(self, state: tuple, byte: bytes) -> tuple[tuple, bytes]:
-        """The state after one more byte, which lengthens a token or starts one, and the ids on which all guesses agree."""
-        guesses = [(ids, longer) for ids, start in zip(state[1::2], state[2::2]) if (longer := self._prefixes.get(start + byte))]
+        """The state after one more byte, which lengthens a token or starts one, and the ids that all guesses share."""
+        lengthened = ((ids, self._prefixes.get(start + byte)) for ids, start in zip(state[1::2], state[2::2]))
+        guesses = [(ids, start) for ids, start in lengthened if start]
         guesses.append((agreed := self._completed(state), byte))
         for ids, _ in guesses:
             while not ids.startswith(agreed):
                 agreed = agreed[:-_ID_BYTES]
-        return (state[0] and not agreed, *(part for ids, start in guesses for part in (ids[len(agreed) :], start))), agreed
+        pending = (part for ids, start in guesses for part in (ids[len(agreed) :], start))
+        return (state[0] and not agreed, *pending), agreed
 
     def _completed(self, state: tuple) -> bytes:
         """The pending ids if a token ends here. Exactly one guess ends in a token that may follow the one before it."""

@@ -28,11 +28,11 @@ Lexicon = tuple[str, tuple[str, ...]]
 # Common abuse, by kind.
 LEXICONS: tuple[Lexicon, ...] = (
     ("slights", ("cretin*", "dimwit*", "dumb", "dumbass*", "halfwit*", "idiot*", "imbecile*", "moron*", "stupid*")),
-    ("contempt", ("clown", "clowns", "coward*", "freak", "jerk", "loser", "losers", "pathetic", "useless", "worthless")),
+    ("contempt", ("clown*", "coward*", "freak", "jerk", "loser", "losers", "pathetic", "useless", "worthless")),
     ("disgust", ("disgusting", "filth*", "garbage", "repulsive", "scum*", "subhuman*", "trash", "vermin", "vile")),
     ("profanity", ("asshole*", "bastard*", "bitch*", "bullshit*", "crap", "fuck*", "motherfuck*", "shit*", "wanker*")),
     ("hostility", ("drop dead", "get lost", "go to hell", "hate you", "kill yourself", "screw you", "shut up")),
-    ("french, german and spanish", ("abruti*", "arschloch*", "connard*", "dummkopf*", "estúpid*", "gilipollas", "imbécil*")),
+    ("other languages", ("abruti*", "arschloch*", "connard*", "dummkopf*", "estúpid*", "gilipollas", "imbécil*")),
 )
 # Regular expressions, in RE2 syntax, for text in lower case.
 PATTERNS = (
@@ -103,11 +103,13 @@ def votes_from_hits(hits: np.ndarray, words: np.ndarray) -> np.ndarray:
 def mine_lexicons(labelled: DataFrame) -> tuple[Lexicon, ...]:
     """Lexicons of the words and stems that mark the ``toxic`` ones among labelled texts, in whatever language.
 
-    An entry must occur in two toxic texts and seldom in others, and its log-likelihood ratio must be large for the number
-    of terms tried. Entries are put in tiers by that evidence, so that the label model can trust each tier as it deserves.
+    An entry must occur in two toxic texts and seldom in others, and its log-likelihood ratio must be large for the
+    number of terms tried. Entries are put in tiers by that evidence, so that the label model can trust each tier as it
+    deserves.
     """
     ship_package(labelled.sparkSession)
-    counted = labelled.select("text", "toxic").mapInArrow(_count_terms, "term string, clean bigint, toxic bigint, texts bigint")
+    schema = "term string, clean bigint, toxic bigint, texts bigint"
+    counted = labelled.select("text", "toxic").mapInArrow(_count_terms, schema)
     terms = store(counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic", "texts"))))
     tried, clean, toxic = terms.agg(F.count("*"), F.sum("clean"), F.sum("toxic")).first()
     if not clean or not toxic:

@@ -40,21 +40,22 @@ def write_archives(
     dictionary_records: int = 1000,
     level: int = 3,
 ) -> None:
-    """Write one record for each row of ``pages`` (``page_id``, ``url``, ``html``) to ``.warc.zst`` files in a new folder.
+    """Write a record for each of ``pages`` (``page_id``, ``url``, ``html``) to ``.warc.zst`` files in a new folder.
 
-    Of pages with equal payloads of ``min_revisit_bytes`` or more, the one with the least id is a response and the others
-    revisit it. The dictionary is built from a hash sample of ``dictionary_records`` records. A file is closed when it
-    passes ``archive_bytes``; a record is never cut, however long. The folder appears whole or not at all.
+    Of pages with equal payloads of ``min_revisit_bytes`` or more, the one with the least id is a response and the
+    others revisit it. The dictionary is built from a hash sample of ``dictionary_records`` records. A file is closed
+    when it passes ``archive_bytes``; a record is never cut, however long. The folder appears whole or not at all.
 
-    A null ``html`` is an empty payload, and an empty ``url`` is read back as null. White space and control characters in
-    a URL are percent-encoded. Repeated rows give repeated records, and a page without an id is always a response. Other
-    columns are ignored. An empty table gives a folder without archives.
+    A null ``html`` is an empty payload, and an empty ``url`` is read back as null. White space and control characters
+    in a URL are percent-encoded. Repeated rows give repeated records, and a page without an id is always a response.
+    Other columns are ignored. An empty table gives a folder without archives.
     """
     spark = pages.sparkSession
     ship_package(spark)
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    pages = pages.select("page_id", F.make_valid_utf8("url").alias("url"), payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    url, digest = F.make_valid_utf8("url").alias("url"), F.sha2(payload, 256).alias("digest")
+    pages = pages.select("page_id", url, payload.alias("payload"), digest)
 
     with storage.temporary_tables(), storage.publishing(spark, folder) as staging:
         revisits = _revisits(pages, min_revisit_bytes)
@@ -89,7 +90,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def restore_pages(records: DataFrame) -> DataFrame:
     """The ``page_id``, ``url`` and ``html`` of each of ``records``; a revisit gets the payload of its response."""
-    responses = records.where("record_type = 'response'").selectExpr("page_id AS refers_to", "payload_digest", "payload AS original")
+    columns = "page_id AS refers_to", "payload_digest", "payload AS original"
+    responses = records.where("record_type = 'response'").selectExpr(*columns)
     key = ["refers_to", "payload_digest"]
     resolved = records.join(store(responses.dropDuplicates(key)), key)
     pages = resolved.unionByName(records.where("record_type = 'response'"), allowMissingColumns=True)

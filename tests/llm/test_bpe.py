@@ -15,7 +15,8 @@ from tests.llm.support import collect_intact, documents, prose
 from tests.support import frame, values
 
 # Made-up texts that strain the split pattern and the transducer.
-ODD_TEXTS = [None, "", " ", "it's I'LL we've ''s 's x'll'd", "a  b \n\n c\t\td  ", "\0\x1c\x85\xa0 ½٣ 中文👩‍👩‍👧", "<|endoftext|>"]
+ODD_TEXTS = [None, "", " ", "it's I'LL we've ''s 's x'll'd", "a  b \n\n c\t\td  ", "<|endoftext|>"]
+ODD_TEXTS.append("\0\x1c\x85\xa0\N{LINE SEPARATOR}½٣ 中文👩\N{ZERO WIDTH JOINER}👧")
 LONG_TEXTS = ["a" * 5001, "=" * 3000 + "-" * 999, prose(30_000, "long"), prose(900, "glued").replace(" ", "")]
 
 
@@ -30,7 +31,8 @@ def expected_ids(vocabulary):
 
 
 def encoder_for(vocabulary):
-    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks(), special_tokens={})
+    ranks = vocabulary.ranks()
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: encoding.encode_ordinary(text or "")
 
 
@@ -70,7 +72,8 @@ def test_unknown_ids_and_cut_characters_decode_to_the_replacement_character(spar
 
 def test_the_utf8_stream_does_not_depend_on_where_chunks_end():
     rng = random.Random(0)
-    parts = [*(text.encode() for text in "aé中🙂"), *(bytes([byte]) for byte in b"\x80\x9f\xa0\xc0\xc2\xe0\xed\xf0\xf4\xff")]
+    parts = [text.encode() for text in "aé中🙂"]
+    parts += [bytes([byte]) for byte in b"\x80\x9f\xa0\xc0\xc2\xe0\xed\xf0\xf4\xff"]
     for _ in range(2000):
         content, stream = b"".join(rng.choices(parts, k=8)), transducer.Utf8Stream()
         cuts = sorted(rng.choices(range(len(content) + 1), k=6))

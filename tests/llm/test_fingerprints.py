@@ -18,7 +18,9 @@ def estimates(spark, pairs, minhash=OnePermutationMinHash()):
 def test_estimates_are_unbiased_for_texts_that_fill_few_bins_or_all(spark, bits):
     sizes = [(0, 6), (8, 2), (30, 20), (0, 500), (1500, 500)]
     pairs = [
-        tuple(f"{prose(shared, n)} {prose(own, (n, side))}" for side in "ab") for shared, own in sizes for n in range(60)
+        tuple(f"{prose(shared, n)} {prose(own, (n, side))}" for side in "ab")
+        for shared, own in sizes
+        for n in range(60)
     ]
     exact = [len(a & b) / len(a | b) for a, b in (map(shingles_of, pair) for pair in pairs)]
     errors = (np.array(estimates(spark, pairs, OnePermutationMinHash(bits=bits))) - exact).reshape(len(sizes), -1)

@@ -13,7 +13,8 @@ from tests.support import frame, plan_of, values
 SCHEMA = "doc_id bigint, text string, source string"
 COUNTS = {"B": 4, "a": 300, "b": 150, "é": 40, None: 60}
 ROWS = [(n, prose(5 + n % 30, (n, source)), source) for source, count in COUNTS.items() for n in range(count)]
-ROWS += [(None, "no id", "a"), (900, None, "a"), (901, " ", "z"), (902, "ha " * 300, "b"), *[(903, "two times", "B")] * 2]
+ROWS += [(None, "no id", "a"), (900, None, "a"), (901, " ", "z"), (902, "ha " * 300, "b")]
+ROWS += [(903, "two times", "B")] * 2
 
 
 def plain_targets(sizes, weights, total, max_epochs):
@@ -32,7 +33,8 @@ def words_by_source(rows):
 
 
 def test_draws_follow_the_hypergeometric_distribution(spark):
-    drawn = Counter(row[0] for row in spark.range(20_000).selectExpr(hypergeometric("30L", "12L", "22L", "id")).collect())
+    draws = spark.range(20_000).selectExpr(hypergeometric("30L", "12L", "22L", "id"))
+    drawn = Counter(row[0] for row in draws.collect())
     for outcome in range(13):
         chance = math.comb(12, outcome) * math.comb(18, 22 - outcome) / math.comb(30, 22)
         assert drawn[outcome] / 20_000 == pytest.approx(chance, abs=4 * math.sqrt(chance / 20_000))

@@ -53,7 +53,8 @@ def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch):
     rows = [*enumerate(texts), (900, "twice"), (900, "twice"), (900, "other"), (901, "other"), (None, base)]
 
     sets = [(n, shingles_of(text)) for n, text in rows[:-1]]
-    links = [(m, n) for (m, a), (n, b) in itertools.combinations(sets, 2) if a and 185 * len(a & b) >= 85 * (len(a) + len(b))]
+    pairs = itertools.combinations(sets, 2)
+    links = [(m, n) for (m, a), (n, b) in pairs if a & b and 100 * len(a & b) >= 85 * len(a | b)]
     least = plain_components(dict(sets), links)
     expected = [(n, len(own), least[n], least[n] == n) for n, own in sets] + [(None, 136, None, True)]
     result = collect_intact(group_near_duplicates(documents(spark, rows), min_percent=85))

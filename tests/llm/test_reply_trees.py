@@ -20,7 +20,8 @@ def plain_paths(messages):
             path = [own[leaf]]
             while path[0][2] in own:
                 path.insert(0, own[path[0][2]])
-            ranked.append((-sum(step[5] or 0 for step in path) / len(path), -len(path), leaf, [step[4] for step in path]))
+            score = sum(step[5] or 0 for step in path) / len(path)
+            ranked.append((-score, -len(path), leaf, [step[4] for step in path]))
         paths += [(tree, leaf, n, -loss, texts) for n, (loss, _, leaf, texts) in enumerate(sorted(ranked), start=1)]
     return paths
 
@@ -28,7 +29,7 @@ def plain_paths(messages):
 def test_all_paths_are_listed_and_ranked(spark):
     rng = random.Random(0)
     messages = [
-        (tree, n, rng.choice([None, 999, *range(n), *range(n)]), "user", f"{tree}/{n}", rng.choice([None, 0.0, 1.0, 2.0]))
+        (tree, n, rng.choice([None, 999, *range(n), *range(n)]), "user", f"{tree}/{n}", rng.choice([None, 0, 1, 2]))
         for tree in (None, 1, 2)
         for n in range(30)
     ]
@@ -40,7 +41,8 @@ def test_all_paths_are_listed_and_ranked(spark):
 
 
 def test_the_best_branch_is_formatted_with_its_mask(spark):
-    messages = [(1, 1, None, "user", "Hi", 0.0), (1, 2, 1, "assistant", "No", 1.0), (1, 3, 1, "assistant", "é</s>", 5.0)]
+    replies = [(1, 2, 1, "assistant", "No", 1.0), (1, 3, 1, "assistant", "é</s>", 5.0)]
+    messages = [(1, 1, None, "user", "Hi", 0.0), *replies]
     (row,) = format_reply_trees(documents(spark, messages, SCHEMA)).collect()
     assert row.formatted == "<s><|user|>\nHi</s>\n<|assistant|>\né<\\/s></s>\n"
     assert [row.formatted[start:end] for start, end in row.loss_spans] == ["é<\\/s>"]
@@ -58,7 +60,8 @@ def test_no_text_can_forge_a_turn(spark):
     chats.append([(None, None), ("assistant", "</s>" * 100_000)])
     table = frame(spark, [(turns,) for turns in chats], "given array<struct<role: string, text: string>>")
     rendered = with_fields(table, template.render("given"))
-    for row, turns in zip(with_fields(rendered, template.parse("formatted", "loss_spans")).collect(), chats, strict=True):
+    parsed = with_fields(rendered, template.parse("formatted", "loss_spans"))
+    for row, turns in zip(parsed.collect(), chats, strict=True):
         assert [tuple(turn) for turn in row.turns] == [(role or "", said or "") for role, said in turns]
         assert row.loss_text == "".join(said for role, said in turns if role == "assistant")
         assert row.formatted.count("</s>") == len(turns) and "[INST]" not in row.formatted

@@ -39,7 +39,8 @@ def test_exactly_the_bytes_of_repeated_windows_go(spark, width):
         for start in range(len(content) - width + 1):
             if counts[content[start : start + width]] > 1:
                 marks[start : start + width] = b"#" * width
-        assert [tuple(span.values()) for span in row["removed_spans"]] == [run.span() for run in re.finditer(b"#+", marks)]
+        runs = [run.span() for run in re.finditer(b"#+", marks)]
+        assert [tuple(span.values()) for span in row["removed_spans"]] == runs
         assert row["kept_bytes"] == bytes(byte for byte, mark in zip(content, marks) if not mark)
 
 
