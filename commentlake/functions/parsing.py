@@ -11,15 +11,21 @@ def whole_number(text: str, allow_point_zero: bool = False) -> str:
 
 
 def strict_json(text: str, data_type: str) -> str:
-    """``text`` parsed as ``data_type``; null unless it is exactly one complete JSON value of that shape.
+    """``text`` parsed as a struct or an array of structs; null unless it is exactly one complete value of that shape.
 
-    ``from_json`` alone returns the readable part of a cut-off document and ignores anything after the first value.
-    Inside an envelope both faults show, because the envelope's closing field is then never reached.
+    ``from_json`` alone returns the readable part of a cut-off document and ignores anything after the first value. So
+    the text is parsed between two markers in one array, which must then have just these three elements. A marker holds
+    the text's own hash, which the text cannot imitate. The parsed structs have the further field ``_marker``.
     """
-    envelope = f"""concat('{{"documents":[', {text}, '],"closed":true}}')"""
+    is_array = data_type.startswith("array<")
+    marker = f"""concat('{"[" * is_array}{{"_marker":', xxhash64({text}), '}}{"]" * is_array}')"""
+    envelope = f"""concat('{{"parts":[', {marker}, ',', {text}, ',', {marker}, ']}}')"""
+    marked_type = data_type.replace("struct<", "struct<_marker: bigint, ", 1)
     options = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    parsed = f"from_json({envelope}, 'documents array<{data_type}>, closed boolean', {options})"
-    return f"transform(array({parsed}), it -> if(it.closed AND size(it.documents) = 1, it.documents[0], NULL))[0]"
+    parts = f"from_json({envelope}, 'parts array<{marked_type}>', {options}).parts"
+    first, last = (f"get(get(it, {n}), 0)._marker" if is_array else f"get(it, {n})._marker" for n in (0, 2))
+    is_whole = f"size(it) = 3 AND {first} = xxhash64({text}) AND {last} = {first}"
+    return f"transform(array({parts}), it -> if({is_whole}, it[1], NULL))[0]"
 
 
 def csv_header(file_text: str) -> str:

@@ -37,11 +37,8 @@ def load_inbox(inbox_files: DataFrame, output: str) -> DataFrame:
     """
     store = BatchStore(inbox_files.sparkSession, output)
     known = store.read("files", LOADED_FILE_SCHEMA)
-    pending = (
-        inbox_files.where(f"{inbox.IS_CSV} OR {inbox.IS_JSON}")
-        .join(known, ["file_name", "modified_at"], "left_anti")
-        .selectExpr("*", f"{utc_date('modified_at')} AS snapshot_date")
-    )
+    unknown = inbox_files.join(known, ["file_name", "modified_at"], "left_anti")
+    pending = unknown.selectExpr("*", f"{utc_date('modified_at')} AS snapshot_date")
     if not pending.isEmpty():
         with store.new_batch("inbox") as batch:
             skipped = _twins(known.where("comments > 0"), ".csv", ".json")
@@ -53,7 +50,10 @@ def load_inbox(inbox_files: DataFrame, output: str) -> DataFrame:
 
 
 def loaded_files(spark: SparkSession, output: str) -> DataFrame:
-    """Each file that :func:`load_inbox` has seen, with its status: ``loaded``, ``twin``, ``rejected`` or ``empty``."""
+    """Each file that :func:`load_inbox` has seen, with its status.
+
+    That is ``loaded``, ``twin``, ``rejected``, ``empty``, or ``ignored`` for a file that is neither CSV nor JSON.
+    """
     return BatchStore(spark, output).read("files", LOADED_FILE_SCHEMA)
 
 
@@ -62,6 +62,7 @@ def rejected_records(spark: SparkSession, output: str) -> DataFrame:
     return BatchStore(spark, output).read("rejected", inbox.REJECTED_SCHEMA).drop("snapshot_date")
 
 
+@storage.temporary_tables()
 def import_folder(spark: SparkSession, raw_folder: str, output: str) -> None:
     """Build the tables ``snapshot_files`` and ``raw_comments`` in the new folder ``output`` from real CSV snapshots.
 
@@ -116,8 +117,8 @@ def _file_statuses(batch: Batch, files: DataFrame, skipped: DataFrame) -> DataFr
     for table in ("comments", "rejected"):
         counts = batch.read(table, "file_name string").groupBy("file_name").agg(F.expr(f"count(*) AS {table}"))
         files = files.join(counts, "file_name", "left")
-    status = """
-        CASE WHEN comments > 0 THEN 'loaded' WHEN is_twin THEN 'twin'
-             WHEN rejected > 0 THEN 'rejected' ELSE 'empty' END AS status"""
+    status = f"""
+        CASE WHEN comments > 0 THEN 'loaded' WHEN is_twin THEN 'twin' WHEN rejected > 0 THEN 'rejected'
+             WHEN {inbox.IS_CSV} OR {inbox.IS_JSON} THEN 'empty' ELSE 'ignored' END AS status"""
     marked = files.join(skipped.selectExpr("file_name", "true AS is_twin"), "file_name", "left")
     return marked.selectExpr("inbox_id", "file_name", "modified_at", status, "comments", "rejected").fillna(0)

@@ -2,30 +2,50 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commentlake.functions.literals import quote
+from commentlake.functions.literals import constant, quote
 from commentlake.sources import storage
 
+_FILE_TEXT = r"regexp_replace(try_validate_utf8(string(content)), r'\A\x{FEFF}', '') AS file_text"
+
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative ``file_path`` and ``modified_at`` of each non-empty file below ``folder``. No file is opened."""
+    """The relative ``file_path`` and ``modified_at`` of each file below ``folder``. No file is opened."""
     return _files(spark, folder).select("file_path", "modified_at")
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file below ``folder`` with its text, less any byte order mark; the text is null if it is not UTF-8."""
-    return _files(spark, folder).selectExpr(
-        "xxhash64(file_path) AS inbox_id",
-        "file_path AS file_name",
-        "modified_at",
-        r"regexp_replace(try_validate_utf8(string(content)), r'\A\x{FEFF}', '') AS file_text",
-    )
+    """Each file below ``folder`` with its text, less any byte order mark.
+
+    The text is null if it is not UTF-8, or if Spark will not open the file because a name in its path starts with an
+    underscore or a point.
+    """
+    files = _files(spark, folder)
+    return files.selectExpr("xxhash64(file_path) AS inbox_id", "file_path AS file_name", "modified_at", _FILE_TEXT)
+
+
+def read_file(spark: SparkSession, location: str) -> DataFrame:
+    """The text of one file, as in :func:`read_files`; an empty file gives no row."""
+    return spark.read.load(storage.literal(location), format="binaryFile").selectExpr("0L AS inbox_id", _FILE_TEXT)
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
+    """What Spark's reader finds, and the empty and hidden files that it passes over."""
     if not storage.exists(spark, folder):
         raise FileNotFoundError(f"There is no folder {folder}")
-    return spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).selectExpr(
+    found = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).selectExpr(
         f"substring(path, length({quote(storage.absolute(spark, folder))}) + 2) AS file_path",
         "modificationTime AS modified_at",
         "content",
     )
+    passed_over = [
+        {"path": path, "size": size, "millis": millis}
+        for path, size, millis in storage.walk(spark, folder)
+        if not size or any(map(_is_hidden, path.split("/")))
+    ]
+    listed = constant(passed_over, "array<struct<path: string, size: bigint, millis: bigint>>")
+    others = spark.sql(f"SELECT path, timestamp_millis(millis), if(size = 0, binary(''), NULL) FROM inline({listed})")
+    return found.union(others)
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(".") or name.startswith("_") and "=" not in name or name.endswith("._COPYING_")

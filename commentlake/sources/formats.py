@@ -3,10 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from commentlake.functions.parsing import whole_number
-from commentlake.sources.tables import COUNT_COLUMNS
 
 # Quoted line breaks make a CSV file unsplittable, so files are kept small enough for one task each.
 ROWS_PER_CSV_FILE = 500_000
@@ -41,11 +37,3 @@ def write_json_lines(rows: DataFrame, folder: str, partition_by: Sequence[str] =
 def read_json_lines(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read back what :func:`write_json_lines` wrote, failing on a damaged record."""
     return spark.read.schema(schema).option("mode", "FAILFAST").json(folder)
-
-
-def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
-    """One CSV file with the columns that its header names. Counts become numbers, and all else stays text."""
-    header = spark.read.options(**_CSV_DIALECT).csv(path).schema
-    rows = spark.read.schema(header).options(**_CSV_DIALECT, multiLine=True).csv(path)
-    counts = [name for name in COUNT_COLUMNS if name in rows.columns]
-    return rows.withColumns({name: F.expr(whole_number(name, allow_point_zero=True)) for name in counts})

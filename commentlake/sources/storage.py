@@ -1,6 +1,6 @@
 """Folders on the cluster's file system.
 
-Nothing here overwrites, and all that is ever deleted are scratch tables that this process made. Output is written to a
+Nothing here overwrites, and all that is ever deleted are scratch folders that this process made. Output is written to a
 hidden folder and renamed when it is complete, so readers see all of a result or none of it, and a stopped job can
 simply be run again.
 """
@@ -54,6 +54,20 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
+    """The relative path, size and modification time in milliseconds of every file below ``folder``."""
+    file_system, root = _resolve(spark, folder)
+    waiting = [("", root)]
+    while waiting:
+        prefix, path = waiting.pop()
+        for status in file_system.listStatus(path):
+            child = status.getPath()
+            if status.isDirectory():
+                waiting.append((f"{prefix}{child.getName()}/", child))
+            else:
+                yield prefix + child.getName(), status.getLen(), status.getModificationTime()
+
+
 def write_json(spark: SparkSession, location: str, document: object) -> None:
     """Save a small document, such as a report or fitted parameters, as a new file."""
     write_bytes(spark, location, json.dumps(document, indent=2, ensure_ascii=False).encode())
@@ -95,6 +109,16 @@ def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
     rename(spark, staging, folder)
 
 
+@contextmanager
+def workspace(spark: SparkSession, root: str) -> Iterator[str]:
+    """Yield a new hidden folder below ``root``, from which output can be renamed into place, and then delete it."""
+    file_system, path = _resolve(spark, folder := f"{root}/_unfinished-{uuid.uuid4().hex}")
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def rename(spark: SparkSession, location: str, new_location: str) -> None:
     """Give a file or folder a name that is not taken."""
     file_system, target = _resolve(spark, new_location)
@@ -130,9 +154,14 @@ def new_run_folder(root: str) -> str:
     return f"{root}/{run_stamp()}"
 
 
+def finished_runs(spark: SparkSession, root: str) -> list[str]:
+    """The names of the finished runs below ``root``, oldest first."""
+    return [name for name in list_folder(spark, root) if re.fullmatch(r"\d{8}_\d{6}(_\d{6})?", name)]
+
+
 def latest_run_folder(spark: SparkSession, root: str) -> str | None:
     """The newest finished run below ``root``, if there is one."""
-    runs = [name for name in list_folder(spark, root) if re.fullmatch(r"\d{8}_\d{6}_\d{6}", name)]
+    runs = finished_runs(spark, root)
     return f"{root}/{runs[-1]}" if runs else None
 
 

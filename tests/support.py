@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -23,6 +24,8 @@ _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "array<int>": "INTEGER[]
 
 def sample_tables(size: str) -> str:
     """The folder of sample tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{size}"
 
 
@@ -123,6 +126,12 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(result: DataFrame) -> list[set[str]]:
+    """For each shuffle in the plan of ``result``, the names of the columns that it moves."""
+    plan = result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#", moved)) for moved in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)]
+
+
 def _plain(value):
     return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value
 

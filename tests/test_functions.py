@@ -134,6 +134,7 @@ def test_whole_numbers(spark):
 def test_only_complete_json_is_accepted(spark):
     broken = [None, "", "null", "7", '{"a": 1', '{"a": 1}}', '{"a": 1}]', '{"a": 1} x', '{"a": 1},{"a": 2}', "{'a': 1}"]
     broken += ['[{"a": 1}]', '{"a": 1,}', '{"a": 1, "b": {"c": 2}', '{"a": 1, "b": [2', '{"a": 1, "b": NaN}', '""']
+    broken += ['{"a": 1}],"x":[1', '{"a": 1},{}]}', '{}],"parts":[{},{"a": 1}']
     complete = ["{}", ' {"b": [1, {}], "a": 1}\n', '{"a": "not a number"}']
     cases = dict.fromkeys(broken, False) | dict.fromkeys(complete, True)
     check(spark, f"{strict_json('text', 'struct<a: int>')} IS NOT NULL", cases)
