@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from commentlake.functions.literals import evaluated_once, string_array
 from commentlake.functions.terms import terms
+from commentlake.operators.ranking import contenders
 
 VOCABULARY_SIZE = 5000
 
@@ -73,7 +74,8 @@ def vocabulary_table(processed: DataFrame, stop_words: Iterable[str], size: int
         F.expr("count(*) AS total_count"),
         F.expr("count_if(position < 2 OR term != get(terms, position - 2)) AS doc_count"),
     )
-    leaders = counts.orderBy(F.expr("term IS NOT NULL"), F.desc("total_count"), "term").limit(size + 1)
+    ranked = counts.selectExpr("*", f"if(term IS NULL, {2**63 - 1}, total_count) AS priority")
+    leaders = contenders(ranked, "priority", size + 1).orderBy(F.desc("priority"), "term").limit(size + 1)
     return leaders.selectExpr(
         "term",
         "row_number() OVER (ORDER BY term) - 2 AS term_index",

@@ -10,6 +10,8 @@ from commentlake.operators.ranking import first_per_group, top_per_group
 
 # Comments have no id. Rows that agree in these columns, null equal to null, show the same comment.
 COMMENT_KEY = ("video_id", "author", "text", "published_at")
+COMMENT_DIGEST = f"unhex(sha2(to_json(array({', '.join(COMMENT_KEY)})), 256))"
+TEXT_DIGEST = "unhex(sha2(text, 256))"
 
 _VERSION_COLUMNS = (
     "row_id bigint, video_id string, author string, text string, published_at string, "
@@ -47,13 +49,14 @@ def latest(comment_versions: DataFrame) -> DataFrame:
 
 
 def latest_with_snapshot_counts(raw: DataFrame) -> DataFrame:
-    """The latest version of each comment, with the number of ``snapshots`` that hold the comment."""
-    version = f"struct({parse_time('fetched_at')} AS fetched_at, row_id, like_count, view_count)"
-    return (
-        raw.groupBy(F.xxhash64(*COMMENT_KEY), *COMMENT_KEY)
-        .agg(F.expr(f"max({version}) AS v"), F.expr("count(DISTINCT file_id) AS snapshots"))
-        .selectExpr("v.row_id", *COMMENT_KEY, "v.like_count", "v.view_count", "v.fetched_at", "snapshots")
-    )
+    """The latest version of each comment, with the number of ``snapshots`` that hold the comment.
+
+    Versions are chosen and files counted on a digest of the comment, so that texts are shuffled once at most.
+    """
+    version = f"struct({parse_time('fetched_at')} AS fetched_at, row_id)"
+    per_file = raw.groupBy(F.expr(f"{COMMENT_DIGEST} AS digest"), "file_id").agg(F.expr(f"max({version}) AS version"))
+    chosen = per_file.groupBy("digest").agg(F.expr("max(version).row_id AS row_id"), F.expr("count(*) AS snapshots"))
+    return versions(raw).join(chosen.drop("digest"), "row_id")
 
 
 def histories(raw: DataFrame) -> DataFrame:

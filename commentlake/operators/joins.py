@@ -34,11 +34,9 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
 
 def unseen(rows: DataFrame, ledger: DataFrame, key: str) -> DataFrame:
-    """The ``rows``, unique in the integer ``key``, whose key is not in ``ledger``.
+    """The ``rows``, unique in ``key``, whose key is not in ``ledger``.
 
-    The ledger is read only between the least and greatest key of the rows, so Parquet statistics skip most of it.
+    The ledger is probed with the rows' keys first, so for a small delivery its key column is scanned but not shuffled.
     """
-    least, greatest = rows.selectExpr(f"min({key})", f"max({key})").first()
-    if least is None:
-        return rows
-    return rows.join(ledger.where(f"{key} BETWEEN {least} AND {greatest}"), key, "left_anti")
+    known = lookup_join(ledger.select(key), rows.select(key), [key], "left_semi", spread_by=key)
+    return rows.join(known, key, "left_anti")

@@ -8,8 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from commentlake.session import shuffle_partitions
 from commentlake.sources.storage import materialize
 
+MAX_MERGED_ROWS = 1_000_000
+
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The first row of every group."""
@@ -33,6 +36,21 @@ def top(rows: DataFrame, order: str, limit: int) -> DataFrame:
     return leaders.selectExpr("*", f"row_number() OVER (ORDER BY {order}) AS place")
 
 
+def contenders(rows: DataFrame, count: str, limit: int) -> DataFrame:
+    """The ``rows`` that may be among the ``limit`` with the greatest ``count``.
+
+    A top list merges ``limit`` rows of every partition in one task. Where that would be too many, the rows below the
+    last leader's count are dropped first. That count is read off a histogram, which has few rows.
+    """
+    if limit * shuffle_partitions(rows.sparkSession) <= MAX_MERGED_ROWS:
+        return rows
+    stored = materialize(rows)
+    histogram = stored.groupBy(count).agg(F.expr("count(*) AS _rows"))
+    ahead = histogram.selectExpr(count, f"sum(_rows) OVER (ORDER BY {count} DESC) - _rows AS _ahead")
+    (least,) = ahead.where(f"_ahead < {limit}").selectExpr(f"coalesce(min({count}), 0)").first()
+    return stored.where(f"{count} >= {least}")
+
+
 def number_rows(rows: DataFrame, order: str, rank: str = "place") -> DataFrame:
     """All rows, numbered from 1 in the bigint column ``rank``.
 

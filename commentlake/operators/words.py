@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from commentlake.functions.literals import is_in
 from commentlake.functions.terms import words
-from commentlake.operators.ranking import top, top_per_group
+from commentlake.operators.ranking import contenders, top, top_per_group
 from commentlake.sources.storage import materialize
 
 # A frequent-items sketch of this size is off by at most 3.5 / 16,384 of the words it has seen.
@@ -26,7 +26,10 @@ def top_words(processed: DataFrame, limit: int = 20, by: Sequence[str] = ()) ->
         .groupBy(*by, "word")
         .agg(F.expr("count(*) AS frequency"), F.expr("min(row_start + position) AS first_seen"))
     )
-    leaders = top_per_group(counts, by, _THEN_FIRST_SEEN, limit) if by else top(counts, _THEN_FIRST_SEEN, limit)
+    if by:
+        leaders = top_per_group(counts, by, _THEN_FIRST_SEEN, limit)
+    else:
+        leaders = top(contenders(counts, "frequency", limit), _THEN_FIRST_SEEN, limit)
     return leaders.select(*by, "word", "place", "frequency")
 
 

@@ -6,14 +6,15 @@ A delivery writes only its own rows, and becomes visible whole or not at all.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commentlake.functions.times import parse_time
 from commentlake.lexicon import Lexicon
 from commentlake.operators import dedup
-from commentlake.operators.insights import engagement
 from commentlake.operators.joins import lookup_join, unseen
 from commentlake.operators.preprocess import clean_comments
+from commentlake.operators.ranking import first_per_group
 from commentlake.plans.preprocessing import PROCESSED_SCHEMA
-from commentlake.sources.batches import BatchStore, MergedTable
-from commentlake.sources.storage import materialize
+from commentlake.sources.batches import AppendedTable, BatchStore, MergedTable
+from commentlake.sources.storage import materialize, temporary_tables
 
 
 class CurrentComments:
@@ -22,15 +23,18 @@ class CurrentComments:
     def __init__(self, spark: SparkSession, root: str):
         self._store = BatchStore(spark, root)
         self._table = MergedTable(self._store, dedup.HISTORY_SCHEMA, dedup.merge_histories)
+        self._row_ids = AppendedTable(self._store, "row_ids", "row_id bigint")
 
+    @temporary_tables()
     def merge(self, delivery: DataFrame) -> None:
         """Insert new comments and update known ones. Rows are known by ``row_id``, so none counts twice."""
         if self._store.batches():
-            delivery = unseen(delivery, self._store.read("row_ids", "row_id bigint"), "row_id")
+            delivery = materialize(unseen(delivery, self._row_ids.read(), "row_id"))
         if delivery.isEmpty():
             return
         with self._store.new_batch("delivery") as batch:
             self._table.upsert(batch, dedup.histories(delivery), row_ids=delivery.select("row_id"))
+            self._row_ids.compact(batch)
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""
@@ -42,61 +46,106 @@ class ProcessedComments:
 
     def __init__(self, spark: SparkSession, root: str, lexicon: Lexicon):
         self._store = BatchStore(spark, root)
+        self._table = AppendedTable(self._store, "comments", f"{PROCESSED_SCHEMA}, delivery int, digest binary")
         self._lexicon = lexicon
 
+    @temporary_tables()
     def add(self, delivery: DataFrame, number: int) -> None:
         """Clean and insert the texts that are not stored yet, marked with the delivery's ``number``.
 
-        Stored texts are known by their SHA-256 digest, so none of them is read again. The digests are first matched
-        against the delivery's, which for a small delivery takes a scan of that one column and no shuffle of it.
+        Stored texts are known by their SHA-256 digest, so none of them is read again.
         """
-        new_rows = dedup.first_of_each_text(delivery).selectExpr("*", "unhex(sha2(text, 256)) AS digest")
+        new_rows = dedup.first_of_each_text(delivery).selectExpr("*", f"{dedup.TEXT_DIGEST} AS digest")
         if self._store.batches():
-            offered = materialize(new_rows)
-            known = self._store.read("comments", "digest binary").join(offered, "digest", "left_semi")
-            new_rows = offered.join(known, "digest", "left_anti")
+            new_rows = unseen(materialize(new_rows), self._table.read(), "digest")
         comments = clean_comments(new_rows, self._lexicon).selectExpr("*", f"{number:d} AS delivery")
         with self._store.new_batch(f"delivery-{number}") as batch:
             batch.write({"comments": comments})
+            self._table.compact(batch)
 
     def read(self) -> DataFrame:
         """The table as of the last finished delivery."""
-        return self._store.read("comments", f"{PROCESSED_SCHEMA}, delivery int")
+        return self._table.read().drop("digest")
 
 
 class VideoEngagement:
-    """Comments and likes per video, over the latest version of every comment delivered so far."""
+    """Comments and likes per video, over the latest version of every comment delivered so far.
 
-    SCHEMA = (
+    Versions are stored by digest, without their texts, and each video has a tally of its comments by like count. A
+    refresh looks up only the delivered comments and moves them between tallies, so it never goes through all the
+    comments of a popular video.
+    """
+
+    _VERSIONS = "digest binary, video_id string, fetched_at timestamp, row_id bigint, likes bigint, has_text boolean"
+    _TALLIES = "video_id string, likes bigint, has_text boolean, comments bigint"
+    _FIGURES = (
         "video_id string, comment_count bigint, total_likes bigint, avg_likes double, max_likes bigint, "
-        "likes_change bigint"
+        "likes_change bigint, refresh int"
     )
 
     def __init__(self, spark: SparkSession, root: str):
         self._store = BatchStore(spark, root)
-        self._versions = MergedTable(self._store, dedup.VERSION_SCHEMA, dedup.latest)
+        self._versions = MergedTable(self._store, self._VERSIONS, _latest_versions, prefix="versions_")
+        self._tallies = MergedTable(self._store, self._TALLIES, _summed_tallies, prefix="tallies_")
+        self._figures = MergedTable(self._store, self._FIGURES, _latest_figures, prefix="figures_")
 
+    @temporary_tables()
     def refresh(self, delivery: DataFrame, name: str) -> None:
-        """Work out the figures of the delivery's videos again and keep the rest; once per delivery ``name``.
-
-        ``likes_change`` tells what the latest refresh did to each video's likes.
-        """
+        """Store new figures for the videos that the delivery changes; once per delivery ``name``."""
         if self._store.holds(name):
             return
-        previous, incoming = self.read(), dedup.versions(delivery)
-        touched = delivery.select("video_id").distinct()
-        known = self._versions.unmerged()
-        if self._store.batches():
-            known = lookup_join(known, touched, ["video_id"], "left_semi", spread_by="row_id")
-        refreshed = (
-            engagement(dedup.latest(known.unionByName(incoming)))
-            .join(previous.selectExpr("video_id", "total_likes AS likes_before"), "video_id", "left")
-            .selectExpr("* EXCEPT (likes_before)", "total_likes - coalesce(likes_before, 0) AS likes_change")
+        versions = delivery.selectExpr(
+            f"{dedup.COMMENT_DIGEST} AS digest",
+            "video_id",
+            f"{parse_time('fetched_at')} AS fetched_at",
+            "row_id",
+            "like_count AS likes",
+            "text IS NOT NULL AS has_text",
         )
-        kept = previous.join(touched, "video_id", "left_anti").withColumn("likes_change", F.lit(0))
+        incoming = materialize(_latest_versions(versions))
+        moves = materialize(self._moves(incoming))
+        figures = self._figures_after(moves).withColumn("refresh", F.lit(len(self._store.batches()) + 1))
         with self._store.new_batch(name) as batch:
-            self._versions.upsert(batch, incoming, figures=refreshed.unionByName(kept))
+            self._versions.upsert(batch, incoming, **self._tallies.upserted(moves), **self._figures.upserted(figures))
 
     def read(self) -> DataFrame:
-        """The figures as of the last finished refresh."""
-        return self._store.read("figures", self.SCHEMA, self._store.batches()[-1:])
+        """The figures as of the last finished refresh; ``likes_change`` tells what that did to each video's likes."""
+        change = f"if(refresh = {len(self._store.batches())}, likes_change, 0) AS likes_change"
+        return self._figures.read().selectExpr("* EXCEPT (likes_change, refresh)", change)
+
+    def _moves(self, incoming: DataFrame) -> DataFrame:
+        """What the tallies gain and lose when the ``incoming`` versions meet the stored ones of the same comments."""
+        stored = lookup_join(self._versions.unmerged(), incoming.select("digest"), ["digest"], "left_semi", "row_id")
+        leaving = _latest_versions(stored).selectExpr("*", "-1L AS comments")
+        entering = _latest_versions(stored.unionByName(incoming)).selectExpr("*", "1L AS comments")
+        return _summed_tallies(leaving.unionByName(entering))
+
+    def _figures_after(self, moves: DataFrame) -> DataFrame:
+        changed = moves.select("video_id").distinct()
+        before = lookup_join(self._tallies.unmerged(), changed, ["video_id"], "left_semi", spread_by="likes")
+        tallies = (
+            before.selectExpr("*", "0L AS gained")
+            .unionByName(moves.selectExpr("*", "comments AS gained"))
+            .groupBy("video_id", "likes", "has_text")
+            .agg(F.expr("sum(comments) AS comments"), F.expr("sum(gained) AS gained"))
+        )
+        return tallies.groupBy("video_id").agg(
+            F.expr("sum(if(has_text, comments, 0)) AS comment_count"),
+            F.expr("coalesce(sum(likes * comments), 0) AS total_likes"),
+            F.expr("try_divide(sum(likes * comments), sum(if(likes IS NULL, 0, comments))) AS avg_likes"),
+            F.expr("max(if(comments > 0, likes, NULL)) AS max_likes"),
+            F.expr("coalesce(sum(likes * gained), 0) AS likes_change"),
+        )
+
+
+def _latest_versions(versions: DataFrame) -> DataFrame:
+    return first_per_group(versions, ["digest"], "fetched_at DESC, row_id DESC")
+
+
+def _summed_tallies(tallies: DataFrame) -> DataFrame:
+    summed = tallies.groupBy("video_id", "likes", "has_text").agg(F.expr("sum(comments) AS comments"))
+    return summed.where("comments != 0")
+
+
+def _latest_figures(figures: DataFrame) -> DataFrame:
+    return first_per_group(figures, ["video_id"], "refresh DESC")

@@ -70,21 +70,26 @@ class MergedTable:
 
     ``merge`` reduces rows to one per key and must give the same result however they are grouped or ordered. A batch
     stores its own merged rows as ``changes``, and reading merges them into the last ``whole`` table. After
-    ``max_changes`` such batches the next one stores a whole table again, which keeps reading cheap.
+    ``max_changes`` such batches the next one stores a whole table again, which keeps reading cheap. Tables that share a
+    store differ in their ``prefix``.
     """
 
     store: BatchStore
     schema: str
     merge: Callable[[DataFrame], DataFrame]
     max_changes: int = 15
+    prefix: str = ""
 
     def upsert(self, batch: Batch, rows: DataFrame, **alongside: DataFrame) -> None:
         """Insert the new keys of ``rows`` and update the known ones. Other tables can be written ``alongside``."""
+        batch.write(self.upserted(rows) | alongside)
+
+    def upserted(self, rows: DataFrame) -> dict[str, DataFrame]:
+        """What the next batch must write in order to upsert ``rows``."""
         live = self._live_batches()
         if live and len(live) <= self.max_changes:
-            batch.write({"changes": self.merge(rows), **alongside})
-        else:
-            batch.write({"whole": self.merge(self._rows(live).unionByName(rows)), **alongside})
+            return {f"{self.prefix}changes": self.merge(rows)}
+        return {f"{self.prefix}whole": self.merge(self._rows(live).unionByName(rows))}
 
     def read(self) -> DataFrame:
         """The current table, one row per key."""
@@ -96,17 +101,56 @@ class MergedTable:
         return self._rows(self._live_batches())
 
     def _rows(self, batches: Sequence[str]) -> DataFrame:
-        return self.store.read("{whole,changes}", self.schema, batches)
+        return self.store.read(self.prefix + "{whole,changes}", self.schema, batches)
 
     def _live_batches(self) -> list[str]:
         live = []
         for name in reversed(self.store.batches()):
             live.append(name)
-            if storage.exists(self.store.spark, f"{self.store.root}/{name}/table=whole"):
+            if storage.exists(self.store.spark, f"{self.store.root}/{name}/table={self.prefix}whole"):
                 break
         return live
 
 
+@dataclass(frozen=True)
+class AppendedTable:
+    """A table to which every batch adds rows, compacted so that reading it never opens many folders.
+
+    Every ``fan_in``-th batch also stores the rows of the last ``fan_in`` batches in few files, every ``fan_in ** 2``-th
+    those of as many, and so on. A row is thus copied a number of times that is logarithmic in the number of batches.
+    """
+
+    store: BatchStore
+    name: str
+    schema: str
+    fan_in: int = 16
+
+    def compact(self, batch: Batch) -> None:
+        """Do the compaction that is due, if any, once ``batch`` has written its own rows."""
+        earlier = self.store.batches()
+        if (span := self._span(len(earlier) + 1)) > 1:
+            rows = self._rows(earlier, after=len(earlier) + 1 - span).unionByName(batch.read(self.name, self.schema))
+            batch.write({f"packed_{self.name}": rows})
+
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        return self._rows(self.store.batches(), after=0)
+
+    def _span(self, number: int) -> int:
+        return self.fan_in * self._span(number // self.fan_in) if number % self.fan_in == 0 else 1
+
+    def _rows(self, batches: Sequence[str], after: int) -> DataFrame:
+        spark, root, folders, number = self.store.spark, self.store.root, [], len(batches)
+        while number > after:
+            packed, span = f"{batches[number - 1]}/table=packed_{self.name}", self._span(number)
+            is_packed = span > 1 and storage.exists(spark, f"{root}/{packed}")
+            folders.append(packed if is_packed else f"{batches[number - 1]}/table={self.name}")
+            number -= span if is_packed else 1
+        if not folders:
+            return empty_table(spark, self.schema)
+        return _read(spark, root, f"{{{','.join(folders)}}}", self.schema)
+
+
 def _checked(name: str) -> str:
     if not name or name != storage.safe_name(name):
         raise ValueError(f"A batch name may hold only ASCII letters, digits, '_', '.' and '-': {name!r}")

@@ -65,3 +65,10 @@ def test_refetched_likes_replace_the_earlier_ones(spark, raw, folder):
         ("quiet", 0, 4, 4.0, 4, 0),
         ("v", 1, 2, 2.0, 2, -7),
     ]
+
+
+def test_a_refresh_writes_only_the_videos_that_it_changes(spark, raw, folder):
+    engagement = VideoEngagement(spark, folder)
+    engagement.refresh(raw.where("row_id != 2"), "first")
+    engagement.refresh(raw.where("row_id IN (2, 5)"), "second")
+    assert values(spark.read.parquet(f"{folder}/batch=*-second/table=figures_*"), "video_id", "max_likes") == [("v", 2)]

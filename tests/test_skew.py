@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from commentlake.operators import joins
+from commentlake.operators import joins, ranking
 from commentlake.operators.ranking import number_rows, top, top_per_group
+from commentlake.session import setting
 from tests.support import plan_of, values
 
 ROWS = 9000
@@ -48,3 +49,17 @@ def test_top_lists_are_cut_before_the_shuffle(facts):
     assert values(per_key.where("key = 0"), "place", "id") == [(1, ROWS - 1), (2, ROWS - 2)]
     assert "row_number(), 2, Partial" in plan_of(per_key)
     assert "TakeOrderedAndProject" in plan_of(top(facts, "key DESC, id", 3))
+
+
+def test_a_long_top_list_merges_only_its_contenders(facts, monkeypatch):
+    monkeypatch.setattr(ranking, "MAX_MERGED_ROWS", 10)
+    assert values(ranking.contenders(facts, "key", 61)) == values(facts.where("key >= 48"))
+
+
+def test_a_ledger_is_narrowed_to_a_scrambled_delivery_before_any_shuffle(spark):
+    delivery = spark.range(0, 2 * ROWS, 1999)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        new = joins.unseen(delivery, spark.range(ROWS), "id")
+        below_probe = plan_of(new).partition("LeftSemi")[2]
+        assert f"Range (0, {ROWS}," in below_probe and "hashpartitioning" not in below_probe
+    assert values(new) == values(delivery.where(f"id >= {ROWS}"))

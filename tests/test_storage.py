@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from commentlake import lexicon
 from commentlake.sources import storage
-from commentlake.sources.batches import BatchStore, MergedTable
+from commentlake.sources.batches import AppendedTable, BatchStore, MergedTable
 from tests.support import frame, sample_tables, values
 
 
@@ -35,6 +35,29 @@ def test_a_merged_table_is_compacted_without_changing(spark, folder):
     assert [path.name for path in sorted(Path(folder).glob("batch=*/table=*"))] == ["table=whole", "table=changes"] * 2
 
 
+def test_an_appended_table_is_compacted_without_changing(spark, folder):
+    store = BatchStore(spark, folder)
+    ledger = AppendedTable(store, "ids", "id bigint", fan_in=2)
+    for n in range(5):
+        with store.new_batch() as batch:
+            batch.write({"ids": spark.range(n, n + 1, numPartitions=1)})
+            ledger.compact(batch)
+        assert values(ledger.read()) == [(earlier,) for earlier in range(n + 1)]
+    assert {Path(file).parts[-3] for file in ledger.read().inputFiles()} == set(store.batches()[3:])
+
+
+def test_only_the_scratch_tables_of_a_block_are_deleted(spark, folder):
+    given = storage.publish_table(spark.range(1), folder)
+    with storage.temporary_tables():
+        with storage.temporary_tables() as kept:
+            tables = [given, storage.materialize(given), storage.materialize(given)]
+            files = [table.inputFiles()[0] for table in tables]
+            storage.release(given)
+            kept.add(tables[2])
+        assert [storage.exists(spark, file) for file in files] == [True, False, True]
+    assert [storage.exists(spark, file) for file in files] == [True, False, False]
+
+
 def test_batch_names_match_whole(spark, folder):
     store = BatchStore(spark, folder)
     with store.new_batch("day-12") as batch:
