@@ -1,5 +1,7 @@
 """The word lists and emoji ranges that steer cleaning and feature extraction."""
 
+import hashlib
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -43,6 +45,11 @@ class Lexicon:
     lemmas: Mapping[str, str] = field(default_factory=dict)
     emoji_ranges: tuple[tuple[int, int], ...] = ()
 
+    def cleaning_digest(self) -> str:
+        """A digest that two lexicons share if they have the same entries for cleaning."""
+        entries = [sorted(self.cleaning_stop_words), sorted(self.lemmas.items()), sorted(self.emoji_ranges)]
+        return hashlib.sha256(json.dumps(entries).encode()).hexdigest()
+
 
 # For getting started without lexicon tables. It knows no base forms, so nouns stay as they are written.
 BASIC_ENGLISH = Lexicon(cleaning_stop_words=frozenset(_ENGLISH_STOP_WORDS.split()), emoji_ranges=_EMOJI_BLOCKS)
