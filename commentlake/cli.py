@@ -8,14 +8,18 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from commentlake.functions.literals import string_array
 from commentlake.lexicon import BASIC_ENGLISH, Lexicon, load_lexicon
-from commentlake.ml.classifiers import CLASSIFIERS, FOREST_DEPTH
-from commentlake.ml.lstm import LSTM
+from commentlake.ml.classifiers import CLASSIFIERS, ForestSettings
+from commentlake.ml.lstm import LSTM, NetworkSettings
+from commentlake.ml.models import LexiconMismatchError
 from commentlake.ml.vocabulary import VOCABULARY_SIZE
 from commentlake.operators.filters import CommentFilter
 from commentlake.plans import end_to_end, incremental, loading, prediction, preprocessing, reports, training
+from commentlake.plans.collection import SearchLimits, collect_comments
 from commentlake.plans.ingestion import ingest_runs
 from commentlake.plans.inputs import latest_processed, read_comments
+from commentlake.plans.run_catalog import write_run_catalog
 from commentlake.queries import cleaning, dashboard, features, files, ingestion, models, queries_of
 from commentlake.session import build_session
 from commentlake.sources import folders, storage
@@ -54,7 +58,19 @@ _ARGUMENTS = {
     "--as-of": {"type": datetime.fromisoformat, "help": "the time to report on, in UTC; by default now"},
     "--compare": {"nargs": "+", "choices": [*CLASSIFIERS, LSTM], "default": CLASSIFIERS, "help": "models to train"},
     "--fit-on-train-only": {"action": "store_true", "help": "keep test rows out of vocabulary and scaling"},
-    "--forest-depth": {"type": int, "default": FOREST_DEPTH},
+    "--forest-rows": {"type": int, "default": ForestSettings.max_training_rows, "help": "most rows to fit a forest on"},
+    "--forest-depth": {"type": int, "default": ForestSettings.depth},
+    "--forest-bins": {"type": int, "default": ForestSettings.bins},
+    "--lstm-shards": {"type": int, "default": NetworkSettings.shards, "help": "tasks that train the LSTM side by side"},
+    "--keywords": {"required": True, "nargs": "+", "help": "what to search the videos for"},
+    "--days-back": {"type": int, "default": SearchLimits.days_back},
+    "--max-videos": {"type": int, "default": SearchLimits.max_videos, "help": "per keyword"},
+    "--max-comments": {
+        "type": lambda text: None if text == "all" else int(text),
+        "default": SearchLimits.max_comments,
+        "help": "per video, or 'all'",
+    },
+    "--file-id": {"type": int, "help": "the one snapshot to report on"},
     "--terms": {"type": int, "default": VOCABULARY_SIZE, "help": "size of the TF-IDF vocabulary"},
     "--every": {"help": "keep running with this trigger interval, such as '1 minute'"},
     "stream": {"choices": list(_STREAM_SOURCES)},
@@ -67,6 +83,14 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     ingest_runs(spark, args.tables, args.output)
 
 
+def _collect(spark: SparkSession, args: Namespace) -> None:
+    """Search videos by keyword and gather their newest stored comments into snapshots."""
+    keywords = spark.sql(f"SELECT explode({string_array(args.keywords)}) AS keyword")
+    limits = SearchLimits(args.days_back, args.max_videos, args.max_comments)
+    collected = collect_comments(keywords, args.tables, args.output, args.as_of or datetime.now(UTC), limits)
+    collected["keywords"].select("keyword", "videos_found", "comments", "snapshot").show(truncate=False)
+
+
 def _answers_to_stats(spark: SparkSession, args: Namespace) -> None:
     """Run ingestion, preprocessing and per-video statistics, resuming after a stop."""
     end_to_end.answers_to_video_stats(spark, args.tables, args.output, _lexicon(spark, args))
@@ -108,6 +132,12 @@ def _preprocess_backlog(spark: SparkSession, args: Namespace) -> None:
     preprocessing.preprocess_backlog(raw, args.output, _lexicon(spark, args))
 
 
+def _preprocess_daily(spark: SparkSession, args: Namespace) -> None:
+    """Deduplicate and clean the snapshots of each day together, as one run per day."""
+    listing, raw = (read_table(spark, args.tables, name) for name in ("snapshot_files", "raw_comments"))
+    print(*preprocessing.preprocess_daily(listing, raw, args.output, _lexicon(spark, args)), sep="\n")
+
+
 def _deliver(spark: SparkSession, args: Namespace) -> None:
     """Merge a delivery of raw rows into a stored table."""
     delivery = spark.read.parquet(args.input).select("row_id", "file_id", *COMMENT_COLUMNS)
@@ -130,6 +160,12 @@ def _advanced(spark: SparkSession, args: Namespace) -> None:
     print(reports.write_advanced(_processed(spark, args), args.output).folder)
 
 
+def _snapshot_dashboards(spark: SparkSession, args: Namespace) -> None:
+    """Write the dashboard's tables for every snapshot of a processed backlog, or for one."""
+    choice = CommentFilter(args.sentiments, args.videos, args.first_day, args.last_day)
+    print(reports.write_snapshot_dashboards(_processed(spark, args), args.output, args.file_id, choice).folder)
+
+
 def _filter_lookup(spark: SparkSession, args: Namespace) -> None:
     """Write the headline figures for every choice of video, day and sentiment."""
     print(reports.write_filter_lookup(_processed(spark, args), args.output).folder)
@@ -141,9 +177,16 @@ def _explore(spark: SparkSession, args: Namespace) -> None:
     reports.write_file_explorer(listing, raw, args.output, args.as_of or datetime.now(UTC))["snapshot_totals"].show()
 
 
+def _catalog_runs(spark: SparkSession, args: Namespace) -> None:
+    """Write the catalog of stored preprocessing runs."""
+    write_run_catalog(spark, args.input, args.output, args.as_of or datetime.now(UTC))["totals"].show()
+
+
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train and compare sentiment models, and save the best."""
-    options = training.TrainingOptions(args.compare, args.fit_on_train_only, args.forest_depth, args.terms)
+    forest = ForestSettings(args.forest_rows, args.forest_depth, args.forest_bins)
+    network = NetworkSettings(shards=args.lstm_shards)
+    options = training.TrainingOptions(args.compare, args.fit_on_train_only, args.terms, forest, network)
     lexicon = _lexicon(spark, args)
     training.train_on_latest(spark, args.processed, args.models, lexicon, options).comparison().show()
 
@@ -187,8 +230,11 @@ def _processed(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_comments(spark, latest_processed(spark, args.processed), required=["cleaned_text"])
 
 
+_FILTERS = "--sentiments --videos --first-day --last-day"
+_MODEL_SIZES = "--terms --forest-rows --forest-depth --forest-bins --lstm-shards"
 _COMMANDS = {
     "ingest": (_ingest, "--tables --output"),
+    "collect": (_collect, "--tables --output --keywords --as-of --days-back --max-videos --max-comments"),
     "answers-to-stats": (_answers_to_stats, "--tables --output --lexicon"),
     "import-folder": (_import_folder, "--input --output"),
     "load-inbox": (_load_inbox, "--input --output"),
@@ -196,12 +242,15 @@ _COMMANDS = {
     "preprocess": (_preprocess, "--input --output --lexicon --keyword --decode-html"),
     "preprocess-snapshot": (_preprocess_snapshot, "--tables --output --lexicon --keyword --snapshot"),
     "preprocess-backlog": (_preprocess_backlog, "--tables --output --lexicon"),
+    "preprocess-daily": (_preprocess_daily, "--tables --output --lexicon"),
     "deliver": (_deliver, "--input --output --lexicon --into --number"),
-    "insights": (_insights, "--processed --output --sentiments --videos --first-day --last-day"),
+    "insights": (_insights, f"--processed --output {_FILTERS}"),
+    "snapshot-dashboards": (_snapshot_dashboards, f"--processed --output --file-id {_FILTERS}"),
     "advanced": (_advanced, "--processed --output"),
     "filter-lookup": (_filter_lookup, "--processed --output"),
     "explore": (_explore, "--tables --output --as-of"),
-    "train": (_train, "--processed --models --lexicon --compare --fit-on-train-only --forest-depth --terms"),
+    "catalog-runs": (_catalog_runs, "--input --output --as-of"),
+    "train": (_train, f"--processed --models --lexicon --compare --fit-on-train-only {_MODEL_SIZES}"),
     "predict": (_predict, "--processed --models"),
     "analyze": (_analyze, "--tables --output --lexicon --models"),
     "stream": (_stream, "stream --input --output --lexicon --models --every"),
@@ -222,11 +271,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. A missing input or column ends it with a one-line message."""
+    """Run one command. A missing input or column, or the wrong lexicon, ends it with a one-line message."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("commentlake").setLevel(logging.INFO)
     try:
-        args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (FileNotFoundError, FileExistsError, MissingColumnsError) as error:
+        with storage.temporary_tables():
+            args.run(SparkSession.getActiveSession() or build_session(), args)
+    except (FileNotFoundError, FileExistsError, MissingColumnsError, LexiconMismatchError) as error:
         raise SystemExit(f"commentlake: {error}") from error

@@ -1,11 +1,13 @@
 """Landed answers of the video service: search results, view counts and pages of comments."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from commentlake.functions.literals import evaluated_once
 from commentlake.functions.parsing import strict_json, whole_number
 from commentlake.operators.joins import lookup_join
 from commentlake.operators.ranking import first_per_group
+from commentlake.sources.storage import materialize
 
 PAGE_COMMENT_SCHEMA = (
     "page_id bigint, item_no int, run_id bigint, video_id string, author string, text string, like_count bigint, "
@@ -43,10 +45,15 @@ def view_counts(statistics_pages: DataFrame) -> DataFrame:
     return last.select("run_id", "video_id", "view_count", "received_at")
 
 
+def current_view_counts(statistics_pages: DataFrame) -> DataFrame:
+    """The view count that was last received for each video, by any run."""
+    recent = first_per_group(view_counts(statistics_pages), ["video_id"], "received_at DESC, run_id DESC")
+    return recent.select("video_id", "view_count")
+
+
 def backfill_view_counts(raw: DataFrame, statistics_pages: DataFrame) -> DataFrame:
     """Fill null view counts with the video's most recent one, or 0, and tell in ``origin`` where each came from."""
-    recent = first_per_group(view_counts(statistics_pages), ["video_id"], "received_at DESC, run_id DESC")
-    known = recent.selectExpr("video_id", "view_count AS known_count")
+    known = current_view_counts(statistics_pages).withColumnRenamed("view_count", "known_count")
     return lookup_join(raw, known, ["video_id"], "left", spread_by="row_id").selectExpr(
         *(name for name in raw.columns if name != "view_count"),
         "coalesce(view_count, known_count, 0) AS view_count",
@@ -61,7 +68,7 @@ def distinct_pages(thread_pages: DataFrame) -> DataFrame:
 
 
 def parse_pages(thread_pages: DataFrame, open_items: bool = True) -> DataFrame:
-    """Replace ``body`` by the page's ``items``, its ``next_token`` and its ``problem``.
+    """Replace ``body`` by the page's ``items``, their count ``comments``, ``next_token``, ``error`` and ``problem``.
 
     The problem is null for a good page, else ``disabled``, ``timeout``, ``malformed`` or ``error``. Such a page has
     no items and no next token. Without ``open_items`` the items can be counted but their comments are not decoded.
@@ -81,8 +88,29 @@ def parse_pages(thread_pages: DataFrame, open_items: bool = True) -> DataFrame:
             "* EXCEPT (answer)",
             "if(problem IS NULL, nullif(answer.nextPageToken, ''), NULL) AS next_token",
             "coalesce(if(problem IS NULL, answer.items, NULL), array()) AS items",
+            "answer.error",
         )
+        .selectExpr("*", "bigint(size(items)) AS comments")
+    )
+
+
+def failure_report(thread_pages: DataFrame) -> DataFrame:
+    """Each failed page with its ``problem`` and the service's ``code`` and ``reason``.
+
+    ``is_superseded`` marks a page whose request was made again and answered well.
+    """
+    pages = parse_pages(thread_pages, open_items=False).selectExpr(
+        "page_id",
+        "struct(run_id, video_id, page_token) AS request",
+        "problem",
+        "try_cast(get_json_object(error, '$.code') AS int) AS code",
+        "get_json_object(error, '$.errors[0].reason') AS reason",
     )
+    pages = materialize(pages)
+    answered = pages.where("problem IS NULL").groupBy("request").agg(F.expr("max(page_id) AS last_good"))
+    failed = pages.where("problem IS NOT NULL").distinct().join(answered, "request", "left")
+    superseded = "coalesce(last_good > page_id, false) AS is_superseded"
+    return failed.selectExpr("page_id", "request.*", "problem", "code", "reason", superseded)
 
 
 def flatten_pages(pages: DataFrame) -> DataFrame:

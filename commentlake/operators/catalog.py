@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commentlake.functions.times import is_recent, utc_date, utc_text
+from commentlake.functions.times import is_recent, utc_date, utc_stamp, utc_text
 from commentlake.operators.ranking import first_per_group, number_rows, top_per_group
 
 _IS_CSV = "endswith(file_path, '.csv')"
@@ -33,6 +33,20 @@ def latest_files(files: DataFrame) -> DataFrame:
     return chosen.select("chosen_by", "file_id", "file_path", "modified_at")
 
 
+def latest_files_with_counts(files: DataFrame, comments: DataFrame) -> DataFrame:
+    """The :func:`latest_files`, at most three, with their numbers of ``comments``. Only their rows are scanned."""
+    chosen = latest_files(files)
+    ids = [row.file_id for row in chosen.collect()]
+    return with_comment_counts(chosen, comments.where(F.col("file_id").isin(ids)))
+
+
+def daily_runs(files: DataFrame) -> DataFrame:
+    """Each CSV file with the run of its day of modification, which is timed and named by that day's last file."""
+    days = files.where(_IS_CSV).selectExpr("file_id", "modified_at", f"{utc_date('modified_at')} AS day")
+    runs = days.join(days.groupBy("day").agg(F.expr("max(modified_at) AS processed_at")), "day")
+    return runs.selectExpr("file_id", "processed_at", f"{utc_stamp('processed_at')} AS run_name")
+
+
 def with_comment_counts(files: DataFrame, comments: DataFrame) -> DataFrame:
     """Add each file's number of ``comments``. They are counted before the join, so a huge file is one row in it."""
     counted = files.join(comments.groupBy("file_id").count(), "file_id", "left")

@@ -7,10 +7,24 @@ from commentlake.functions.times import utc_stamp
 from commentlake.operators import answers
 from commentlake.operators.joins import lookup_join
 from commentlake.operators.paging import FETCH
+from commentlake.sources.storage import materialize
 
 SNAPSHOT_NAME = f"concat('comments_', replace(keyword, ' ', '_'), '_', {utc_stamp('started_at')})"
 
 
+def open_pages(thread_pages: DataFrame) -> DataFrame:
+    """Parse every body once, where it is read, and store the typed pages. ``delivery`` tells copies of a page apart."""
+    return materialize(answers.parse_pages(thread_pages).selectExpr("*", "monotonically_increasing_id() AS delivery"))
+
+
+def with_answer_counts(search_runs: DataFrame, thread_pages: DataFrame, statistics_pages: DataFrame) -> DataFrame:
+    """Add the number of distinct ``answers`` that have landed for each run."""
+    pages = thread_pages.selectExpr("run_id", "page_id AS id", "true AS is_page")
+    landed = pages.union(statistics_pages.selectExpr("run_id", "response_id", "false")).distinct()
+    counted = search_runs.join(landed.groupBy("run_id").count(), "run_id", "left")
+    return counted.selectExpr(*search_runs.columns, "coalesce(count, 0) AS answers")
+
+
 def fetched_hits(search_runs: DataFrame, chains: DataFrame) -> DataFrame:
     """Each search hit with the ``outcome`` of fetching its video and the number of ``comments`` that the run keeps.
 
@@ -50,11 +64,11 @@ def run_summaries(search_runs: DataFrame, hits: DataFrame) -> DataFrame:
     )
 
 
-def run_comments(hits: DataFrame, chains: DataFrame, thread_pages: DataFrame, statistics_pages: DataFrame) -> DataFrame:
+def run_comments(hits: DataFrame, chains: DataFrame, opened_pages: DataFrame, statistics_pages: DataFrame) -> DataFrame:
     """The comments that each run keeps, numbered in ``row_no`` by hit, page and item, with their video's view count.
 
-    Numbers and limits are worked out per page before any page is opened. Comments are therefore never shuffled, and
-    the only window spans the hits of one search answer.
+    Numbers and limits are worked out per page, without the comments. These move only in the one join that picks the
+    wanted ones of :func:`open_pages`, and the only window spans the hits of one search answer.
     """
     placed = hits.selectExpr(
         *FETCH, "comments AS kept", "sum(comments) OVER (PARTITION BY run_id ORDER BY hit_no) - comments AS rows_before"
@@ -66,7 +80,8 @@ def run_comments(hits: DataFrame, chains: DataFrame, thread_pages: DataFrame, st
         "least(comments, kept - comments_before) AS taken",
         "coalesce(view_count, 0) AS view_count",
     )
-    pages = answers.parse_pages(answers.distinct_pages(thread_pages).join(wanted.where("taken > 0"), "page_id"))
+    first_deliveries = opened_pages.groupBy("page_id").agg(F.expr("min(delivery) AS delivery"))
+    pages = opened_pages.join(wanted.where("taken > 0").join(first_deliveries, "page_id").drop("page_id"), "delivery")
     return pages.selectExpr("*", "posexplode(slice(items, 1, int(taken))) AS (position, item)").selectExpr(
         "run_id",
         "rows_before + position + 1 AS row_no",
@@ -75,3 +90,11 @@ def run_comments(hits: DataFrame, chains: DataFrame, thread_pages: DataFrame, st
         "received_at AS fetched_at",
         "view_count",
     )
+
+
+def with_revisions(first: DataFrame, final: DataFrame) -> DataFrame:
+    """The ``final`` comments of runs, with how many each run had at ``first`` and whether its rows changed since."""
+    both = first.selectExpr("*", "true AS is_first").unionByName(final.selectExpr("*", "false AS is_first"))
+    rows = both.groupBy(final.columns).agg(F.expr("count_if(is_first) AS at_first"), F.expr("count(*) = 1 AS differs"))
+    runs = rows.groupBy("run_id").agg(F.expr("sum(at_first) AS first_comments"), F.expr("any(differs) AS is_revised"))
+    return lookup_join(final, materialize(runs), ["run_id"], "inner", spread_by="row_no")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from commentlake.functions.sentiment import SENTIMENTS, polarity
 from commentlake.functions.times import utc_date
-from commentlake.operators.ranking import top
+from commentlake.operators.ranking import top, top_per_group
 
 HEADLINE_COLUMNS = ("total_comments", "unique_videos", "total_likes", "sentiment_score")
 
@@ -61,9 +61,9 @@ def sentiment_breakdown(labelled: DataFrame, by: Sequence[str] = ()) -> DataFram
     )
 
 
-def video_stats(labelled: DataFrame) -> DataFrame:
+def video_stats(labelled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Comments, likes and sentiment counts per video. Unknown like counts are left out of the mean."""
-    return labelled.groupBy("video_id").agg(
+    return labelled.groupBy(*by, "video_id").agg(
         F.expr("count(*) AS comments"),
         F.expr(_TOTAL_LIKES),
         F.expr("avg(like_count) AS avg_likes"),
@@ -77,31 +77,30 @@ def top_videos(labelled: DataFrame, limit: int = 10) -> DataFrame:
     return leaders.select("video_id", "place", "comments", "total_likes")
 
 
-def engagement(comments: DataFrame, decimals: int | None = None) -> DataFrame:
-    """Per video, the comments that have a text and the sum, mean and maximum of likes.
+def top_engagement(comments: DataFrame, limit: int = 10, by: Sequence[str] = ()) -> DataFrame:
+    """The videos whose comments have the most likes, overall or per group, with the number of those that have a text.
 
-    With ``decimals`` the mean is rounded half to even in decimal arithmetic, where a half is exactly a half.
+    The mean is rounded half to even in decimal arithmetic, where a half is exactly a half.
     """
-    exact_mean = "try_divide(CAST(sum(like_count) AS decimal(19, 0)), count(like_count))"
-    mean = "avg(like_count)" if decimals is None else f"double(bround({exact_mean}, {decimals}))"
-    return comments.groupBy("video_id").agg(
+    mean = "try_divide(CAST(sum(like_count) AS decimal(19, 0)), count(like_count))"
+    videos = comments.groupBy(*by, "video_id").agg(
         F.expr("count(text) AS comment_count"),
         F.expr(_TOTAL_LIKES),
-        F.expr(f"{mean} AS avg_likes"),
+        F.expr(f"double(bround({mean}, 2)) AS avg_likes"),
         F.expr("max(like_count) AS max_likes"),
     )
+    leaders = _leaders(videos, "total_likes DESC, video_id", limit, by)
+    return leaders.select(*by, "video_id", "place", "total_likes", "avg_likes", "max_likes", "comment_count")
 
 
-def top_engagement(comments: DataFrame, limit: int = 10) -> DataFrame:
-    """The videos whose comments have the most likes."""
-    leaders = top(engagement(comments, decimals=2), "total_likes DESC, video_id", limit)
-    return leaders.select("video_id", "place", "total_likes", "avg_likes", "max_likes", "comment_count")
+def sentiment_heatmap(labelled: DataFrame, limit: int = 10, by: Sequence[str] = ()) -> DataFrame:
+    """Sentiment counts of the first videos in the order of their ids, overall or per group."""
+    counts = labelled.groupBy(*by, "video_id").agg(*sentiment_counts())
+    return _leaders(counts, "video_id", limit, by).select(*by, "video_id", "place", *SENTIMENTS)
 
 
-def sentiment_heatmap(labelled: DataFrame, limit: int = 10) -> DataFrame:
-    """Sentiment counts of the first videos in the order of their ids."""
-    counts = labelled.groupBy("video_id").agg(*sentiment_counts())
-    return top(counts, "video_id", limit).select("video_id", "place", *SENTIMENTS)
+def _leaders(rows: DataFrame, order: str, limit: int, by: Sequence[str]) -> DataFrame:
+    return top_per_group(rows, by, order, limit) if by else top(rows, order, limit)
 
 
 def _tallies() -> list[Column]:

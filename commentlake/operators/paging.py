@@ -24,9 +24,12 @@ def page_chains(thread_pages: DataFrame, max_pages_in_a_row: int = MAX_PAGES_IN_
     Of several answers to the same token the last counts. A chain ends with a failed page, or with a page whose token
     is absent, unanswered or leads back. ``comments_before`` sums the ``comments`` of the chain's earlier pages.
     """
-    summaries = parse_pages(thread_pages, open_items=False).selectExpr(
-        *FETCH, "page_token", "page_id", "problem", "next_token", "bigint(size(items)) AS comments"
-    )
+    return chains_of_parsed(parse_pages(thread_pages, open_items=False), max_pages_in_a_row)
+
+
+def chains_of_parsed(parsed_pages: DataFrame, max_pages_in_a_row: int = MAX_PAGES_IN_A_ROW) -> DataFrame:
+    """As :func:`page_chains`, for pages that are parsed already."""
+    summaries = parsed_pages.select(*FETCH, "page_token", "page_id", "problem", "next_token", "comments")
     pages = materialize(first_per_group(summaries, [*FETCH, "page_token"], "page_id DESC"))
     long_fetches = pages.groupBy(*FETCH).count().where(f"count > {max_pages_in_a_row}").drop("count")
     if long_fetches.isEmpty():

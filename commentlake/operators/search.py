@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commentlake.functions.literals import constant
 from commentlake.functions.times import time_literal
 from commentlake.operators.joins import lookup_join
 from commentlake.operators.ranking import top_per_group
@@ -13,6 +14,8 @@ from commentlake.sources.storage import materialize
 # A keyword is spotted by its longest prefix that has one of these lengths.
 PREFIX_WIDTHS = (0, 1, 2, 4, 8)
 PIECE_LENGTH = 1000
+# The filter of prefixes takes a megabyte at most. Beyond a few million prefixes it lets more through, but loses none.
+MAX_FILTER_WORDS = 1 << 17
 
 
 def search_videos(
@@ -30,29 +33,37 @@ def search_videos(
 def _occurrences(videos: DataFrame, phrases: DataFrame) -> DataFrame:
     """The videos with each ``phrase`` that their ``texts`` contain, found by equality joins and not pair by pair.
 
-    Every position of a text is looked up among the prefixes of the phrases. Where one starts, the text is cut at each
-    length that a phrase with this prefix has, and the cuts are looked up among the phrases. The work per text does
-    not grow with the number of phrases.
+    Every position of a text is probed, inside its row, in a bit filter of the phrases' prefixes, and only the hits
+    become rows. Where a prefix does start, the text is cut at each length that a phrase with this prefix has, and the
+    cuts are looked up among the phrases. The work per text does not grow with the number of phrases.
     """
     width = f"array_max(filter(array{PREFIX_WIDTHS}, width -> width <= length(phrase)))"
     prefixes = phrases.selectExpr(f"left(phrase, {width}) AS prefix", "length(phrase) AS phrase_length").distinct()
-    longest_by_width = dict(prefixes.groupBy(F.length("prefix")).max("phrase_length").collect()) or {0: 0}
-
-    pieces = _pieces(videos, overlap=max(longest_by_width.values()))
-    windows = ", ".join(f"regexp_extract_all(piece, '(?s)(?=(.{{{width}}})).?', 1)" for width in longest_by_width)
-    positions = pieces.selectExpr("video_id", "piece_no", f"explode(array({windows})) AS windows").selectExpr(
-        "video_id", "piece_no", "posexplode(windows) AS (position, prefix)"
-    )
-    starts = lookup_join(positions, prefixes, ["prefix"], "inner", spread_by="video_id")
-    cuts = starts.join(pieces, ["video_id", "piece_no"]).selectExpr(
-        "video_id", "published_at", "substring(piece, position + 1, phrase_length) AS phrase"
-    )
+    by_width = prefixes.groupBy(F.length("prefix")).agg(F.max("phrase_length"), F.count("*")).collect() or [(0, 0, 1)]
+    widths, longest, counts = zip(*by_width)
+
+    may_start = _bit_filter(prefixes, "window", words=min(sum(counts), MAX_FILTER_WORDS))
+    hit = f"struct(window AS prefix, substring(piece, position + 1, {max(longest)}) AS rest)"
+    windows = (f"regexp_extract_all(piece, '(?s)(?=(.{{{width}}})).?', 1)" for width in widths)
+    hits = (f"array_compact(transform({each}, (window, position) -> if({may_start}, {hit}, NULL)))" for each in windows)
+    positions = _pieces(videos, max(longest)).selectExpr("* EXCEPT (piece)", f"inline(concat({', '.join(hits)}))")
+    starts = lookup_join(materialize(positions), prefixes, ["prefix"], "inner", spread_by="video_id")
+    cuts = starts.selectExpr("video_id", "published_at", "left(rest, phrase_length) AS phrase")
     return lookup_join(cuts, phrases, ["phrase"], "left_semi", spread_by="video_id")
 
 
+def _bit_filter(prefixes: DataFrame, value: str, words: int) -> str:
+    """A test that ``value`` passes if it is a ``prefix``, and seldom otherwise, from ``words`` times 64 bits."""
+    slots = prefixes.selectExpr(f"pmod(hash(prefix), {64 * words}) AS slot")
+    filled = dict(slots.groupBy(F.expr("slot DIV 64")).agg(F.expr("bit_or(shiftleft(1L, slot % 64))")).collect())
+    bits = constant([filled.get(word, 0) for word in range(words)], "array<bigint>")
+    slot = f"pmod(hash({value}), {64 * words})"
+    return f"getbit({bits}[shiftright({slot}, 6)], {slot} % 64) = 1"
+
+
 def _pieces(videos: DataFrame, overlap: int) -> DataFrame:
     """The ``texts`` in overlapping pieces, because finding a position in a text costs as much as reading up to it."""
     step = max(PIECE_LENGTH, overlap)
     cut = f"regexp_extract_all(text, '(?s)(?=(.{{1,{step + overlap}}})).{{1,{step}}}', 1)"
     pieces = f"flatten(transform(array_compact(texts), text -> if(length(text) > {step}, {cut}, array(text))))"
-    return videos.selectExpr("video_id", "published_at", f"posexplode({pieces}) AS (piece_no, piece)")
+    return videos.selectExpr("video_id", "published_at", f"explode({pieces}) AS piece")

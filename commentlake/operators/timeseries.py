@@ -13,9 +13,9 @@ from commentlake.operators.insights import sentiment_counts
 SKETCH_BITS = 14
 
 
-def daily_comments(comments: DataFrame) -> DataFrame:
-    """Comments per day from the first day through the last, with zeros for silent days."""
-    return _fill_gaps(_by_day(comments).agg(F.expr("count(*) AS comments")))
+def daily_comments(comments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Comments per day from the first day through the last, with zeros for silent days, overall or per group."""
+    return _fill_gaps(_by_day(comments, by).agg(F.expr("count(*) AS comments")), by)
 
 
 def daily_comments_per_video(labelled: DataFrame) -> DataFrame:
@@ -24,15 +24,16 @@ def daily_comments_per_video(labelled: DataFrame) -> DataFrame:
     return _fill_gaps(counts, ["video_id"])
 
 
-def sentiment_trend_wide(labelled: DataFrame) -> DataFrame:
+def sentiment_trend_wide(labelled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """For each day with comments, a column of counts per sentiment."""
-    return _by_day(labelled).agg(*sentiment_counts())
+    return _by_day(labelled, by).agg(*sentiment_counts())
 
 
-def sentiment_trend(labelled: DataFrame) -> DataFrame:
+def sentiment_trend(labelled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A row for each day with comments and each sentiment that occurs at all, so that stacked areas line up."""
-    counts = sentiment_trend_wide(labelled).unpivot("published_day", list(SENTIMENTS), "sentiment", "comments")
-    marked = counts.selectExpr("*", "max(comments) OVER (PARTITION BY sentiment) > 0 AS occurs")
+    wide = sentiment_trend_wide(labelled, by)
+    counts = wide.unpivot([*by, "published_day"], list(SENTIMENTS), "sentiment", "comments")
+    marked = counts.selectExpr("*", f"max(comments) OVER (PARTITION BY {', '.join([*by, 'sentiment'])}) > 0 AS occurs")
     return marked.where("occurs").drop("occurs")
 
 

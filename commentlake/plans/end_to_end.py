@@ -9,7 +9,7 @@ from commentlake.lexicon import Lexicon
 from commentlake.operators.filters import dated
 from commentlake.operators.insights import video_stats
 from commentlake.operators.preprocess import label, preprocess
-from commentlake.plans.ingestion import RUN_COMMENT_SCHEMA, ingest_runs
+from commentlake.plans.ingestion import ingest_runs, stored_comments
 from commentlake.sources import storage
 from commentlake.sources.batches import BatchStore
 
@@ -23,8 +23,8 @@ def answers_to_video_stats(spark: SparkSession, landing: str, folder: str, lexic
     """
     ingested = BatchStore(spark, f"{folder}/raw")
     if not ingested.batches():
-        ingest_runs(spark, landing, ingested.root, write_snapshots=False)
-    raw = ingested.read("comments", RUN_COMMENT_SCHEMA)
+        ingest_runs(spark, landing, ingested.root, with_snapshots=False)
+    raw = stored_comments(spark, ingested.root)
     processed = _stage(spark, f"{folder}/processed", lambda: preprocess(raw, lexicon, order="run_id, row_no"))
     return _stage(spark, f"{folder}/video_stats", lambda: video_stats(dated(label(processed))))
 

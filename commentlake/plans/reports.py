@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,6 +26,14 @@ _ADVANCED_SECTIONS = {
     "heatmap": ("video_sentiment_heatmap", "video_id", SENTIMENTS),
     "engagement": ("engagement_top10", "video_id", ("total_likes", "avg_likes", "max_likes", "comment_count")),
 }
+# The sections of the report on each snapshot, and their tables.
+_SNAPSHOT_SECTIONS = {
+    "daily": "daily_comments",
+    "trend": "sentiment_trend",
+    "videos": "video_stats",
+    "heatmap": "video_sentiment_heatmap",
+    "engagement": "engagement_top10",
+}
 
 
 @dataclass(frozen=True)
@@ -48,6 +57,7 @@ def publish_report(spark: SparkSession, root: str, tables: Mapping[str, DataFram
     return Report(spark, folder, {name: table.schema for name, table in tables.items()})
 
 
+@storage.temporary_tables()
 def write_insights(processed: DataFrame, root: str, choice: CommentFilter = CommentFilter()) -> Report:
     """Write the headline, sentiment breakdown, daily series and video statistics of the chosen comments.
 
@@ -101,6 +111,51 @@ def stack_advanced(report: Report) -> DataFrame:
     return reduce(lambda stacked, section: stacked.unionByName(section), sections)
 
 
+@storage.temporary_tables()
+def write_snapshot_dashboards(
+    backlog: DataFrame, root: str, file_id: int | None = None, choice: CommentFilter = CommentFilter()
+) -> Report:
+    """Write the series, video statistics, heatmap and engagement of every processed snapshot, or of the one chosen.
+
+    Each snapshot is treated as if it were the only one. ``choice`` applies to the series and the video statistics,
+    which also leave out undated comments. The tables are ordered by ``file_id``, so a filter on it reads little else.
+    """
+    require_columns(backlog, ["file_id", "text", "cleaned_text", "video_id", "like_count", "published_at"])
+    if file_id is not None:
+        backlog = backlog.where(f"file_id = {file_id:d}")
+        if backlog.isEmpty():
+            raise FileNotFoundError(f"There is no processed snapshot with the file_id {file_id}")
+    columns = "row_id", "file_id", "video_id", "like_count", "published_at", "sentiment", "left(text, 0) AS text"
+    rows, by = storage.materialize(label(backlog).selectExpr(*columns)), ["file_id"]
+    chosen = dated(choice.apply(rows))
+    tables = {
+        "daily_comments": timeseries.daily_comments(chosen, by),
+        "sentiment_trend": timeseries.sentiment_trend(chosen, by),
+        "video_stats": insights.video_stats(chosen, by),
+        "video_sentiment_heatmap": insights.sentiment_heatmap(rows, by=by),
+        "engagement_top10": insights.top_engagement(rows, by=by),
+    }
+    return publish_report(backlog.sparkSession, root, {name: table.orderBy(by) for name, table in tables.items()})
+
+
+def stack_snapshot_dashboards(report: Report) -> DataFrame:
+    """The tables of :func:`write_snapshot_dashboards` in long form: a row per file, section, subject and measure."""
+
+    def stacked(section: str, name: str) -> DataFrame:
+        table = report[name]
+        keys = [column for column in table.columns if column in ("file_id", "published_day", "video_id", "place")]
+        if "sentiment" in table.columns:
+            measures = table.withColumnsRenamed({"sentiment": "measure", "comments": "amount"})
+        else:
+            measures = table.unpivot(keys, None, "measure", "amount")
+        place = "place" if "place" in keys else "int(NULL) AS place"
+        named = f"'{section}' AS section", f"string({keys[1]}) AS subject"
+        return measures.selectExpr("file_id", *named, "measure", place, "double(amount) AS amount")
+
+    return reduce(lambda above, below: above.unionByName(below), starmap(stacked, _SNAPSHOT_SECTIONS.items()))
+
+
+@storage.temporary_tables()
 def write_file_explorer(files: DataFrame, comments: DataFrame, root: str, as_of: datetime) -> Report:
     """Write the catalog of CSV snapshots, their counts by date, and their totals."""
     listing = storage.materialize(catalog.file_catalog(files, comments, as_of))

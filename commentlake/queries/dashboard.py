@@ -10,7 +10,7 @@ from commentlake.operators.filters import CommentFilter, dated
 from commentlake.operators.preprocess import label
 from commentlake.plans import reports
 from commentlake.queries.inputs import AS_OF, labelled, processed, processed_snapshots, raw
-from commentlake.sources.storage import materialize, scratch_folder
+from commentlake.sources.storage import materialize, scratch_folder, temporary_tables
 from commentlake.sources.tables import read_table
 
 _LISTED_COLUMNS = ("row_id", "video_id", "published_at", "like_count", "cleaned_text", "sentiment")
@@ -42,8 +42,16 @@ def opinions_on_updates(spark: SparkSession, sf_dir: str) -> CommentFilter:
 
 def advanced_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the word, heatmap and engagement tables of all comments, and return them as one long table."""
-    comments = materialize(processed(spark, sf_dir).select("row_id", "video_id", "text", "like_count", "cleaned_text"))
-    return reports.stack_advanced(reports.write_advanced(comments, scratch_folder(spark, "advanced")))
+    columns = "row_id", "video_id", "left(text, 0) AS text", "like_count", "cleaned_text"
+    with temporary_tables():
+        comments = materialize(processed(spark, sf_dir).selectExpr(*columns))
+        return reports.stack_advanced(reports.write_advanced(comments, scratch_folder(spark, "advanced")))
+
+
+def snapshot_dashboard_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the series, video statistics, heatmap and engagement of every processed snapshot, as one long table."""
+    report = reports.write_snapshot_dashboards(processed_snapshots(spark, sf_dir), scratch_folder(spark, "snapshots"))
+    return reports.stack_snapshot_dashboards(report)
 
 
 def kpis_by_filter(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -135,3 +135,42 @@ SELECT file_id, class AS sentiment, count(*) FILTER (sentiment = class) AS comme
 FROM (SELECT file_id, sentiment, unnest(['bad', 'good', 'neutral']) AS class
       FROM ({labelled(PREPROCESS_EACH_SNAPSHOT)}))
 GROUP BY file_id, class"""
+
+SNAPSHOT_DASHBOARD_REPORT = f"""
+WITH comments AS MATERIALIZED (SELECT *, published_at::DATE AS day FROM ({labelled(PREPROCESS_EACH_SNAPSHOT)})),
+dated AS (FROM comments WHERE day IS NOT NULL),
+spans AS (
+    SELECT file_id, {_SPAN}, list(DISTINCT day) AS days, list(DISTINCT sentiment) AS seen FROM dated GROUP BY file_id),
+calendar AS (SELECT file_id, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS day FROM spans),
+grid AS (SELECT file_id, day, unnest(seen) AS sentiment FROM (SELECT *, unnest(days) AS day FROM spans)),
+stats AS (
+    SELECT file_id, video_id, count(*) AS n, coalesce(sum(like_count), 0) AS likes, avg(like_count) AS mean,
+           {_BY_SENTIMENT}
+    FROM dated GROUP BY ALL),
+videos AS (
+    SELECT file_id, video_id, count(*) AS texts, coalesce(sum(like_count), 0) AS likes, max(like_count) AS most,
+           nullif(count(like_count), 0) AS n, 100 * likes // n AS cents, 100 * likes % n AS rest, {_BY_SENTIMENT}
+    FROM comments GROUP BY file_id, video_id),
+ranked AS (
+    SELECT *, (row_number() OVER (PARTITION BY file_id ORDER BY video_id))::INT AS by_id,
+           (row_number() OVER (PARTITION BY file_id ORDER BY likes DESC, video_id))::INT AS by_likes,
+           (cents + (2 * rest > n OR 2 * rest = n AND cents % 2 = 1)::INT) / 100 AS mean
+    FROM videos)
+SELECT file_id, 'daily' AS section, day::VARCHAR AS subject, 'comments' AS measure, NULL::INT AS place,
+       count(row_id)::DOUBLE AS amount
+FROM calendar LEFT JOIN dated USING (file_id, day) GROUP BY file_id, day
+UNION ALL
+SELECT file_id, 'trend', day::VARCHAR, sentiment, NULL, count(row_id)
+FROM grid LEFT JOIN dated USING (file_id, day, sentiment) GROUP BY file_id, day, sentiment
+UNION ALL
+SELECT file_id, 'videos', video_id,
+       unnest(['comments', 'total_likes', 'avg_likes', 'good_comments', 'bad_comments', 'neutral_comments']),
+       NULL, unnest([n, likes, mean, good, bad, neutral])
+FROM stats
+UNION ALL
+SELECT file_id, 'heatmap', video_id, unnest(['bad', 'good', 'neutral']), by_id, unnest([bad, good, neutral])
+FROM ranked WHERE by_id <= 10
+UNION ALL
+SELECT file_id, 'engagement', video_id, unnest(['total_likes', 'avg_likes', 'max_likes', 'comment_count']), by_likes,
+       unnest([likes, mean, most, texts])
+FROM ranked WHERE by_likes <= 10"""

@@ -4,8 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from commentlake.lexicon import load_lexicon
 from commentlake.operators import catalog, inbox
-from commentlake.plans import loading, reports
+from commentlake.plans import loading, preprocessing, reports, run_catalog
 from commentlake.queries.inputs import AS_OF, raw
 from commentlake.sources import formats
 from commentlake.sources.storage import scratch_folder
@@ -59,9 +60,16 @@ def file_explorer_report(spark: SparkSession, sf_dir: str, as_of: datetime = AS_
     return reports.write_file_explorer(_listing(spark, sf_dir), raw(spark, sf_dir), root, as_of)["catalog"]
 
 
+def processed_runs_catalog(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Preprocess each day's snapshots as one run, and catalog the stored runs, newest first, with their sentiments."""
+    runs = scratch_folder(spark, "processed")
+    preprocessing.preprocess_daily(_listing(spark, sf_dir), raw(spark, sf_dir), runs, load_lexicon(spark, sf_dir))
+    return run_catalog.write_run_catalog(spark, runs, scratch_folder(spark, "catalog"), as_of)["catalog"]
+
+
 def latest_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The latest snapshot by modification time, by name and by the stamp in its name, with its row count."""
-    return catalog.with_comment_counts(catalog.latest_files(_listing(spark, sf_dir)), raw(spark, sf_dir))
+    return catalog.latest_files_with_counts(_listing(spark, sf_dir), raw(spark, sf_dir))
 
 
 def files_by_date(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF) -> DataFrame:

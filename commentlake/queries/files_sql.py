@@ -1,6 +1,6 @@
 """The results of :mod:`commentlake.queries.files` in DuckDB SQL."""
 
-from commentlake.queries.cleaning_sql import utc
+from commentlake.queries.cleaning_sql import labelled, preprocessed, utc
 
 READ_JSON_SNAPSHOTS = """
 SELECT inbox_id, record_no, file_name, record ->> 'video_id' AS video_id, record ->> 'author' AS author,
@@ -62,3 +62,14 @@ SNAPSHOT_PREVIEWS = f"""
 SELECT file_id, (row_number() OVER (PARTITION BY file_id ORDER BY row_id))::INT AS place, file_path,
        strftime(modified_at, '%Y-%m-%d %H:%M:%S') AS modified_text, raw_comments.* EXCLUDE (file_id)
 FROM ({_CSV_FILES}) JOIN raw_comments USING (file_id) WHERE is_top_level QUALIFY place <= 10"""
+
+_ROWS_BY_DAY = f"SELECT raw_comments.*, modified_at::DATE AS day FROM raw_comments JOIN ({_CSV_FILES}) USING (file_id)"
+
+PROCESSED_RUNS_CATALOG = f"""
+SELECT strftime(processed_at, '%Y%m%d_%H%M%S') AS run_name, (rank() OVER (ORDER BY processed_at DESC))::INT AS place,
+       processed_at, processed_at > TIMESTAMP '2026-04-28 12:00:00' AS is_recent, count(sentiment) AS comments,
+       count(*) FILTER (sentiment = 'good') AS good_comments, count(*) FILTER (sentiment = 'bad') AS bad_comments,
+       count(*) FILTER (sentiment = 'neutral') AS neutral_comments
+FROM (SELECT modified_at::DATE AS day, max(modified_at) AS processed_at FROM ({_CSV_FILES}) GROUP BY day)
+LEFT JOIN ({labelled(preprocessed(_ROWS_BY_DAY, group="day, text"))}) USING (day)
+GROUP BY processed_at"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from commentlake.lexicon import load_lexicon
 from commentlake.operators import answers, ingest, paging, search
-from commentlake.plans import end_to_end, ingestion
+from commentlake.plans import collection, end_to_end, ingestion
 from commentlake.queries.inputs import AS_OF, raw
 from commentlake.sources.storage import scratch_folder
 from commentlake.sources.tables import read_table, spread
@@ -18,6 +18,12 @@ def video_search(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF) -> D
     return search.search_videos(keywords, spread(read_table(spark, sf_dir, "video_catalog")), as_of)
 
 
+def collect_keyword_comments(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """For each keyword that was searched, the newest stored comments of its videos, saved as a raw snapshot."""
+    keywords = read_table(spark, sf_dir, "search_runs")
+    return collection.collect_comments(keywords, sf_dir, scratch_folder(spark, "collected"), as_of)["comments"]
+
+
 def search_video_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The videos in each run's search answer, numbered by relevance."""
     hits = answers.search_hits(read_table(spark, sf_dir, "search_runs"))
@@ -35,10 +41,8 @@ def flatten_thread_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def failed_thread_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The pages that give no comments and why, so that those worth it can be requested again."""
-    pages = answers.parse_pages(read_table(spark, sf_dir, "thread_pages"), open_items=False)
-    failed = pages.where("problem IS NOT NULL")
-    return failed.select("page_id", "run_id", "video_id", "page_token", "problem").distinct()
+    """The pages that give no comments, why, and whether a retry made up for it; the others may be worth requesting."""
+    return answers.failure_report(read_table(spark, sf_dir, "thread_pages"))
 
 
 def follow_page_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:

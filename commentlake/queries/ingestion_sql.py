@@ -1,6 +1,6 @@
 """The results of :mod:`commentlake.queries.ingestion` in DuckDB SQL."""
 
-from commentlake.queries.cleaning_sql import labelled, preprocessed, utc
+from commentlake.queries.cleaning_sql import NEWEST_COMMENTS_PER_VIDEO, labelled, preprocessed, utc
 from commentlake.queries.dashboard_sql import video_stats_of
 
 VIDEO_SEARCH = f"""
@@ -26,6 +26,15 @@ FROM (SELECT *, unnest(entries) AS entry, generate_subscripts(entries, 1) AS n F
 WHERE entry.id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY run_id, entry.id ORDER BY response_id DESC, n DESC) = 1"""
 
+COLLECT_KEYWORD_COMMENTS = f"""
+SELECT keyword, row_number() OVER (PARTITION BY keyword ORDER BY found.place, newest.place) AS row_no,
+       row_id, video_id, author, text, like_count, published_at, fetched_at, coalesce(told, 0) AS view_count
+FROM (SELECT keyword, place, video_id FROM ({VIDEO_SEARCH})) found
+JOIN (SELECT video_id, place, row_id FROM ({NEWEST_COMMENTS_PER_VIDEO})) newest USING (video_id)
+JOIN raw_comments USING (video_id, row_id)
+LEFT JOIN (SELECT video_id, first(view_count ORDER BY received_at DESC, run_id DESC) AS told
+           FROM ({VIDEO_VIEW_COUNTS}) GROUP BY video_id) USING (video_id)"""
+
 _PAGES = """
 SELECT *, coalesce(json_type(answer) = 'OBJECT' AND (answer ->> 'error') IS NULL, false) AS is_good,
        if(is_good, json_extract(answer, '$.items[*]'), []) AS items,
@@ -43,8 +52,10 @@ FROM (SELECT page_id, run_id, video_id, received_at, generate_subscripts(items,
 FAILED_THREAD_PAGES = f"""
 SELECT page_id, run_id, video_id, page_token,
        CASE WHEN body IS NULL THEN 'timeout' WHEN contains(body, 'commentsDisabled') THEN 'disabled'
-            WHEN json_type(answer) = 'OBJECT' THEN 'error' ELSE 'malformed' END AS problem
-FROM ({_PAGES}) WHERE NOT is_good"""
+            WHEN json_type(answer) = 'OBJECT' THEN 'error' ELSE 'malformed' END AS problem,
+       TRY_CAST(answer ->> '$.error.code' AS INT) AS code, answer ->> '$.error.errors[0].reason' AS reason,
+       bool_or(is_good) OVER (PARTITION BY run_id, video_id, page_token ORDER BY page_id DESC) AS is_superseded
+FROM ({_PAGES}) QUALIFY NOT is_good"""
 
 FOLLOW_PAGE_TOKENS = f"""
 WITH RECURSIVE answered AS MATERIALIZED (

@@ -8,12 +8,12 @@ from commentlake.functions.times import utc_date
 from commentlake.lexicon import Lexicon
 from commentlake.ml.models import load_model
 from commentlake.operators import dedup
-from commentlake.operators.answers import PAGE_COMMENT_SCHEMA
 from commentlake.operators.filters import dated
 from commentlake.operators.preprocess import clean_comments, label
-from commentlake.plans.ingestion import add_pages
+from commentlake.plans.ingestion import add_pages, page_comments
 from commentlake.plans.prediction import verdicts
-from commentlake.sources.batches import Batch, BatchStore, MergedTable
+from commentlake.sources.batches import AppendedTable, Batch, BatchStore, MergedTable
+from commentlake.sources.storage import materialize
 from commentlake.streaming.sightings import first_sightings
 from commentlake.streaming.sinks import append_to_parquet, write_batches
 
@@ -30,7 +30,7 @@ def start_page_flattening(thread_pages: DataFrame, output: str, every: str | Non
 
 def read_page_comments(spark: SparkSession, output: str) -> DataFrame:
     """The table of :func:`start_page_flattening`."""
-    return BatchStore(spark, output).read("comments", PAGE_COMMENT_SCHEMA)
+    return page_comments(BatchStore(spark, output)).read()
 
 
 def start_cleaning(raw: DataFrame, output: str, lexicon: Lexicon, every: str | None = None) -> StreamingQuery:
@@ -45,18 +45,26 @@ def read_cleaned_comments(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_text_dedup(raw: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Store each distinct text the first time it arrives."""
+    """Store each distinct text the first time it arrives.
 
-    def append(store: BatchStore, batch: Batch, new_texts: DataFrame) -> None:
-        batch.write({"texts": new_texts})
+    The state knows a text by its SHA-256 digest and names the row to keep. The texts pass it by and meet that row's id
+    again in the sink.
+    """
+
+    def append(store: BatchStore, batch: Batch, rows: DataFrame) -> None:
+        rows = materialize(rows)
+        new_texts = rows.where("text IS NOT NULL").join(rows.where("text IS NULL"), "row_id", "left_semi")
+        batch.write({"texts": new_texts.distinct()})
+        _first_texts(store).compact(batch)
 
     texts = raw.where("text IS NOT NULL").select("text", "row_id", "video_id")
-    return write_batches(first_sightings(texts, "text"), output, append, every)
+    firsts = first_sightings(texts.selectExpr(f"{dedup.TEXT_DIGEST} AS digest", "row_id"), "digest").select("row_id")
+    return write_batches(texts.unionByName(firsts, allowMissingColumns=True), output, append, every)
 
 
 def read_first_texts(spark: SparkSession, output: str) -> DataFrame:
     """The table of :func:`start_text_dedup`."""
-    return BatchStore(spark, output).read("texts", "text string, row_id bigint, video_id string")
+    return _first_texts(BatchStore(spark, output)).read()
 
 
 def start_latest_comments(raw: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -84,7 +92,7 @@ def start_daily_sentiment(raw: DataFrame, output: str, lexicon: Lexicon, every:
         days = counts.unionByName(read_daily_sentiment(store.spark, output)).groupBy("published_day", "sentiment")
         batch.write({"counts": days.agg(F.expr("sum(comments) AS comments")).coalesce(1)})
 
-    identified = raw.selectExpr("*", f"unhex(sha2(to_json(array({', '.join(dedup.COMMENT_KEY)})), 256)) AS digest")
+    identified = raw.selectExpr("*", f"{dedup.COMMENT_DIGEST} AS digest")
     comments = dated(label(clean_comments(identified, lexicon))).selectExpr(
         "digest", f"{utc_date('published_at')} AS published_day", "sentiment"
     )
@@ -101,7 +109,7 @@ def start_verdicts(
     typed_texts: DataFrame, output: str, lexicon: Lexicon, model_root: str, every: str | None = None
 ) -> StreamingQuery:
     """Append the saved model's verdict on each submitted text that is not blank to the Parquet table ``output``."""
-    model = load_model(typed_texts.sparkSession, model_root)
+    model = load_model(typed_texts.sparkSession, model_root, lexicon)
     return append_to_parquet(verdicts(typed_texts, lexicon, model).drop("method"), output, every)
 
 
@@ -110,5 +118,9 @@ def read_verdicts(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema("text_id bigint, cleaned_text string, sentiment string, confidence double").parquet(output)
 
 
+def _first_texts(store: BatchStore) -> AppendedTable:
+    return AppendedTable(store, "texts", "text string, row_id bigint, video_id string")
+
+
 def _latest_comments(store: BatchStore) -> MergedTable:
     return MergedTable(store, dedup.VERSION_SCHEMA, dedup.latest)

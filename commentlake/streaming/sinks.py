@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from commentlake.sources.batches import Batch, BatchStore
+from commentlake.sources.storage import temporary_tables
 
 # State that never expires must be able to outgrow the heap, and must not be uploaded whole after every batch.
 STATE_SETTINGS = {
@@ -33,7 +34,7 @@ def write_batches(rows: DataFrame, output: str, write: BatchWriter, every: str |
             # The stream stopped between storing this batch and noting that. Its state must still take the rows in.
             micro_batch.write.format("noop").mode("append").save()
             return
-        with store.new_batch(name) as batch:
+        with temporary_tables(), store.new_batch(name) as batch:
             write(store, batch, micro_batch)
 
     with _state_settings(rows.sparkSession):

@@ -58,6 +58,15 @@ def test_ingested_runs_can_be_taken_on_step_by_step(spark, tmp_path, command):
     assert values(stepwise) == values(at_once) != []
 
 
+def test_typed_keywords_gather_all_comments_of_their_videos(spark, tmp_path, command):
+    command("collect --tables SAMPLES --output @topics --keywords e nowhere --as-of 2026-04-29 --max-comments all")
+    found, comments = (spark.read.parquet(f"{tmp_path}/topics/*/{name}") for name in ("keywords", "comments"))
+    (_, videos, count), nothing = values(found, "keyword", "videos_found", "comments")
+    assert videos > 0 and count > 0 and nothing == ("nowhere", 0, 0)
+    assert values(comments, "row_no") == [(n + 1,) for n in range(count)]
+    assert spark.read.json(f"{tmp_path}/topics/*/json/snapshot=comments_e_20260429_000000").count() == count
+
+
 def test_a_query_is_saved(spark, tmp_path, command):
     command("query top_words --tables SAMPLES --output @words")
     assert spark.read.parquet(f"{tmp_path}/words").count() == 20

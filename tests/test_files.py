@@ -5,6 +5,7 @@ import io
 import json
 import os
 import random
+import re
 from collections import Counter
 from datetime import date
 
@@ -15,7 +16,16 @@ from commentlake.plans import inputs, loading
 from commentlake.queries import files
 from commentlake.sources import folders, formats
 from commentlake.sources.tables import COMMENT_COLUMNS, COUNT_COLUMNS, SCHEMAS, read_table
-from tests.support import assert_same_rows, at, raw_comments, sample_tables, stopped_before_publishing, table, values
+from tests.support import (
+    assert_same_rows,
+    at,
+    plan_of,
+    raw_comments,
+    sample_tables,
+    stopped_before_publishing,
+    table,
+    values,
+)
 
 ARRIVAL = at("2026-03-05T01:00:00")
 AWKWARD = [*'ab ,,""\n\r\\\t#😢\0', "\r\n", "null", "NA", "\N{ZERO WIDTH NO-BREAK SPACE}", "\N{LINE SEPARATOR}"]
@@ -77,6 +87,7 @@ def test_bad_csv_records_use_up_their_number(spark, folder):
 
 def test_a_json_file_is_taken_whole_or_not_at_all(spark, folder):
     bad = [None, "", '{"text": "a"}', '[{"text": "a"}', '[{"text": "a"}, {"te', '[{"text": "a"}] x', "null"]
+    bad.append('[{"text":"a"}]],"x":[1')
     texts = {f"bad{n}.json": text for n, text in enumerate(bad)}
     texts |= {"empty.json": "[]", "good.json": json.dumps([{"text": "", "x": 1}, {"like_count": 2, "Text": "é"}])}
     stored = loading.store_records(inbox.json_records(inbox_of(spark, texts)), folder)
@@ -112,6 +123,7 @@ def test_each_snapshot_is_loaded_once(spark, folder):
         ("c.json", "loaded", 1, 0),
         ("d.csv", "loaded", 1, 1),
         ("d.json", "rejected", 0, 1),
+        ("e.log", "ignored", 0, 0),
     ]
 
 
@@ -171,6 +183,27 @@ def test_one_csv_file_is_numbered_in_file_order(spark, tmp_path):
     assert [row[1:] for row in values(rows)] == [("b\nb", 2), ("null", None), ("a", None)]
 
 
+def test_malformed_records_of_one_csv_file_are_set_aside_and_counted(spark, tmp_path, caplog):
+    path = tmp_path / "damaged.csv"
+    path.write_text('video_id,text,like_count\nv,hello, world,3\nv,fine,1\nv,short\nv,"open,2\n')
+    assert values(inputs.read_comments(spark, str(path), required=["text"])) == [(2, "v", "fine", 1)]
+    count, _, aside = caplog.records[-1].args
+    problems = values(spark.read.parquet(aside), "record_no", "problem")
+    assert count == 3 and problems == [(1, "too many fields"), (3, "too few fields"), (4, "unclosed quote")]
+
+
+def test_empty_and_hidden_files_are_listed(spark, tmp_path):
+    texts = {"a.csv": "text\na", "empty.csv": "", "_b.csv": "text\nb"}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    assert dict(values(folders.read_files(spark, str(tmp_path)), "file_name", "file_text")) == texts | {"_b.csv": None}
+
+
+def test_only_the_rows_of_the_latest_files_are_scanned(spark):
+    plan = plan_of(files.latest_files(spark, sample_tables("sf0.01")))
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(file_id", plan)
+
+
 def test_latest_files_by_each_rule(spark):
     listed = [
         (1, "comments_z_20260301_000000.csv", at("2026-03-01")),

@@ -9,9 +9,9 @@ from pathlib import Path
 import pytest
 
 from commentlake.operators import answers, ingest, joins, search
-from commentlake.operators.paging import page_chains
-from commentlake.plans import end_to_end, ingestion
-from commentlake.sources.tables import table_path
+from commentlake.operators.paging import chains_of_parsed, page_chains
+from commentlake.plans import end_to_end, ingestion, snapshots
+from commentlake.sources.tables import read_table, table_path
 from tests.support import at, frame, plan_of, raw_comments, sample_tables, stopped_before_publishing, table, values
 
 NOON = at("2026-03-05T12:00:00")
@@ -170,11 +170,52 @@ def test_every_sample_snapshot_holds_its_run_in_order(spark, folder):
     assert sorted(list(read(snapshot)) for snapshot in Path(folder).glob("batch=*/csv/snapshot=*")) == sorted(runs)
 
 
-def test_snapshot_names_fall_back_on_ascii_where_they_must(spark, tmp_path, folder, monkeypatch):
-    monkeypatch.setattr(ingestion, "needs_ascii_names", lambda *_: True)
-    land(spark, str(tmp_path / "landing"), 1, "café")
-    ingestion.ingest_runs(spark, str(tmp_path / "landing"), folder)
-    assert len(list(Path(folder).glob("batch=*/*/snapshot=comments_caf__20260305_120000"))) == 2
+@pytest.mark.parametrize("ascii_only", [False, True])
+def test_a_snapshot_name_is_kept_whole_or_reported(spark, folder, monkeypatch, ascii_only):
+    monkeypatch.setattr(snapshots, "needs_ascii_names", lambda *_: ascii_only)
+    names = ["नया" * 27, "x" * 247, "?" * 83, "taken", "same", "same", None]
+    runs = frame(spark, enumerate(names), "run_id bigint, snapshot_name string")
+    named = snapshots.with_folder_names(runs, folder, frame(spark, [(9, "taken")], "run_id bigint, snapshot string"))
+    expected = ["run_0" if ascii_only else names[0], "run_1", "run_2", "taken_3", "same", "same_5", None]
+    assert values(named, "run_id", "snapshot") == list(enumerate(expected))
+
+
+def test_a_late_retry_completes_its_run_once_and_touches_no_other(spark, tmp_path, folder):
+    landing = str(tmp_path / "landing")
+    land(spark, landing, 1, "first")
+    land(spark, landing, 2, "second")
+    before = ingestion.ingest_runs(spark, landing, folder)
+    retry = pages_of(spark, [(99, "b", None, body(["late", "later"]))], run_id=2)
+    retry.write.mode("append").parquet(table_path(landing, "thread_pages"))
+    for _ in range(2):
+        after = ingestion.ingest_runs(spark, landing, folder)
+    revisions = ingest.with_revisions(before, after).groupBy("run_id", "first_comments", "is_revised").count()
+    assert values(revisions) == [(1, 5, False, 5), (2, 5, True, 7)]
+    name = "comments_second_20260305_120000"
+    assert values(ingestion.stored_runs(spark, folder).where("batch_no = 2"), "snapshot") == [(name,)]
+    assert [path.name for path in Path(folder).glob("batch=*[23]-runs/csv/snapshot=*")] == [f"snapshot={name}"]
+
+
+def test_no_raw_body_is_shuffled_or_parsed_again(spark):
+    runs, pages, statistics = (
+        read_table(spark, sample_tables("sf0.001"), name)
+        for name in ("search_runs", "thread_pages", "statistics_pages")
+    )
+    opened = ingest.open_pages(pages)
+    chains = chains_of_parsed(opened)
+    plan = plan_of(ingest.run_comments(ingest.fetched_hits(runs, chains), chains, opened, statistics))
+    assert "body" not in plan and "from_json" not in plan
+
+
+def test_failed_pages_tell_their_reason_and_whether_a_retry_made_up_for_them(spark):
+    quota = '{"error": {"code": 403, "errors": [{"reason": "quotaExceeded"}]}}'
+    rows = [(1, "a", None, quota), (2, "a", None, body("x")), (3, "a", None, None), (4, "a", "t", DISABLED)]
+    report = answers.failure_report(pages_of(spark, rows * 2))
+    assert values(report, "page_id", "problem", "code", "reason", "is_superseded") == [
+        (1, "error", 403, "quotaExceeded", True),
+        (3, "timeout", None, None, False),
+        (4, "disabled", 403, "commentsDisabled", False),
+    ]
 
 
 def test_the_whole_job_resumes_at_the_first_unfinished_stage(spark, tmp_path, folder, lexicon):
@@ -213,3 +254,4 @@ def test_search_equals_trying_all_pairs(spark, monkeypatch, max_broadcast_rows,
     found = search.search_videos(asked, catalog, at("2026-03-05"), days_back=2, limit=5)
     assert values(found, "keyword", "place", "video_id") == sorted(expected)
     assert "NestedLoop" not in plan_of(found) and "Cartesian" not in plan_of(found)
+    assert "LocalTableScan" not in plan_of(found), "the catalog is scanned only for the stored hits"

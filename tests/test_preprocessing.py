@@ -1,15 +1,19 @@
 """Deduplication and the preprocessing jobs. All comments are made up for these tests."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from commentlake.operators import dedup
+from commentlake.operators.filters import CommentFilter
 from commentlake.operators.preprocess import drop_counts, label, preprocess
-from commentlake.plans import inputs, preprocessing
+from commentlake.plans import inputs, preprocessing, reports
+from commentlake.plans.run_catalog import write_run_catalog
+from commentlake.session import setting
 from commentlake.sources.storage import materialize
 from commentlake.sources.tables import MissingColumnsError
-from tests.support import at, plan_of, raw_comments, stopped_before_publishing, table, values
+from tests.support import at, plan_of, raw_comments, shuffled_columns, stopped_before_publishing, table, values
 
 
 @pytest.fixture
@@ -54,6 +58,8 @@ def test_versions_are_compared_as_times(spark):
     latest = dedup.latest_with_snapshot_counts(raw)
     assert values(latest, "row_id", "like_count", "snapshots") == [(1, None, 2), (5, None, 1)]
     assert values(dedup.latest(dedup.versions(raw)), "row_id") == [(1,), (5,)]
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert sum("text" in moved for moved in shuffled_columns(dedup.latest_with_snapshot_counts(raw))) == 1
 
 
 def test_undated_comments_are_the_oldest(spark):
@@ -100,3 +106,34 @@ def test_the_backlog_is_completed_without_doubling(raw, folder, lexicon):
         preprocessing.preprocess_backlog(raw, folder, lexicon)
     for _ in range(2):
         assert values(preprocessing.preprocess_backlog(raw, folder, lexicon), "row_id") == [(1,), (2,), (7,), (8,)]
+
+
+def test_the_catalog_lists_finished_runs_and_reports_unreadable_ones(spark, raw, tmp_path, folder, lexicon):
+    def catalog():
+        return write_run_catalog(spark, folder, str(tmp_path / "catalog"), at("2026-03-03T12:00"))
+
+    assert values(catalog()["totals"]) == [(0, 0, 0, None)]
+    files = table(spark, "snapshot_files", [(n, f"{n}.csv", at(f"2026-03-0{n}T01:00:00.000005")) for n in (1, 2, 3)])
+    names = preprocessing.preprocess_daily(files, raw, folder, lexicon)
+    assert preprocessing.preprocess_daily(files, raw, folder, lexicon) == []
+    assert values(spark.read.parquet(inputs.latest_processed(spark, folder))) == []
+    for part in Path(folder, names[1]).glob("*/*.parquet"):
+        part.write_text("damaged on purpose")
+
+    report = catalog()
+    assert values(report["catalog"]) == [
+        ("20260301_010000", 2, datetime(2026, 3, 1, 1, 0, 0, 5), False, 2, 2, 0, 0),
+        ("20260303_010000", 1, datetime(2026, 3, 3, 1, 0, 0, 5), True, 0, 0, 0, 0),
+    ]
+    assert values(report["unreadable_runs"]) == [("20260302_010000",)]
+
+
+def test_one_snapshot_of_the_backlog_gets_its_dashboard(raw, folder, lexicon):
+    backlog = preprocess(raw, lexicon, within=["file_id"])
+    report = reports.write_snapshot_dashboards(backlog, folder, file_id=2, choice=CommentFilter(["good"]))
+    assert values(report["video_stats"], "file_id", "comments") == [(2, 1)]
+    assert values(report["engagement_top10"], "file_id", "comment_count") == [(2, 2)]
+    with pytest.raises(FileNotFoundError, match="file_id 7"):
+        reports.write_snapshot_dashboards(backlog, folder, file_id=7)
+    with pytest.raises(MissingColumnsError, match="cleaned_text"):
+        reports.write_snapshot_dashboards(raw, folder)

@@ -1,6 +1,7 @@
 """Streaming jobs across batches, restarts and crashes. All comments and pages are made up for these tests."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -32,15 +33,24 @@ def raw(spark):
 
 @pytest.fixture
 def run_stream(spark, tmp_path):
-    """Land three parts one by one. The run on the second is stopped before, and then just after, storing its batch."""
+    """Land three parts one by one. The run on the second is stopped before, and then just after, storing its batch.
 
-    def run(name, parts, start, crashes=(stopped_before_publishing, stopped_after_publishing)):
+    A stream that writes plain Parquet is stopped at the last row of that batch instead.
+    """
+
+    def run(name, parts, start, publishes_batches=True):
         landing = str(tmp_path / "landing")
         for number, part in enumerate(parts):
             part.coalesce(1).write.mode("append").parquet(landing)
-            for crash in crashes if number == 1 else ():
-                with crash():
-                    start(read_table_stream(spark, landing, name)).awaitTermination()
+            if number == 1 and publishes_batches:
+                for crash in (stopped_before_publishing, stopped_after_publishing):
+                    with crash():
+                        start(read_table_stream(spark, landing, name)).awaitTermination()
+            elif number == 1:
+                key, last = part.columns[0], values(part)[-1][0]
+                failing = f"assert_true({key} != {last}, 'stopped by the test') IS NULL"
+                with pytest.raises(Exception, match="stopped by the test"):
+                    start(read_table_stream(spark, landing, name).where(failing)).awaitTermination()
             start(read_table_stream(spark, landing, name)).awaitTermination()
 
     return run
@@ -68,7 +78,8 @@ def test_a_late_older_version_does_not_win(spark, raw, run_stream, folder):
 
 
 def test_cleaning_keeps_repeats(spark, raw, run_stream, folder, lexicon):
-    run_stream("raw_comments", snapshots(raw), lambda stream: jobs.start_cleaning(stream, folder, lexicon), crashes=())
+    start = partial(jobs.start_cleaning, output=folder, lexicon=lexicon)
+    run_stream("raw_comments", snapshots(raw), start, publishes_batches=False)
     stored = values(jobs.read_cleaned_comments(spark, folder), "row_id", "sentiment")
     assert stored == [(1, "good"), (2, "good"), (4, "good"), (5, "good"), (7, "good"), (8, "bad")]
 
@@ -90,6 +101,7 @@ def test_verdicts_equal_those_outside_the_stream(spark, raw, run_stream, tmp_pat
     submitted = ["Nice!", " ", "awful", "😢", "Nice!"]
     texts = table(spark, "typed_texts", [(n, None, text) for n, text in enumerate(submitted)])
     parts = [texts.where(f"text_id % 3 = {n}") for n in range(3)]
-    run_stream("typed_texts", parts, lambda rows: jobs.start_verdicts(rows, folder, lexicon, model_root), crashes=())
+    start = partial(jobs.start_verdicts, output=folder, lexicon=lexicon, model_root=model_root)
+    run_stream("typed_texts", parts, start, publishes_batches=False)
     expected = prediction.analyze_texts(texts, lexicon, model_root).verdicts.drop("method")
     assert values(jobs.read_verdicts(spark, folder)) == values(expected)
