@@ -27,10 +27,10 @@ WHERE entry.id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY run_id, entry.id ORDER BY response_id DESC, n DESC) = 1"""
 
 COLLECT_KEYWORD_COMMENTS = f"""
-SELECT keyword, row_number() OVER (PARTITION BY keyword ORDER BY found.place, newest.place) AS row_no,
+SELECT keyword, row_number() OVER (PARTITION BY keyword ORDER BY video_place, place) AS row_no,
        row_id, video_id, author, text, like_count, published_at, fetched_at, coalesce(told, 0) AS view_count
-FROM (SELECT keyword, place, video_id FROM ({VIDEO_SEARCH})) found
-JOIN (SELECT video_id, place, row_id FROM ({NEWEST_COMMENTS_PER_VIDEO})) newest USING (video_id)
+FROM (SELECT keyword, place AS video_place, video_id FROM ({VIDEO_SEARCH}))
+JOIN (SELECT video_id, place, row_id FROM ({NEWEST_COMMENTS_PER_VIDEO})) USING (video_id)
 JOIN raw_comments USING (video_id, row_id)
 LEFT JOIN (SELECT video_id, first(view_count ORDER BY received_at DESC, run_id DESC) AS told
            FROM ({VIDEO_VIEW_COUNTS}) GROUP BY video_id) USING (video_id)"""
