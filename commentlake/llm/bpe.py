@@ -14,7 +14,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from commentlake.llm import arrays
-from commentlake.llm.frames import text_function
+from commentlake.llm.frames import text_function, with_fields
 from commentlake.llm.transducer import END_OF_TEXT, ENDS_PIECE, MergeTransducer, Utf8Stream
 
 # Cuts a text into contractions, words, numbers, symbols and white space, across which no merge reaches.
@@ -80,6 +80,23 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", text_function(vocabulary.decode, "string")("token_ids"))
 
 
+def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+    """Add both ``token_ids`` and ``decoded`` in one pass; chained by Spark, the two steps would encode twice.
+
+    With ``packed`` the ids are one binary value of little-endian 32-bit integers, as training shards hold them.
+    """
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts)
+        decoded = pa.array(vocabulary.decode(ids), pa.string())
+        if packed:
+            ids = pa.array([own.values.to_numpy().astype("<u4").tobytes() for own in ids], pa.binary())
+        return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+    schema = f"token_ids {'binary' if packed else 'array<int>'}, decoded string"
+    return with_fields(documents, text_function(round_trip, schema)("text"))
+
+
 def _symbols(texts: pa.Array) -> np.ndarray:
     """The transducer's input: the bytes of ``texts``, marked where a match of ``SPLIT_PATTERN`` ends.
 

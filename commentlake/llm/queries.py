@@ -3,18 +3,14 @@
 They apply one operator to a whole table and report on every row, with digests in place of bulky output.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlake.llm import bpe
-from commentlake.llm.frames import text_function
 from commentlake.llm.mixing import Recipe, account_for_mix
 from commentlake.llm.near_duplicates import group_near_duplicates
 from commentlake.llm.passages import remove_repeated_passages
-from commentlake.llm.repetition import check_repetition
+from commentlake.llm.repetition import BASE_MEASURES, check_repetition
 from commentlake.llm.suffix_dedup import remove_repeated_strings
 from commentlake.llm.tables import read_corpus_table
 from commentlake.llm.toxicity import fit_toxicity, score_toxicity
@@ -32,12 +28,11 @@ def is_held_out() -> Column:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
-    vocabulary = bpe.Vocabulary.load()
-    decoded = bpe.decode(bpe.encode(read_corpus_table(spark, sf_dir, "documents"), vocabulary), vocabulary)
-    return decoded.select(
+    documents = read_corpus_table(spark, sf_dir, "documents")
+    return bpe.encode_and_decode(documents, bpe.Vocabulary.load(), packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        text_function(_id_digests, "string")("token_ids").alias("ids_sha256"),
+        F.expr("length(token_ids) DIV 4 AS n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -74,8 +69,8 @@ def passage_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repetition_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much every document repeats itself, and whether it is good enough to keep."""
     checked = check_repetition(read_corpus_table(spark, sf_dir, "documents"))
-    base = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
-    return checked.select("doc_id", *base, "kept", "n_repeats", "covered_chars", "longest_repeat")
+    verdicts = "base_failed", "kept"
+    return checked.select("doc_id", *BASE_MEASURES, *verdicts, "n_repeats", "covered_chars", "longest_repeat")
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -100,7 +95,3 @@ def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
-
-
-def _id_digests(id_lists: pa.Array) -> list[str]:
-    return [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in id_lists]

@@ -1,8 +1,10 @@
 """Encoding against the tiktoken library, and decoding against Python's own UTF-8 codec."""
 
 import base64
+import hashlib
 import itertools
 import random
+import struct
 
 import pyarrow as pa
 import pytest
@@ -10,9 +12,10 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from commentlake.llm import bpe, transducer
+from commentlake.llm import bpe, queries, transducer
+from commentlake.llm.tables import read_corpus_table
 from tests.llm.support import collect_intact, documents, prose
-from tests.support import frame, values
+from tests.support import frame, plan_of, sample_tables, values
 
 # Made-up texts that strain the split pattern and the transducer.
 ODD_TEXTS = [None, "", " ", "it's I'LL we've ''s 's x'll'd", "a  b \n\n c\t\td  ", "<|endoftext|>"]
@@ -45,6 +48,16 @@ def test_a_table_is_encoded_and_decoded(spark, vocabulary, expected_ids):
     assert bpe.decode(bpe.encode(table.limit(0), vocabulary), vocabulary).collect() == []
 
 
+def test_the_sample_documents_make_the_round_trip_in_one_pass(spark, expected_ids):
+    folder, expected = sample_tables("sf0.001"), []
+    for doc_id, text in values(read_corpus_table(spark, folder, "documents"), "doc_id", "text"):
+        ids = expected_ids(text)
+        contents = struct.pack(f"<{len(ids)}I", *ids), text.encode()
+        expected.append((doc_id, len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)))
+    result = queries.bpe_round_trip(spark, folder)
+    assert values(result) == expected and plan_of(result).count("round_trip(") == 1
+
+
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.text("'stremvld  \n\t\xa0\0.,!é中🙂12A", max_size=30), min_size=1, max_size=20))
 def test_any_texts_are_encoded_as_the_library_does(vocabulary, expected_ids, texts):
