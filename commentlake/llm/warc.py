@@ -109,7 +109,7 @@ def _build_dictionary(pages: DataFrame, revisits: DataFrame, count: int, date: s
     """Train on records as they will be archived, so that a payload with many copies weighs no more than any other."""
     openings = pages.withColumn("payload", F.substring("payload", 1, _TRAINING_BYTES_PER_RECORD))
     sample = bounded_sample(openings, count, "page_id", "url").join(revisits, _PAGE_KEY, "left")
-    records = sorted(_record(page.asDict(), date) for page in sample.collect())
+    records = sorted(_record(page.asDict(recursive=True), date) for page in sample.collect())
     if not records:
         return b""
     records *= -(-_LEAST_TRAINING_RECORDS // len(records))
