@@ -134,7 +134,8 @@ def _placements(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     drawn = draws.selectExpr("source_key", "shard", f"int({slot} DIV blocks) AS epoch", f"{slot} % blocks AS block")
     laid_out = _with_offsets(units.where("size > 0").join(F.broadcast(sources), "source_key"), recipe.seed)
     in_blocks = laid_out.withColumn("block", F.expr(f"offset DIV {recipe.block_words}"))
-    placed = in_blocks.join(drawn, ["source_key", "block"])
+    # The draws grow from a single row, so Spark would take them for small enough to broadcast.
+    placed = in_blocks.join(drawn.hint("merge"), ["source_key", "block"])
     # The last block of a quota ends with the document that comes nearest to the target.
     return placed.where("epoch * source_size + offset + size / 2 < target").select(*_UNIT, "epoch", "shard")
 
