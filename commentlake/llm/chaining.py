@@ -1,5 +1,6 @@
 """Chains the seed matches between a text and one source, and aligns the chains. Positions count words."""
 
+import math
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
@@ -11,6 +12,7 @@ EDIT_COST = 4
 MAX_DROP = 20
 
 _LOOKAHEAD = 32
+_LONGEST_GAP = 1024
 
 
 class Fragment(NamedTuple):
@@ -114,14 +116,17 @@ def align_chain(chain: Sequence[Fragment], words: Sequence, source: Sequence, ma
     """Align the gaps of ``chain``, break it where one takes over ``max_gap_edits``, and extend each piece's ends."""
     pieces = []
     for fragment in chain:
-        if pieces:
-            last = pieces[-1]
-            edits = edit_distance(words[last.end : fragment.start], source[last.source_end : fragment.source_start])
-            if edits <= max_gap_edits:
-                pieces[-1] = last._replace(end=fragment.end, source_end=fragment.source_end, edits=last.edits + edits)
-                continue
-        pieces.append(Alignment(fragment.start, fragment.end, fragment.source_start, fragment.source_end, 0))
-    return [_extended(piece, words, source) for piece in pieces]
+        edits = _gap_edits(pieces[-1], fragment, words, source) if pieces else math.inf
+        if edits <= max_gap_edits:
+            last = pieces.pop()
+            pieces.append(last._replace(end=fragment.end, source_end=fragment.source_end, edits=last.edits + edits))
+        else:
+            pieces.append(Alignment(fragment.start, fragment.end, fragment.source_start, fragment.source_end, 0))
+    extended = []
+    for piece in pieces:
+        if not extended or piece.end > extended[-1].end:
+            extended.append(_extended(piece, words, source))
+    return extended
 
 
 def edit_distance(first: Sequence, second: Sequence) -> int:
@@ -141,6 +146,13 @@ def edit_distance(first: Sequence, second: Sequence) -> int:
     return len(second) + rises.bit_count() - falls.bit_count()
 
 
+def _gap_edits(piece: Alignment, fragment: Fragment, words: Sequence, source: Sequence) -> float:
+    """The edits between two matches. A very long gap is left to their extensions, which cross it in linear time."""
+    if max(fragment.start - piece.end, fragment.source_start - piece.source_end) > _LONGEST_GAP:
+        return math.inf
+    return edit_distance(words[piece.end : fragment.start], source[piece.source_end : fragment.source_start])
+
+
 def _extended(piece: Alignment, words: Sequence, source: Sequence) -> Alignment:
     back, source_back, edits_before = _extension(words, source, piece.start - 1, piece.source_start - 1, -1)
     on, source_on, edits_after = _extension(words, source, piece.end, piece.source_end, 1)

@@ -8,8 +8,9 @@ import pytest
 import zstandard
 
 from commentlake.llm import warc, warc_records
+from commentlake.llm.tables import read_corpus_table
 from tests.llm.support import documents, prose
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, sample_tables, values
 
 SCHEMA = "page_id bigint, url string, html string"
 COPIED, SMALL = f"<p>{prose(80, 'copied')}</p>", "é" * 49
@@ -29,7 +30,7 @@ PAGES = [
 @pytest.fixture(scope="module")
 def archives(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("crawl") / "archives")
-    warc.write_archives(documents(spark, PAGES, SCHEMA), folder, archive_bytes=60_000, dictionary_records=50)
+    warc.write_archives(documents(spark, PAGES, SCHEMA), folder, archive_bytes=60_000)
     return folder
 
 
@@ -66,6 +67,14 @@ def test_a_record_is_read_from_its_offset_with_the_leading_dictionary_alone(spar
             list(warc_records.read_archive(content[: record.offset + record.length - 3]))
 
 
+def test_a_dictionary_from_a_tenth_of_the_sample_pages_shrinks_them_all(spark, folder):
+    warc.write_archives(read_corpus_table(spark, sample_tables("sf0.1"), "pages"), folder, dictionary_records=250)
+    records = values(warc.read_archives(spark, folder), "length", "payload", "payload_digest")
+    capture = warc_records.Capture(1, "http://example.org/")
+    plain = [warc_records.response_record(capture, *record[1:], "2026-01-01T00:00:00Z") for record in records]
+    assert sum(length for length, *_ in records) < 0.9 * sum(len(zstandard.compress(record)) for record in plain)
+
+
 @pytest.mark.parametrize("pages", [[], [(1, None, None)]])
 def test_tables_with_next_to_nothing(spark, folder, pages):
     warc.write_archives(documents(spark, pages, SCHEMA), folder)
