@@ -13,6 +13,7 @@ from commentlake.sources.storage import materialize
 # A frequent-items sketch of this size is off by at most 3.5 / 16,384 of the words it has seen.
 TRACKED_WORDS = 10_000
 
+_MERGE_GROUPS = 256
 _THEN_FIRST_SEEN = "frequency DESC, first_seen"
 _THEN_BY_WORD = "frequency DESC, word"
 
@@ -39,11 +40,12 @@ def estimated_top_words(labelled: DataFrame, limit: int = 20, tracked: int = TRA
     A sketch names only words that stand out from its error. A sentiment with too few of those is counted exactly.
     """
     occurrences = labelled.selectExpr("sentiment", f"explode({words('cleaned_text')}) AS word")
-    sketches = materialize(
-        occurrences.groupBy("sentiment").agg(
-            F.expr("count(*) AS total_words"), F.expr(f"approx_top_k(word, {limit}, {tracked}) AS leaders")
-        )
+    # Each task makes one sketch per sentiment. They are merged in two levels, so that no task merges them all.
+    merged = occurrences.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("sentiment", "group").agg(
+        F.expr("count(*) AS words"), F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch")
     )
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {limit}) AS leaders")
+    sketches = materialize(merged.groupBy("sentiment").agg(F.expr("sum(words) AS total_words"), leaders))
     flat = [row.sentiment for row in sketches.where(f"size(leaders) < {limit}").select("sentiment").collect()]
     counts = sketches.where(f"size(leaders) = {limit}").selectExpr(
         "sentiment", "total_words", "inline(leaders) AS (word, frequency)"
