@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentlake.llm.arrays import mix
-from commentlake.llm.frames import store, stores_result, with_leader
-from commentlake.sources.shipping import ship_package
+from commentlake.llm.frames import prepare_workers, store, stores_result, with_leader
 
 LINKS_PER_TASK = 1_000_000
 
@@ -23,7 +22,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     lies in several stars links their centres, which gives a smaller graph to treat in the same way. Centres are chosen
     by hash, so that even a long path shrinks by a constant factor each time. ``links`` is read twice.
     """
-    ship_package(links.sparkSession)
+    prepare_workers(links.sparkSession)
     tasks = max(1, math.ceil(links.count() / links_per_task))
     stars = links.repartition(tasks).mapInArrow(_contract, "node bigint, centre bigint, priority bigint, least bigint")
     if tasks == 1:

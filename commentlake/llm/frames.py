@@ -22,6 +22,7 @@ SAMPLED_ROWS_PER_PARTITION = 200
 SAMPLED_ROWS_OF_HOT_KEY = 20
 
 _SMALL_GROUP_ROWS = 200
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def store(table: DataFrame) -> DataFrame:
@@ -43,9 +44,19 @@ def stores_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return stored
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package and, unless the user has chosen a size, keep the batches that Python gets small.
+
+    A batch is held several times over outside the executor's heap, which at Spark's default adds up to hundreds of MB.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "2m")
+
+
 def text_function(function: Callable[..., pa.Array | list], result_type: str) -> Callable[..., Column]:
     """``function`` as a function of columns, which it gets in short Arrow slices. The first holds texts or lists."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -63,7 +74,7 @@ def explode_texts(rows: DataFrame, function: Callable[[pa.Array], tuple], schema
     ``function`` gets a short slice of the texts. It returns, for each new row, the place of its text in the slice,
     followed by the new columns.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     carried = rows.drop("text")
     spark_schema = DataType.fromDDL(f"{carried.schema.toDDL()}, {schema}")
     arrow_schema = to_arrow_schema(spark_schema)

@@ -79,7 +79,9 @@ def remove_repeated_passages(documents: DataFrame, search: PassageSearch = Passa
     rows = rows.join(_chains_with_sources(texts, search), DOCUMENT_KEY, "left")
     schema = f"passages {_PASSAGES}, removed_words bigint, kept binary"
     cut = text_function(partial(_align_and_cut, search=search), schema)
-    result = cut(F.when(F.col("chains").isNotNull(), F.col("text")), "chains", "blocks")
+    aligned = cut(F.when(F.col("chains").isNotNull(), F.col("text")), "chains", "blocks")
+    # As a generator, the alignment is not copied into a caller's filter and run a second time.
+    rows, result = rows.withColumn("result", F.explode(F.array(aligned))), F.col("result")
     text = F.coalesce(result["kept"].cast("string"), "text")
     return unwrap(rows, {"text": text, "passages": result["passages"], "removed_words": result["removed_words"]})
 

@@ -21,7 +21,7 @@ MAX_TRANSITIONS = 500_000
 _ID_BYTES = 4
 _SYMBOLS_AT_ONCE = 1 << 17
 _FEW_PIECES = 32
-_INDEX_SLOTS = 1_048_573
+_SLOTS = 1_048_573  # A prime well above MAX_TRANSITIONS plus what one batch of symbols can add.
 # A key packs a state and a symbol. A transition packs its target state and the place and number of the ids it emits.
 _SYMBOL_BITS, _COUNT_BITS, _OUTPUT_BITS = 10, 14, 40
 
@@ -43,7 +43,7 @@ class MergeTransducer:
         """The ids that a stream of whole pieces emits."""
         state, emitted = 0, [np.empty(0, np.int32)]
         for first in range(0, len(symbols), _SYMBOLS_AT_ONCE):
-            if len(self._transitions) > MAX_TRANSITIONS:
+            if self._built > MAX_TRANSITIONS:
                 guesses = self._states[state]
                 self._start_afresh()
                 state = self._number(guesses)
@@ -73,34 +73,37 @@ class MergeTransducer:
         return taken
 
     def _look_up(self, keys: np.ndarray) -> np.ndarray:
-        """Transitions by way of a direct-mapped index, which numpy can probe."""
-        slots = keys % _INDEX_SLOTS
-        found = self._indexed_transitions[slots]
-        missed = np.flatnonzero(self._indexed_keys[slots] != keys)
-        new_keys, which = np.unique(keys[missed], return_inverse=True)
-        transitions = np.array([self._transition(key) for key in new_keys.tolist()], np.int64)
-        new_slots, winners = np.unique(new_keys % _INDEX_SLOTS, return_index=True)
-        self._indexed_keys[new_slots], self._indexed_transitions[new_slots] = new_keys[winners], transitions[winners]
-        found[missed] = transitions[which]
+        """The transitions of many keys. Nearly all are found in the first slot that they try."""
+        slots = keys % _SLOTS
+        found = self._transitions[slots]
+        missed = np.flatnonzero(self._keys[slots] != keys)
+        others, which = np.unique(keys[missed], return_inverse=True)
+        found[missed] = np.array([self._transition(key) for key in others.tolist()], np.int64)[which]
         return found
 
     def _start_afresh(self) -> None:
         # A state tells whether its piece has emitted nothing yet, and then lists guesses. A guess is two items: the ids
         # not yet emitted and, after them, the first bytes of a further token.
-        self._states, self._numbers = [(True,)], {(True,): 0}
-        self._outputs, self._transitions = bytearray(b"\xff" * _ID_BYTES), {END_OF_TEXT: 1}
-        self._indexed_keys = np.full(_INDEX_SLOTS, -1, np.int32)
-        self._indexed_transitions = np.zeros(_INDEX_SLOTS, np.int64)
+        self._states, self._numbers, self._built = [(True,)], {(True,): 0}, 0
+        self._outputs = bytearray(b"\xff" * _ID_BYTES)
+        self._keys, self._transitions = np.full(_SLOTS, -1, np.int32), np.zeros(_SLOTS, np.int64)
+        self._keys[END_OF_TEXT], self._transitions[END_OF_TEXT] = END_OF_TEXT, 1
 
     def _transition(self, key: int) -> int:
-        if key not in self._transitions:
+        """The transition of one key, from a hash table with open addressing. It is built if it is not there yet."""
+        slot = key % _SLOTS
+        while (held := self._keys.item(slot)) not in (key, -1):
+            slot = (slot + 1 + key % 1021) % _SLOTS
+        if held != key:
             target, output = self._advance(self._states[key >> _SYMBOL_BITS], bytes([key & 0xFF]))
             if key & ENDS_PIECE:
                 target, output = self._states[0], output + self._final_output(target)
             place, count = len(self._outputs) // _ID_BYTES, len(output) // _ID_BYTES
             self._outputs += output
-            self._transitions[key] = self._number(target) << _OUTPUT_BITS | place << _COUNT_BITS | count
-        return self._transitions[key]
+            self._built += 1
+            self._keys[slot] = key
+            self._transitions[slot] = self._number(target) << _OUTPUT_BITS | place << _COUNT_BITS | count
+        return self._transitions.item(slot)
 
     def _number(self, state: tuple) -> int:
         number = self._numbers.setdefault(state, len(self._states))
@@ -112,7 +115,7 @@ class MergeTransducer:
         """The state after one more byte, which lengthens a token or starts one, and the ids that all guesses share."""
         lengthened = ((ids, self._prefixes.get(start + byte)) for ids, start in zip(state[1::2], state[2::2]))
         guesses = [(ids, start) for ids, start in lengthened if start]
-        guesses.append((agreed := self._completed(state), byte))
+        guesses.append((agreed := self._completed(state), self._prefixes[byte]))
         for ids, _ in guesses:
             while not ids.startswith(agreed):
                 agreed = agreed[:-_ID_BYTES]

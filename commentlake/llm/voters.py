@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentlake.llm import arrays
-from commentlake.llm.frames import store
+from commentlake.llm.frames import prepare_workers, store
 from commentlake.llm.label_model import ABSTAIN, AGAINST, FOR
-from commentlake.sources.shipping import ship_package
 
 Lexicon = tuple[str, tuple[str, ...]]
 
@@ -107,7 +106,7 @@ def mine_lexicons(labelled: DataFrame) -> tuple[Lexicon, ...]:
     number of terms tried. Entries are put in tiers by that evidence, so that the label model can trust each tier as it
     deserves.
     """
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     schema = "term string, clean bigint, toxic bigint, texts bigint"
     counted = labelled.select("text", "toxic").mapInArrow(_count_terms, schema)
     terms = store(counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic", "texts"))))

@@ -13,11 +13,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from commentlake.llm import arrays, warc_records
-from commentlake.llm.frames import bounded_sample, store, with_leader
+from commentlake.llm.frames import bounded_sample, prepare_workers, store, with_leader
 from commentlake.llm.warc_records import Capture
 from commentlake.session import run_together
 from commentlake.sources import storage
-from commentlake.sources.shipping import ship_package
 
 RECORD_SCHEMA = (
     "page_id bigint, url string, record_type string, refers_to bigint, payload binary, payload_bytes bigint, "
@@ -51,7 +50,7 @@ def write_archives(
     Other columns are ignored. An empty table gives a folder without archives.
     """
     spark = pages.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     url, digest = F.make_valid_utf8("url").alias("url"), F.sha2(payload, 256).alias("digest")
@@ -72,7 +71,7 @@ def write_archives(
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the archives in ``folder``, with the file, offset and length of each. A revisit has no payload."""
-    ship_package(spark)
+    prepare_workers(spark)
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
