@@ -42,7 +42,6 @@ def test_held_out_documents_in_all_languages_are_judged_right(spark):
     scored = queries.toxicity_scores(spark, folder).where("held_out")
     judged = values(scored.join(read_corpus_table(spark, folder, "labels"), "doc_id"), "toxic", "predicted")
     found, missed, false_alarms = (judged.count(outcome) for outcome in ((1, 1), (1, 0), (0, 1)))
-    print("found", found, "missed", missed, "false alarms", false_alarms)
     # Nine of the samples that are labelled toxic are junk without a single abusive word, which no model can find.
     assert missed - 9 <= 0.05 * found and false_alarms <= 0.05 * found
 
