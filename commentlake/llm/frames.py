@@ -117,11 +117,10 @@ def with_leader(rows: DataFrame, key: str, order: Column | str) -> DataFrame:
     """
     figures = {"leader": F.min(order), "group_size": F.count("*")}
     by_window = {name: figure.over(Window.partitionBy(key)) for name, figure in figures.items()}
-    hot_hashes = _hot_key_hashes(rows, key)
-    if not hot_hashes:
+    is_hot = has_hot_key(rows, key)
+    if is_hot is None:
         return rows.withColumns(by_window)
 
-    is_hot = F.expr(f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in hot_hashes)})")
     hot = rows.where(is_hot)
     hot_figures = hot.groupBy(key).agg(*(figure.alias(name) for name, figure in figures.items()))
     return rows.where(~is_hot).withColumns(by_window).unionByName(hot.join(F.broadcast(hot_figures), key))
@@ -137,11 +136,13 @@ def bounded_sample(rows: DataFrame, limit: int, *identity: str) -> DataFrame:
     return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(limit)
 
 
-def _hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
+def has_hot_key(rows: DataFrame, key: str) -> Column | None:
+    """Marks the rows whose ``key`` fills a tenth of a shuffle partition, by a sample; ``None`` if there are none."""
     count = rows.count()
     if count <= _SMALL_GROUP_ROWS:
-        return []
+        return None
     share = min(1.0, SAMPLED_ROWS_PER_PARTITION * shuffle_partitions(rows.sparkSession) / count)
     sampled = rows.select(key).sample(share, seed=0).groupBy(F.xxhash64(key)).count()
     least = max(SAMPLED_ROWS_OF_HOT_KEY, share * _SMALL_GROUP_ROWS)
-    return [key_hash for key_hash, _ in sampled.where(f"count >= {least}").collect()]
+    hashes = [f"{key_hash}L" for key_hash, _ in sampled.where(f"count >= {least}").collect()]
+    return F.expr(f"xxhash64({key}) IN ({', '.join(hashes)})") if hashes else None

@@ -2,45 +2,88 @@
 
 Self-joins double the distance that each message looks up its tree, so a depth of ``d`` takes ``log2(d)`` rounds, and
 sum the scores on the way. The leaves are then ranked, and only the chosen ones are expanded to their messages, by the
-same jumps in reverse. Rows stay narrow until the texts are joined at the end, and no tree is gathered in one task.
+same jumps in reverse. All of this works on links, in which a hash stands for the text. Texts are never stored, and are
+shuffled once, to their tree; those of a tree too large for a task go by way of their message to their path instead.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commentlake.llm.chat_template import ChatTemplate
-from commentlake.llm.frames import store, stores_result, with_fields
+from commentlake.llm.frames import has_hot_key, store, stores_result, with_fields
 from commentlake.operators.ranking import first_per_group
 
+_PATH = ["tree_id", "leaf_id", "place", "score"]
+
 
 def format_reply_trees(
-    messages: DataFrame, paths_per_tree: int | None = 1, template: ChatTemplate = ChatTemplate()
+    messages: DataFrame,
+    paths_per_tree: int | None = 1,
+    template: ChatTemplate = ChatTemplate(),
+    links: DataFrame | None = None,
 ) -> DataFrame:
     """The :func:`best_paths` of ``messages``, each with its ``formatted`` text and ``loss_spans`` for its turns."""
-    return with_fields(best_paths(messages, paths_per_tree), template.render("turns")).drop("turns")
+    return with_fields(best_paths(messages, paths_per_tree, links), template.render("turns")).drop("turns")
 
 
-@stores_result
-def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame:
+def best_paths(messages: DataFrame, paths_per_tree: int | None = 1, links: DataFrame | None = None) -> DataFrame:
     """The ``paths_per_tree`` best paths of each tree, or all of them for ``None``.
 
     ``messages`` has ``tree_id``, ``message_id`` (within its tree), ``parent_id``, ``role``, ``text`` and ``score``;
     other columns are ignored. A path has its ``tree_id``, ``leaf_id``, ``place`` in its tree, ``score``, which is the
     mean of its messages' scores, and ``turns`` from the root on. Ties go to the longer path, then to the lesser leaf.
 
+    Where ids, parents or scores come from a join or window, pass them as ``links``, with :func:`content_key` in place
+    of role and text, to keep the texts out of that shuffle. ``messages`` then needs only tree, role and text.
+
     A message whose parent is null or absent is a root. A null score counts as 0, and a null id is an id like any other,
     except that nothing can reply to it. Of rows with the same ids, that with the best score counts. Messages on or
     below a cycle are on no path from a root and give nothing. An empty table gives an empty table.
     """
-    messages = messages.select(
+    if links is None:
+        links = messages.select("tree_id", "message_id", "parent_id", "score", content_key())
+    steps = _chosen_steps(links, paths_per_tree)
+    turns = messages.select("tree_id", content_key(), F.struct("role", "text").alias("turn"))
+    is_hot = has_hot_key(turns.select("tree_id").union(steps.select("tree_id")), "tree_id")
+    if is_hot is None:
+        return _gather_by_tree(steps, turns)
+    ordinary = _gather_by_tree(steps.where(~is_hot), turns.where(~is_hot))
+    return ordinary.union(_gather_by_message(steps.where(is_hot), turns.where(is_hot)))
+
+
+def content_key() -> Column:
+    """The column ``content``, a hash that stands for a message's ``role`` and ``text`` within its tree."""
+    return F.xxhash64(F.isnull("role"), "role", "text").alias("content")
+
+
+def _gather_by_tree(steps: DataFrame, turns: DataFrame) -> DataFrame:
+    """One partitioning by tree serves both to give each step its turn and to list the turns of each path."""
+    rows = steps.unionByName(turns, allowMissingColumns=True).repartition("tree_id")
+    turn = F.first("turn", ignorenulls=True).over(Window.partitionBy("tree_id", "content"))
+    return _list_turns(rows.withColumn("turn", turn).where("height IS NOT NULL"))
+
+
+def _gather_by_message(steps: DataFrame, turns: DataFrame) -> DataFrame:
+    key = F.struct("tree_id", "content").alias("key")
+    return _list_turns(steps.select("*", key).join(turns.select(key, "turn").distinct().hint("merge"), "key"))
+
+
+def _list_turns(steps: DataFrame) -> DataFrame:
+    numbered = F.sort_array(F.collect_list(F.struct("height", "turn")), asc=False)
+    return steps.groupBy(_PATH).agg(numbered["turn"].alias("turns"))
+
+
+@stores_result
+def _chosen_steps(links: DataFrame, paths_per_tree: int | None) -> DataFrame:
+    """For each message of each chosen path, its ``content`` and its ``height`` over the leaf."""
+    links = links.select(
         F.struct("tree_id", "message_id").alias("node"),
         F.expr("if(parent_id IS NULL, NULL, struct(tree_id, parent_id AS message_id)) AS parent"),
         F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score"),
-        "role",
-        "text",
+        "content",
     )
-    messages = store(first_per_group(messages, ["node"], "score DESC, parent, role, text"))
-    jumps = _jump_tables(messages)
+    links = store(first_per_group(links, ["node"], "score DESC, parent, content"))
+    jumps = _jump_tables(links)
     parents = jumps[0].where("above IS NOT NULL").select(F.col("above").alias("node")).distinct()
     leaves = jumps[-1].where("above IS NULL").join(parents, "node", "left_anti")
     leaves = leaves.withColumn("score", F.col("total") / F.col("length"))
@@ -49,19 +92,16 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame
     chosen = leaves if paths_per_tree is None else leaves.where(F.col("place") <= paths_per_tree)
 
     path = F.struct("node.tree_id", F.col("node.message_id").alias("leaf_id"), "place", "score")
-    members = _with_ancestors(chosen.select(path.alias("path"), "node", F.expr("0L AS height")), jumps[:-1])
-    numbered = F.struct((-F.col("height")).alias("order"), F.struct("role", "text").alias("turn"))
-    in_order = F.sort_array(F.collect_list(numbered)).alias("numbered")
-    gathered = members.join(messages, "node").groupBy("path").agg(in_order)
-    return gathered.select("path.*", F.col("numbered.turn").alias("turns"))
+    members = _with_ancestors(store(chosen.select(path.alias("path"), "node", F.expr("0L AS height"))), jumps[:-1])
+    return members.join(links, "node").select("path.*", "height", "content")
 
 
-def _jump_tables(messages: DataFrame) -> list[DataFrame]:
+def _jump_tables(links: DataFrame) -> list[DataFrame]:
     """Table ``r`` has each node's ancestor ``2**r`` levels ``above``, and the way's ``length`` and ``total`` score."""
-    known = messages.select(F.col("node").alias("above"))
+    known = links.select(F.col("node").alias("above"))
     # A root looks for itself, which it must not find, so that the roots do not all meet under a null key.
     is_parent = (F.coalesce("parent", "node") == F.col("above")) & F.col("parent").isNotNull()
-    linked = messages.join(known, is_parent, "left")
+    linked = links.join(known, is_parent, "left")
     tables = [store(linked.selectExpr("node", "above", "1L AS length", "score AS total"))]
     unfinished = None
     while True:
@@ -80,6 +120,6 @@ def _with_ancestors(members: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     """Add to the leaf of each path all nodes above it, with their ``height`` over the leaf."""
     for level, table in reversed(list(enumerate(jumps))):
         both = f"array(struct(node, height), struct(above AS node, height + {2**level} AS height))"
-        joined = members.join(table.select("node", "above"), "node")
+        joined = members.join(table.where("above IS NOT NULL").select("node", "above"), "node", "left")
         members = joined.selectExpr("path", f"inline(filter({both}, member -> member.node IS NOT NULL))")
     return members

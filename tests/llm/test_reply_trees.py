@@ -4,9 +4,9 @@ import random
 
 from commentlake.llm.chat_template import ChatTemplate
 from commentlake.llm.frames import with_fields
-from commentlake.llm.reply_trees import best_paths, format_reply_trees
+from commentlake.llm.reply_trees import best_paths, content_key, format_reply_trees
 from tests.llm.support import documents
-from tests.support import assert_same_rows, frame, values
+from tests.support import assert_same_rows, frame, plan_of, values
 
 SCHEMA = "tree_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
 
@@ -40,6 +40,23 @@ def test_all_paths_are_listed_and_ranked(spark):
     assert_same_rows(values(paths, "tree_id", "leaf_id", "place", "score", "turns.text"), plain_paths(messages))
 
 
+def test_a_tree_with_most_of_the_messages_gives_all_its_paths(spark):
+    messages = [(None, n, (n - 1) // 30 if n else None, "user", f"post {n % 50}", n % 7) for n in range(900)]
+    messages += [(tree, n, n - 1, "user", "same", 1) for tree in range(20) for n in range(3)]
+    paths = best_paths(documents(spark, messages, SCHEMA.replace("double", "int")), paths_per_tree=None)
+    assert "SortMergeJoin" in plan_of(paths)
+    assert_same_rows(values(paths, "tree_id", "leaf_id", "place", "score", "turns.text"), plain_paths(messages))
+
+
+def test_links_may_come_apart_from_the_texts_which_are_shuffled_once(spark):
+    rows = [(1, 1, None, None, "a", 0.0), (1, 2, 1, "a", None, 0.0), (1, 3, 2, None, "a", 0.0)]
+    messages = frame(spark, rows, SCHEMA)
+    links = messages.select("tree_id", "message_id", "parent_id", "score", content_key())
+    paths = best_paths(messages.select("tree_id", "role", "text"), links=links)
+    assert plan_of(paths).count("hashpartitioning") == 1
+    assert [tuple(turn) for turn in paths.first().turns] == [row[3:5] for row in rows]
+
+
 def test_the_best_branch_is_formatted_with_its_mask(spark):
     replies = [(1, 2, 1, "assistant", "No", 1.0), (1, 3, 1, "assistant", "é</s>", 5.0)]
     messages = [(1, 1, None, "user", "Hi", 0.0), *replies]
