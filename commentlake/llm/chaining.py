@@ -63,14 +63,14 @@ class FenwickMaximum:
         return best
 
 
-def merge_seeds(matches: Iterable[tuple[int, int]], seed_words: int) -> list[Fragment]:
-    """Seed matches, as positions in the text and the source, merged where they overlap or touch on one diagonal."""
+def merge_seeds(matches: Iterable[tuple[int, int, int]]) -> list[Fragment]:
+    """Seed matches, each with the fields of a fragment, merged where they overlap or touch on one diagonal."""
     runs = []
-    for diagonal, start in sorted((source_start - start, start) for start, source_start in matches):
+    for diagonal, start, length in sorted((in_source - start, start, length) for start, in_source, length in matches):
         if runs and runs[-1][0] == diagonal and start <= runs[-1][2]:
-            runs[-1][2] = start + seed_words
+            runs[-1][2] = max(runs[-1][2], start + length)
         else:
-            runs.append([diagonal, start, start + seed_words])
+            runs.append([diagonal, start, start + length])
     return sorted(Fragment(start, start + diagonal, end - start) for diagonal, start, end in runs)
 
 

@@ -2,8 +2,10 @@
 
 1. Seeds are the minimizers among a text's runs of ``seed_words`` words. Every occurrence of a seed is joined to the
    first in the corpus, so a passage held by a million documents costs a million matches, not their square.
-2. A document's matches are chained, source by source.
-3. The blocks of the sources around promising chains are fetched, the chains are aligned, and the passages are cut.
+2. Those first occurrences may all lie in mere excerpts of a passage. So wherever a run of ``min_words`` words has
+   only seeds that occur earlier, but no one match spans it, the whole run becomes a long seed and is joined likewise.
+3. A document's matches are chained, source by source.
+4. The blocks of the sources around promising chains are fetched, the chains are aligned, and the passages are cut.
 
 What is gathered for a document is in proportion to its own length, however long or popular its sources are.
 """
@@ -51,7 +53,8 @@ class PassageSearch:
 
     A passage has ``min_words`` or more, of which at most the share ``max_edit_share`` differs from its source, and no
     more than ``max_gap_edits`` between two seeds. Alignments that overlap count as one passage, since its parts may
-    have first appeared in different documents. Any ``seed_words + window - 1`` words without an edit hold a seed.
+    have first appeared in different documents. Any ``seed_words + window - 1`` words without an edit hold a seed,
+    and any ``min_words`` that an earlier document has word for word are matched to one that has them all.
     """
 
     min_words: int = 50
@@ -100,19 +103,35 @@ def _chains_with_sources(texts: DataFrame, search: PassageSearch) -> DataFrame:
 
 @stores_result
 def _chains(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    seeds = store(explode_texts(texts, partial(_seeds, search=search), "position int, seed bigint"))
-    led = with_leader(seeds, "seed", F.struct(*DOCUMENT_KEY, "position"))
-    later = led.where("doc_id != leader.doc_id OR text_hash != leader.text_hash")
-    match = F.struct("leader.doc_id", "leader.text_hash", "position", F.col("leader.position").alias("source_position"))
-    matches = later.groupBy(DOCUMENT_KEY).agg(F.collect_set(match).alias("matches"))
+    short = _matches(explode_texts(texts, partial(_seeds, search=search), "position int, seed bigint"), "short")
+    find_starts = text_function(partial(_long_seed_starts, search=search), "array<int>")
+    starts = store(short.select(*DOCUMENT_KEY, find_starts("short").alias("starts"))).where(F.size("starts") > 0)
+    hash_runs = text_function(partial(_long_seeds, search=search), "array<struct<position: int, seed: bigint>>")
+    unsettled = texts.join(starts.hint("shuffle_hash"), DOCUMENT_KEY)
+    long = _matches(unsettled.select(*DOCUMENT_KEY, F.inline(hash_runs("text", "starts"))), "long")
+
+    is_foreign = "match -> match.doc_id != doc_id OR match.text_hash != text_hash"
+    foreign = (f"filter(coalesce({kind}, array()), {is_foreign}) AS {kind}" for kind in ("short", "long"))
+    matches = short.join(long.hint("merge"), DOCUMENT_KEY, "left").selectExpr(*DOCUMENT_KEY, *foreign)
     chains_type = to_arrow_type(DataType.fromDDL(_CHAINS))
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chains = [_promising_chains(own.values, search) for own in batch["matches"]]
+            of_texts = zip(batch["short"], batch["long"])
+            chains = [_promising_chains(short.values, long.values, search) for short, long in of_texts]
             yield batch.select(DOCUMENT_KEY).append_column("chains", pa.array(chains, chains_type))
 
-    return matches.mapInArrow(chain, f"doc_id bigint, text_hash int, chains {_CHAINS}").where(F.size("chains") > 0)
+    chained = matches.where(F.size("short") > 0).mapInArrow(chain, f"doc_id bigint, text_hash int, chains {_CHAINS}")
+    return chained.where(F.size("chains") > 0)
+
+
+@stores_result
+def _matches(seeds: DataFrame, name: str) -> DataFrame:
+    """For each text, under ``name``, its seeds that occur earlier, each with the text and position of the first."""
+    occurrence = F.struct(*DOCUMENT_KEY, "position")
+    later = with_leader(store(seeds), "seed", occurrence).where(occurrence != F.col("leader"))
+    match = F.struct("leader.doc_id", "leader.text_hash", "position", F.col("leader.position").alias("source_position"))
+    return later.groupBy(DOCUMENT_KEY).agg(F.collect_set(match).alias(name))
 
 
 def _seeds(texts: pa.Array, search: PassageSearch) -> tuple[np.ndarray, ...]:
@@ -127,20 +146,56 @@ def _seeds(texts: pa.Array, search: PassageSearch) -> tuple[np.ndarray, ...]:
     return owners[chosen], positions[chosen], runs[chosen].view(np.int64)
 
 
-def _promising_chains(matches: pa.StructArray, search: PassageSearch) -> list[tuple]:
-    """A text's chains that match two seeds' worth of words, or lie where its repeated seeds could span a passage."""
-    source_ids, source_hashes, positions, source_positions = (field.to_numpy() for field in matches.flatten())
+def _fragments_by_source(*matches_and_lengths: tuple[pa.StructArray, int]) -> dict[tuple, list[Fragment]]:
     by_source = defaultdict(list)
-    sources = zip(source_ids.tolist(), source_hashes.tolist())
-    for source, match in zip(sources, zip(positions.tolist(), source_positions.tolist())):
-        by_source[source].append(match)
-    starts, ends = arrays.merge_spans(positions, positions + search.seed_words)
+    for matches, length in matches_and_lengths:
+        for source_id, source_hash, *positions in zip(*(field.to_numpy().tolist() for field in matches.flatten())):
+            by_source[source_id, source_hash].append((*positions, length))
+    return {source: merge_seeds(own) for source, own in sorted(by_source.items())}
+
+
+def _long_seed_starts(matches: pa.ListArray, search: PassageSearch) -> list[np.ndarray]:
+    """For each text, where ``min_words`` words begin whose seeds may all be matched, though not by one fragment."""
+    slack, found = search.window - 1, []
+    for own in matches:
+        starts, ends = _matched_spans(own.values, search)
+        is_unsettled = np.zeros(ends[-1], bool)
+        for start, end in zip(starts.tolist(), ends.tolist()):
+            is_unsettled[max(start - slack, 0) : max(end + slack - search.min_words + 1, 0)] = True
+        if is_unsettled.any():
+            for fragments in _fragments_by_source((own.values, search.seed_words)).values():
+                for fragment in fragments:
+                    is_unsettled[fragment.start : max(fragment.end - search.min_words + 1, 0)] = False
+        found.append(np.flatnonzero(is_unsettled).astype(np.int32))
+    return found
+
+
+def _long_seeds(texts: pa.Array, starts: pa.ListArray, search: PassageSearch) -> pa.ListArray:
+    """For each text, the position and hash of the ``min_words`` words from each of its ``starts`` that has as many."""
+    words, hashes = arrays.hash_words(texts)
+    owners, positions = arrays.expand(arrays.lengths(starts))[0], starts.flatten().to_numpy()
+    fits = positions + search.min_words <= words.counts[owners]
+    owners, positions = owners[fits], positions[fits]
+    runs = arrays.window_hashes(hashes, search.min_words)[words.bounds[owners] + positions]
+    seeds = pa.StructArray.from_arrays([positions, runs.view(np.int64)], ["position", "seed"])
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), seeds)
+
+
+def _matched_spans(matches: pa.StructArray, search: PassageSearch) -> tuple[np.ndarray, np.ndarray]:
+    positions = matches.field("position").to_numpy()
+    return arrays.merge_spans(positions, positions + search.seed_words)
+
+
+def _promising_chains(short: pa.StructArray, long: pa.StructArray, search: PassageSearch) -> list[tuple]:
+    """A text's chains that match two seeds' worth of words, or lie where its repeated seeds could span a passage."""
+    starts, ends = _matched_spans(short, search)
     spans_passage = ends - starts >= search.min_words - 2 * (search.window - 1)
+    enough_words = min(2 * search.seed_words, search.min_words)
 
     promising = []
-    for source, own in sorted(by_source.items()):
-        for chain in chain_fragments(merge_seeds(own, search.seed_words)):
-            is_strong = sum(fragment.length for fragment in chain) >= 2 * search.seed_words
+    for source, fragments in _fragments_by_source((short, search.seed_words), (long, search.min_words)).items():
+        for chain in chain_fragments(fragments):
+            is_strong = sum(fragment.length for fragment in chain) >= enough_words
             if is_strong or spans_passage[np.searchsorted(ends, chain[0].start)]:
                 first_block = max(chain[0].source_start - _MARGIN_WORDS, 0) // _BLOCK_WORDS
                 promising.append((*source, first_block, (chain[-1].source_end + _MARGIN_WORDS) // _BLOCK_WORDS, chain))
@@ -177,7 +232,7 @@ def _align_and_cut(texts: pa.Array, chains: pa.Array, blocks: pa.Array, search:
 def _alignments(
     words: list[int], chains: list[dict], blocks: list[dict], search: PassageSearch
 ) -> list[tuple[Alignment, int]]:
-    """The close alignments of a text's ``chains``, with their sources. A chain inside earlier alignments is skipped."""
+    """The close alignments of a text's ``chains``, with their sources. A chain inside earlier passages is skipped."""
     fetched = {(block["source_id"], block["source_hash"], block["block"]): block["words"] for block in blocks}
     is_covered, found = np.zeros(len(words), bool), []
     for chain in sorted(chains, key=lambda chain: -sum(length for *_, length in chain["fragments"])):
@@ -188,7 +243,7 @@ def _alignments(
         numbers = range(chain["first_block"], chain["last_block"] + 1)
         source = b"".join(fetched.get((chain["source_id"], chain["source_hash"], number), b"") for number in numbers)
         for aligned in _close_alignments(fragments, words, np.frombuffer(source, "<u4").tolist(), search):
-            is_covered[aligned.start : aligned.end] = True
+            is_covered[aligned.start : aligned.end] |= aligned.end - aligned.start >= search.min_words
             moved = aligned._replace(source_start=aligned.source_start + origin, source_end=aligned.source_end + origin)
             found.append((moved, chain["source_id"]))
     return found

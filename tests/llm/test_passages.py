@@ -67,3 +67,15 @@ def test_later_copies_of_passages_are_cut_and_all_else_stays(spark):
     assert sorted(((row["doc_id"], row["text"]) for row in result), key=str) == sorted((c[::2] for c in cases), key=str)
     (passage,) = next(row["passages"] for row in result if row["doc_id"] == 2)
     assert passage == {"start": 2, "end": 153, "source_id": 1, "source_start": 351, "source_end": 501, "edits": 7}
+
+
+def test_earlier_excerpts_do_not_hide_a_passage(spark):
+    rng, cases = random.Random(0), []
+    for n in range(150):
+        words = [f"{word}{n}" for word in prose(rng.randint(50, 56), n).split()]
+        excerpt, passage = " ".join(words[rng.randint(2, 6) :][: rng.randint(38, 45)]), " ".join(words)
+        first, second = (excerpt, passage) if n % 2 else ("", f"{excerpt} <a{n}> {passage}")
+        cases += [(3 * n, first, first), (3 * n + 1, second, second)]
+        cases.append((3 * n + 2, f"<b{n}> {passage} <c{n}>", f"<b{n}> <c{n}>"))
+    result = collect_intact(remove_repeated_passages(documents(spark, [case[:2] for case in cases])))
+    assert sorted((row["doc_id"], row["text"]) for row in result) == [case[::2] for case in cases]
