@@ -13,6 +13,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from datetime import UTC, datetime
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -169,14 +170,30 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new location in the shared folder ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    is_local = re.fullmatch(r"local(\[.*\])?", context.master)
+    if not is_local and not (root and is_shared(spark, root)):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
     if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="commentlake-"))
         root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@lru_cache(maxsize=8)
+def is_shared(spark: SparkSession, root: str) -> bool:
+    """Whether what the executors write below ``root`` can be read back.
+
+    A ``file:`` path may be a shared mount, or each machine's own disk, where tables would silently lose rows. So once
+    in a session, a row for each core is written there and counted.
+    """
+    if _resolve(spark, root)[0].getUri().getScheme() != "file":
+        return True
+    cores = spark.sparkContext.defaultParallelism
+    with workspace(spark, root) as probe:
+        spark.range(cores, numPartitions=cores).write.parquet(probe)
+        return spark.read.schema("id bigint").parquet(probe).count() == cores
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute ``table`` once into the shared scratch folder and read it from there.
 

@@ -77,6 +77,19 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         storage.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
 
 
+def test_a_mounted_folder_is_probed_and_left_as_it_was(spark, tmp_path):
+    (tmp_path / "own.txt").touch()
+    assert storage.is_shared(spark, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["own.txt"]
+
+
+def test_a_folder_that_loses_the_rows_of_some_tasks_is_not_shared(spark, folder, monkeypatch):
+    # Rows that never arrive stand for those written to the disks of other machines.
+    whole_range = spark.range
+    monkeypatch.setattr(spark, "range", lambda *bounds, **options: whole_range(*bounds, **options).where("id = 0"))
+    assert not storage.is_shared(spark, folder)
+
+
 def test_an_oversized_lexicon_is_refused(spark, monkeypatch):
     monkeypatch.setattr(lexicon, "MAX_ENTRIES", 10)
     with pytest.raises(ValueError, match="more than 10 entries"):
