@@ -5,7 +5,7 @@
 2. Those first occurrences may all lie in mere excerpts of a passage. So wherever a run of ``min_words`` words has
    only seeds that occur earlier, but no one match spans it, the whole run becomes a long seed and is joined likewise.
 3. A document's matches are chained, source by source.
-4. The blocks of the sources around promising chains are fetched, the chains are aligned, and the passages are cut.
+4. The blocks of the sources around the chains are fetched, the chains are aligned, and the passages are cut.
 
 What is gathered for a document is in proportion to its own length, however long or popular its sources are.
 """
@@ -91,7 +91,7 @@ def remove_repeated_passages(documents: DataFrame, search: PassageSearch = Passa
 
 @stores_result
 def _chains_with_sources(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """For each text with promising ``chains``, those, and the ``blocks`` of their sources' words around them."""
+    """For each text with ``chains``, those, and the ``blocks`` of their sources' words around them."""
     chains = _chains(texts, search)
     numbers = "explode(sequence(first_block, last_block)) AS block"
     wanted = chains.selectExpr(*DOCUMENT_KEY, "inline(chains)").selectExpr(*DOCUMENT_KEY, *_SOURCE_KEY, numbers)
@@ -118,7 +118,7 @@ def _chains(texts: DataFrame, search: PassageSearch) -> DataFrame:
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             of_texts = zip(batch["short"], batch["long"])
-            chains = [_promising_chains(short.values, long.values, search) for short, long in of_texts]
+            chains = [_text_chains(short.values, long.values, search) for short, long in of_texts]
             yield batch.select(DOCUMENT_KEY).append_column("chains", pa.array(chains, chains_type))
 
     chained = matches.where(F.size("short") > 0).mapInArrow(chain, f"doc_id bigint, text_hash int, chains {_CHAINS}")
@@ -186,20 +186,14 @@ def _matched_spans(matches: pa.StructArray, search: PassageSearch) -> tuple[np.n
     return arrays.merge_spans(positions, positions + search.seed_words)
 
 
-def _promising_chains(short: pa.StructArray, long: pa.StructArray, search: PassageSearch) -> list[tuple]:
-    """A text's chains that match two seeds' worth of words, or lie where its repeated seeds could span a passage."""
-    starts, ends = _matched_spans(short, search)
-    spans_passage = ends - starts >= search.min_words - 2 * (search.window - 1)
-    enough_words = min(2 * search.seed_words, search.min_words)
-
-    promising = []
+def _text_chains(short: pa.StructArray, long: pa.StructArray, search: PassageSearch) -> list[tuple]:
+    """All chains of a text. Only their alignment can tell which of them are passages."""
+    chains = []
     for source, fragments in _fragments_by_source((short, search.seed_words), (long, search.min_words)).items():
         for chain in chain_fragments(fragments):
-            is_strong = sum(fragment.length for fragment in chain) >= enough_words
-            if is_strong or spans_passage[np.searchsorted(ends, chain[0].start)]:
-                first_block = max(chain[0].source_start - _MARGIN_WORDS, 0) // _BLOCK_WORDS
-                promising.append((*source, first_block, (chain[-1].source_end + _MARGIN_WORDS) // _BLOCK_WORDS, chain))
-    return promising
+            first_block = max(chain[0].source_start - _MARGIN_WORDS, 0) // _BLOCK_WORDS
+            chains.append((*source, first_block, (chain[-1].source_end + _MARGIN_WORDS) // _BLOCK_WORDS, chain))
+    return chains
 
 
 def _word_blocks(texts: pa.Array) -> tuple:

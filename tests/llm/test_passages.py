@@ -79,3 +79,15 @@ def test_earlier_excerpts_do_not_hide_a_passage(spark):
         cases.append((3 * n + 2, f"<b{n}> {passage} <c{n}>", f"<b{n}> <c{n}>"))
     result = collect_intact(remove_repeated_passages(documents(spark, [case[:2] for case in cases])))
     assert sorted((row["doc_id"], row["text"]) for row in result) == [case[::2] for case in cases]
+
+
+def cut_texts(spark, texts):
+    result = collect_intact(remove_repeated_passages(documents(spark, list(enumerate(texts)))))
+    return [row["text"] for row in sorted(result, key=lambda row: row["doc_id"])]
+
+
+def test_an_edited_passage_with_one_intact_stretch_is_cut(spark):
+    # The passages and their edits are made up for the test.
+    sources = [prose(60, f"sparse {n}") for n in range(20)]
+    copies = [f"<a{n}> {edited(text, range(19, 60, 9))} <b{n}>" for n, text in enumerate(sources)]
+    assert cut_texts(spark, sources + copies) == sources + [f"<a{n}> <b{n}>" for n in range(20)]
