@@ -5,9 +5,7 @@
 2. Those first occurrences may all lie in mere excerpts of a passage. So wherever a run of ``min_words`` words has
    only seeds that occur earlier, but no one match spans it, the whole run becomes a long seed and is joined likewise.
 3. A document's matches are chained, source by source.
-4. The blocks of the sources around the chains are fetched, the chains are aligned, and the passages are cut.
-
-What is gathered for a document is in proportion to its own length, however long or popular its sources are.
+4. The sources are fetched whole, the chains are aligned, and the passages are cut.
 """
 
 from collections import defaultdict
@@ -36,14 +34,8 @@ from commentlake.llm.frames import (
 )
 
 _SOURCE_KEY = ["source_id", "source_hash"]
-_BLOCK_WORDS = 128
-# A source is fetched at least this far beyond both ends of a chain, for the alignment to extend into.
-_MARGIN_WORDS = 64
 
-_CHAINS = (
-    "array<struct<source_id: bigint, source_hash: int, first_block: int, last_block: int, "
-    "fragments: array<array<int>>>>"
-)
+_CHAINS = "array<struct<source_id: bigint, source_hash: int, fragments: array<array<int>>>>"
 _PASSAGES = "array<struct<start: int, end: int, source_start: int, source_end: int, edits: int, source_id: bigint>>"
 
 
@@ -82,7 +74,7 @@ def remove_repeated_passages(documents: DataFrame, search: PassageSearch = Passa
     rows = rows.join(_chains_with_sources(texts, search), DOCUMENT_KEY, "left")
     schema = f"passages {_PASSAGES}, removed_words bigint, kept binary"
     cut = text_function(partial(_align_and_cut, search=search), schema)
-    aligned = cut(F.when(F.col("chains").isNotNull(), F.col("text")), "chains", "blocks")
+    aligned = cut(F.when(F.col("chains").isNotNull(), F.col("text")), "chains", "sources")
     # As a generator, the alignment is not copied into a caller's filter and run a second time.
     rows, result = rows.withColumn("result", F.explode(F.array(aligned))), F.col("result")
     text = F.coalesce(result["kept"].cast("string"), "text")
@@ -91,13 +83,13 @@ def remove_repeated_passages(documents: DataFrame, search: PassageSearch = Passa
 
 @stores_result
 def _chains_with_sources(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """For each text with ``chains``, those, and the ``blocks`` of their sources' words around them."""
+    """For each text with ``chains``, those, and the words of their ``sources``."""
     chains = _chains(texts, search)
-    numbers = "explode(sequence(first_block, last_block)) AS block"
-    wanted = chains.selectExpr(*DOCUMENT_KEY, "inline(chains)").selectExpr(*DOCUMENT_KEY, *_SOURCE_KEY, numbers)
-    blocks = explode_texts(texts.toDF(*_SOURCE_KEY, "text"), _word_blocks, "block int, words binary")
-    fetched = wanted.distinct().join(blocks, [*_SOURCE_KEY, "block"])
-    gathered = fetched.groupBy(DOCUMENT_KEY).agg(F.collect_set(F.struct(*blocks.columns)).alias("blocks"))
+    wanted = chains.selectExpr(*DOCUMENT_KEY, "inline(chains)").select(*DOCUMENT_KEY, *_SOURCE_KEY)
+    words = text_function(_word_hashes, "binary")("text").alias("words")
+    sources = texts.toDF(*_SOURCE_KEY, "text").select(*_SOURCE_KEY, words)
+    fetched = wanted.distinct().join(sources, _SOURCE_KEY)
+    gathered = fetched.groupBy(DOCUMENT_KEY).agg(F.collect_set(F.struct(*sources.columns)).alias("sources"))
     return chains.join(gathered, DOCUMENT_KEY)
 
 
@@ -190,29 +182,24 @@ def _text_chains(short: pa.StructArray, long: pa.StructArray, search: PassageSea
     """All chains of a text. Only their alignment can tell which of them are passages."""
     chains = []
     for source, fragments in _fragments_by_source((short, search.seed_words), (long, search.min_words)).items():
-        for chain in chain_fragments(fragments):
-            first_block = max(chain[0].source_start - _MARGIN_WORDS, 0) // _BLOCK_WORDS
-            chains.append((*source, first_block, (chain[-1].source_end + _MARGIN_WORDS) // _BLOCK_WORDS, chain))
+        chains += [(*source, chain) for chain in chain_fragments(fragments)]
     return chains
 
 
-def _word_blocks(texts: pa.Array) -> tuple:
-    """Each text in blocks of 32-bit word hashes."""
+def _word_hashes(texts: pa.Array) -> list[bytes]:
+    """Each text as 32-bit hashes of its words."""
     words, hashes = arrays.hash_words(texts)
-    owners, numbers = arrays.expand(-(-words.counts // _BLOCK_WORDS))
-    offsets = 4 * np.append(words.bounds[owners] + numbers * _BLOCK_WORDS, len(hashes)).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(hashes.astype("<u4"))]
-    return owners, numbers, pa.Array.from_buffers(pa.binary(), len(owners), buffers)
+    return [own.tobytes() for own in np.split(hashes.astype("<u4"), words.bounds[1:-1])]
 
 
-def _align_and_cut(texts: pa.Array, chains: pa.Array, blocks: pa.Array, search: PassageSearch) -> list[tuple]:
+def _align_and_cut(texts: pa.Array, chains: pa.Array, sources: pa.Array, search: PassageSearch) -> list[tuple]:
     data, text_starts, text_ends = packed = arrays.pack_texts(texts)
     words = arrays.find_words(packed)
     hashes = arrays.span_hashes(data, words.starts, words.ends).astype(np.uint32)
     results = [([], 0, None)] * len(texts)
     for row in np.flatnonzero(words.counts):
         own = slice(*words.bounds[row : row + 2])
-        alignments = _alignments(hashes[own].tolist(), chains[row].as_py(), blocks[row].as_py(), search)
+        alignments = _alignments(hashes[own].tolist(), chains[row].as_py(), sources[row].as_py(), search)
         passages = _passages(alignments, search)
         if passages:
             starts, ends = arrays.merge_spans(*np.array([passage[:2] for passage in passages]).T)
@@ -224,22 +211,19 @@ def _align_and_cut(texts: pa.Array, chains: pa.Array, blocks: pa.Array, search:
 
 
 def _alignments(
-    words: list[int], chains: list[dict], blocks: list[dict], search: PassageSearch
+    words: list[int], chains: list[dict], sources: list[dict], search: PassageSearch
 ) -> list[tuple[Alignment, int]]:
     """The close alignments of a text's ``chains``, with their sources. A chain inside earlier passages is skipped."""
-    fetched = {(block["source_id"], block["source_hash"], block["block"]): block["words"] for block in blocks}
+    fetched = {(source["source_id"], source["source_hash"]): source["words"] for source in sources}
     is_covered, found = np.zeros(len(words), bool), []
     for chain in sorted(chains, key=lambda chain: -sum(length for *_, length in chain["fragments"])):
-        origin = chain["first_block"] * _BLOCK_WORDS
-        fragments = [Fragment(start, in_source - origin, length) for start, in_source, length in chain["fragments"]]
+        fragments = [Fragment(*fragment) for fragment in chain["fragments"]]
         if is_covered[fragments[0].start : fragments[-1].end].all():
             continue
-        numbers = range(chain["first_block"], chain["last_block"] + 1)
-        source = b"".join(fetched.get((chain["source_id"], chain["source_hash"], number), b"") for number in numbers)
+        source = fetched[chain["source_id"], chain["source_hash"]]
         for aligned in _close_alignments(fragments, words, np.frombuffer(source, "<u4").tolist(), search):
             is_covered[aligned.start : aligned.end] |= aligned.end - aligned.start >= search.min_words
-            moved = aligned._replace(source_start=aligned.source_start + origin, source_end=aligned.source_end + origin)
-            found.append((moved, chain["source_id"]))
+            found.append((aligned, chain["source_id"]))
     return found
 
 

@@ -91,3 +91,13 @@ def test_an_edited_passage_with_one_intact_stretch_is_cut(spark):
     sources = [prose(60, f"sparse {n}") for n in range(20)]
     copies = [f"<a{n}> {edited(text, range(19, 60, 9))} <b{n}>" for n, text in enumerate(sources)]
     assert cut_texts(spark, sources + copies) == sources + [f"<a{n}> <b{n}>" for n in range(20)]
+
+
+def test_a_long_edited_passage_is_cut_to_both_ends(spark):
+    # The passages and their edits are made up for the test.
+    sources, copies = [], []
+    for n, places in enumerate([range(40, 595, 9), range(8, 560, 9)] * 3):
+        passage = prose(600, f"far {n}")
+        sources.append(f"{prose(1 + 50 * n, n)} {passage} <end>")
+        copies.append(f"<a{n}> {edited(passage, places)} <b{n}>")
+    assert cut_texts(spark, sources + copies) == sources + [f"<a{n}> <b{n}>" for n in range(6)]
