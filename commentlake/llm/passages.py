@@ -1,6 +1,6 @@
 """Removes passages that a document shares, exactly or with edits, with an earlier one, by collinear chaining.
 
-1. Seeds are the minimizers among a text's runs of ``seed_words`` words. Every occurrence of a seed is joined to the
+1. Seeds are all of a text's runs of ``seed_words`` words. Every occurrence of a seed is joined to the
    first in the corpus, so a passage held by a million documents costs a million matches, not their square.
 2. Those first occurrences may all lie in mere excerpts of a passage. So wherever a run of ``min_words`` words has
    only seeds that occur earlier, but no one match spans it, the whole run becomes a long seed and is joined likewise.
@@ -11,7 +11,7 @@
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -44,20 +44,25 @@ class PassageSearch:
     """What counts as a repeated passage, and how it is looked for.
 
     A passage has ``min_words`` or more, of which at most the share ``max_edit_share`` differs from its source, and no
-    more than ``max_gap_edits`` between two seeds. Alignments that overlap count as one passage, since its parts may
-    have first appeared in different documents. Any ``seed_words + window - 1`` words without an edit hold a seed,
-    and any ``min_words`` that an earlier document has word for word are matched to one that has them all.
+    more than ``max_gap_edits`` between two seeds. It begins and ends with a seed. Alignments of ``min_part_words`` or
+    more that overlap count as one passage, since its parts may have first appeared in different documents.
     """
 
     min_words: int = 50
     max_edit_share: float = 0.2
     max_gap_edits: int = 20
-    seed_words: int = 10
-    window: int = 10
+    min_part_words: int = 10
 
     def __post_init__(self):
-        if not 2 <= self.window <= self.seed_words <= self.min_words - self.window + 1:
-            raise ValueError("Seeds must overlap (2 <= window <= seed_words), and a window must fit in min_words")
+        if not (0 <= self.max_edit_share < 1 and 1 <= self.min_part_words <= self.min_words):
+            raise ValueError("Expected 0 <= max_edit_share < 1 and 1 <= min_part_words <= min_words")
+
+    @cached_property
+    def seed_words(self) -> int:
+        """The longest unedited run that every passage is sure to have, however its edits are spread."""
+        lengths = np.arange(self.min_words, 2 * self.min_words + 1)
+        edits = np.floor(self.max_edit_share * lengths + 1e-9)
+        return int(np.ceil((lengths - edits) / (edits + 1)).min())
 
 
 def remove_repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -127,15 +132,12 @@ def _matches(seeds: DataFrame, name: str) -> DataFrame:
 
 
 def _seeds(texts: pa.Array, search: PassageSearch) -> tuple[np.ndarray, ...]:
-    """The runs of ``seed_words`` words whose hash is the least of some ``window`` consecutive runs of their text."""
+    """Every run of ``seed_words`` words. Any of them may be one of the few that a passage's edits leave intact."""
     words, hashes = arrays.hash_words(texts)
     owners, positions = arrays.expand(words.counts)
     fits = positions + search.seed_words <= words.counts[owners]
-    # Zero, the least hash, stands for runs beyond a text's end, so that windows which reach them choose no seed.
-    runs = arrays.window_hashes(np.pad(hashes, (0, search.seed_words - 1)), search.seed_words) * fits
-    least = arrays.slide(np.minimum, np.pad(runs, search.window - 1), search.window)
-    chosen = fits & (runs == arrays.slide(np.maximum, least, search.window))
-    return owners[chosen], positions[chosen], runs[chosen].view(np.int64)
+    runs = arrays.window_hashes(np.pad(hashes, (0, search.seed_words - 1)), search.seed_words)
+    return owners[fits], positions[fits], runs[fits].view(np.int64)
 
 
 def _fragments_by_source(*matches_and_lengths: tuple[pa.StructArray, int]) -> dict[tuple, list[Fragment]]:
@@ -148,12 +150,12 @@ def _fragments_by_source(*matches_and_lengths: tuple[pa.StructArray, int]) -> di
 
 def _long_seed_starts(matches: pa.ListArray, search: PassageSearch) -> list[np.ndarray]:
     """For each text, where ``min_words`` words begin whose seeds may all be matched, though not by one fragment."""
-    slack, found = search.window - 1, []
+    found = []
     for own in matches:
         starts, ends = _matched_spans(own.values, search)
         is_unsettled = np.zeros(ends[-1], bool)
         for start, end in zip(starts.tolist(), ends.tolist()):
-            is_unsettled[max(start - slack, 0) : max(end + slack - search.min_words + 1, 0)] = True
+            is_unsettled[start : max(end - search.min_words + 1, 0)] = True
         if is_unsettled.any():
             for fragments in _fragments_by_source((own.values, search.seed_words)).values():
                 for fragment in fragments:
@@ -238,7 +240,7 @@ def _close_alignments(
     found = align_chain(chain, words, source, search.max_gap_edits)
     if not all(map(is_close, found)):
         found += align_chain(chain, words, source, max_gap_edits=0)
-    return set(filter(is_close, found))
+    return {aligned for aligned in found if is_close(aligned) and aligned.end - aligned.start >= search.min_part_words}
 
 
 def _passages(alignments: list[tuple[Alignment, int]], search: PassageSearch) -> list[tuple]:

@@ -1,6 +1,7 @@
 """Chaining and alignment against quadratic versions, and passage removal on planted passages."""
 
 import random
+from itertools import product
 
 import pytest
 
@@ -101,3 +102,24 @@ def test_a_long_edited_passage_is_cut_to_both_ends(spark):
         sources.append(f"{prose(1 + 50 * n, n)} {passage} <end>")
         copies.append(f"<a{n}> {edited(passage, places)} <b{n}>")
     assert cut_texts(spark, sources + copies) == sources + [f"<a{n}> <b{n}>" for n in range(6)]
+
+
+def test_passages_are_found_up_to_the_edit_bound(spark):
+    # The passages and their edits are made up for the test.
+    rng, sources, copies = random.Random(0), [], []
+    for n, (length, percent, kind) in enumerate(product(range(50, 151, 10), (5, 10, 20), range(4))):
+        words, count = [f"w{n}.{place}" for place in range(length)], length * percent // 100
+        sources.append(" ".join(words))
+        evenly = [4 + (length - 9) * number // (count - 1) for number in range(count)]
+        for number, place in enumerate(evenly if kind < 2 else rng.sample(range(4, length - 4), count)):
+            words[place] = "other" if kind % 2 else [f"more {words[place]}", ""][number % 2]
+        copies.append(f"<a{n}> {' '.join(words)} <b{n}>")
+    assert cut_texts(spark, sources + copies) == sources + [f"<a{n}> <b{n}>" for n in range(len(copies))]
+
+
+def test_loose_copies_and_common_phrases_are_no_passages(spark):
+    # The texts and their edits are made up for the test.
+    source, words = prose(200, "loose"), prose(80, "phrases").split()
+    phrases = [" ".join(words[start : start + 6]) for start in range(0, 75, 2)]
+    texts = [source, edited(source, [place for place in range(200) if place % 7 > 4]), *phrases, " ".join(words)]
+    assert cut_texts(spark, texts) == texts
