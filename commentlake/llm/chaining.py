@@ -1,7 +1,7 @@
 """Chains the seed matches between a text and one source, and aligns the chains. Positions count words."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 # A chain earns 1 for each matched word and pays this for each word that it skips in either text.
@@ -63,17 +63,6 @@ class FenwickMaximum:
         return best
 
 
-def merge_seeds(matches: Iterable[tuple[int, int, int]]) -> list[Fragment]:
-    """Seed matches, each with the fields of a fragment, merged where they overlap or touch on one diagonal."""
-    runs = []
-    for diagonal, start, length in sorted((in_source - start, start, length) for start, in_source, length in matches):
-        if runs and runs[-1][0] == diagonal and start <= runs[-1][2]:
-            runs[-1][2] = max(runs[-1][2], start + length)
-        else:
-            runs.append([diagonal, start, start + length])
-    return sorted(Fragment(start, start + diagonal, end - start) for diagonal, start, end in runs)
-
-
 def chain_scores(fragments: Sequence[Fragment]) -> tuple[list[float], list[int]]:
     """For each of the sorted ``fragments``, the score of the best chain that ends in it, and its predecessor or -1.
 
@@ -116,7 +105,7 @@ def align_chain(chain: Sequence[Fragment], words: Sequence, source: Sequence, ma
     """Align the gaps of ``chain``, break it where one takes over ``max_gap_edits``, and extend each piece's ends."""
     pieces = []
     for fragment in chain:
-        edits = _gap_edits(pieces[-1], fragment, words, source) if pieces else math.inf
+        edits = gap_edits(pieces[-1], fragment, words, source) if pieces else math.inf
         if edits <= max_gap_edits:
             last = pieces.pop()
             pieces.append(last._replace(end=fragment.end, source_end=fragment.source_end, edits=last.edits + edits))
@@ -146,7 +135,7 @@ def edit_distance(first: Sequence, second: Sequence) -> int:
     return len(second) + rises.bit_count() - falls.bit_count()
 
 
-def _gap_edits(piece: Alignment, fragment: Fragment, words: Sequence, source: Sequence) -> float:
+def gap_edits(piece: Alignment | Fragment, fragment: Fragment, words: Sequence, source: Sequence) -> float:
     """The edits between two matches. A very long gap is left to their extensions, which cross it in linear time."""
     if max(fragment.start - piece.end, fragment.source_start - piece.source_end) > _LONGEST_GAP:
         return math.inf
@@ -197,4 +186,5 @@ def _extension(words: Sequence, source: Sequence, first: int, source_first: int,
 def _paying_runs(words: Sequence, first: int, step: int) -> set[tuple]:
     """The runs just beyond ``first`` that are long enough to pay for an edit. Most extensions have none in common."""
     near = words[first : first + _LOOKAHEAD] if step > 0 else words[max(first + 1 - _LOOKAHEAD, 0) : first + 1]
+    near = list(near)
     return set(zip(*(near[skipped:] for skipped in range(EDIT_COST))))

@@ -1,70 +1,42 @@
 """Removes passages that a document shares, exactly or with edits, with an earlier one, by collinear chaining.
 
-1. Seeds are all of a text's runs of ``seed_words`` words. Every occurrence of a seed is joined to the
-   first in the corpus, so a passage held by a million documents costs a million matches, not their square.
-2. Those first occurrences may all lie in mere excerpts of a passage. So wherever a run of ``min_words`` words has
-   only seeds that occur earlier, but no one match spans it, the whole run becomes a long seed and is joined likewise.
-3. A document's matches are chained, source by source.
-4. The sources are fetched whole, the chains are aligned, and the passages are cut.
+1. Seeds are all of a text's runs of ``seed_words`` words. Those that occur earlier mark the stretches in which it can
+   have passages.
+2. Each stretch is chained and aligned with the first holders of its seeds, which are fetched whole. So a passage held
+   by a million documents costs a million alignments, not their square.
+3. Those first holders may have mere excerpts, but a true source holds the seeds at both ends of a passage. So each
+   pair of possible ends that is not yet cut is joined to the earlier holders of that pair, more of them in each
+   turn, until it is cut or no holder is left.
+
+Documents that share two nearby phrases, but not the words between them, cost alignments in the square of their number.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property, partial
+from collections.abc import Callable
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from commentlake.llm import arrays
-from commentlake.llm.chaining import Alignment, Fragment, align_chain, chain_fragments, merge_seeds
-from commentlake.llm.frames import (
-    DOCUMENT_KEY,
-    explode_texts,
-    store,
-    stores_result,
-    text_function,
-    unwrap,
-    with_leader,
-    wrap,
-)
+from commentlake.llm.frames import DOCUMENT_KEY, store, stores_result, text_function, unwrap, with_leader, wrap
+from commentlake.llm.passage_search import PassageSearch, align_stretches, end_pairs, find_stretches, outermost
+from commentlake.llm.seeds import RUNS, Batches, shared_runs, word_hashes
+from commentlake.sources.storage import release
 
 _SOURCE_KEY = ["source_id", "source_hash"]
+_STRETCH_KEY = [*DOCUMENT_KEY, "origin"]
+_TRIAL_KEY = [*_STRETCH_KEY, *_SOURCE_KEY]
+# Each turn tries about this many times more holders of a pair than the turn before.
+_TURN_GROWTH = 16
 
-_CHAINS = "array<struct<source_id: bigint, source_hash: int, fragments: array<array<int>>>>"
+_ALIGNMENT = "start int, end int, source_start int, source_end int, edits int"
 _PASSAGES = "array<struct<start: int, end: int, source_start: int, source_end: int, edits: int, source_id: bigint>>"
 
 
-@dataclass(frozen=True)
-class PassageSearch:
-    """What counts as a repeated passage, and how it is looked for.
-
-    A passage has ``min_words`` or more, of which at most the share ``max_edit_share`` differs from its source, and no
-    more than ``max_gap_edits`` between two seeds. It begins and ends with a seed. Alignments of ``min_part_words`` or
-    more that overlap count as one passage, since its parts may have first appeared in different documents.
-    """
-
-    min_words: int = 50
-    max_edit_share: float = 0.2
-    max_gap_edits: int = 20
-    min_part_words: int = 10
-
-    def __post_init__(self):
-        if not (0 <= self.max_edit_share < 1 and 1 <= self.min_part_words <= self.min_words):
-            raise ValueError("Expected 0 <= max_edit_share < 1 and 1 <= min_part_words <= min_words")
-
-    @cached_property
-    def seed_words(self) -> int:
-        """The longest unedited run that every passage is sure to have, however its edits are spread."""
-        lengths = np.arange(self.min_words, 2 * self.min_words + 1)
-        edits = np.floor(self.max_edit_share * lengths + 1e-9)
-        return int(np.ceil((lengths - edits) / (edits + 1)).min())
-
-
 def remove_repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Cut from each ``text`` the passages that a document with a lower ``doc_id`` has too; the first holder keeps them.
 
@@ -76,135 +48,151 @@ def remove_repeated_passages(documents: DataFrame, search: PassageSearch = Passa
     """
     rows = wrap(documents)
     texts = rows.where("doc_id IS NOT NULL").select(*DOCUMENT_KEY, "text")
-    rows = rows.join(_chains_with_sources(texts, search), DOCUMENT_KEY, "left")
+    rows = rows.join(_alignments(texts, search), DOCUMENT_KEY, "left")
     schema = f"passages {_PASSAGES}, removed_words bigint, kept binary"
-    cut = text_function(partial(_align_and_cut, search=search), schema)
-    aligned = cut(F.when(F.col("chains").isNotNull(), F.col("text")), "chains", "sources")
-    # As a generator, the alignment is not copied into a caller's filter and run a second time.
+    cut = text_function(partial(_cut, search=search), schema)
+    aligned = cut(F.when(F.col("alignments").isNotNull(), F.col("text")), "alignments")
+    # As a generator, the cut is not copied into a caller's filter and run a second time.
     rows, result = rows.withColumn("result", F.explode(F.array(aligned))), F.col("result")
     text = F.coalesce(result["kept"].cast("string"), "text")
     return unwrap(rows, {"text": text, "passages": result["passages"], "removed_words": result["removed_words"]})
 
 
 @stores_result
-def _chains_with_sources(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """For each text with ``chains``, those, and the words of their ``sources``."""
-    chains = _chains(texts, search)
-    wanted = chains.selectExpr(*DOCUMENT_KEY, "inline(chains)").select(*DOCUMENT_KEY, *_SOURCE_KEY)
-    words = text_function(_word_hashes, "binary")("text").alias("words")
-    sources = texts.toDF(*_SOURCE_KEY, "text").select(*_SOURCE_KEY, words)
-    fetched = wanted.distinct().join(sources, _SOURCE_KEY)
-    gathered = fetched.groupBy(DOCUMENT_KEY).agg(F.collect_set(F.struct(*sources.columns)).alias("sources"))
-    return chains.join(gathered, DOCUMENT_KEY)
+def _alignments(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """For each text that has any, its close ``alignments`` with earlier ones."""
+    hashed = texts.select(*DOCUMENT_KEY, text_function(word_hashes, "binary")("text").alias("words"))
+    words = store(hashed.dropDuplicates(DOCUMENT_KEY))
+    runs = shared_runs(words, search.seed_words)
+    stretches = _stretches(runs, words, search)
+    tried, found = [], []
+
+    def align(trials: DataFrame) -> None:
+        trials = trials.select(_TRIAL_KEY).distinct()
+        tried.append(store(trials.join(reduce(DataFrame.union, tried), _TRIAL_KEY, "anti") if tried else trials))
+        found.append(_align(tried[-1], stretches, words, search))
+
+    # The first holder of its longest run settles most of a copied stretch, and spares it all the others.
+    longest = "array_max(transform(runs, run -> struct(run.end - run.start, run.source_id, run.source_hash))) AS run"
+    align(stretches.selectExpr(*_STRETCH_KEY, longest).select(*_STRETCH_KEY, "run.*"))
+    unsettled = _unsettled(stretches, found, search)
+    is_open = "NOT exists(settled, span -> span.start <= start AND end <= span.end)"
+    align(unsettled.selectExpr(*_STRETCH_KEY, "settled", "inline(runs)").where(is_open))
+
+    unsettled = _unsettled(unsettled, found, search)
+    wanted = store(_pairs(unsettled, ["runs", "settled"], search))
+    holders = _holders(runs, wanted, search)
+    for turn in sorted(turn for (turn,) in holders.select("turn").distinct().collect()):
+        if turn:
+            unsettled = _unsettled(unsettled, found, search)
+            release(wanted)
+            wanted = store(_pairs(unsettled, ["runs", "settled"], search))
+        if wanted.isEmpty():
+            break
+        align(_trials(wanted, holders.where(F.col("turn") == turn), search))
+    return _gathered(found, DOCUMENT_KEY)
+
+
+def _gathered(found: list[DataFrame], key: list[str]) -> DataFrame:
+    alignment = F.struct("start", "end", "source_start", "source_end", "edits", "source_id")
+    return reduce(DataFrame.union, found).groupBy(key).agg(F.collect_list(alignment).alias("alignments"))
 
 
 @stores_result
-def _chains(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    short = _matches(explode_texts(texts, partial(_seeds, search=search), "position int, seed bigint"), "short")
-    find_starts = text_function(partial(_long_seed_starts, search=search), "array<int>")
-    starts = store(short.select(*DOCUMENT_KEY, find_starts("short").alias("starts"))).where(F.size("starts") > 0)
-    hash_runs = text_function(partial(_long_seeds, search=search), "array<struct<position: int, seed: bigint>>")
-    unsettled = texts.join(starts.hint("shuffle_hash"), DOCUMENT_KEY)
-    long = _matches(unsettled.select(*DOCUMENT_KEY, F.inline(hash_runs("text", "starts"))), "long")
-
-    is_foreign = "match -> match.doc_id != doc_id OR match.text_hash != text_hash"
-    foreign = (f"filter(coalesce({kind}, array()), {is_foreign}) AS {kind}" for kind in ("short", "long"))
-    matches = short.join(long.hint("merge"), DOCUMENT_KEY, "left").selectExpr(*DOCUMENT_KEY, *foreign)
-    chains_type = to_arrow_type(DataType.fromDDL(_CHAINS))
-
-    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            of_texts = zip(batch["short"], batch["long"])
-            chains = [_text_chains(short.values, long.values, search) for short, long in of_texts]
-            yield batch.select(DOCUMENT_KEY).append_column("chains", pa.array(chains, chains_type))
+def _stretches(runs: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
+    """The ranges in which passages can lie, each with its first position as ``origin``, its ``runs`` and ``words``."""
+    earlier = runs.withColumn("runs", F.expr("filter(runs, r -> r.source_id != doc_id OR r.source_hash != text_hash)"))
+    find = partial(find_stretches, search=search)
+    stretches = _explode(earlier, ["runs"], find, f"origin int, end int, runs {RUNS}").join(words, DOCUMENT_KEY)
+    return stretches.selectExpr(*_STRETCH_KEY, "runs", "substring(words, 4 * origin + 1, 4 * (end - origin)) AS words")
+
 
-    chained = matches.where(F.size("short") > 0).mapInArrow(chain, f"doc_id bigint, text_hash int, chains {_CHAINS}")
-    return chained.where(F.size("chains") > 0)
+def _pairs(rows: DataFrame, names: list[str], search: PassageSearch) -> DataFrame:
+    find = partial(end_pairs, search=search)
+    return _explode(rows, names, find, "pair bigint, shortest int, longest int", weight=search.core_words // 4)
+
+
+@stores_result
+def _holders(runs: DataFrame, wanted: DataFrame, search: PassageSearch) -> DataFrame:
+    """All holders of the ``wanted`` pairs that have several, each with the ``turn`` in which it is tried."""
+    held = _pairs(runs, ["runs"], search).toDF(*_SOURCE_KEY, "pair", "source_shortest", "source_longest")
+    source = F.struct(*_SOURCE_KEY)
+    holders = with_leader(store(held.join(wanted.select("pair").distinct(), "pair")), "pair", source)
+    draw = F.pmod(F.xxhash64(source), "group_size") + 1
+    turn = F.when(source == F.col("leader"), 0).otherwise(F.floor(F.log(float(_TURN_GROWTH), draw)) + 1)
+    return holders.where("group_size > 1").withColumn("turn", turn).drop("leader", "group_size")
+
+
+def _trials(wanted: DataFrame, holders: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each stretch with the earlier ``holders`` that have one of its ``wanted`` pairs at a distance that could fit."""
+    is_earlier = F.expr("source_id < doc_id OR source_id = doc_id AND source_hash < text_hash")
+    shortest = F.floor((1 - search.max_edit_share) * F.greatest("shortest", F.lit(search.min_words)))
+    longest = F.ceil((1 + search.max_edit_share) * F.col("longest"))
+    fits = (F.col("source_shortest") <= longest) & (F.col("source_longest") >= shortest)
+    return wanted.join(holders, "pair").where(is_earlier & fits).select(_TRIAL_KEY)
+
+
+@stores_result
+def _unsettled(stretches: DataFrame, found: list[DataFrame], search: PassageSearch) -> DataFrame:
+    """The ``stretches`` that are not cut whole by what has been ``found``, with the spans that are as ``settled``."""
+    spans = text_function(partial(_cut_spans, search=search), "array<struct<start: int, end: int>>")
+    known = stretches.drop("settled").join(_gathered(found, _STRETCH_KEY).hint("merge"), _STRETCH_KEY, "left")
+    known = known.select(*_STRETCH_KEY, "runs", spans("alignments").alias("settled"))
+    return known.where("NOT exists(settled, span -> span.start = origin AND span.end = element_at(runs, -1).end)")
 
 
 @stores_result
-def _matches(seeds: DataFrame, name: str) -> DataFrame:
-    """For each text, under ``name``, its seeds that occur earlier, each with the text and position of the first."""
-    occurrence = F.struct(*DOCUMENT_KEY, "position")
-    later = with_leader(store(seeds), "seed", occurrence).where(occurrence != F.col("leader"))
-    match = F.struct("leader.doc_id", "leader.text_hash", "position", F.col("leader.position").alias("source_position"))
-    return later.groupBy(DOCUMENT_KEY).agg(F.collect_set(match).alias(name))
-
-
-def _seeds(texts: pa.Array, search: PassageSearch) -> tuple[np.ndarray, ...]:
-    """Every run of ``seed_words`` words. Any of them may be one of the few that a passage's edits leave intact."""
-    words, hashes = arrays.hash_words(texts)
-    owners, positions = arrays.expand(words.counts)
-    fits = positions + search.seed_words <= words.counts[owners]
-    runs = arrays.window_hashes(np.pad(hashes, (0, search.seed_words - 1)), search.seed_words)
-    return owners[fits], positions[fits], runs[fits].view(np.int64)
-
-
-def _fragments_by_source(*matches_and_lengths: tuple[pa.StructArray, int]) -> dict[tuple, list[Fragment]]:
-    by_source = defaultdict(list)
-    for matches, length in matches_and_lengths:
-        for source_id, source_hash, *positions in zip(*(field.to_numpy().tolist() for field in matches.flatten())):
-            by_source[source_id, source_hash].append((*positions, length))
-    return {source: merge_seeds(own) for source, own in sorted(by_source.items())}
-
-
-def _long_seed_starts(matches: pa.ListArray, search: PassageSearch) -> list[np.ndarray]:
-    """For each text, where ``min_words`` words begin whose seeds may all be matched, though not by one fragment."""
-    found = []
-    for own in matches:
-        starts, ends = _matched_spans(own.values, search)
-        is_unsettled = np.zeros(ends[-1], bool)
-        for start, end in zip(starts.tolist(), ends.tolist()):
-            is_unsettled[start : max(end - search.min_words + 1, 0)] = True
-        if is_unsettled.any():
-            for fragments in _fragments_by_source((own.values, search.seed_words)).values():
-                for fragment in fragments:
-                    is_unsettled[fragment.start : max(fragment.end - search.min_words + 1, 0)] = False
-        found.append(np.flatnonzero(is_unsettled).astype(np.int32))
-    return found
-
-
-def _long_seeds(texts: pa.Array, starts: pa.ListArray, search: PassageSearch) -> pa.ListArray:
-    """For each text, the position and hash of the ``min_words`` words from each of its ``starts`` that has as many."""
-    words, hashes = arrays.hash_words(texts)
-    owners, positions = arrays.expand(arrays.lengths(starts))[0], starts.flatten().to_numpy()
-    fits = positions + search.min_words <= words.counts[owners]
-    owners, positions = owners[fits], positions[fits]
-    runs = arrays.window_hashes(hashes, search.min_words)[words.bounds[owners] + positions]
-    seeds = pa.StructArray.from_arrays([positions, runs.view(np.int64)], ["position", "seed"])
-    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), seeds)
-
-
-def _matched_spans(matches: pa.StructArray, search: PassageSearch) -> tuple[np.ndarray, np.ndarray]:
-    positions = matches.field("position").to_numpy()
-    return arrays.merge_spans(positions, positions + search.seed_words)
-
-
-def _text_chains(short: pa.StructArray, long: pa.StructArray, search: PassageSearch) -> list[tuple]:
-    """All chains of a text. Only their alignment can tell which of them are passages."""
-    chains = []
-    for source, fragments in _fragments_by_source((short, search.seed_words), (long, search.min_words)).items():
-        chains += [(*source, chain) for chain in chain_fragments(fragments)]
-    return chains
-
-
-def _word_hashes(texts: pa.Array) -> list[bytes]:
-    """Each text as 32-bit hashes of its words."""
-    words, hashes = arrays.hash_words(texts)
-    return [own.tobytes() for own in np.split(hashes.astype("<u4"), words.bounds[1:-1])]
-
-
-def _align_and_cut(texts: pa.Array, chains: pa.Array, sources: pa.Array, search: PassageSearch) -> list[tuple]:
+def _align(trials: DataFrame, stretches: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
+    """The ranges that align in the ``trials``, each with the closest of its sources, and of those the first."""
+    own = trials.join(stretches.drop("runs").hint("merge"), _STRETCH_KEY)
+    # A merge join brings the trials of a source together, so that its seeds are indexed once for many of them.
+    both = own.join(words.toDF(*_SOURCE_KEY, "source").hint("merge"), _SOURCE_KEY)
+    aligned = _explode(both, ["words", "source"], partial(align_stretches, search=search), _ALIGNMENT)
+    moved = aligned.withColumns({name: F.col(name) + F.col("origin") for name in ("start", "end")})
+    best = F.min(F.struct("edits", "source_id", "source_start", "source_end")).alias("best")
+    return moved.groupBy(*_STRETCH_KEY, "start", "end").agg(best).select(*_STRETCH_KEY, "start", "end", "best.*")
+
+
+def _explode(rows: DataFrame, names: list[str], function: Callable, schema: str, weight: int = 1) -> DataFrame:
+    """Replace the columns ``names`` of each row by any number of rows with the columns of ``schema``.
+
+    ``function`` gets slices of them, the shorter the greater the ``weight`` of an item of the first. It returns, for
+    each new row, the place of its old one in the slice, followed by the new columns.
+    """
+    spark_schema = DataType.fromDDL(f"{rows.drop(*names).schema.toDDL()}, {schema}")
+    arrow_schema = to_arrow_schema(spark_schema)
+
+    def apply(batches: Batches) -> Batches:
+        for batch in batches:
+            for part in arrays.slices(weight * arrays.lengths(batch[names[0]]).astype(np.int64)):
+                owners, *columns = function(*(batch[name][part] for name in names))
+                repeated = batch[part].drop_columns(names).take(pa.array(owners, pa.int64()))
+                yield pa.record_batch([*repeated.columns, *columns], schema=arrow_schema)
+
+    return rows.mapInArrow(apply, spark_schema)
+
+
+def _cut_spans(alignments: pa.Array, search: PassageSearch) -> list[list[tuple]]:
+    spans = []
+    for own in alignments.to_pylist():
+        passages = _passages([tuple(aligned.values()) for aligned in own or []], search)
+        spans.append(list(zip(*_merged(passages))) if passages else [])
+    return spans
+
+
+def _merged(passages: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    return arrays.merge_spans(*np.array([passage[:2] for passage in passages]).T)
+
+
+def _cut(texts: pa.Array, alignments: pa.Array, search: PassageSearch) -> list[tuple]:
     data, text_starts, text_ends = packed = arrays.pack_texts(texts)
     words = arrays.find_words(packed)
-    hashes = arrays.span_hashes(data, words.starts, words.ends).astype(np.uint32)
     results = [([], 0, None)] * len(texts)
     for row in np.flatnonzero(words.counts):
         own = slice(*words.bounds[row : row + 2])
-        alignments = _alignments(hashes[own].tolist(), chains[row].as_py(), sources[row].as_py(), search)
-        passages = _passages(alignments, search)
+        passages = _passages([tuple(aligned.values()) for aligned in alignments[row].as_py()], search)
         if passages:
-            starts, ends = arrays.merge_spans(*np.array([passage[:2] for passage in passages]).T)
+            starts, ends = _merged(passages)
             offsets = np.append(words.starts[own], text_ends[row]) - text_starts[row]
             content = data[text_starts[row] : text_ends[row]].tobytes()
             kept = arrays.without_spans(content, offsets[starts], offsets[ends])
@@ -212,45 +200,14 @@ def _align_and_cut(texts: pa.Array, chains: pa.Array, sources: pa.Array, search:
     return results
 
 
-def _alignments(
-    words: list[int], chains: list[dict], sources: list[dict], search: PassageSearch
-) -> list[tuple[Alignment, int]]:
-    """The close alignments of a text's ``chains``, with their sources. A chain inside earlier passages is skipped."""
-    fetched = {(source["source_id"], source["source_hash"]): source["words"] for source in sources}
-    is_covered, found = np.zeros(len(words), bool), []
-    for chain in sorted(chains, key=lambda chain: -sum(length for *_, length in chain["fragments"])):
-        fragments = [Fragment(*fragment) for fragment in chain["fragments"]]
-        if is_covered[fragments[0].start : fragments[-1].end].all():
-            continue
-        source = fetched[chain["source_id"], chain["source_hash"]]
-        for aligned in _close_alignments(fragments, words, np.frombuffer(source, "<u4").tolist(), search):
-            is_covered[aligned.start : aligned.end] |= aligned.end - aligned.start >= search.min_words
-            found.append((aligned, chain["source_id"]))
-    return found
-
-
-def _close_alignments(
-    chain: list[Fragment], words: list[int], source: list[int], search: PassageSearch
-) -> set[Alignment]:
-    """The alignments of ``chain`` with few enough edits. If it has too many, its fragments are aligned one by one."""
-
-    def is_close(aligned: Alignment) -> bool:
-        return aligned.edits <= search.max_edit_share * (aligned.end - aligned.start)
-
-    found = align_chain(chain, words, source, search.max_gap_edits)
-    if not all(map(is_close, found)):
-        found += align_chain(chain, words, source, max_gap_edits=0)
-    return {aligned for aligned in found if is_close(aligned) and aligned.end - aligned.start >= search.min_part_words}
-
-
-def _passages(alignments: list[tuple[Alignment, int]], search: PassageSearch) -> list[tuple]:
+def _passages(alignments: list[tuple], search: PassageSearch) -> list[tuple]:
     """The alignments that, with those that they overlap, cover ``min_words``."""
     passages, group, end = [], [], 0
-    for aligned, source_id in sorted(alignments):
-        if aligned.start >= end:
-            group, start = [], aligned.start
-        group.append((*aligned, source_id))
-        end = max(end, aligned.end)
+    for aligned in outermost(alignments):
+        if aligned[0] >= end:
+            group, start = [], aligned[0]
+        group.append(aligned)
+        end = aligned[1]
         if end - start >= search.min_words:
             passages += group
             group = []

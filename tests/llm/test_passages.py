@@ -123,3 +123,16 @@ def test_loose_copies_and_common_phrases_are_no_passages(spark):
     phrases = [" ".join(words[start : start + 6]) for start in range(0, 75, 2)]
     texts = [source, edited(source, [place for place in range(200) if place % 7 > 4]), *phrases, " ".join(words)]
     assert cut_texts(spark, texts) == texts
+
+
+def test_an_edited_passage_is_found_behind_any_number_of_excerpts(spark):
+    # The passages, excerpts and edits are made up for the test. Every run of the copy first occurs in an excerpt.
+    texts, copies = [], {}
+    for n, decoys in enumerate([0, 1, 5, 40]):
+        passage = prose(52, f"hidden {n}")
+        words = passage.split()
+        texts += [" ".join(words[:26]), " ".join(words[27:])]
+        texts += [" ".join([*words[:26], prose(30, (n, decoy)), *words[27:]]) for decoy in range(decoys)]
+        texts += [passage, f"<a{n}> {edited(passage, [26])} <b{n}>"]
+        copies[len(texts) - 1] = f"<a{n}> <b{n}>"
+    assert cut_texts(spark, texts) == [copies.get(number, text) for number, text in enumerate(texts)]
