@@ -7,14 +7,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlake.llm import bpe
+from commentlake.llm.frames import store
 from commentlake.llm.mixing import Recipe, account_for_mix
 from commentlake.llm.near_duplicates import group_near_duplicates
+from commentlake.llm.packing import Packing, pack_documents, sequence_pieces
 from commentlake.llm.passages import remove_repeated_passages
 from commentlake.llm.repetition import BASE_MEASURES, check_repetition
 from commentlake.llm.suffix_dedup import remove_repeated_strings
 from commentlake.llm.tables import read_corpus_table
+from commentlake.llm.tokenizer_files import load_tokenizer_file
 from commentlake.llm.toxicity import fit_toxicity, score_toxicity
+from commentlake.llm.vector_codes import compress_vectors, train_codebooks
 from commentlake.llm.warc import read_archives, write_archives
+from commentlake.operators.joins import lookup_join
 from commentlake.sources.storage import scratch_folder
 
 # The sources weigh 5, 2 and 1 in turn. The mix is as large as the corpus and repeats nothing more than three times.
@@ -95,3 +100,24 @@ def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def embedding_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every usable embedding's four-byte code, the error that it leaves, and the sum of the errors under its label."""
+    embeddings = read_corpus_table(spark, sf_dir, "embeddings")
+    codebooks = train_codebooks(embeddings)
+    # In a struct, a null label joins like any other.
+    columns = "vec_id", "lower(hex(code)) AS code", "error", "struct(label) AS label"
+    codes = store(compress_vectors(embeddings, codebooks).selectExpr(*columns))
+    labels = store(codes.groupBy("label").agg(F.sum("error").alias("label_error")))
+    digest = F.lit(codebooks.digest()).alias("codebooks_sha256")
+    summed = lookup_join(codes, labels, ["label"], "inner", spread_by="vec_id")
+    return summed.select("vec_id", "code", "error", "label_error", digest)
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where the tokens of every document, followed by the id 1, lie in training sequences of 2,048 tokens."""
+    documents = read_corpus_table(spark, sf_dir, "documents")
+    pieces = sequence_pieces(pack_documents(documents, load_tokenizer_file(), Packing(end_id=1)))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
