@@ -1,6 +1,7 @@
 """Cleaning of comment text."""
 
 from commentlake.functions.literals import is_in, lookup, quote
+from commentlake.functions.nouns import base_form
 from commentlake.lexicon import Lexicon
 
 SHORTEST_WORD = 3
@@ -67,21 +68,25 @@ def token_verdict(token: str, lexicon: Lexicon) -> str:
 
 
 def lemma(token: str, lexicon: Lexicon) -> str:
-    """The base form of a listed noun; any other token as it is."""
-    return f"coalesce({lookup(token, lexicon.lemmas, 'string')}, {token})"
+    """The base form of a noun that the lexicon lists or derives; any other token as it is."""
+    return f"coalesce({lookup(token, lexicon.lemmas, 'string')}, {_unlisted(token, lexicon)})"
 
 
 def clean(text: str, lexicon: Lexicon) -> str:
     """The base forms of the kept tokens of ``text``, joined by spaces; empty for null.
 
-    Splitting, stop words and base forms depend on the word alone, so they are settled beforehand in one table and
-    each word costs a single lookup.
+    Splitting, stop words and listed base forms depend on the word alone, so they are settled beforehand in one table
+    and each word costs a single lookup.
     """
-    replacement = lookup("word", _replacements(lexicon), "string")
-    words = f"transform({_letter_runs(text, lexicon, SHORTEST_WORD)}, word -> coalesce({replacement}, word))"
+    replacement = f"coalesce({lookup('word', _replacements(lexicon), 'string')}, {_unlisted('word', lexicon)})"
+    words = f"transform({_letter_runs(text, lexicon, SHORTEST_WORD)}, word -> {replacement})"
     return f"concat_ws(' ', array_remove({words}, ''))"
 
 
+def _unlisted(word: str, lexicon: Lexicon) -> str:
+    return base_form(word) if lexicon.derives_lemmas else word
+
+
 def _letter_runs(text: str, lexicon: Lexicon, shortest: int) -> str:
     # Runs are cut first: lower-casing would turn a few other characters, such as the kelvin sign, into ASCII.
     runs = f"regexp_extract_all({strip_links_and_emoji(text, lexicon)}, '[A-Za-z]{{{shortest},}}+', 0)"

@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
+from commentlake.functions.nouns import base_form
+from commentlake.sources.storage import exists
 from commentlake.sources.tables import table_path
 
 # The lexicon travels inside query plans. Its size depends on the language, not on the number of comments.
@@ -38,26 +40,33 @@ _EMOJI_BLOCKS = (
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Stop words for cleaning and for model terms, base forms of nouns, and inclusive emoji code point ranges."""
+    """Stop words for cleaning and for model terms, base forms of nouns, and inclusive emoji code point ranges.
+
+    With ``derives_lemmas``, the nouns that are not listed get their base forms by the rules of English spelling.
+    """
 
     cleaning_stop_words: frozenset[str] = frozenset()
     feature_stop_words: frozenset[str] = frozenset()
     lemmas: Mapping[str, str] = field(default_factory=dict)
     emoji_ranges: tuple[tuple[int, int], ...] = ()
+    derives_lemmas: bool = False
 
     def cleaning_digest(self) -> str:
         """A digest that two lexicons share if they have the same entries for cleaning."""
         entries = [sorted(self.cleaning_stop_words), sorted(self.lemmas.items()), sorted(self.emoji_ranges)]
+        entries += [base_form("word")] * self.derives_lemmas
         return hashlib.sha256(json.dumps(entries).encode()).hexdigest()
 
 
-# For getting started without lexicon tables. It knows no base forms, so nouns stay as they are written.
-BASIC_ENGLISH = Lexicon(cleaning_stop_words=frozenset(_ENGLISH_STOP_WORDS.split()), emoji_ranges=_EMOJI_BLOCKS)
+# For getting started without lexicon tables.
+BASIC_ENGLISH = Lexicon(frozenset(_ENGLISH_STOP_WORDS.split()), emoji_ranges=_EMOJI_BLOCKS, derives_lemmas=True)
 
 
 def load_lexicon(spark: SparkSession, folder: str) -> Lexicon:
-    """Read the ``stop_words``, ``noun_lemmas`` and ``emoji_ranges`` tables of ``folder``."""
-    scan = spark.read.schema(_ENTRY_SCHEMA).parquet(*(table_path(folder, name) for name in _TABLES))
+    """Read the tables ``stop_words``, ``emoji_ranges`` and ``noun_lemmas``; without the last, lemmas are derived."""
+    has_lemmas = exists(spark, table_path(folder, "noun_lemmas"))
+    paths = [table_path(folder, name) for name in _TABLES if has_lemmas or name != "noun_lemmas"]
+    scan = spark.read.schema(_ENTRY_SCHEMA).parquet(*paths)
     entries = scan.coalesce(1).take(MAX_ENTRIES + 1)
     if len(entries) > MAX_ENTRIES:
         raise ValueError(f"The lexicon in {folder} has more than {MAX_ENTRIES:,} entries")
@@ -66,4 +75,5 @@ def load_lexicon(spark: SparkSession, folder: str) -> Lexicon:
         feature_stop_words=frozenset(row.word for row in entries if row.list_name == "features"),
         lemmas={row.word: row.lemma for row in entries if row.lemma is not None},
         emoji_ranges=tuple(sorted((row.first_code, row.last_code) for row in entries if row.first_code is not None)),
+        derives_lemmas=not has_lemmas,
     )

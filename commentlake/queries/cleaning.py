@@ -8,7 +8,7 @@ from commentlake.functions.times import parse_time, utc_date
 from commentlake.lexicon import load_lexicon
 from commentlake.operators import dedup, preprocess
 from commentlake.operators.ranking import top_per_group
-from commentlake.plans import preprocessing
+from commentlake.plans import lemmas, preprocessing
 from commentlake.queries.inputs import labelled, processed_snapshots, raw
 from commentlake.sources.storage import scratch_folder
 from commentlake.sources.tables import read_table, spread, table_path
@@ -53,6 +53,12 @@ def comment_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     return preprocess.explain_tokens(spread(raw(spark, sf_dir)), load_lexicon(spark, sf_dir))
 
 
+def derive_noun_lemmas(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every word that cleaning keeps, with its base form by the spelling rules beside the one that the table lists."""
+    comments, root = spread(raw(spark, sf_dir).select("text")), scratch_folder(spark, "lemmas")
+    return lemmas.derive_lemmas(comments, load_lexicon(spark, sf_dir), root)["words"]
+
+
 def preprocess_comments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The processed table of all snapshots together, saved in a new run folder."""
     source, root = table_path(sf_dir, "raw_comments"), scratch_folder(spark, "processed")
