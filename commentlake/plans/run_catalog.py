@@ -3,10 +3,11 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlake.functions.literals import string_array
+from commentlake.functions.sentiment import SENTIMENTS
 from commentlake.functions.times import is_recent, utc_date
 from commentlake.operators.insights import sentiment_counts
 from commentlake.operators.preprocess import label
@@ -18,13 +19,18 @@ from commentlake.sources.tables import empty_table
 log = logging.getLogger(__name__)
 
 _COUNTS = ("comments", "good_comments", "bad_comments", "neutral_comments")
+_TABLES = "cleaned_comments_*"
+_REPORT_SCHEMA = (
+    "`table` string, processed_at string, rows_kept bigint, "
+    "sentiments struct<bad: bigint, good: bigint, neutral: bigint>"
+)
 
 
 @storage.temporary_tables()
 def write_run_catalog(spark: SparkSession, processed: str, root: str, as_of: datetime) -> Report:
     """Write the ``catalog`` of the finished runs below ``processed``, newest first, ``runs_by_date`` and ``totals``.
 
-    A run whose report cannot be read, or whose table does not give the rows that it reports, is listed in
+    A run whose report cannot be read, or whose files do not hold the rows that it reports, is listed in
     ``unreadable_runs`` instead. An empty store gives an empty catalog. Both are logged as warnings.
     """
     names = storage.finished_runs(spark, processed)
@@ -51,23 +57,40 @@ def write_run_catalog(spark: SparkSession, processed: str, root: str, as_of: dat
 
 
 def _measured_runs(spark: SparkSession, processed: str, names: list[str]) -> DataFrame:
-    """Each run with its report and its counts, from one scan of all reports and one of all cleaned texts."""
+    """Each run with the counts of its report, which are checked against the row counts in its Parquet footers."""
     runs = f"{storage.literal(processed)}/[0-9]*"
-    reports = _scan(spark, f"{runs}/report.json", "json", "`table` string, processed_at string, rows_kept bigint")
-    reports = reports.selectExpr(
-        "parents[0] AS run_name", "`table`", "try_cast(processed_at AS timestamp) AS processed_at", "rows_kept"
-    )
-    rows = label(_scan(spark, f"{runs}/cleaned_comments_*", "parquet", "cleaned_text string"))
-    counts = rows.groupBy(F.expr("parents[1] AS run_name"), F.expr("parents[0] AS `table`")).agg(
-        F.expr("count(*) AS comments"), *sentiment_counts("_comments")
+    reports = _scan(spark, f"{runs}/report.json", "json", _REPORT_SCHEMA).selectExpr(
+        "parents[0] AS run_name",
+        "`table`",
+        "try_cast(processed_at AS timestamp) AS processed_at",
+        "rows_kept",
+        *(f"sentiments.{label} AS {label}_comments" for label in SENTIMENTS),
     )
+    reports = _with_missing_counts(storage.materialize(reports), processed)
+    footers = _by_table(_scan(spark, f"{runs}/{_TABLES}", "parquet", "row_id bigint"), F.expr("count(*) AS comments"))
     listed = spark.sql(f"SELECT explode({string_array(names)}) AS run_name")
-    measured = listed.join(reports, "run_name", "left").join(counts, ["run_name", "table"], "left").fillna(0, _COUNTS)
+    measured = listed.join(reports, "run_name", "left").join(footers, ["run_name", "table"], "left").fillna(0, _COUNTS)
     # The reports of older runs have no time, but a run's name tells it to the second.
     processed_at = "coalesce(processed_at, try_to_timestamp(left(run_name, 15) || 'Z', 'yyyyMMdd_HHmmssX'))"
     return measured.withColumns({"processed_at": F.expr(processed_at), "is_readable": F.expr("comments <=> rows_kept")})
 
 
+def _with_missing_counts(reports: DataFrame, processed: str) -> DataFrame:
+    """Label the texts of just those runs whose reports were written before they had sentiment counts."""
+    is_old = F.expr("good_comments IS NULL AND rows_kept IS NOT NULL AND run_name RLIKE '^[0-9_]+$'")
+    if not (names := [row.run_name for row in reports.where(is_old).select("run_name").collect()]):
+        return reports
+    tables = f"{storage.literal(processed)}/{{{','.join(names)}}}/{_TABLES}"
+    texts = _scan(reports.sparkSession, tables, "parquet", "cleaned_text string")
+    counts = _by_table(label(texts), *sentiment_counts("_comments"))
+    counted = reports.where(is_old).drop(*_COUNTS).join(counts, ["run_name", "table"], "left")
+    return reports.where(~is_old).unionByName(counted)
+
+
+def _by_table(rows: DataFrame, *figures: Column) -> DataFrame:
+    return rows.groupBy(F.expr("parents[1] AS run_name"), F.expr("parents[0] AS `table`")).agg(*figures)
+
+
 def _scan(spark: SparkSession, pattern: str, form: str, schema: str) -> DataFrame:
     """The readable rows of the files that match ``pattern``, with the names of their ``parents``, innermost first."""
     if not storage.matches_any(spark, pattern):

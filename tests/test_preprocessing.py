@@ -1,8 +1,11 @@
 """Deduplication and the preprocessing jobs. All comments are made up for these tests."""
 
+import json
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from commentlake.operators import dedup
@@ -128,6 +131,27 @@ def test_the_catalog_lists_finished_runs_and_reports_unreadable_ones(spark, raw,
     assert values(report["unreadable_runs"]) == [("20260302_010000",)]
 
 
+def test_the_catalog_reads_texts_only_of_runs_whose_reports_lack_counts(spark, raw, tmp_path, folder, lexicon):
+    def counts():
+        catalog = write_run_catalog(spark, folder, str(tmp_path / "catalog"), at("2026-03-03"))["catalog"]
+        return values(catalog, "comments", "good_comments", "bad_comments")
+
+    raw.write.parquet(source := str(tmp_path / "raw"))
+    stored = Path(preprocessing.preprocess_table(spark, source, folder, lexicon).location)
+    ((comments, good, bad),) = before = counts()
+    assert good > 0 and bad < comments
+    # The texts are swapped behind the report's back, which only reading them can show.
+    for checksum in stored.parent.rglob(".*.crc"):
+        checksum.unlink()
+    for part in stored.glob("*.parquet"):
+        texts = pa.array(["awful"] * pq.read_metadata(part).num_rows, pa.string())
+        pq.write_table(pa.table({"cleaned_text": texts}), part)
+    assert counts() == before
+    report = stored.with_name("report.json")
+    report.write_text(json.dumps(json.loads(report.read_text()) | {"sentiments": None}))
+    assert counts() == [(comments, 0, comments)]
+
+
 def test_one_snapshot_of_the_backlog_gets_its_dashboard(raw, folder, lexicon):
     backlog = preprocess(raw, lexicon, within=["file_id"])
     report = reports.write_snapshot_dashboards(backlog, folder, file_id=2, choice=CommentFilter(["good"]))
