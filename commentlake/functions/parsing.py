@@ -35,8 +35,17 @@ def csv_header(file_text: str) -> str:
 
 def csv_records(file_text: str) -> str:
     """The records below the header of a CSV file, without blank lines. Quoted line breaks stay inside their record."""
-    lines = rf"regexp_extract_all({file_text}, r'({_CSV_FIELD}(?:,{_CSV_FIELD})*+)(?:\r?\n|\z)', 1)"
-    return f"filter({lines}, (line, i) -> i > 0 AND line != '')"
+    return f"filter({_all_csv_lines(file_text)}, (line, i) -> i > 0 AND line != '')"
+
+
+def csv_lines(text: str) -> str:
+    """The records of a part of a CSV file that has no header, as in :func:`csv_records`."""
+    return f"array_remove({_all_csv_lines(text)}, '')"
+
+
+def csv_ends_in_quotes(record: str) -> str:
+    """Whether the last field of a record opens a quote and does not close it."""
+    return rf"""({record} RLIKE r'\A(?:{_CSV_FIELD},)*+"{_QUOTED}\z')"""
 
 
 def csv_fields(record: str) -> str:
@@ -53,3 +62,7 @@ def csv_value(field: str) -> str:
     """The text that a field stands for; null if it is empty."""
     unquoted = rf"""replace(regexp_replace({field}, r'\A"({_QUOTED})"', '$1'), '""', '"')"""
     return f"""if({field} IN ('', '""'), NULL, if(startswith({field}, '"'), {unquoted}, {field}))"""
+
+
+def _all_csv_lines(text: str) -> str:
+    return rf"regexp_extract_all({text}, r'({_CSV_FIELD}(?:,{_CSV_FIELD})*+)(?:\r?\n|\z)', 1)"

@@ -62,11 +62,6 @@ def backfill_view_counts(raw: DataFrame, statistics_pages: DataFrame) -> DataFra
     )
 
 
-def distinct_pages(thread_pages: DataFrame) -> DataFrame:
-    """Each page once. Deliveries of the same ``page_id`` are copies, so any of them will do."""
-    return thread_pages.dropDuplicates(["page_id"])
-
-
 def parse_pages(thread_pages: DataFrame, open_items: bool = True) -> DataFrame:
     """Replace ``body`` by the page's ``items``, their count ``comments``, ``next_token``, ``error`` and ``problem``.
 
@@ -113,8 +108,8 @@ def failure_report(thread_pages: DataFrame) -> DataFrame:
     return failed.selectExpr("page_id", "request.*", "problem", "code", "reason", superseded)
 
 
-def flatten_pages(pages: DataFrame) -> DataFrame:
-    """One row per comment of each good page, and one row with a ``problem`` for each failed page."""
+def flatten_pages(pages: DataFrame, *carried: str) -> DataFrame:
+    """One row per comment of each good page, and one with a ``problem`` for each failed page, with ``carried`` too."""
     items = parse_pages(pages).selectExpr("* EXCEPT (items)", "posexplode_outer(items) AS (position, item)")
     return items.where("position IS NOT NULL OR problem IS NOT NULL").selectExpr(
         "page_id",
@@ -124,4 +119,5 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
         *ITEM_COLUMNS,
         "received_at AS fetched_at",
         "problem",
+        *carried,
     )

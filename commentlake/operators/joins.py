@@ -6,20 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 << 20
 ROWS_PER_SHARD = 200_000
 MAX_HOT_KEYS = 100_000
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str) -> DataFrame:
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str | None) -> DataFrame:
     """Join ``facts`` to a narrow ``lookup`` table with few rows per key.
 
-    A lookup that is counted as small is broadcast. Otherwise the facts of each hot key are dealt over as many shards
+    A lookup that is measured as small is broadcast. Otherwise the facts of each hot key are dealt over as many shards
     as their number calls for, by the hash of ``spread_by``, and only those keys' lookup rows are repeated per shard.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    Without ``spread_by`` no key may be hot. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = list(keys)
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    if _is_small(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
+    if spread_by is None:
+        return facts.join(lookup.hint("merge"), keys, how)
 
     shards = facts.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {ROWS_PER_SHARD}) AS _shards"))
     # A key beyond the limit holds under a hundred-thousandth of the facts; it is joined in a single shard.
@@ -33,10 +36,13 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return dealt.join(repeated.hint("merge"), [*keys, "_shard"], how).drop("_shard")
 
 
-def unseen(rows: DataFrame, ledger: DataFrame, key: str) -> DataFrame:
-    """The ``rows``, unique in ``key``, whose key is not in ``ledger``.
+def _is_small(lookup: DataFrame) -> bool:
+    """Whether ``lookup`` keeps to both the rows and the bytes that may be broadcast."""
+    sizes = [_size(f"`{name}`", kind) for name, kind in lookup.dtypes]
+    rows, size = lookup.selectExpr("count(*)", f"coalesce(sum({' + '.join(sizes)}), 0)").first()
+    return rows <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES
 
-    The ledger is probed with the rows' keys first, so for a small delivery its key column is scanned but not shuffled.
-    """
-    known = lookup_join(ledger.select(key), rows.select(key), [key], "left_semi", spread_by=key)
-    return rows.join(known, key, "left_anti")
+
+def _size(column: str, kind: str) -> str:
+    is_fixed = not kind.startswith(("string", "binary", "array", "map", "struct"))
+    return "8" if is_fixed else f"8 + coalesce(octet_length(string({column})), 0)"

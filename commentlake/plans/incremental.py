@@ -1,6 +1,7 @@
 """Stored tables that are kept current as deliveries of raw comments arrive, late, out of order or twice.
 
-A delivery writes only its own rows, and becomes visible whole or not at all.
+A delivery writes only its own rows, reads only the stored files that may hold its keys, and becomes visible whole or
+not at all. Smaller files, by ``rows_per_file``, let a delivery skip more of the history.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,32 +10,55 @@ from pyspark.sql import functions as F
 from commentlake.functions.times import parse_time
 from commentlake.lexicon import Lexicon
 from commentlake.operators import dedup
-from commentlake.operators.joins import lookup_join, unseen
 from commentlake.operators.preprocess import clean_comments
 from commentlake.operators.ranking import first_per_group
 from commentlake.plans.preprocessing import PROCESSED_SCHEMA
+from commentlake.session import run_together
 from commentlake.sources.batches import AppendedTable, BatchStore, MergedTable
+from commentlake.sources.keyed import ROWS_PER_FILE, KeyedTable
 from commentlake.sources.storage import materialize, temporary_tables
 
 
 class CurrentComments:
     """One row per comment, with its latest counts, its first and last fetch, and its number of sightings."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._store = BatchStore(spark, root)
-        self._table = MergedTable(self._store, dedup.HISTORY_SCHEMA, dedup.merge_histories)
-        self._row_ids = AppendedTable(self._store, "row_ids", "row_id bigint")
+    def __init__(self, spark: SparkSession, root: str, rows_per_file: int = ROWS_PER_FILE):
+        self._store = store = BatchStore(spark, root)
+        self._table = KeyedTable(
+            store, "histories", dedup.HISTORY_SCHEMA, dedup.COMMENT_KEY, dedup.merge_histories, rows_per_file
+        )
+        self._row_ids = KeyedTable(store, "row_ids", "row_id bigint", ["row_id"], rows_per_file=rows_per_file)
 
     @temporary_tables()
     def merge(self, delivery: DataFrame) -> None:
         """Insert new comments and update known ones. Rows are known by ``row_id``, so none counts twice."""
         if self._store.batches():
-            delivery = materialize(unseen(delivery, self._row_ids.read(), "row_id"))
-        if delivery.isEmpty():
+            delivery = materialize(self._row_ids.unseen(delivery))
+        if not (size := delivery.count()):
             return
+        additions = (self._table, _histories(delivery)), (self._row_ids, delivery.select("row_id"))
         with self._store.new_batch("delivery") as batch:
-            self._table.upsert(batch, dedup.histories(delivery), row_ids=delivery.select("row_id"))
-            self._row_ids.compact(batch)
+            run_together(batch.spark, lambda addition: addition[0].add(batch, addition[1], size), additions)
+
+    def preview(self, delivery: DataFrame) -> DataFrame:
+        """What :meth:`merge` would do to each comment that has new rows in ``delivery``. Nothing is stored.
+
+        Gives the comment's latest delivered version, its stored ``likes_before``, its ``sightings`` after the merge,
+        and the ``change``: ``new``, ``outdated`` if the stored version is the later one, else ``updated`` or
+        ``unchanged`` by its counts.
+        """
+        incoming = materialize(_histories(self._row_ids.unseen(delivery)))
+        # In a struct, nulls join like any other value.
+        comment = f"struct({', '.join(dedup.COMMENT_KEY)}) AS comment"
+        stored = dedup.merge_histories(self._table.lookup(incoming)).selectExpr(comment, "struct(*) AS old")
+        change = """
+            CASE WHEN old IS NULL THEN 'new'
+                 WHEN struct(last_fetched_at, row_id) < struct(old.last_fetched_at, old.row_id) THEN 'outdated'
+                 WHEN like_count <=> old.like_count AND view_count <=> old.view_count THEN 'unchanged'
+                 ELSE 'updated' END AS change"""
+        sightings = "sightings + coalesce(old.sightings, 0) AS sightings"
+        both = incoming.selectExpr("*", comment).join(stored, "comment", "left")
+        return both.selectExpr("row_id", "video_id", change, "like_count", "old.like_count AS likes_before", sightings)
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""
@@ -44,9 +68,10 @@ class CurrentComments:
 class ProcessedComments:
     """One cleaned row per distinct text. A stored row never changes."""
 
-    def __init__(self, spark: SparkSession, root: str, lexicon: Lexicon):
+    def __init__(self, spark: SparkSession, root: str, lexicon: Lexicon, rows_per_file: int = ROWS_PER_FILE):
         self._store = BatchStore(spark, root)
         self._table = AppendedTable(self._store, "comments", f"{PROCESSED_SCHEMA}, delivery int, digest binary")
+        self._digests = KeyedTable(self._store, "digests", "digest binary", ["digest"], rows_per_file=rows_per_file)
         self._lexicon = lexicon
 
     @temporary_tables()
@@ -57,11 +82,13 @@ class ProcessedComments:
         """
         new_rows = dedup.first_of_each_text(delivery).selectExpr("*", f"{dedup.TEXT_DIGEST} AS digest")
         if self._store.batches():
-            new_rows = unseen(materialize(new_rows), self._table.read(), "digest")
+            new_rows = self._digests.unseen(materialize(new_rows))
         comments = clean_comments(new_rows, self._lexicon).selectExpr("*", f"{number:d} AS delivery")
         with self._store.new_batch(f"delivery-{number}") as batch:
             batch.write({"comments": comments})
             self._table.compact(batch)
+            digests = batch.read("comments", "digest binary")
+            self._digests.add(batch, digests, digests.count())
 
     def read(self) -> DataFrame:
         """The table as of the last finished delivery."""
@@ -83,11 +110,11 @@ class VideoEngagement:
         "likes_change bigint, refresh int"
     )
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._store = BatchStore(spark, root)
-        self._versions = MergedTable(self._store, self._VERSIONS, _latest_versions, prefix="versions_")
-        self._tallies = MergedTable(self._store, self._TALLIES, _summed_tallies, prefix="tallies_")
-        self._figures = MergedTable(self._store, self._FIGURES, _latest_figures, prefix="figures_")
+    def __init__(self, spark: SparkSession, root: str, rows_per_file: int = ROWS_PER_FILE):
+        self._store = store = BatchStore(spark, root)
+        self._versions = KeyedTable(store, "versions", self._VERSIONS, ["digest"], _latest_versions, rows_per_file)
+        self._tallies = KeyedTable(store, "tallies", self._TALLIES, ["video_id"], _summed_tallies, rows_per_file)
+        self._figures = MergedTable(store, self._FIGURES, _latest_figures, prefix="figures_")
 
     @temporary_tables()
     def refresh(self, delivery: DataFrame, name: str) -> None:
@@ -105,8 +132,10 @@ class VideoEngagement:
         incoming = materialize(_latest_versions(versions))
         moves = materialize(self._moves(incoming))
         figures = self._figures_after(moves).withColumn("refresh", F.lit(len(self._store.batches()) + 1))
+        additions = (self._versions, incoming), (self._tallies, moves)
         with self._store.new_batch(name) as batch:
-            self._versions.upsert(batch, incoming, **self._tallies.upserted(moves), **self._figures.upserted(figures))
+            run_together(batch.spark, lambda added: added[0].add(batch, added[1], added[1].count()), additions)
+            self._figures.upsert(batch, figures)
 
     def read(self) -> DataFrame:
         """The figures as of the last finished refresh; ``likes_change`` tells what that did to each video's likes."""
@@ -115,14 +144,13 @@ class VideoEngagement:
 
     def _moves(self, incoming: DataFrame) -> DataFrame:
         """What the tallies gain and lose when the ``incoming`` versions meet the stored ones of the same comments."""
-        stored = lookup_join(self._versions.unmerged(), incoming.select("digest"), ["digest"], "left_semi", "row_id")
+        stored = self._versions.lookup(incoming)
         leaving = _latest_versions(stored).selectExpr("*", "-1L AS comments")
         entering = _latest_versions(stored.unionByName(incoming)).selectExpr("*", "1L AS comments")
         return _summed_tallies(leaving.unionByName(entering))
 
     def _figures_after(self, moves: DataFrame) -> DataFrame:
-        changed = moves.select("video_id").distinct()
-        before = lookup_join(self._tallies.unmerged(), changed, ["video_id"], "left_semi", spread_by="likes")
+        before = self._tallies.lookup(moves.select("video_id").distinct())
         tallies = (
             before.selectExpr("*", "0L AS gained")
             .unionByName(moves.selectExpr("*", "comments AS gained"))
@@ -138,6 +166,10 @@ class VideoEngagement:
         )
 
 
+def _histories(raw: DataFrame) -> DataFrame:
+    return dedup.merge_histories(dedup.histories(raw))
+
+
 def _latest_versions(versions: DataFrame) -> DataFrame:
     return first_per_group(versions, ["digest"], "fetched_at DESC, row_id DESC")
 

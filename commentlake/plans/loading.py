@@ -9,6 +9,7 @@ from commentlake.functions.literals import string_array
 from commentlake.functions.times import utc_date
 from commentlake.operators import inbox
 from commentlake.operators.ranking import number_rows
+from commentlake.plans.csv_files import read_csv_folder
 from commentlake.session import shuffle_partitions
 from commentlake.sources import folders, formats, storage
 from commentlake.sources.batches import Batch, BatchStore
@@ -70,16 +71,18 @@ def import_folder(spark: SparkSession, raw_folder: str, output: str) -> None:
     Records that cannot be read, or that name no video, go to ``rejected_records``.
     """
     with storage.publishing(spark, output) as staging:
-        numbered = number_rows(folders.list_files(spark, raw_folder), "modified_at, file_path", rank="file_id")
+        files = folders.list_files(spark, raw_folder)
+        numbered = number_rows(files, "modified_at, file_path", rank="file_id")
         numbered.select("file_id", "file_path", "modified_at").write.parquet(table_path(staging, "snapshot_files"))
         ids = read_table(spark, staging, "snapshot_files").selectExpr("file_id", "file_path AS file_name")
-        records = storage.materialize(inbox.csv_records(folders.read_files(spark, raw_folder).join(ids, "file_name")))
+        records = lookup_join(read_csv_folder(files, raw_folder), ids, ["file_name"], "inner", spread_by="record_no")
+        records = storage.materialize(records)
         screened = records.withColumn("problem", F.expr("coalesce(problem, if(video_id IS NULL, 'no video', NULL))"))
         tables = {
             "raw_comments.parquet": screened.where("problem IS NULL").selectExpr(
                 "shiftleft(file_id, 31) + record_no AS row_id", "file_id", *COMMENT_COLUMNS
             ),
-            "rejected_records.parquet": screened.where("problem IS NOT NULL").drop("inbox_id", "modified_at"),
+            "rejected_records.parquet": screened.where("problem IS NOT NULL"),
         }
         storage.write_tables(spark, staging, tables)
 

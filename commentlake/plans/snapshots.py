@@ -1,21 +1,36 @@
-"""Raw snapshots: one folder of CSV files and one of JSON files for each run or keyword."""
+"""Raw snapshots: for each run or keyword one folder below ``csv`` and one below ``json``, and a manifest of them."""
 
 import logging
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from commentlake.functions.literals import quote, string_array
 from commentlake.operators.joins import lookup_join
 from commentlake.operators.ranking import first_per_group
 from commentlake.session import run_together, shuffle_partitions
-from commentlake.sources import formats
-from commentlake.sources.storage import needs_ascii_names
-from commentlake.sources.tables import COMMENT_COLUMNS
+from commentlake.sources import formats, task_files
+from commentlake.sources.shipping import ship_package
+from commentlake.sources.storage import absolute, literal, matches_any, needs_ascii_names
+from commentlake.sources.tables import COMMENT_COLUMNS, COMMENT_SCHEMA, empty_table
 
 log = logging.getLogger(__name__)
 
+FORMATS = ("csv", "json")
+MANIFEST_SCHEMA = "run_id bigint, file_format string, file_name string, folder string, path string, comments bigint"
+
 # File systems take names of 255 bytes. Spark writes "snapshot=" first, and three bytes for each of these characters.
 _MAX_NAME_BYTES = 255 - len("snapshot=")
 _ESCAPED = r"""[\x00-\x1F"#%\x27*/:=?\\\x7F{\[\]^]"""
+_ESCAPE = f"""c -> if(c RLIKE r'{_ESCAPED}', printf('%%%02X', ascii(c)), c)"""
+_FOLDER = f"concat('snapshot=', array_join(transform(split(snapshot, ''), {_ESCAPE}), ''))"
+_FITTING_NAME = "if(startswith(snapshot, snapshot_name), snapshot_name, snapshot)"
+_FILE_STEM = f"array_join(transform(split({_FITTING_NAME}, ''), {_ESCAPE}), '')"
 
 
 def with_folder_names(runs: DataFrame, root: str, earlier: DataFrame | None = None) -> DataFrame:
@@ -52,3 +67,75 @@ def write_snapshots(comments: DataFrame, runs: DataFrame, folder: str) -> None:
         run_together(spark, lambda form: writers[form](snapshots, f"{folder}/{form}", ["snapshot"]), writers)
     finally:
         ranges.unpersist()
+
+
+def write_snapshot_files(comments: DataFrame, runs: DataFrame, folder: str) -> None:
+    """Like :func:`write_snapshots`, but each folder gets one file that has the snapshot's name; the JSON is an array.
+
+    All tasks format records, but one file can only be written by one of them, which streams it however large it is.
+    """
+    spark, root = comments.sparkSession, absolute(comments.sparkSession, folder)
+    if not task_files.can_reach(root):
+        raise ValueError(f"Tasks cannot name their own files on the file system of {root}")
+    ship_package(spark)
+    stems = runs.where("snapshot IS NOT NULL").selectExpr("run_id", f"concat({_FOLDER}, '/', {_FILE_STEM}) AS stem")
+    records = {"csv": formats.csv_record(comments, COMMENT_COLUMNS), "json": formats.json_record(COMMENT_COLUMNS)}
+    lines = comments.select("run_id", "row_no", *(records[form].cast("binary").alias(form) for form in FORMATS))
+    named = lookup_join(lines, stems, ["run_id"], "inner", spread_by="row_no")
+    ordered = named.repartition(shuffle_partitions(spark), "run_id").sortWithinPartitions("run_id", "row_no")
+    ordered.mapInArrow(partial(_write_runs, root), "run_id bigint").write.format("noop").mode("append").save()
+
+
+def manifest_of(runs: DataFrame, batch_name: str, single_files: bool) -> DataFrame:
+    """A row for each format of each snapshot of ``runs``, with the ``folder`` and ``path`` that it has in a batch.
+
+    The path is that of the single file, or else the folder again.
+    """
+    named = runs.where("snapshot IS NOT NULL").selectExpr("*", f"explode({string_array(FORMATS)}) AS file_format")
+    return named.selectExpr(
+        "run_id",
+        "file_format",
+        "concat(snapshot_name, '.', file_format) AS file_name",
+        f"concat_ws('/', {quote(batch_name)}, file_format, {_FOLDER}) AS folder",
+        f"concat(folder, '/', {_FILE_STEM}, '.', file_format) AS path" if single_files else "folder AS path",
+        "comments",
+    )
+
+
+def read_snapshots(manifest: DataFrame, root: str, file_format: str) -> DataFrame:
+    """The records in the files of one format that ``manifest`` names, with their run, name and ``file_path``.
+
+    The files are matched with the manifest in a join, so that its paths are never collected.
+    """
+    spark, pattern = manifest.sparkSession, f"{literal(root)}/batch=*/{file_format}"
+    if not matches_any(spark, pattern):
+        records = empty_table(spark, f"file_path string, {COMMENT_SCHEMA}")
+    elif file_format == "csv":
+        scan = formats.read_csv(spark, pattern, COMMENT_SCHEMA, recursiveFileLookup=True)
+        records = scan.select("_metadata.file_path", "*")
+    else:
+        # In an array too, each object has a line of its own, so a file of any size can be read in parts.
+        lines = spark.read.text(pattern, lineSep="\n", recursiveFileLookup=True).where("startswith(value, '{')")
+        record = F.from_json(F.expr("trim(TRAILING ',' FROM value)"), COMMENT_SCHEMA, {"mode": "FAILFAST"})
+        records = lines.select("_metadata.file_path", record.alias("record")).select("file_path", "record.*")
+    folder = "url_decode(replace(array_join(slice(split(file_path, '/'), -4, 3), '/'), '+', '%2B')) AS folder"
+    listed = manifest.where(F.col("file_format") == file_format).select("folder", "run_id", "file_format", "file_name")
+    current = lookup_join(records.selectExpr("*", folder), listed, ["folder"], "inner", spread_by="author, text")
+    return current.select("run_id", "file_format", "file_name", "file_path", *COMMENT_COLUMNS)
+
+
+def _write_runs(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pc.run_end_encode(batch["run_id"]).run_ends.to_pylist()
+            yield from (batch[start:end] for start, end in zip([0, *ends], ends))
+
+    for (run_id, stem), own in groupby(parts(), lambda part: (part["run_id"][0].as_py(), part["stem"][0].as_py())):
+        csv_file, json_file = (task_files.creating(f"{root}/{form}/{stem}.{form}") for form in FORMATS)
+        with csv_file as as_csv, json_file as as_json:
+            as_csv.write(",".join(COMMENT_COLUMNS).encode() + b"\n")
+            for number, part in enumerate(own):
+                as_csv.write(b"\n".join(part["csv"].to_pylist()) + b"\n")
+                as_json.write((b",\n" if number else b"[\n") + b",\n".join(part["json"].to_pylist()))
+            as_json.write(b"\n]\n")
+        yield pa.record_batch({"run_id": [run_id]})

@@ -9,7 +9,7 @@ from commentlake.operators import answers, ingest, paging, search
 from commentlake.plans import collection, end_to_end, ingestion
 from commentlake.queries.inputs import AS_OF, raw
 from commentlake.sources.storage import scratch_folder
-from commentlake.sources.tables import read_table, spread
+from commentlake.sources.tables import read_table, spread, with_origin
 
 
 def video_search(spark: SparkSession, sf_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -37,7 +37,7 @@ def video_view_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def flatten_thread_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per comment of the landed pages. Failed pages are set aside."""
-    return ingestion.load_pages(read_table(spark, sf_dir, "thread_pages"), scratch_folder(spark, "pages"))
+    return ingestion.load_pages(with_origin(read_table(spark, sf_dir, "thread_pages")), scratch_folder(spark, "pages"))
 
 
 def failed_thread_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

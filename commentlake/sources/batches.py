@@ -16,10 +16,12 @@ from commentlake.sources.tables import empty_table
 
 @dataclass(frozen=True)
 class Batch:
-    """A batch that is being written."""
+    """A batch that is being written to ``folder``. In its store it will have this ``number`` and ``name``."""
 
     spark: SparkSession
     folder: str
+    number: int = 1
+    name: str = ""
 
     def write(self, tables: Mapping[str, DataFrame]) -> None:
         """Add tables by name."""
@@ -53,9 +55,10 @@ class BatchStore:
     @contextmanager
     def new_batch(self, name: str = "load") -> Iterator[Batch]:
         """Yield the next batch, which readers see only once the block has ended without an error."""
-        folder = f"{self.root}/batch={len(self.batches()) + 1:08d}-{_checked(name)}"
-        with storage.publishing(self.spark, folder) as staging:
-            yield Batch(self.spark, staging)
+        number = len(self.batches()) + 1
+        full_name = f"batch={number:08d}-{_checked(name)}"
+        with storage.publishing(self.spark, f"{self.root}/{full_name}") as staging:
+            yield Batch(self.spark, staging, number, full_name)
 
     def read(self, table: str, schema: str, batches: Sequence[str] = ("batch=*",)) -> DataFrame:
         """The rows of ``table`` in all batches, or in the given ones."""
@@ -80,26 +83,19 @@ class MergedTable:
     max_changes: int = 15
     prefix: str = ""
 
-    def upsert(self, batch: Batch, rows: DataFrame, **alongside: DataFrame) -> None:
-        """Insert the new keys of ``rows`` and update the known ones. Other tables can be written ``alongside``."""
-        batch.write(self.upserted(rows) | alongside)
-
-    def upserted(self, rows: DataFrame) -> dict[str, DataFrame]:
-        """What the next batch must write in order to upsert ``rows``."""
+    def upsert(self, batch: Batch, rows: DataFrame) -> None:
+        """Insert the new keys of ``rows`` and update the known ones."""
         live = self._live_batches()
         if live and len(live) <= self.max_changes:
-            return {f"{self.prefix}changes": self.merge(rows)}
-        return {f"{self.prefix}whole": self.merge(self._rows(live).unionByName(rows))}
+            batch.write({f"{self.prefix}changes": self.merge(rows)})
+        else:
+            batch.write({f"{self.prefix}whole": self.merge(self._rows(live).unionByName(rows))})
 
     def read(self) -> DataFrame:
         """The current table, one row per key."""
         live = self._live_batches()
         return self.merge(self._rows(live)) if len(live) > 1 else self._rows(live)
 
-    def unmerged(self) -> DataFrame:
-        """The rows that :meth:`read` merges, for callers that narrow them down first."""
-        return self._rows(self._live_batches())
-
     def _rows(self, batches: Sequence[str]) -> DataFrame:
         return self.store.read(self.prefix + "{whole,changes}", self.schema, batches)
 
@@ -128,7 +124,7 @@ class AppendedTable:
     def compact(self, batch: Batch) -> None:
         """Do the compaction that is due, if any, once ``batch`` has written its own rows."""
         earlier = self.store.batches()
-        if (span := self._span(len(earlier) + 1)) > 1:
+        if (span := compaction_span(len(earlier) + 1, self.fan_in)) > 1:
             rows = self._rows(earlier, after=len(earlier) + 1 - span).unionByName(batch.read(self.name, self.schema))
             batch.write({f"packed_{self.name}": rows})
 
@@ -136,13 +132,10 @@ class AppendedTable:
         """The rows of all finished batches."""
         return self._rows(self.store.batches(), after=0)
 
-    def _span(self, number: int) -> int:
-        return self.fan_in * self._span(number // self.fan_in) if number % self.fan_in == 0 else 1
-
     def _rows(self, batches: Sequence[str], after: int) -> DataFrame:
         spark, root, folders, number = self.store.spark, self.store.root, [], len(batches)
         while number > after:
-            packed, span = f"{batches[number - 1]}/table=packed_{self.name}", self._span(number)
+            packed, span = f"{batches[number - 1]}/table=packed_{self.name}", compaction_span(number, self.fan_in)
             is_packed = span > 1 and storage.exists(spark, f"{root}/{packed}")
             folders.append(packed if is_packed else f"{batches[number - 1]}/table={self.name}")
             number -= span if is_packed else 1
@@ -151,6 +144,11 @@ class AppendedTable:
         return _read(spark, root, f"{{{','.join(folders)}}}", self.schema)
 
 
+def compaction_span(number: int, fan_in: int) -> int:
+    """How many batches, itself included, batch ``number`` gathers: the greatest power of ``fan_in`` that divides it."""
+    return fan_in * compaction_span(number // fan_in, fan_in) if number % fan_in == 0 else 1
+
+
 def _checked(name: str) -> str:
     if not name or name != storage.safe_name(name):
         raise ValueError(f"A batch name may hold only ASCII letters, digits, '_', '.' and '-': {name!r}")

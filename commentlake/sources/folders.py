@@ -1,51 +1,132 @@
-"""Real folders of snapshot files, in the shape of the tables ``snapshot_files`` and ``inbox_files``."""
+"""Real folders of snapshot files, in the shape of the tables ``snapshot_files`` and ``inbox_files``.
 
+Tasks list a tree level by level and read its files, so nothing for each file passes through the driver, and empty and
+hidden files are found too. On a file system that only Hadoop can reach, Spark's own reader stands in, without those.
+"""
+
+import logging
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from commentlake.functions.literals import quote
+from commentlake.session import shuffle_partitions
+from commentlake.sources import storage, task_files
+from commentlake.sources.shipping import ship_package
 
-from commentlake.functions.literals import constant, quote
-from commentlake.sources import storage
+log = logging.getLogger(__name__)
 
+_ENTRIES = pa.schema({"file_path": pa.string(), "kind": pa.string(), "size_bytes": pa.int64(), "modified": pa.int64()})
 _FILE_TEXT = r"regexp_replace(try_validate_utf8(string(content)), r'\A\x{FEFF}', '') AS file_text"
+_ENTRIES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 4 << 20
+
+
+def list_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative ``file_path``, ``size_bytes`` and ``modified_at`` of all that lies below ``folder``, at any depth.
+
+    Its ``kind`` is ``file`` or ``folder``; a folder that cannot be listed has a further row as ``unreadable folder``.
+    """
+    if not storage.exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder {folder}")
+    root = storage.absolute(spark, folder)
+    if not task_files.can_reach(root):
+        log.warning("Only Hadoop can reach %s, so its empty and hidden files are not seen", folder)
+        return _spark_files(spark, root).selectExpr("file_path", "'file' AS kind", "size_bytes", "modified_at")
+
+    ship_package(spark)
+    levels, waiting, count = [], spark.sql("SELECT '' AS file_path"), 1
+    while count:
+        dealt = waiting.repartition(min(count, shuffle_partitions(spark)), "file_path")
+        levels.append(storage.materialize(dealt.mapInArrow(partial(_list_folders, root), from_arrow_schema(_ENTRIES))))
+        waiting = levels[-1].where("kind = 'folder'").select("file_path")
+        count = waiting.count()
+    modified_at = "timestamp_micros(modified) AS modified_at"
+    return reduce(lambda above, below: above.union(below), levels).selectExpr("* EXCEPT (modified)", modified_at)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative ``file_path`` and ``modified_at`` of each file below ``folder``. No file is opened."""
-    return _files(spark, folder).select("file_path", "modified_at")
+    """The files of :func:`list_tree`. None of them is opened."""
+    return list_tree(spark, folder).where("kind = 'file'").drop("kind")
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file below ``folder`` with its text, less any byte order mark.
+    """Each file below ``folder`` with its text, as in :func:`with_texts`."""
+    files = with_texts(list_files(spark, folder), folder)
+    return files.selectExpr("xxhash64(file_path) AS inbox_id", "file_path AS file_name", "modified_at", "file_text")
+
 
-    The text is null if it is not UTF-8, or if Spark will not open the file because a name in its path starts with an
-    underscore or a point.
+def with_texts(files: DataFrame, folder: str) -> DataFrame:
+    """Add each listed file's whole ``file_text``, less any byte order mark; null if it is unreadable or not UTF-8."""
+    root = storage.absolute(files.sparkSession, folder)
+    if task_files.can_reach(root):
+        contents = _with_lines(files.selectExpr("*", "0L AS start", "size_bytes AS end"), root)
+    else:
+        contents = _spark_files(files.sparkSession, root).select("file_path", "content").join(files, "file_path")
+    return contents.selectExpr(*files.columns, _FILE_TEXT)
+
+
+def read_blocks(files: DataFrame, folder: str, block_bytes: int) -> DataFrame:
+    """The listed ``files`` as blocks of whole lines, in the shape of :func:`commentlake.sources.blocks.read_blocks`.
+
+    The ``text`` of a block is null if it is unreadable or not UTF-8.
     """
-    files = _files(spark, folder)
-    return files.selectExpr("xxhash64(file_path) AS inbox_id", "file_path AS file_name", "modified_at", _FILE_TEXT)
+    root = storage.absolute(files.sparkSession, folder)
+    if task_files.can_reach(root):
+        starts = F.explode(F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(block_bytes)))
+        ranges = files.select("file_path", starts.alias("start")).withColumn("end", F.col("start") + block_bytes)
+        blocks = _with_lines(ranges, root).selectExpr("*", "try_validate_utf8(string(content)) AS text")
+    else:
+        blocks = with_texts(files, folder).selectExpr("file_path", "0L AS start", "file_text AS text")
+    return blocks.selectExpr("file_path AS file_name", "start", "0 AS step", "text")
 
 
-def read_file(spark: SparkSession, location: str) -> DataFrame:
-    """The text of one file, as in :func:`read_files`; an empty file gives no row."""
-    return spark.read.load(storage.literal(location), format="binaryFile").selectExpr("0L AS inbox_id", _FILE_TEXT)
+def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listed(folder: str) -> Iterator[tuple]:
+        try:
+            for name, is_folder, *figures in task_files.entries(f"{root}/{folder}"):
+                yield f"{folder}/{name}".lstrip("/"), "folder" if is_folder else "file", *figures
+        except OSError:
+            yield folder, "unreadable folder", None, None
 
+    rows = (row for batch in batches for folder in batch["file_path"].to_pylist() for row in listed(folder))
+    while some := list(islice(rows, _ENTRIES_PER_BATCH)):
+        yield pa.record_batch(list(map(list, zip(*some))), schema=_ENTRIES)
 
-def _files(spark: SparkSession, folder: str) -> DataFrame:
-    """What Spark's reader finds, and the empty and hidden files that it passes over."""
-    if not storage.exists(spark, folder):
-        raise FileNotFoundError(f"There is no folder {folder}")
-    found = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).selectExpr(
-        f"substring(path, length({quote(storage.absolute(spark, folder))}) + 2) AS file_path",
+
+def _with_lines(ranges: DataFrame, root: str) -> DataFrame:
+    """Add as ``content`` the lines that begin in each range of bytes; null if they cannot be read."""
+    ship_package(ranges.sparkSession)
+    dealt = ranges.repartition(shuffle_partitions(ranges.sparkSession), "file_path", "start")
+    return dealt.mapInArrow(partial(_read_ranges, root), f"{ranges.schema.toDDL()}, content binary")
+
+
+def _read_ranges(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(file_path: str, start: int, end: int | None) -> bytes | None:
+        try:
+            return None if end is None else task_files.read_lines(f"{root}/{file_path}", start, end)
+        except OSError:
+            return None
+
+    for batch in batches:
+        contents, size = [], 0
+        for done, wanted in enumerate(batch.select(["file_path", "start", "end"]).to_pylist(), start=1):
+            contents.append(read(**wanted))
+            size += len(contents[-1] or b"")
+            if size >= _BYTES_PER_BATCH or done == len(batch):
+                yield batch[done - len(contents) : done].append_column("content", pa.array(contents, pa.binary()))
+                contents, size = [], 0
+
+
+def _spark_files(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.load(storage.literal(root), format="binaryFile", recursiveFileLookup=True).selectExpr(
+        f"substring(path, length({quote(root)}) + 2) AS file_path",
+        "length AS size_bytes",
         "modificationTime AS modified_at",
         "content",
     )
-    passed_over = [
-        {"path": path, "size": size, "millis": millis}
-        for path, size, millis in storage.walk(spark, folder)
-        if not size or any(map(_is_hidden, path.split("/")))
-    ]
-    listed = constant(passed_over, "array<struct<path: string, size: bigint, millis: bigint>>")
-    others = spark.sql(f"SELECT path, timestamp_millis(millis), if(size = 0, binary(''), NULL) FROM inline({listed})")
-    return found.union(others)
-
-
-def _is_hidden(name: str) -> bool:
-    return name.startswith(".") or name.startswith("_") and "=" not in name or name.endswith("._COPYING_")

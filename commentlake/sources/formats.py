@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Quoted line breaks make a CSV file unsplittable, so files are kept small enough for one task each.
 ROWS_PER_CSV_FILE = 500_000
@@ -24,9 +25,27 @@ def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
     writer.option("maxRecordsPerFile", ROWS_PER_CSV_FILE).partitionBy(*partition_by).csv(folder)
 
 
-def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, folder: str, schema: str, **options: object) -> DataFrame:
     """Read back what :func:`write_csv` wrote, failing on a damaged record."""
-    return spark.read.schema(schema).options(**_CSV_DIALECT, lineSep="\n", multiLine=True, mode="FAILFAST").csv(folder)
+    reader = spark.read.schema(schema).options(**_CSV_DIALECT, **options)
+    return reader.csv(folder, lineSep="\n", multiLine=True, mode="FAILFAST")
+
+
+def csv_record(rows: DataFrame, names: Sequence[str]) -> Column:
+    """The columns ``names`` as one record in the dialect of :func:`write_csv`, without its line end."""
+
+    def field(name: str) -> Column:
+        is_time = (name, "timestamp") in rows.dtypes
+        value = F.to_csv(F.struct(name), _UTC_TIMES) if is_time else F.coalesce(F.col(name).cast("string"), F.lit(""))
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.rlike(r'[,"\r\n]'), quoted).otherwise(value)
+
+    return F.concat_ws(",", *map(field, names))
+
+
+def json_record(names: Sequence[str]) -> Column:
+    """The columns ``names`` as one line of :func:`write_json_lines`."""
+    return F.to_json(F.struct(*names), _UTC_TIMES | {"ignoreNullFields": "false"})
 
 
 def write_json_lines(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:

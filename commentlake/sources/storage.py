@@ -55,20 +55,6 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
-    """The relative path, size and modification time in milliseconds of every file below ``folder``."""
-    file_system, root = _resolve(spark, folder)
-    waiting = [("", root)]
-    while waiting:
-        prefix, path = waiting.pop()
-        for status in file_system.listStatus(path):
-            child = status.getPath()
-            if status.isDirectory():
-                waiting.append((f"{prefix}{child.getName()}/", child))
-            else:
-                yield prefix + child.getName(), status.getLen(), status.getModificationTime()
-
-
 def write_json(spark: SparkSession, location: str, document: object) -> None:
     """Save a small document, such as a report or fitted parameters, as a new file."""
     write_bytes(spark, location, json.dumps(document, indent=2, ensure_ascii=False).encode())
@@ -194,15 +180,16 @@ def is_shared(spark: SparkSession, root: str) -> bool:
         return spark.read.schema("id bigint").parquet(probe).count() == cores
 
 
-def materialize(table: DataFrame) -> DataFrame:
+def materialize(table: DataFrame, row_group_bytes: int | None = None) -> DataFrame:
     """Compute ``table`` once into the shared scratch folder and read it from there.
 
     The copy outlives any executor, and unlike a checkpoint it can be read column by column and has a known size. It
-    lasts until the end of the enclosing :func:`temporary_tables` block, or for good if there is none.
+    lasts until the end of the enclosing :func:`temporary_tables` block, or for good if there is none. A table of
+    very long values needs small ``row_group_bytes``, since a task holds a row group at a time.
     """
     spark = table.sparkSession
     folder = scratch_folder(spark, "table")
-    table.write.parquet(folder)
+    table.write.options(**{"parquet.block.size": row_group_bytes} if row_group_bytes else {}).parquet(folder)
     stored = spark.read.schema(table.schema).parquet(folder)
     if (made := _TEMPORARY.get()) is not None:
         made[stored] = folder

@@ -57,6 +57,11 @@ def read_table_stream(spark: SparkSession, landing: str, name: str, files_per_ba
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
+def with_origin(scan: DataFrame) -> DataFrame:
+    """Add to the rows of a Parquet scan or stream their ``origin``, which tells even equal rows apart for good."""
+    return scan.selectExpr("*", "struct(xxhash64(_metadata.file_path) AS file, _metadata.row_index AS row) AS origin")
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")

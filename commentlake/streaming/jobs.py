@@ -13,7 +13,7 @@ from commentlake.operators.preprocess import clean_comments, label
 from commentlake.plans.ingestion import add_pages, page_comments
 from commentlake.plans.prediction import verdicts
 from commentlake.sources.batches import AppendedTable, Batch, BatchStore, MergedTable
-from commentlake.sources.storage import materialize
+from commentlake.sources.tables import with_origin
 from commentlake.streaming.sightings import first_sightings
 from commentlake.streaming.sinks import append_to_parquet, write_batches
 
@@ -24,8 +24,11 @@ _CLEANED_SCHEMA = (
 
 
 def start_page_flattening(thread_pages: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Store the comments of each page once, however late it comes again, and set failed pages aside."""
-    return write_batches(thread_pages, output, add_pages, every)
+    """Store the comments of each page once, however late it comes again, and set failed pages aside.
+
+    ``thread_pages`` is a stream of Parquet files.
+    """
+    return write_batches(with_origin(thread_pages), output, add_pages, every)
 
 
 def read_page_comments(spark: SparkSession, output: str) -> DataFrame:
@@ -47,19 +50,19 @@ def read_cleaned_comments(spark: SparkSession, output: str) -> DataFrame:
 def start_text_dedup(raw: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Store each distinct text the first time it arrives.
 
-    The state knows a text by its SHA-256 digest and names the row to keep. The texts pass it by and meet that row's id
-    again in the sink.
+    The state knows a text by its SHA-256 digest and tells which are new. The texts pass it by. In the sink, one
+    aggregation cuts their repeats, in the map tasks already, and lets them meet those verdicts.
     """
 
     def append(store: BatchStore, batch: Batch, rows: DataFrame) -> None:
-        rows = materialize(rows)
-        new_texts = rows.where("text IS NOT NULL").join(rows.where("text IS NULL"), "row_id", "left_semi")
-        batch.write({"texts": new_texts.distinct()})
+        first = F.expr("min_by(struct(text, row_id, video_id), row_id) AS first")
+        judged = rows.groupBy("digest").agg(first, F.expr("any(text IS NULL) AS is_new"))
+        batch.write({"texts": judged.where("is_new").select("first.*")})
         _first_texts(store).compact(batch)
 
-    texts = raw.where("text IS NOT NULL").select("text", "row_id", "video_id")
-    firsts = first_sightings(texts.selectExpr(f"{dedup.TEXT_DIGEST} AS digest", "row_id"), "digest").select("row_id")
-    return write_batches(texts.unionByName(firsts, allowMissingColumns=True), output, append, every)
+    texts = raw.where("text IS NOT NULL").selectExpr(f"{dedup.TEXT_DIGEST} AS digest", "text", "row_id", "video_id")
+    new_digests = first_sightings(texts.select("digest", "row_id"), "digest").select("digest")
+    return write_batches(texts.unionByName(new_digests, allowMissingColumns=True), output, append, every)
 
 
 def read_first_texts(spark: SparkSession, output: str) -> DataFrame:

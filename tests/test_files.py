@@ -192,11 +192,11 @@ def test_malformed_records_of_one_csv_file_are_set_aside_and_counted(spark, tmp_
     assert count == 3 and problems == [(1, "too many fields"), (3, "too few fields"), (4, "unclosed quote")]
 
 
-def test_empty_and_hidden_files_are_listed(spark, tmp_path):
+def test_empty_and_hidden_files_are_read(spark, tmp_path):
     texts = {"a.csv": "text\na", "empty.csv": "", "_b.csv": "text\nb"}
     for name, text in texts.items():
         (tmp_path / name).write_text(text)
-    assert dict(values(folders.read_files(spark, str(tmp_path)), "file_name", "file_text")) == texts | {"_b.csv": None}
+    assert dict(values(folders.read_files(spark, str(tmp_path)), "file_name", "file_text")) == texts
 
 
 def test_only_the_rows_of_the_latest_files_are_scanned(spark):

@@ -3,9 +3,12 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from commentlake.operators import dedup
 from commentlake.plans.incremental import CurrentComments, ProcessedComments, VideoEngagement
-from tests.support import raw_comments, stopped_before_publishing, values
+from commentlake.sources.tables import read_table
+from tests.support import raw_comments, sample_tables, stopped_before_publishing, values
 
 
 @pytest.fixture
@@ -72,3 +75,27 @@ def test_a_refresh_writes_only_the_videos_that_it_changes(spark, raw, folder):
     engagement.refresh(raw.where("row_id != 2"), "first")
     engagement.refresh(raw.where("row_id IN (2, 5)"), "second")
     assert values(spark.read.parquet(f"{folder}/batch=*-second/table=figures_*"), "video_id", "max_likes") == [("v", 2)]
+
+
+def test_a_preview_tells_what_a_delivery_would_change(spark, raw, folder):
+    comments = CurrentComments(spark, folder)
+    comments.merge(raw.where("row_id > 3"))
+    again = raw.where("row_id = 5").withColumn("row_id", F.lit(6).cast("bigint"))
+    assert values(comments.preview(raw.union(again)).drop("video_id")) == [
+        (2, "updated", 2, 9, 3),
+        (3, "new", None, None, 1),
+        (6, "unchanged", 4, 4, 2),
+    ]
+    assert values(comments.preview(raw.where("row_id = 1")), "change") == [("outdated",)]
+    assert values(comments.read(), "row_id") == [(4,), (5,)]
+
+
+def test_a_small_delivery_with_scrambled_ids_skips_most_of_the_history(spark, folder):
+    sample = read_table(spark, sample_tables("sf0.01"), "raw_comments").withColumn("row_id", F.xxhash64("row_id"))
+    comments, is_last = CurrentComments(spark, folder, rows_per_file=200), F.expr("pmod(row_id, 1000) = 0")
+    comments.merge(sample.where(~is_last))
+    changes = comments.preview(sample.where(is_last))
+    opened = [file for file in changes.inputFiles() if folder in file]
+    assert 0 < len(opened) <= changes.where("change != 'new'").count() < len(comments.read().inputFiles()) / 4
+    comments.merge(sample.where(is_last))
+    assert values(comments.read()) == values(dedup.merge_histories(dedup.histories(sample)))

@@ -11,8 +11,19 @@ import pytest
 from commentlake.operators import answers, ingest, joins, search
 from commentlake.operators.paging import chains_of_parsed, page_chains
 from commentlake.plans import end_to_end, ingestion, snapshots
-from commentlake.sources.tables import read_table, table_path
-from tests.support import at, frame, plan_of, raw_comments, sample_tables, stopped_before_publishing, table, values
+from commentlake.sources.batches import Batch
+from commentlake.sources.tables import read_table, table_path, with_origin
+from tests.support import (
+    at,
+    frame,
+    plan_of,
+    raw_comments,
+    sample_tables,
+    shuffled_columns,
+    stopped_before_publishing,
+    table,
+    values,
+)
 
 NOON = at("2026-03-05T12:00:00")
 DISABLED = '{"error": {"code": 403, "errors": [{"reason": "commentsDisabled"}]}}'
@@ -82,6 +93,23 @@ def test_failed_pages_are_set_aside_and_no_page_loads_twice(spark, folder):
     assert failed == [(1, "malformed"), (2, "timeout"), (3, "disabled"), (4, "error")]
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [1000, 0])
+def test_copies_of_pages_are_dropped_without_shuffling_a_body(spark, tmp_path, folder, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    pages = pages_of(spark, [(n % 3, "a", None, body([f"page {n % 3}"])) for n in range(40)])
+    pages.write.parquet(table_path(str(tmp_path), "thread_pages"))
+    shuffled, write = [], Batch.write_screened
+
+    def watched_write(batch, rows):
+        shuffled.extend(shuffled_columns(rows))
+        write(batch, rows)
+
+    monkeypatch.setattr(Batch, "write_screened", watched_write)
+    stored = ingestion.load_pages(with_origin(read_table(spark, str(tmp_path), "thread_pages")), folder)
+    assert values(stored, "page_id", "text") == [(n, f"page {n}") for n in range(3)]
+    assert bool(shuffled) == (max_broadcast_rows == 0) and not any("body" in moved for moved in shuffled)
+
+
 def walk(pages):
     by_token = {token: (page, text) for page, _, token, text in sorted(pages, key=lambda row: row[0])}
     token, before, chain = None, 0, []

@@ -56,10 +56,8 @@ def test_a_long_top_list_merges_only_its_contenders(facts, monkeypatch):
     assert values(ranking.contenders(facts, "key", 61)) == values(facts.where("key >= 48"))
 
 
-def test_a_ledger_is_narrowed_to_a_scrambled_delivery_before_any_shuffle(spark):
-    delivery = spark.range(0, 2 * ROWS, 1999)
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        new = joins.unseen(delivery, spark.range(ROWS), "id")
-        below_probe = plan_of(new).partition("LeftSemi")[2]
-        assert f"Range (0, {ROWS}," in below_probe and "hashpartitioning" not in below_probe
-    assert values(new) == values(delivery.where(f"id >= {ROWS}"))
+def test_few_but_long_rows_are_not_broadcast(spark, facts, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    for length, join in ((10, "BroadcastHashJoin"), (1000, "SortMergeJoin")):
+        lookup = spark.range(2).selectExpr("id AS key", f"array(repeat('x', {length})) AS note")
+        assert join in plan_of(joins.lookup_join(facts, lookup, ["key"], "left", spread_by=None))
