@@ -4,21 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_sightings(stream: DataFrame, key: str) -> DataFrame:
+def first_sightings(stream: DataFrame, *key: str) -> DataFrame:
     """One row per ``key``, passed on in the micro-batch where it first arrives. Write the result in update mode.
 
     ``dropDuplicates`` on a stream shuffles every copy of a key to one task. An aggregation merges copies in the map
     tasks first. It tracks the times of the first and the last batch that held the key, and while the two are equal
-    the key is new.
+    the key is new. If a column of the key has a watermark, a key is forgotten once that has passed it.
     """
-    others = [name for name in stream.columns if name != key]
+    others = [name for name in stream.columns if name not in key]
     return (
         stream.selectExpr("*", "current_timestamp() AS _batch_time")
-        .groupBy(key)
+        .groupBy(*key)
         .agg(
             F.expr(f"min(struct({', '.join(others)})) AS sighting"),
             F.expr("min(_batch_time) = max(_batch_time) AS is_new"),
         )
         .where("is_new")
-        .selectExpr(key, "sighting.*")
+        .selectExpr(*key, "sighting.*")
     )
