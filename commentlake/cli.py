@@ -4,7 +4,7 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,14 +17,17 @@ from commentlake.ml.vocabulary import VOCABULARY_SIZE
 from commentlake.operators.filters import CommentFilter
 from commentlake.plans import end_to_end, incremental, loading, prediction, preprocessing, reports, training
 from commentlake.plans.collection import SearchLimits, collect_comments
-from commentlake.plans.ingestion import ingest_runs
+from commentlake.plans.csv_files import load_csv_file
+from commentlake.plans.folder_scan import scan_folder
+from commentlake.plans.ingestion import current_snapshots, ingest_runs, read_current_snapshots
 from commentlake.plans.inputs import latest_processed, read_comments
+from commentlake.plans.lemmas import derive_lemmas
 from commentlake.plans.run_catalog import write_run_catalog
 from commentlake.queries import cleaning, dashboard, features, files, ingestion, models, queries_of
 from commentlake.session import build_session
 from commentlake.sources import folders, storage
 from commentlake.sources.tables import COMMENT_COLUMNS, MissingColumnsError, read_table, read_table_stream
-from commentlake.streaming import jobs
+from commentlake.streaming import fresh, jobs
 
 QUERIES = queries_of(ingestion, files, cleaning, dashboard, features, models)
 
@@ -35,6 +38,7 @@ _STREAM_SOURCES = {
     "dedup": "raw_comments",
     "latest": "raw_comments",
     "daily": "raw_comments",
+    "fresh": "raw_comments",
     "verdicts": "typed_texts",
 }
 
@@ -72,6 +76,11 @@ _ARGUMENTS = {
     },
     "--file-id": {"type": int, "help": "the one snapshot to report on"},
     "--terms": {"type": int, "default": VOCABULARY_SIZE, "help": "size of the TF-IDF vocabulary"},
+    "--single-files": {"action": "store_true", "help": "write each snapshot as one named file, not a folder of parts"},
+    "--with-records": {"action": "store_true", "help": "save the records of the snapshots in place of their list"},
+    "--cleaned": {"action": "store_true", "help": "the file is a processed one, with cleaned_text"},
+    "--store": {"required": True, "help": "the table of current comments that deliveries are merged into"},
+    "--lateness-days": {"type": float, "default": fresh.ALLOWED_LATENESS.days, "help": "how late a comment may come"},
     "--every": {"help": "keep running with this trigger interval, such as '1 minute'"},
     "stream": {"choices": list(_STREAM_SOURCES)},
     "query": {"choices": list(QUERIES), "metavar": "query", "help": "one of: %(choices)s"},
@@ -80,7 +89,18 @@ _ARGUMENTS = {
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Turn landed service answers into raw snapshots."""
-    ingest_runs(spark, args.tables, args.output)
+    ingest_runs(spark, args.tables, args.output, single_files=args.single_files)
+
+
+def _snapshots(spark: SparkSession, args: Namespace) -> None:
+    """Save the list, or the records, of the current snapshots of ingested runs."""
+    if not storage.exists(spark, args.input):
+        raise FileNotFoundError(f"There is no folder {args.input}")
+    if args.with_records:
+        table = read_current_snapshots(spark, args.input, args.format)
+    else:
+        table = current_snapshots(spark, args.input)
+    storage.publish_table(table, args.output).show()
 
 
 def _collect(spark: SparkSession, args: Namespace) -> None:
@@ -101,6 +121,17 @@ def _import_folder(spark: SparkSession, args: Namespace) -> None:
     loading.import_folder(spark, args.input, args.output)
 
 
+def _scan_folder(spark: SparkSession, args: Namespace) -> None:
+    """Catalog the CSV snapshots at any depth of a folder."""
+    scan_folder(spark, args.input, args.output)["totals"].show()
+
+
+def _load_csv(spark: SparkSession, args: Namespace) -> None:
+    """Load one CSV file of any size into a stored table."""
+    loaded = load_csv_file(spark, args.input, args.output, processed=args.cleaned)
+    print(f"{loaded.records_loaded} records loaded, {loaded.records_rejected} rejected")
+
+
 def _load_inbox(spark: SparkSession, args: Namespace) -> None:
     """Load the new CSV and JSON snapshots of a folder into one stored table."""
     loading.load_inbox(folders.read_files(spark, args.input), args.output)
@@ -138,9 +169,20 @@ def _preprocess_daily(spark: SparkSession, args: Namespace) -> None:
     print(*preprocessing.preprocess_daily(listing, raw, args.output, _lexicon(spark, args)), sep="\n")
 
 
+def _derive_lemmas(spark: SparkSession, args: Namespace) -> None:
+    """Write a table of noun lemmas for the words of some comments."""
+    print(derive_lemmas(read_comments(spark, args.input, required=["text"]), _lexicon(spark, args), args.output).folder)
+
+
+def _preview_delivery(spark: SparkSession, args: Namespace) -> None:
+    """Save what a delivery of raw rows would change in a table of current comments."""
+    changes = incremental.CurrentComments(spark, args.store).preview(_delivery(spark, args))
+    storage.publish_table(changes, args.output).groupBy("change").count().show()
+
+
 def _deliver(spark: SparkSession, args: Namespace) -> None:
     """Merge a delivery of raw rows into a stored table."""
-    delivery = spark.read.parquet(args.input).select("row_id", "file_id", *COMMENT_COLUMNS)
+    delivery = _delivery(spark, args)
     if args.into == "comments":
         incremental.CurrentComments(spark, args.output).merge(delivery)
     elif args.into == "processed":
@@ -212,6 +254,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         "dedup": [jobs.start_text_dedup],
         "latest": [jobs.start_latest_comments],
         "daily": [jobs.start_daily_sentiment, lexicon],
+        "fresh": [fresh.start_fresh_feed, timedelta(days=args.lateness_days)],
         "verdicts": [jobs.start_verdicts, lexicon, args.models],
     }[args.stream]
     start(rows, args.output, *needs, every=args.every).awaitTermination()
@@ -226,6 +269,10 @@ def _lexicon(spark: SparkSession, args: Namespace) -> Lexicon:
     return load_lexicon(spark, args.lexicon) if args.lexicon else BASIC_ENGLISH
 
 
+def _delivery(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.parquet(args.input).select("row_id", "file_id", *COMMENT_COLUMNS)
+
+
 def _processed(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_comments(spark, latest_processed(spark, args.processed), required=["cleaned_text"])
 
@@ -233,16 +280,21 @@ def _processed(spark: SparkSession, args: Namespace) -> DataFrame:
 _FILTERS = "--sentiments --videos --first-day --last-day"
 _MODEL_SIZES = "--terms --forest-rows --forest-depth --forest-bins --lstm-shards"
 _COMMANDS = {
-    "ingest": (_ingest, "--tables --output"),
+    "ingest": (_ingest, "--tables --output --single-files"),
+    "snapshots": (_snapshots, "--input --output --with-records --format"),
     "collect": (_collect, "--tables --output --keywords --as-of --days-back --max-videos --max-comments"),
     "answers-to-stats": (_answers_to_stats, "--tables --output --lexicon"),
     "import-folder": (_import_folder, "--input --output"),
+    "scan-folder": (_scan_folder, "--input --output"),
+    "load-csv": (_load_csv, "--input --output --cleaned"),
     "load-inbox": (_load_inbox, "--input --output"),
     "export": (_export, "--input --output --format"),
     "preprocess": (_preprocess, "--input --output --lexicon --keyword --decode-html"),
     "preprocess-snapshot": (_preprocess_snapshot, "--tables --output --lexicon --keyword --snapshot"),
     "preprocess-backlog": (_preprocess_backlog, "--tables --output --lexicon"),
     "preprocess-daily": (_preprocess_daily, "--tables --output --lexicon"),
+    "derive-lemmas": (_derive_lemmas, "--input --output --lexicon"),
+    "preview-delivery": (_preview_delivery, "--input --store --output"),
     "deliver": (_deliver, "--input --output --lexicon --into --number"),
     "insights": (_insights, f"--processed --output {_FILTERS}"),
     "snapshot-dashboards": (_snapshot_dashboards, f"--processed --output --file-id {_FILTERS}"),
@@ -253,7 +305,7 @@ _COMMANDS = {
     "train": (_train, f"--processed --models --lexicon --compare --fit-on-train-only {_MODEL_SIZES}"),
     "predict": (_predict, "--processed --models"),
     "analyze": (_analyze, "--tables --output --lexicon --models"),
-    "stream": (_stream, "stream --input --output --lexicon --models --every"),
+    "stream": (_stream, "stream --input --output --lexicon --models --lateness-days --every"),
     "query": (_query, "query --tables --output"),
 }
 

@@ -46,11 +46,21 @@ def test_from_csv_files_to_predictions(spark, tmp_path, command):
 def test_one_file_is_cleaned_without_lexicon_tables(spark, tmp_path, command):
     (tmp_path / "one.csv").write_text("text\nThese vid👍🏽eos aren't BAD\nwho are you\n", "utf-8")
     processed = spark.read.parquet(command("preprocess --input @one.csv --output @processed"))
-    assert values(processed, "cleaned_text") == [("videos bad",)]
+    assert values(processed, "cleaned_text") == [("video bad",)]
+
+
+def test_a_file_is_cataloged_loaded_and_given_lemmas(spark, tmp_path, command):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw/one.csv").write_text('text\n"two\nstories"\none,too many\n')
+    assert "total_comments" in command("scan-folder --input @raw --output @catalog")
+    assert command("load-csv --input @raw/one.csv --output @loaded") == "1 records loaded, 1 rejected"
+    lemmas = spark.read.parquet(command("derive-lemmas --input @loaded --output @lemmas") + "/noun_lemmas.parquet")
+    assert values(lemmas) == [("stories", "story")]
 
 
 def test_ingested_runs_can_be_taken_on_step_by_step(spark, tmp_path, command):
-    command("ingest --tables SAMPLES --output @raw")
+    command("ingest --tables SAMPLES --output @raw --single-files")
+    assert "batch=00000001" in command("snapshots --input @raw --output @manifest")
     command("preprocess --input @raw --output @processed")
     command("insights --processed @processed --output @insights")
     command("answers-to-stats --tables SAMPLES --output @stages")
