@@ -56,8 +56,8 @@ def pack_documents(documents: DataFrame, vocabulary: Vocabulary, packing: Packin
     """One row for each sequence, whose ``sequence_id`` rises, with gaps, in the order of ``doc_id``.
 
     ``token_ids`` are its ``n_tokens`` ids as little-endian 32-bit integers, without the ``padding`` that fills it to
-    the window. A sequence whose length is a power of two can be batched with its like and needs none. ``pieces`` tells the
-    ``offset`` and ``length`` of each part of a document, and its ``start`` among that one's ``doc_tokens``.
+    the window. A sequence whose length is a power of two can be batched with its like and needs none. ``pieces``
+    tells the ``offset`` and ``length`` of each part of a document, and its ``start`` among that one's ``doc_tokens``.
 
     Every id of every row lies in exactly one piece. A null or empty text is the end id alone, a text of any length is
     continued in the next sequences, and the names of special tokens are ordinary text. Rows without an id come last,
