@@ -23,8 +23,14 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
         return facts.join(F.broadcast(lookup), keys, how)
     if spread_by is None:
         return facts.join(lookup.hint("merge"), keys, how)
+    return sharded_join(facts, lookup, keys, how, spread_by, ROWS_PER_SHARD)
 
-    shards = facts.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {ROWS_PER_SHARD}) AS _shards"))
+
+def sharded_join(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: str, rows_per_shard: int
+) -> DataFrame:
+    """The join of :func:`lookup_join` for a ``lookup`` that is known to be large. ``facts`` is read twice."""
+    shards = facts.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {rows_per_shard}) AS _shards"))
     # A key beyond the limit holds under a hundred-thousandth of the facts; it is joined in a single shard.
     hot = F.broadcast(shards.where("_shards > 1").orderBy(F.desc("_shards"), *keys).limit(MAX_HOT_KEYS))
     dealt = facts.join(hot, keys, "left").selectExpr(
