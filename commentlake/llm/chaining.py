@@ -1,18 +1,18 @@
 """Chains the seed matches between a text and one source, and aligns the chains. Positions count words."""
 
 import math
-from collections.abc import Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+from commentlake.llm.edit_distances import edit_distance
+
 # A chain earns 1 for each matched word and pays this for each word that it skips in either text.
 GAP_COST = 0.25
-# An alignment earns 1 for each word and pays this for each edit, so it grows only through mostly equal words.
-EDIT_COST = 4
+# An extension earns 1 for each word and pays this for each edit, so it grows only while half its words are equal.
+EDIT_COST = 2
 # An extension is given up when it has fallen this far below its best score.
-MAX_DROP = 20
-
-_LOOKAHEAD = 32
-_LONGEST_GAP = 1024
+MAX_DROP = 6
 
 
 class Fragment(NamedTuple):
@@ -49,16 +49,18 @@ class FenwickMaximum:
 
     def offer(self, slot: int, value) -> None:
         """Raise ``slot``, counted from 0, to ``value`` if it holds less."""
-        slot += 1
-        while slot < len(self._tree):
-            self._tree[slot] = max(self._tree[slot], value)
+        tree, slot = self._tree, slot + 1
+        # Each further node covers the one before, so the first that holds as much ends the walk.
+        while slot < len(tree) and tree[slot] < value:
+            tree[slot] = value
             slot += slot & -slot
 
     def best(self, count: int):
         """The greatest value in the first ``count`` slots, or the floor."""
         best = self._tree[0]
         while count:
-            best = max(best, self._tree[count])
+            if self._tree[count] > best:
+                best = self._tree[count]
             count &= count - 1
         return best
 
@@ -69,122 +71,100 @@ def chain_scores(fragments: Sequence[Fragment]) -> tuple[list[float], list[int]]
     A predecessor ends, in both texts, no later than the fragment starts. The gap cost is a sum of one term for each of
     the two, so a sweep along the text finds the best one as a prefix maximum over ends in the source.
     """
-    positions = {position for fragment in fragments for position in (fragment.source_start, fragment.source_end)}
-    slots = {position: slot for slot, position in enumerate(sorted(positions))}
-    finished = FenwickMaximum(len(slots), (float("-inf"), -1))
-    waiting = sorted(range(len(fragments)), key=lambda number: -fragments[number].end)
-    scores, predecessors = [], []
-    for fragment in fragments:
-        while fragments[waiting[-1]].end <= fragment.start:
-            earlier = fragments[number := waiting.pop()]
-            credit = scores[number] + GAP_COST * (earlier.end + earlier.source_end)
-            finished.offer(slots[earlier.source_end], (credit, number))
-        credit, number = finished.best(slots[fragment.source_start] + 1)
-        gain = credit - GAP_COST * (fragment.start + fragment.source_start)
-        scores.append(fragment.length + max(gain, 0))
+    source_ends = sorted({source_start + length for _, source_start, length in fragments})
+    finished = FenwickMaximum(len(source_ends), (-math.inf, -1))
+    ends = ((start + length, other + length, number) for number, (start, other, length) in enumerate(fragments))
+    waiting, scores, predecessors = sorted(ends, reverse=True), [], []
+    for start, source_start, length in fragments:
+        while waiting[-1][0] <= start:
+            end, source_end, number = waiting.pop()
+            credit = scores[number] + GAP_COST * (end + source_end)
+            finished.offer(bisect_left(source_ends, source_end), (credit, number))
+        credit, number = finished.best(bisect_right(source_ends, source_start))
+        gain = credit - GAP_COST * (start + source_start)
+        scores.append(length + gain if gain > 0 else length)
         predecessors.append(number if gain > 0 else -1)
     return scores, predecessors
 
 
-def chain_fragments(fragments: Sequence[Fragment]) -> list[list[Fragment]]:
+def chain_fragments(fragments: Sequence[Fragment]) -> Iterator[list[Fragment]]:
     """Split the sorted ``fragments`` into collinear chains, the best first."""
     scores, predecessors = chain_scores(fragments)
-    unused, chains = set(range(len(fragments))), []
-    for number in sorted(unused, key=lambda number: -scores[number]):
+    unused = set(range(len(fragments)))
+    for number in sorted(unused, key=scores.__getitem__, reverse=True):
         chain = []
         while number in unused:
             unused.remove(number)
             chain.append(fragments[number])
             number = predecessors[number]
         if chain:
-            chains.append(chain[::-1])
-    return chains
+            yield chain[::-1]
 
 
-def align_chain(chain: Sequence[Fragment], words: Sequence, source: Sequence, max_gap_edits: int) -> list[Alignment]:
-    """Align the gaps of ``chain``, break it where one takes over ``max_gap_edits``, and extend each piece's ends."""
+def align_chain(
+    chain: Sequence[Fragment], words: Sequence, source: Sequence, max_gap_edits: int
+) -> list[list[Alignment]]:
+    """Align the gaps of ``chain``, break it where one takes over ``max_gap_edits``, and extend each piece by as many.
+
+    A piece is a list of ranges of equal words, whose ``edits`` are a running count.
+    """
     pieces = []
     for fragment in chain:
-        edits = gap_edits(pieces[-1], fragment, words, source) if pieces else math.inf
+        edits = _gap_edits(pieces[-1][-1], fragment, words, source, max_gap_edits) if pieces else math.inf
+        equal = fragment.start, fragment.end, fragment.source_start, fragment.source_end
         if edits <= max_gap_edits:
-            last = pieces.pop()
-            pieces.append(last._replace(end=fragment.end, source_end=fragment.source_end, edits=last.edits + edits))
+            pieces[-1].append(Alignment(*equal, pieces[-1][-1].edits + edits))
         else:
-            pieces.append(Alignment(fragment.start, fragment.end, fragment.source_start, fragment.source_end, 0))
+            pieces.append([Alignment(*equal, 0)])
     extended = []
     for piece in pieces:
-        if not extended or piece.end > extended[-1].end:
-            extended.append(_extended(piece, words, source))
+        if not extended or piece[-1].end > extended[-1][-1].end:
+            extended.append(_extended(piece, words, source, max_gap_edits))
     return extended
 
 
-def edit_distance(first: Sequence, second: Sequence) -> int:
-    """The Levenshtein distance, by the bit-parallel method of Myers (1999)."""
-    if not first:
-        return len(second)
-    places = {}
-    for place, word in enumerate(first):
-        places[word] = places.get(word, 0) | 1 << place
-    everywhere = (1 << len(first)) - 1
-    rises, falls = everywhere, 0
-    for word in second:
-        equal = places.get(word, 0) | falls
-        unchanged = (((equal & rises) + rises) ^ rises) | equal
-        grows, shrinks = (falls | ~(unchanged | rises)) << 1 | 1, (rises & unchanged) << 1
-        rises, falls = (shrinks | ~(unchanged | grows)) & everywhere, grows & unchanged & everywhere
-    return len(second) + rises.bit_count() - falls.bit_count()
-
-
-def gap_edits(piece: Alignment | Fragment, fragment: Fragment, words: Sequence, source: Sequence) -> float:
-    """The edits between two matches. A very long gap is left to their extensions, which cross it in linear time."""
-    if max(fragment.start - piece.end, fragment.source_start - piece.source_end) > _LONGEST_GAP:
+def _gap_edits(last: Alignment, fragment: Fragment, words: Sequence, source: Sequence, limit: int) -> float:
+    """The edits between two matches; infinite if their lengths or words show at once that it is over ``limit``."""
+    own, theirs = words[last.end : fragment.start], source[last.source_end : fragment.source_start]
+    if abs(len(own) - len(theirs)) > limit or len(own) > limit and len(set(own) - set(theirs)) > limit:
         return math.inf
-    return edit_distance(words[piece.end : fragment.start], source[piece.source_end : fragment.source_start])
+    return edit_distance(own, theirs)
 
 
-def _extended(piece: Alignment, words: Sequence, source: Sequence) -> Alignment:
-    back, source_back, edits_before = _extension(words, source, piece.start - 1, piece.source_start - 1, -1)
-    on, source_on, edits_after = _extension(words, source, piece.end, piece.source_end, 1)
-    edits = edits_before + piece.edits + edits_after
-    in_source = piece.source_start - source_back, piece.source_end + source_on
-    return Alignment(piece.start - back, piece.end + on, *in_source, edits)
+def _extended(piece: list[Alignment], words: Sequence, source: Sequence, max_edits: int) -> list[Alignment]:
+    def outwards(place: int, source_place: int, edits: int, step: int) -> Iterator[Alignment]:
+        for taken, source_taken, more in _extension(words, source, place, source_place, step, max_edits):
+            own, theirs = place + step * (taken - 1), source_place + step * (source_taken - 1)
+            yield Alignment(own, own + 1, theirs, theirs + 1, edits + step * more)
 
+    first, last = piece[0], piece[-1]
+    before = list(outwards(first.start - 1, first.source_start - 1, first.edits, -1))
+    return [*reversed(before), *piece, *outwards(last.end, last.source_end, last.edits, 1)]
 
-def _extension(words: Sequence, source: Sequence, first: int, source_first: int, step: int) -> tuple[int, int, int]:
-    """How many words of each text, read in the direction ``step``, align best, and with how many edits.
+
+def _extension(
+    words: Sequence, source: Sequence, first: int, source_first: int, step: int, max_edits: int
+) -> Iterator[tuple[int, int, int]]:
+    """The words of each text, read in the direction ``step``, and the edits, of ever longer alignments that pay off.
 
     This is greedy X-drop alignment (Zhang et al., 2000): for each number of edits, the furthest point on each diagonal.
     """
     room = len(words) - first if step > 0 else first + 1
     source_room = len(source) - source_first if step > 0 else source_first + 1
-
-    def slide(taken: int, diagonal: int) -> int:
-        limit, place, source_place = min(room, source_room - diagonal), first, source_first + step * diagonal
-        while taken < limit and words[place + step * taken] == source[source_place + step * taken]:
-            taken += 1
-        return taken
-
-    best_score = slide(0, 0)
-    best, edits, front = (best_score, best_score, 0), 0, {0: best_score}
-    ahead = step * best_score
-    if _paying_runs(words, first + ahead, step).isdisjoint(_paying_runs(source, source_first + ahead, step)):
-        return best
-    while front:
-        edits, before, front = edits + 1, front, {}
-        for diagonal in range(min(before) - 1, max(before) + 2):
-            taken = max(before.get(diagonal, -2) + 1, before.get(diagonal + 1, -2) + 1, before.get(diagonal - 1, -1))
-            if 0 <= taken <= room and taken + diagonal <= source_room:
-                taken = slide(taken, diagonal)
-                score = taken + diagonal / 2 - EDIT_COST * edits
-                if score > best_score:
-                    best_score, best = score, (taken, taken + diagonal, edits)
-                if score >= best_score - MAX_DROP:
-                    front[diagonal] = taken
-    return best
-
-
-def _paying_runs(words: Sequence, first: int, step: int) -> set[tuple]:
-    """The runs just beyond ``first`` that are long enough to pay for an edit. Most extensions have none in common."""
-    near = words[first : first + _LOOKAHEAD] if step > 0 else words[max(first + 1 - _LOOKAHEAD, 0) : first + 1]
-    near = list(near)
-    return set(zip(*(near[skipped:] for skipped in range(EDIT_COST))))
+    best, longest, edits, reached = 0, 0, 0, {0: 0}
+    while reached and edits <= max_edits:
+        front, reached = reached, {}
+        for diagonal, taken in front.items():
+            limit, source_place = min(room, source_room - diagonal), source_first + step * diagonal
+            while taken < limit and words[first + step * taken] == source[source_place + step * taken]:
+                taken += 1
+            score = taken + diagonal / 2 - EDIT_COST * edits
+            if taken > limit or score <= best - MAX_DROP:
+                continue
+            if score >= best and taken > longest:
+                best, longest = score, taken
+                yield taken, taken + diagonal, edits
+            for neighbour, further in ((diagonal, taken + 1), (diagonal - 1, taken + 1), (diagonal + 1, taken)):
+                if reached.get(neighbour, -1) < further:
+                    reached[neighbour] = further
+        edits += 1

@@ -1,24 +1,22 @@
-"""What a repeated passage is, where shared seeds leave room for one, and its alignment with one source.
+"""What a repeated passage is, and which ranges of which documents the shared seeds say to compare.
 
 An edit spoils ``seed_words`` seeds at most. So the seeds that are missing between two shared ones give a lower bound
 on the edits there, and a range is passed over only if even that bound is more than a passage may have.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from commentlake.llm import arrays
-from commentlake.llm.chaining import Alignment, Fragment, align_chain, chain_fragments, gap_edits
-from commentlake.llm.seeds import seeds_of, unpack
+from commentlake.llm.seeds import RUN_FIELDS, SOURCE_BLOCK_WORDS, unpack
 
+SIGNATURE_WORDS = 8
 # Sums of edits are compared with this much room for rounding.
-_TOLERANCE = 1e-4
+TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -26,212 +24,193 @@ class PassageSearch:
     """What counts as a repeated passage, and how it is looked for.
 
     A passage has ``min_words`` or more, of which at most the share ``max_edit_share`` differs from its source, and no
-    more than ``max_gap_edits`` between two seeds. It begins and ends with a seed. Alignments of ``min_part_words`` or
-    more that overlap count as one passage, since its parts may have first appeared in different documents.
+    more than ``max_gap_edits`` between two seeds. Beyond its outermost seeds it has no more edits than equal words.
+
+    If its seeds span ``min_words``, it is looked for in all earlier documents. If its ends are so edited that they span
+    less, but ``min_seeded_words``, it is looked for in the first holders of its seeds.
     """
 
     min_words: int = 50
     max_edit_share: float = 0.2
     max_gap_edits: int = 20
-    min_part_words: int = 10
+    min_seeded_words: int = 20
 
     def __post_init__(self):
-        if not (0 <= self.max_edit_share < 1 and 1 <= self.min_part_words <= self.min_words):
-            raise ValueError("Expected 0 <= max_edit_share < 1 and 1 <= min_part_words <= min_words")
+        if not (0 <= self.max_edit_share < 1 and 1 <= self.min_seeded_words <= self.min_words):
+            raise ValueError("Expected 0 <= max_edit_share < 1 and 1 <= min_seeded_words <= min_words")
 
     @cached_property
     def seed_words(self) -> int:
         """The longest unedited run that every passage is sure to have, however its edits are spread."""
         lengths = np.arange(self.min_words, 2 * self.min_words + 1)
-        edits = np.floor(self.max_edit_share * lengths + 1e-9)
+        edits = np.floor(self.max_edit_share * lengths + TOLERANCE)
         return int(np.ceil((lengths - edits) / (edits + 1)).min())
 
+    @cached_property
+    def max_edits(self) -> int:
+        """The edits that the shortest passage may have."""
+        return int(self.max_edit_share * self.min_words + TOLERANCE)
+
+    @cached_property
+    def least_seeds(self) -> int:
+        """The seeds that the shortest passage is sure to share with its source."""
+        return max(self.min_words + 1 - self.seed_words * (self.max_edits + 1), 1)
+
     @property
     def core_words(self) -> int:
         """A passage that is longer than this can be split at a seed into two, of which one is a passage again."""
         return 2 * self.min_words + self.seed_words * (self.max_gap_edits - 1)
 
 
-def find_stretches(runs: pa.ListArray, search: PassageSearch) -> tuple:
-    """The row, range and runs of each stretch in which passages can lie, given the ``runs`` that occur earlier."""
-    owners, flat = arrays.expand(arrays.lengths(runs))[0], runs.flatten()
-    starts, ends = flat.field("start").to_numpy(), flat.field("end").to_numpy()
-    firsts, lasts = _possible_spans(owners, starts, ends, search.min_words, search)
-    numbers, places = arrays.expand(lasts - firsts + 1)
-    inside = pa.ListArray.from_arrays(np.append(0, np.cumsum(lasts - firsts + 1)), flat.take(firsts[numbers] + places))
-    return owners[firsts], starts[firsts], ends[lasts], inside
+class _Runs(NamedTuple):
+    """The runs of shared seeds of several rows, end to end."""
 
+    owners: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    source_ids: np.ndarray
+    source_hashes: np.ndarray
+    holders: np.ndarray
+    source_starts: np.ndarray
 
-def end_pairs(runs: pa.ListArray, settled: pa.ListArray | None = None, *, search: PassageSearch) -> tuple:
-    """The row, key, least and greatest length of the pairs of ``runs`` that can be the ends of a short passage.
+    @classmethod
+    def of(cls, runs: pa.ListArray) -> "_Runs":
+        fields = (runs.flatten().field(name).to_numpy().astype(np.int64) for name in RUN_FIELDS)
+        return cls(arrays.expand(arrays.lengths(runs))[0], *fields)
 
-    Short means ``core_words`` at most. A seed's first holder and number of holders are the same wherever it occurs, so
-    a passage has its source's key. Pairs inside the ``settled`` spans are left out; without those, rows are sources.
-    """
-    as_source = settled is None
-    owners = arrays.expand(arrays.lengths(runs))[0]
-    starts, ends, *traits = (field.to_numpy().astype(np.int64) for field in runs.flatten().flatten())
-    names = np.zeros(len(starts), np.uint64)
-    for trait in traits:
-        names = arrays.mix(names + trait.view(np.uint64) + arrays.GOLDEN_RATIO)
-    drift = search.max_edit_share * as_source
-    reach = int(search.core_words * (1 + drift)) + 1 - 2 * search.seed_words
-    counts = np.searchsorted((owners << 32) + starts, (owners << 32) + ends + reach, "right") - np.arange(len(starts))
-    firsts, steps = arrays.expand(counts)
-    lasts = firsts + steps
-    edits, lengths = _least_edits(owners, starts, ends, search, as_source), ends[lasts] - starts[firsts]
-    fits = edits[lasts] - edits[firsts] <= search.max_edit_share * lengths + _TOLERANCE
-    fits &= lengths + _TOLERANCE >= search.min_words * (1 - drift)
-    if not as_source:
-        rows = arrays.expand(arrays.lengths(settled))[0] << 32
-        opening, closing = (np.append(-1, rows + field.to_numpy()) for field in settled.flatten().flatten())
-        settled_until = closing[np.searchsorted(opening, (owners << 32) + starts, "right") - 1] - (owners << 32)
-        fits &= ends[lasts] > settled_until[firsts]
-    firsts, lasts, lengths = firsts[fits], lasts[fits], lengths[fits]
-    keys = (names[firsts] * arrays.GOLDEN_RATIO + names[lasts]).view(np.int64)
-    order = np.argsort(keys + owners[firsts])
-    shortest = (starts[lasts] - ends[firsts] + 2 * search.seed_words)[order]
-    owners, keys = owners[firsts][order], keys[order]
-    opens = np.flatnonzero(arrays.is_first(owners) | arrays.is_first(keys))
-    return owners[opens], keys[opens], np.minimum.reduceat(shortest, opens), np.maximum.reduceat(lengths[order], opens)
-
-
-def align_stretches(words: pa.Array, sources: pa.Array, search: PassageSearch) -> tuple:
-    """The row and the fields of each close alignment between the ``words`` of a row and the whole of its source."""
-    is_new = np.append(True, pc.not_equal(sources[1:], sources[:-1]).to_numpy(zero_copy_only=False))
-    sources, source_numbers = sources.filter(is_new), np.cumsum(is_new) - 1
-    salts = arrays.random_bits(len(sources), seed=0)
-    source_owners, source_positions, source_seeds = seeds_of(sources, search.seed_words)
-    source_seeds += salts[source_owners]
-    owners, positions, seeds = seeds_of(words, search.seed_words)
-    seeds += salts[source_numbers][owners]
-    order = np.flatnonzero(_may_be_among(source_seeds, seeds))
-    if not len(order):
-        return tuple(np.empty((6, 0), np.int32))
-    order = order[np.argsort(source_seeds[order])]
-    source_positions, source_seeds = source_positions[order], source_seeds[order]
-    bounds = np.append(np.flatnonzero(arrays.is_first(source_seeds)), len(order))
-    known, occurrences = source_seeds[bounds[:-1]], np.diff(bounds)
-
-    numbers = np.searchsorted(known[:-1], seeds)
-    shared = np.flatnonzero(known[numbers] == seeds)
-    owners, positions, numbers = owners[shared], positions[shared], numbers[shared]
-    diagonals = np.minimum.reduceat(source_positions, bounds[:-1])[numbers] - positions
-    firsts, lasts = _possible_spans(owners, positions, positions + search.seed_words, search.min_part_words, search)
-    turns = np.cumsum(arrays.is_first(diagonals) | arrays.is_first(positions - np.arange(len(positions))))
-
-    found = []
-    for first, last, row in zip(firsts.tolist(), lasts.tolist(), owners[firsts].tolist()):
-        own, start, end = slice(first, last + 1), positions[first], positions[last] + search.seed_words
-        if turns[first] == turns[last]:
-            found.append((row, start, end, start + diagonals[first], end + diagonals[first], 0))
-            continue
-        text = memoryview(unpack(words.slice(row, 1))[start:end])
-        source = memoryview(unpack(sources.slice(source_numbers[row], 1)))
-        is_covered, places = np.zeros(len(text), bool), positions[own] - start
-        aligned = _align_matches(places, diagonals[own] + start, text, source, is_covered, search)
-        # The first occurrence of a seed in the source may be a mere excerpt, so the others get their turn as well.
-        is_open = ~arrays.slide(np.logical_and, is_covered, search.seed_words)[places]
-        places, open_seeds = places[is_open], numbers[own][is_open]
-        if len(text) >= search.min_words and (occurrences[open_seeds] > 1).any():
-            seed, occurrence = arrays.expand(occurrences[open_seeds])
-            others = source_positions[bounds[open_seeds][seed] + occurrence] - places[seed]
-            aligned |= _align_matches(places[seed], others, text, source, is_covered, search)
-        found += [(row, start + own_start, start + own_end, *rest) for own_start, own_end, *rest in outermost(aligned)]
-    return tuple(np.array(found, np.int32).reshape(-1, 6).T)
-
-
-def outermost(alignments: Iterable[tuple]) -> Iterator[tuple]:
-    """The ``alignments`` that lie inside no other, in the order of the text. Of equal ranges, the closest is taken."""
-    reached = 0
-    for aligned in sorted(alignments, key=lambda aligned: (aligned[0], -aligned[1], *aligned[4:], aligned)):
-        if aligned[1] > reached:
-            reached = aligned[1]
-            yield aligned
-
-
-def _may_be_among(hashes: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Marks the ``hashes`` that have the first 20 bits of one of the ``others``, which spares sorting the rest."""
-    is_taken = np.zeros(1 << 20, bool)
-    is_taken[(others >> 44).view(np.int64)] = True
-    return is_taken[(hashes >> 44).view(np.int64)]
-
-
-def _least_edits(
-    owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, search: PassageSearch, as_source: bool = False
-) -> np.ndarray:
-    """The running sum of the edits that the gaps between ranges of shared seeds take at least.
+    def take(self, numbers: np.ndarray) -> "_Runs":
+        return _Runs(*(field[numbers] for field in self))
 
-    A gap that no passage crosses counts for more than any can afford. Seen from a source, some of the edits may be
-    added words, which lengthen the passage and so pay for a share of themselves.
+    def names(self) -> np.ndarray:
+        """A hash of what all seeds of a run have in common, which is the same wherever one of them occurs."""
+        names = np.zeros(len(self.owners), np.uint64)
+        for trait in (self.source_ids, self.source_hashes, self.holders, self.source_starts // SOURCE_BLOCK_WORDS):
+            names = arrays.mix(names + trait.view(np.uint64) + arrays.GOLDEN_RATIO)
+        return names.view(np.int64)
+
+
+def first_trials(earlier_runs: pa.ListArray, search: PassageSearch) -> tuple:
+    """The row, range, first holder, range there and expected shift of each comparison that the runs suggest.
+
+    In each stretch where passages can lie, the runs with one first holder and about one offset make a comparison. That
+    with the most seeds spans the whole stretch, since a copy also has all that its source took from others.
     """
-    missing = starts - np.roll(ends, 1) + search.seed_words - 1
-    edits = -(-missing // search.seed_words)
-    is_closed = arrays.is_first(owners) | (edits > search.max_gap_edits)
-    if as_source:
-        edits = edits - search.max_edit_share * np.minimum(edits * search.seed_words - missing, edits)
-    return np.cumsum(np.where(is_closed, 2.0 * ends.max(initial=0), edits))
+    runs = _Runs.of(earlier_runs)
+    firsts, lasts = _possible_spans(runs, search)
+    stretch_starts, stretch_ends = runs.starts[firsts], runs.ends[lasts]
+    stretches, places = arrays.expand(lasts - firsts + 1)
+    runs = runs.take(firsts[stretches] + places)
+    runs = runs.take(np.lexsort([runs.source_starts - runs.starts, runs.source_hashes, runs.source_ids, stretches]))
+    offsets, seeds = runs.source_starts - runs.starts, runs.ends - runs.starts - search.seed_words + 1
+    opens = arrays.is_first(stretches) | arrays.is_first(runs.source_ids) | arrays.is_first(runs.source_hashes)
+    opens |= offsets - np.roll(offsets, 1) > search.max_gap_edits
+    groups = np.flatnonzero(opens)
+
+    starts, ends = np.minimum.reduceat(runs.starts, groups), np.maximum.reduceat(runs.ends, groups)
+    weights = np.add.reduceat(seeds, groups)
+    heaviest = np.lexsort([starts, -weights, stretches[groups]])[arrays.is_first(stretches[groups])]
+    starts[heaviest], ends[heaviest], weights[heaviest] = stretch_starts, stretch_ends, search.least_seeds
+    starts, ends = np.maximum(starts - search.min_words, 0), ends + search.min_words
+    source_starts = np.maximum(starts + offsets[groups] - search.max_gap_edits, 0)
+    source_ends = ends + np.maximum.reduceat(offsets, groups) + search.max_gap_edits
+    longest = np.lexsort([runs.starts, -seeds, np.cumsum(opens)])[groups]
+    source = runs.source_ids[groups], runs.source_hashes[groups], source_starts, source_ends
+    fields = runs.owners[groups], starts, ends, *source, starts + offsets[longest] - source_starts
+    return tuple(field[weights >= search.least_seeds] for field in fields)
+
+
+def wanted_pairs(earlier_runs: pa.ListArray, cut: pa.ListArray, search: PassageSearch) -> tuple:
+    """The :func:`_end_pairs` that reach beyond the ``cut`` ranges, each followed by the name of its rarer end."""
+    runs = _Runs.of(earlier_runs)
+    starts, rows = (runs.owners << 32) + runs.starts, arrays.expand(arrays.lengths(cut))[0] << 32
+    bounds = (np.append(-1, rows + cut.flatten().field(name).to_numpy()) for name in ("start", "end"))
+    opening, closing = arrays.merge_spans(*bounds)
+    least_lengths = np.maximum(closing[np.searchsorted(opening, starts, "right") - 1] + 1 - starts, search.min_words)
+    firsts, lasts = _end_pairs(runs, least_lengths, np.ones(len(starts), bool), search, as_source=False)
+    rarer = np.where(runs.holders[firsts] <= runs.holders[lasts], firsts, lasts)
+    return *_described(runs, firsts, lasts, search), runs.names()[rarer]
+
+
+def run_names(shared_runs: pa.ListArray) -> tuple:
+    """The row and name of each run."""
+    runs = _Runs.of(shared_runs)
+    return runs.owners, runs.names()
+
+
+def held_pairs(shared_runs: pa.ListArray, anchors: pa.ListArray, search: PassageSearch) -> tuple:
+    """The :func:`_end_pairs` of sources in which at least one end has the name of one of the ``anchors``."""
+    runs = _Runs.of(shared_runs)
+    is_anchor = np.isin(runs.names(), anchors.flatten().to_numpy())
+    pairs = _end_pairs(runs, search.min_words - search.max_edits, is_anchor, search, as_source=True)
+    return _described(runs, *pairs, search)
+
+
+def word_signatures(words: pa.Array) -> pa.Array:
+    """For each range of word hashes, a set of bits in which the first, second and so on of each word sets one.
+
+    A bit that a range has and a source lacks stands for a word that the source has too seldom, and so for an edit.
+    """
+    keys = np.sort((arrays.expand(arrays.lengths(words) // 4)[0] << 32) + unpack(words))
+    repeats = np.arange(len(keys)) - np.searchsorted(keys, keys)
+    bits = np.zeros((len(words), 64 * SIGNATURE_WORDS), bool)
+    bits[keys >> 32, arrays.mix(((keys << 32) + repeats).view(np.uint64)) % bits.shape[1]] = True
+    packed = np.packbits(bits, axis=1).view(np.int64).ravel()
+    return pa.FixedSizeListArray.from_arrays(packed, SIGNATURE_WORDS).cast(pa.list_(pa.int64()))
 
 
-def _close_ranges(starts: np.ndarray, ends: np.ndarray, edits: np.ndarray, share: float) -> tuple[np.ndarray, ...]:
+def close_ranges(starts: np.ndarray, ends: np.ndarray, edits: np.ndarray, share: float) -> tuple[np.ndarray, ...]:
     """The first and last of each longest series of ranges over which the running sum ``edits`` keeps to ``share``."""
     least_excess = np.minimum.accumulate((edits - share * ends)[::-1])[::-1]
-    lasts = np.searchsorted(least_excess, edits - share * starts + _TOLERANCE, "right") - 1
+    lasts = np.searchsorted(least_excess, edits - share * starts + TOLERANCE, "right") - 1
     firsts = np.flatnonzero(arrays.is_first(np.maximum.accumulate(lasts)))
     return firsts, lasts[firsts]
 
 
-def _possible_spans(
-    owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, min_words: int, search: PassageSearch
+def _end_pairs(
+    runs: _Runs, least_lengths: np.ndarray | int, is_anchor: np.ndarray, search: PassageSearch, as_source: bool
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The first and last range of shared seeds in each span of ``min_words`` that close alignments could cover."""
-    firsts, lasts = _close_ranges(starts, ends, _least_edits(owners, starts, ends, search), search.max_edit_share)
-    opens = arrays.is_first(owners[firsts]) | (starts[firsts] >= np.roll(ends[lasts], 1))
-    firsts, lasts = firsts[opens], lasts[np.roll(opens, -1)]
-    is_long = ends[lasts] - starts[firsts] >= min_words
-    return firsts[is_long], lasts[is_long]
+    """The first and last of each two runs, one an anchor, that can be the ends of a passage of up to ``core_words``."""
+    starts, ends = (runs.owners << 32) + runs.starts, (runs.owners << 32) + runs.ends
+    reach = int(search.core_words * (1 + search.max_edit_share * as_source)) + 1 - 2 * search.seed_words
+    numbers, anchors = np.arange(len(starts)), np.flatnonzero(is_anchor)
+    nearest = np.maximum(np.searchsorted(ends, starts + least_lengths), numbers)
+    # An anchor draws its partners from all runs, and any other run from the anchors, which are listed after them.
+    low, high = (
+        np.where(is_anchor, bound, len(numbers) + np.searchsorted(anchors, bound))
+        for bound in (nearest, np.searchsorted(starts, ends + reach, "right"))
+    )
+    firsts, steps = arrays.expand(np.maximum(high - low, 0))
+    lasts, edits = np.append(numbers, anchors)[low[firsts] + steps], _least_edits(runs, search, as_source)
+    fits = edits[lasts] - edits[firsts] <= search.max_edit_share * (ends[lasts] - starts[firsts]) + TOLERANCE
+    return firsts[fits], lasts[fits]
+
+
+def _described(runs: _Runs, firsts: np.ndarray, lasts: np.ndarray, search: PassageSearch) -> tuple:
+    """The row, key and range of each pair, and the range that a passage must span. That has the key of its source."""
+    names = runs.names().view(np.uint64)
+    keys = (names[firsts] * arrays.GOLDEN_RATIO + names[lasts]).view(np.int64)
+    inner = runs.ends[firsts] - search.seed_words, runs.starts[lasts] + search.seed_words
+    return runs.owners[firsts], keys, runs.starts[firsts], runs.ends[lasts], *inner
 
 
-def _align_matches(
-    positions: np.ndarray,
-    diagonals: np.ndarray,
-    words: Sequence[int],
-    source: Sequence[int],
-    is_covered: np.ndarray,
-    search: PassageSearch,
-) -> set[Alignment]:
-    """Chain and align seed matches, and mark the passages in ``is_covered``. A chain inside those is skipped."""
-    order = np.lexsort([positions, diagonals])
-    positions, diagonals = positions[order], diagonals[order]
-    opens = arrays.is_first(diagonals) | arrays.is_first(positions - np.arange(len(order)))
-    starts, ends = positions[opens], positions[np.append(opens[1:], True)] + search.seed_words
-    fields = starts.tolist(), (starts + diagonals[opens]).tolist(), (ends - starts).tolist()
-    found = set()
-    for chain in chain_fragments(sorted(map(Fragment, *fields))):
-        if not is_covered[chain[0].start : chain[-1].end].all():
-            for aligned in _close_alignments(chain, words, source, search):
-                is_covered[aligned.start : aligned.end] |= aligned.end - aligned.start >= search.min_words
-                found.add(aligned)
-    return found
-
-
-def _close_alignments(
-    chain: list[Fragment], words: Sequence[int], source: Sequence[int], search: PassageSearch
-) -> set[Alignment]:
-    """The alignments of ``chain`` with few enough edits. If it has too many, its fragments and parts are aligned."""
-
-    def is_close(aligned: Alignment) -> bool:
-        return aligned.edits <= search.max_edit_share * (aligned.end - aligned.start)
-
-    found = align_chain(chain, words, source, search.max_gap_edits)
-    if not all(map(is_close, found)):
-        found += align_chain(chain, words, source, max_gap_edits=0)
-        gaps = np.array([0, *(gap_edits(*two, words, source) for two in pairwise(chain))])
-        edits = np.cumsum(np.where(gaps > search.max_gap_edits, len(words), gaps))
-        starts, _, lengths = np.array(chain).T
-        for first, last in zip(*_close_ranges(starts, starts + lengths, edits, search.max_edit_share)):
-            start, end = chain[first].start, chain[last].end
-            if end - start >= search.min_words:
-                in_source = chain[first].source_start, chain[last].source_end
-                found.append(Alignment(start, end, *in_source, int(edits[last] - edits[first])))
-    return {aligned for aligned in found if is_close(aligned) and aligned.end - aligned.start >= search.min_part_words}
+def _least_edits(runs: _Runs, search: PassageSearch, as_source: bool = False) -> np.ndarray:
+    """The running sum of the edits that the gaps between ``runs`` take at least.
+
+    A gap that no passage crosses counts for more than any can afford. Seen from a source, some of the edits may be
+    added words, which lengthen the passage and so pay for a share of themselves.
+    """
+    missing = runs.starts - np.roll(runs.ends, 1) + search.seed_words - 1
+    edits = -(-missing // search.seed_words)
+    is_closed = arrays.is_first(runs.owners) | (edits > search.max_gap_edits)
+    if as_source:
+        edits = edits - search.max_edit_share * np.minimum(edits * search.seed_words - missing, edits)
+    return np.cumsum(np.where(is_closed, 2.0 * runs.ends.max(initial=0), edits))
+
+
+def _possible_spans(runs: _Runs, search: PassageSearch) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last of the ``runs`` in each stretch that the seeds of passages could span."""
+    firsts, lasts = close_ranges(runs.starts, runs.ends, _least_edits(runs, search), search.max_edit_share)
+    opens = arrays.is_first(runs.owners[firsts]) | (runs.starts[firsts] >= np.roll(runs.ends[lasts], 1))
+    firsts, lasts = firsts[opens], lasts[np.roll(opens, -1)]
+    is_long = runs.ends[lasts] - runs.starts[firsts] >= search.min_seeded_words
+    return firsts[is_long], lasts[is_long]

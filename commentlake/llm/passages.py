@@ -2,13 +2,14 @@
 
 1. Seeds are all of a text's runs of ``seed_words`` words. Those that occur earlier mark the stretches in which it can
    have passages.
-2. Each stretch is chained and aligned with the first holders of its seeds, which are fetched whole. So a passage held
-   by a million documents costs a million alignments, not their square.
+2. Each stretch is chained and aligned with the places where its seeds first occur. So a passage held by a million
+   documents costs a million alignments, not their square.
 3. Those first holders may have mere excerpts, but a true source holds the seeds at both ends of a passage. So each
-   pair of possible ends that is not yet cut is joined to the earlier holders of that pair, more of them in each
-   turn, until it is cut or no holder is left.
+   pair of possible ends that is not yet cut meets the earlier holders of that pair, more of them in each turn, until it
+   is cut or no holder is left. Only the words between the ends are compared, first by a signature inside the join.
 
-Documents that share two nearby phrases, but not the words between them, cost alignments in the square of their number.
+Documents that share two nearby phrases, but not the words between them, cost tests of signatures in the square of their
+number. Those are spread over tasks in tiles.
 """
 
 from collections.abc import Callable
@@ -16,23 +17,29 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from commentlake.llm import arrays
+from commentlake.llm import arrays, passage_search
 from commentlake.llm.frames import DOCUMENT_KEY, store, stores_result, text_function, unwrap, with_leader, wrap
-from commentlake.llm.passage_search import PassageSearch, align_stretches, end_pairs, find_stretches, outermost
-from commentlake.llm.seeds import RUNS, Batches, shared_runs, word_hashes
+from commentlake.llm.passage_alignment import align_ranges, outermost
+from commentlake.llm.passage_search import SIGNATURE_WORDS, PassageSearch, word_signatures
+from commentlake.llm.seeds import Batches, shared_runs, word_hashes
+from commentlake.operators.joins import sharded_join
+from commentlake.session import shuffle_partitions
 from commentlake.sources.storage import release
 
-_SOURCE_KEY = ["source_id", "source_hash"]
-_STRETCH_KEY = [*DOCUMENT_KEY, "origin"]
-_TRIAL_KEY = [*_STRETCH_KEY, *_SOURCE_KEY]
+_EDGES = ("start", "end")
+_RANGE = [*DOCUMENT_KEY, "origin", "until"]
+_SOURCE_RANGE = ["source_id", "source_hash", "source_origin", "source_until"]
 # Each turn tries about this many times more holders of a pair than the turn before.
 _TURN_GROWTH = 16
+_RANGES_PER_TILE = 256
 
+_TRIAL = "origin int, until int, source_id bigint, source_hash int, source_origin int, source_until int, shift int"
+_PAIR = "pair bigint, origin int, until int, inner_origin int, inner_until int"
 _ALIGNMENT = "start int, end int, source_start int, source_end int, edits int"
 _PASSAGES = "array<struct<start: int, end: int, source_start: int, source_end: int, edits: int, source_id: bigint>>"
 
@@ -41,116 +48,147 @@ def remove_repeated_passages(documents: DataFrame, search: PassageSearch = Passa
     """Cut from each ``text`` the passages that a document with a lower ``doc_id`` has too; the first holder keeps them.
 
     Adds ``passages``, each with its range of words, its source's id and range, and the edits between the two, and
-    ``removed_words``. A cut takes the white space after it along, so a whole copy is left without words. Repeats within
-    one text stay. Null, empty and short texts are returned as they are, and so are rows without an id. Rows that agree
-    in id and text are one document; other ties in the id are broken by a hash of the text. An empty table gives an
-    empty table.
+    ``removed_words``; they replace columns of those names. A cut takes the white space after it along, so a whole copy
+    is left without words. Repeats within one text stay. Texts of any length are searched whole. Null, empty and short
+    texts are returned as they are, and so are rows without an id. Rows that agree in id and text are one document;
+    other ties in the id are broken by a hash of the text. An empty table gives an empty table.
     """
     rows = wrap(documents)
     texts = rows.where("doc_id IS NOT NULL").select(*DOCUMENT_KEY, "text")
-    rows = rows.join(_alignments(texts, search), DOCUMENT_KEY, "left")
-    schema = f"passages {_PASSAGES}, removed_words bigint, kept binary"
-    cut = text_function(partial(_cut, search=search), schema)
-    aligned = cut(F.when(F.col("alignments").isNotNull(), F.col("text")), "alignments")
+    rows = rows.drop("text").join(_alignments(texts, search), DOCUMENT_KEY, "left")
+    cut = text_function(_cut, f"passages {_PASSAGES}, removed_words bigint, kept binary")
+    text = F.col("document.text").cast("string")
+    aligned = cut(F.when(F.col("alignments").isNotNull(), text), "alignments")
     # As a generator, the cut is not copied into a caller's filter and run a second time.
     rows, result = rows.withColumn("result", F.explode(F.array(aligned))), F.col("result")
-    text = F.coalesce(result["kept"].cast("string"), "text")
-    return unwrap(rows, {"text": text, "passages": result["passages"], "removed_words": result["removed_words"]})
+    kept = F.coalesce(result["kept"].cast("string"), text)
+    return unwrap(rows, {"text": kept, "passages": result["passages"], "removed_words": result["removed_words"]})
 
 
 @stores_result
 def _alignments(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """For each text that has any, its close ``alignments`` with earlier ones."""
+    """For each text that has any, the ``alignments`` of its passages with earlier texts."""
     hashed = texts.select(*DOCUMENT_KEY, text_function(word_hashes, "binary")("text").alias("words"))
     words = store(hashed.dropDuplicates(DOCUMENT_KEY))
     runs = shared_runs(words, search.seed_words)
-    stretches = _stretches(runs, words, search)
-    tried, found = [], []
-
-    def align(trials: DataFrame) -> None:
-        trials = trials.select(_TRIAL_KEY).distinct()
-        tried.append(store(trials.join(reduce(DataFrame.union, tried), _TRIAL_KEY, "anti") if tried else trials))
-        found.append(_align(tried[-1], stretches, words, search))
-
-    # The first holder of its longest run settles most of a copied stretch, and spares it all the others.
-    longest = "array_max(transform(runs, run -> struct(run.end - run.start, run.source_id, run.source_hash))) AS run"
-    align(stretches.selectExpr(*_STRETCH_KEY, longest).select(*_STRETCH_KEY, "run.*"))
-    unsettled = _unsettled(stretches, found, search)
-    is_open = "NOT exists(settled, span -> span.start <= start AND end <= span.end)"
-    align(unsettled.selectExpr(*_STRETCH_KEY, "settled", "inline(runs)").where(is_open))
-
-    unsettled = _unsettled(unsettled, found, search)
-    wanted = store(_pairs(unsettled, ["runs", "settled"], search))
-    holders = _holders(runs, wanted, search)
+    earlier = runs.withColumn("runs", F.expr("filter(runs, r -> r.source_id != doc_id OR r.source_hash != text_hash)"))
+    found = [_align_with_first_holders(earlier, words, search)]
+
+    known = earlier.join(_gathered(found).hint("merge"), DOCUMENT_KEY, "left")
+    wanted = store(_pairs(known, ["runs", "alignments"], passage_search.wanted_pairs, f"{_PAIR}, name bigint", search))
+    holders = _holders(runs, wanted, words, search)
+    wanted = store(_unsettled(_with_words_of_holders(wanted, holders), found[0]))
     for turn in sorted(turn for (turn,) in holders.select("turn").distinct().collect()):
-        if turn:
-            unsettled = _unsettled(unsettled, found, search)
-            release(wanted)
-            wanted = store(_pairs(unsettled, ["runs", "settled"], search))
         if wanted.isEmpty():
             break
-        align(_trials(wanted, holders.where(F.col("turn") == turn), search))
-    return _gathered(found, DOCUMENT_KEY)
-
-
-def _gathered(found: list[DataFrame], key: list[str]) -> DataFrame:
-    alignment = F.struct("start", "end", "source_start", "source_end", "edits", "source_id")
-    return reduce(DataFrame.union, found).groupBy(key).agg(F.collect_list(alignment).alias("alignments"))
+        found.append(store(_align(_trials(wanted, holders.where(F.col("turn") == turn), search), search)))
+        wanted, before = store(_unsettled(wanted, found[-1])), wanted
+        release(before)
+    return _gathered(found)
 
 
 @stores_result
-def _stretches(runs: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
-    """The ranges in which passages can lie, each with its first position as ``origin``, its ``runs`` and ``words``."""
-    earlier = runs.withColumn("runs", F.expr("filter(runs, r -> r.source_id != doc_id OR r.source_hash != text_hash)"))
-    find = partial(find_stretches, search=search)
-    stretches = _explode(earlier, ["runs"], find, f"origin int, end int, runs {RUNS}").join(words, DOCUMENT_KEY)
-    return stretches.selectExpr(*_STRETCH_KEY, "runs", "substring(words, 4 * origin + 1, 4 * (end - origin)) AS words")
+def _align_with_first_holders(earlier: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
+    """The two ranges of all trials are fetched in one join, so the words of the corpus are shuffled once."""
+    trials = _explode(earlier, ["runs"], partial(passage_search.first_trials, search=search), _TRIAL)
+    sides = f"stack(2, true, {', '.join(_RANGE)}, false, {', '.join(_SOURCE_RANGE)}) AS (is_own, {', '.join(_RANGE)})"
+    fetched = _with_words(store(trials).selectExpr("struct(*) AS trial", sides), words)
+    both = fetched.repartition(shuffle_partitions(words.sparkSession), "trial").groupBy("trial")
+    paired = both.agg(F.expr("max(if(is_own, words, NULL)) AS words"), F.expr("max(if(is_own, NULL, words)) AS source"))
+    return _align(paired.selectExpr("trial.*", "words", "source", "NULL::array<boolean> AS cut"), search)
 
 
-def _pairs(rows: DataFrame, names: list[str], search: PassageSearch) -> DataFrame:
-    find = partial(end_pairs, search=search)
-    return _explode(rows, names, find, "pair bigint, shortest int, longest int", weight=search.core_words // 4)
+def _with_words(ranges: DataFrame, words: DataFrame) -> DataFrame:
+    """Add the ``words`` of each range. The ranges of a document that many ask for are dealt over tasks."""
+    everything = ", ".join(ranges.columns)
+    joined = sharded_join(ranges, words, DOCUMENT_KEY, "inner", spread_by=everything, rows_per_shard=_RANGES_PER_TILE)
+    return joined.withColumn("words", _slice("origin", "until"))
 
 
-@stores_result
-def _holders(runs: DataFrame, wanted: DataFrame, search: PassageSearch) -> DataFrame:
-    """All holders of the ``wanted`` pairs that have several, each with the ``turn`` in which it is tried."""
-    held = _pairs(runs, ["runs"], search).toDF(*_SOURCE_KEY, "pair", "source_shortest", "source_longest")
-    source = F.struct(*_SOURCE_KEY)
-    holders = with_leader(store(held.join(wanted.select("pair").distinct(), "pair")), "pair", source)
-    draw = F.pmod(F.xxhash64(source), "group_size") + 1
-    turn = F.when(source == F.col("leader"), 0).otherwise(F.floor(F.log(float(_TURN_GROWTH), draw)) + 1)
-    return holders.where("group_size > 1").withColumn("turn", turn).drop("leader", "group_size")
+def _slice(start: str, end: str) -> Column:
+    return F.expr(f"substring(words, 4 * ({start}) + 1, 4 * greatest({end} - ({start}), 0))")
 
 
-def _trials(wanted: DataFrame, holders: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each stretch with the earlier ``holders`` that have one of its ``wanted`` pairs at a distance that could fit."""
-    is_earlier = F.expr("source_id < doc_id OR source_id = doc_id AND source_hash < text_hash")
-    shortest = F.floor((1 - search.max_edit_share) * F.greatest("shortest", F.lit(search.min_words)))
-    longest = F.ceil((1 + search.max_edit_share) * F.col("longest"))
-    fits = (F.col("source_shortest") <= longest) & (F.col("source_longest") >= shortest)
-    return wanted.join(holders, "pair").where(is_earlier & fits).select(_TRIAL_KEY)
+def _pairs(rows: DataFrame, names: list[str], find: Callable, schema: str, search: PassageSearch) -> DataFrame:
+    return _explode(rows, names, partial(find, search=search), schema, weight=search.core_words // 4)
 
 
 @stores_result
-def _unsettled(stretches: DataFrame, found: list[DataFrame], search: PassageSearch) -> DataFrame:
-    """The ``stretches`` that are not cut whole by what has been ``found``, with the spans that are as ``settled``."""
-    spans = text_function(partial(_cut_spans, search=search), "array<struct<start: int, end: int>>")
-    known = stretches.drop("settled").join(_gathered(found, _STRETCH_KEY).hint("merge"), _STRETCH_KEY, "left")
-    known = known.select(*_STRETCH_KEY, "runs", spans("alignments").alias("settled"))
-    return known.where("NOT exists(settled, span -> span.start = origin AND span.end = element_at(runs, -1).end)")
+def _holders(runs: DataFrame, wanted: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
+    """The ranges that hold a ``wanted`` pair which several have, with their words and the ``turn`` to be tried in.
 
+    Pairs are many, so they are formed only around the runs that are the rarer end of a wanted one.
+    """
+    named = _explode(runs, ["runs"], passage_search.run_names, "name bigint")
+    rare = named.join(wanted.select("name").distinct(), "name", "left_semi")
+    anchored = runs.join(rare.groupBy(DOCUMENT_KEY).agg(F.collect_set("name").alias("anchors")), DOCUMENT_KEY)
+    pairs = _pairs(anchored, ["runs", "anchors"], passage_search.held_pairs, _PAIR, search)
+    held = pairs.join(wanted.select("pair").distinct(), "pair", "left_semi")
+    place = F.struct(*_RANGE)
+    draw = F.pmod(F.xxhash64(place), "group_size") + 1
+    turn = F.when(place == F.col("leader"), 0).otherwise(F.floor(F.log(float(_TURN_GROWTH), draw)) + 1)
+    shared = with_leader(store(held), "pair", place).where("group_size > 1").withColumn("turn", turn)
+    tiles = F.ceil(F.col("group_size") / _RANGES_PER_TILE)
+    holders = _with_words(store(shared.withColumn("tiles", tiles).drop("leader", "group_size")), words)
+    return holders.withColumn("signature", text_function(word_signatures, "array<bigint>")("words"))
+
+
+def _with_words_of_holders(wanted: DataFrame, holders: DataFrame) -> DataFrame:
+    """The ``wanted`` ranges that are not the first with their pair, signed by the words that a passage must span."""
+    own = holders.where("turn > 0").join(wanted.hint("merge"), [*_RANGE, "pair"], "left_semi")
+    inner = _slice("inner_origin - origin", "inner_until - origin")
+    signature = text_function(word_signatures, "array<bigint>")(inner)
+    return own.drop("turn").withColumns({"signature": signature, "cut": F.expr("array_repeat(false, until - origin)")})
 
-@stores_result
-def _align(trials: DataFrame, stretches: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
-    """The ranges that align in the ``trials``, each with the closest of its sources, and of those the first."""
-    own = trials.join(stretches.drop("runs").hint("merge"), _STRETCH_KEY)
-    # A merge join brings the trials of a source together, so that its seeds are indexed once for many of them.
-    both = own.join(words.toDF(*_SOURCE_KEY, "source").hint("merge"), _SOURCE_KEY)
-    aligned = _explode(both, ["words", "source"], partial(align_stretches, search=search), _ALIGNMENT)
-    moved = aligned.withColumns({name: F.col(name) + F.col("origin") for name in ("start", "end")})
+
+def _trials(wanted: DataFrame, holders: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each ``wanted`` range with the earlier ``holders`` of its pair that neither length nor signature rules out."""
+    sources = holders.selectExpr(
+        "pair",
+        "explode(sequence(0, tiles - 1)) AS tile",
+        *(f"{own} AS {theirs}" for own, theirs in zip(_RANGE, _SOURCE_RANGE)),
+        "inner_origin AS source_inner_origin",
+        "inner_until AS source_inner_until",
+        "signature AS source_signature",
+        "words AS source",
+    )
+    share, shortest = f"{search.max_edit_share!r}D", f"greatest(inner_until - inner_origin, {search.min_words})"
+    lacking = " + ".join(f"bit_count(signature[{n}] & ~source_signature[{n}])" for n in range(SIGNATURE_WORDS))
+    could_fit = f"""
+        (source_id < doc_id OR source_id = doc_id AND source_hash < text_hash)
+        AND source_inner_until - source_inner_origin <= ceil((1 + {share}) * (until - origin))
+        AND source_until - source_origin >= floor((1 - {share}) * {shortest})
+        AND {lacking} <= ceil({share} * (until - origin))"""
+    tiled = wanted.withColumn("tile", F.pmod(F.xxhash64(*_RANGE), "tiles"))
+    # Few rows can mean much work here, so the number of tasks is named to keep Spark from merging them.
+    dealt = tiled.repartition(shuffle_partitions(tiled.sparkSession), "pair", "tile")
+    met = dealt.join(sources.hint("merge"), ["pair", "tile"]).where(could_fit)
+    return met.withColumn("shift", F.expr("source_inner_origin - source_origin - (inner_origin - origin)"))
+
+
+def _align(trials: DataFrame, search: PassageSearch) -> DataFrame:
+    """The passages in the ``trials``, with positions that count from the starts of the two documents."""
+    compared = ["words", "source", "shift", "cut"]
+    rows = trials.select(*DOCUMENT_KEY, "origin", "source_id", "source_origin", *compared)
+    aligned = _explode(rows, compared, partial(align_ranges, search=search), _ALIGNMENT)
+    moved = {f"{side}{edge}": F.expr(f"{side}{edge} + {side}origin") for side in ("", "source_") for edge in _EDGES}
+    return aligned.withColumns(moved).drop("origin", "source_origin")
+
+
+def _unsettled(wanted: DataFrame, found: DataFrame) -> DataFrame:
+    """The ``wanted`` ranges that still have words left once those of the passages just ``found`` are marked ``cut``."""
+    is_inside = "exists(alignments, passage -> passage.start <= origin + n AND origin + n < passage.end)"
+    cut = F.expr(f"transform(cut, (was_cut, n) -> was_cut OR coalesce({is_inside}, false))")
+    known = wanted.join(_gathered([found]), DOCUMENT_KEY, "left")
+    return known.withColumn("cut", cut).where("array_contains(cut, false)").drop("alignments")
+
+
+def _gathered(found: list[DataFrame]) -> DataFrame:
+    """Each document's ``alignments``: for each range the closest, and of those the one with the first source."""
     best = F.min(F.struct("edits", "source_id", "source_start", "source_end")).alias("best")
-    return moved.groupBy(*_STRETCH_KEY, "start", "end").agg(best).select(*_STRETCH_KEY, "start", "end", "best.*")
+    ranges = reduce(DataFrame.unionByName, found).groupBy(*DOCUMENT_KEY, *_EDGES).agg(best)
+    alignment = F.struct(*_EDGES, "best.source_start", "best.source_end", "best.edits", "best.source_id")
+    return ranges.groupBy(DOCUMENT_KEY).agg(F.collect_list(alignment).alias("alignments"))
 
 
 def _explode(rows: DataFrame, names: list[str], function: Callable, schema: str, weight: int = 1) -> DataFrame:
@@ -172,43 +210,14 @@ def _explode(rows: DataFrame, names: list[str], function: Callable, schema: str,
     return rows.mapInArrow(apply, spark_schema)
 
 
-def _cut_spans(alignments: pa.Array, search: PassageSearch) -> list[list[tuple]]:
-    spans = []
-    for own in alignments.to_pylist():
-        passages = _passages([tuple(aligned.values()) for aligned in own or []], search)
-        spans.append(list(zip(*_merged(passages))) if passages else [])
-    return spans
-
-
-def _merged(passages: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
-    return arrays.merge_spans(*np.array([passage[:2] for passage in passages]).T)
-
-
-def _cut(texts: pa.Array, alignments: pa.Array, search: PassageSearch) -> list[tuple]:
+def _cut(texts: pa.Array, alignments: pa.Array) -> list[tuple]:
     data, text_starts, text_ends = packed = arrays.pack_texts(texts)
     words = arrays.find_words(packed)
     results = [([], 0, None)] * len(texts)
     for row in np.flatnonzero(words.counts):
-        own = slice(*words.bounds[row : row + 2])
-        passages = _passages([tuple(aligned.values()) for aligned in alignments[row].as_py()], search)
-        if passages:
-            starts, ends = _merged(passages)
-            offsets = np.append(words.starts[own], text_ends[row]) - text_starts[row]
-            content = data[text_starts[row] : text_ends[row]].tobytes()
-            kept = arrays.without_spans(content, offsets[starts], offsets[ends])
-            results[row] = passages, int((ends - starts).sum()), kept
+        passages = list(outermost(tuple(aligned.values()) for aligned in alignments[row].as_py()))
+        starts, ends = arrays.merge_spans(*np.array([passage[:2] for passage in passages]).T)
+        offsets = np.append(words.starts[slice(*words.bounds[row : row + 2])], text_ends[row]) - text_starts[row]
+        kept = arrays.without_spans(data[text_starts[row] : text_ends[row]].tobytes(), offsets[starts], offsets[ends])
+        results[row] = passages, int((ends - starts).sum()), kept
     return results
-
-
-def _passages(alignments: list[tuple], search: PassageSearch) -> list[tuple]:
-    """The alignments that, with those that they overlap, cover ``min_words``."""
-    passages, group, end = [], [], 0
-    for aligned in outermost(alignments):
-        if aligned[0] >= end:
-            group, start = [], aligned[0]
-        group.append(aligned)
-        end = aligned[1]
-        if end - start >= search.min_words:
-            passages += group
-            group = []
-    return passages

@@ -16,8 +16,9 @@ from commentlake.llm import arrays
 from commentlake.llm.frames import DOCUMENT_KEY, prepare_workers, store, stores_result
 from commentlake.session import shuffle_partitions
 
-RUNS = "array<struct<start: int, end: int, source_id: bigint, source_hash: int, holders: bigint>>"
-RUN_FIELDS = ["start", "end", "source_id", "source_hash", "holders"]
+RUNS = "array<struct<start: int, end: int, source_id: bigint, source_hash: int, holders: bigint, source_start: int>>"
+RUN_FIELDS = ["start", "end", "source_id", "source_hash", "holders", "source_start"]
+SOURCE_BLOCK_WORDS = 128
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -27,14 +28,15 @@ _BUCKET_RECORDS = 1 << 18
 _PACKETS = "bucket int, is_repeat boolean, records binary"
 _PLACE = [("doc_id", "<i8"), ("text_hash", "<i4"), ("position", "<i4")]
 _SEED = np.dtype([("seed", "<u8"), ("holders", "<i4"), *_PLACE])
-_MATCH = np.dtype([("source_id", "<i8"), ("source_hash", "<i4"), ("holders", "<i8"), *_PLACE])
+_MATCH = np.dtype([("source_id", "<i8"), ("source_hash", "<i4"), ("holders", "<i8"), ("source_start", "<i4"), *_PLACE])
 
 
 @stores_result
 def shared_runs(documents: DataFrame, seed_words: int) -> DataFrame:
     """The ``runs`` of shared seeds in distinct, stored ``documents`` whose ``words`` are :func:`word_hashes`.
 
-    A run is a range of words whose seeds all have the same first holder, its source, and the same number of holders.
+    A run is a range of words whose seeds all have the same number of holders and first occur in the same block of one
+    document, its source. ``source_start`` is where its first seed does.
     """
     prepare_workers(documents.sparkSession)
     (size,) = documents.selectExpr("coalesce(sum(length(words)), 0) DIV 4").first()
@@ -58,7 +60,7 @@ def unpack(values: pa.Array, item: np.dtype | str = "<u4") -> np.ndarray:
     values = values.cast(pa.large_binary())
     _, offsets, data = values.buffers()
     start, end = np.frombuffer(offsets, np.int64)[[values.offset, values.offset + len(values)]]
-    return np.frombuffer(data[start:end], item)
+    return np.frombuffer(data[start:end] if end > start else b"", item)
 
 
 def seeds_of(words: pa.Array, seed_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -137,10 +139,10 @@ def _deal_seeds(seed_words: int, share: int, buckets: int, batches: Batches) ->
 
 
 def _equal_seeds(seeds: np.ndarray) -> np.ndarray:
-    """The numbers of the records whose seed occurs more than once, in the order of seed and document."""
+    """The numbers of the records whose seed occurs more than once, in the order of seed, document and position."""
     order = np.argsort(seeds["seed"])
     opens = arrays.is_first(seeds["seed"][order])
-    order = order[~(opens & np.roll(opens, -1)) | (seeds["holders"] > 1)[order]]
+    order = np.sort(order[~(opens & np.roll(opens, -1)) | (seeds["holders"] > 1)[order]])
     return order[np.lexsort([seeds[name][order] for name in ("text_hash", "doc_id", "seed")])]
 
 
@@ -162,7 +164,8 @@ def _match_seeds(buckets: int, packets: Batches) -> Batches:
         numbers = np.searchsorted(leaders["seed"][:-1], chunk["seed"])
         shared = np.flatnonzero(leaders["seed"][numbers] == chunk["seed"])
         own, source = chunk.take(shared), leaders.take(numbers[shared])
-        fields = source["doc_id"], source["text_hash"], holders[numbers[shared]], *(own[name] for name, _ in _PLACE)
+        origin = source["doc_id"], source["text_hash"], holders[numbers[shared]], source["position"]
+        fields = *origin, *(own[name] for name, _ in _PLACE)
         addresses = arrays.mix((own["doc_id"] + own["text_hash"]).view(np.uint64))
         yield _packets(np.asarray(np.rec.fromarrays(fields, dtype=_MATCH)), addresses, buckets, False)
 
@@ -172,7 +175,8 @@ def _runs(seed_words: int, packets: Batches) -> Batches:
     matches = matches.take(np.lexsort([matches[name] for name, _ in reversed(_PLACE)]))
     opens_document = _opens_document(matches)
     opens = opens_document | arrays.is_first(matches["position"] - np.arange(len(matches)))
-    for name in RUN_FIELDS[2:]:
+    opens |= arrays.is_first(matches["source_start"] // SOURCE_BLOCK_WORDS)
+    for name in ("source_id", "source_hash", "holders"):
         opens |= arrays.is_first(matches[name])
     ends = matches["position"][np.roll(opens, -1)] + seed_words
     fields = matches["position"][opens], ends, *(matches[name][opens] for name in RUN_FIELDS[2:])

@@ -1,13 +1,23 @@
-"""Chaining and alignment against quadratic versions, and passage removal on planted passages."""
+"""Chaining, alignment and passage removal against quadratic versions, and on planted passages."""
 
 import random
+import time
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from numpy.lib.stride_tricks import sliding_window_view
 
-from commentlake.llm import chaining
+from commentlake.llm import chaining, queries
+from commentlake.llm.edit_distances import REPORT_EVERY, close_windows, edit_distance
+from commentlake.llm.passage_alignment import align_ranges
+from commentlake.llm.passage_search import PassageSearch
 from commentlake.llm.passages import remove_repeated_passages
-from tests.llm.support import collect_intact, documents, edited, prose
+from commentlake.llm.seeds import word_hashes
+from commentlake.sources.tables import table_path
+from tests.llm.support import collect_intact, documents, edited, made_up_words, prose
+from tests.support import frame
 
 
 def plain_edit_distance(first, second):
@@ -23,7 +33,98 @@ def test_the_edit_distance_is_that_of_the_plain_recurrence():
     rng = random.Random(0)
     for _ in range(300):
         first, second = (rng.choices("abc", k=rng.randint(0, 40)) for _ in range(2))
-        assert chaining.edit_distance(first, second) == plain_edit_distance(first, second)
+        assert edit_distance(first, second) == plain_edit_distance(first, second)
+
+
+def plain_distances(windows, source):
+    """For each window and each place in ``source``, the fewest edits to a range that ends there."""
+    places = np.arange(len(source) + 1, dtype=np.int16)
+    row = np.zeros((len(windows), len(places)), np.int16)
+    for words in windows.T:
+        above, row = row, row + 1
+        row[:, 1:] = np.minimum(row[:, 1:], above[:, :-1] + (words[:, None] != source))
+        row = np.minimum.accumulate(row - places, axis=1) + places
+    return row
+
+
+def with_random_edits(words, count, rng):
+    """``words`` with ``count`` replaced, inserted or, at most as often, deleted ones anywhere but at the two ends."""
+    changed = [[word] for word in words]
+    kinds = [["other"], ["other"], None, []] * count
+    for place, kind in zip(rng.sample(range(1, len(words) - 1), count), kinds):
+        changed[place] = ["more", words[place]] if kind is None else kind
+    return [word for some in changed for word in some]
+
+
+def aligned(pairs):
+    texts, sources = (word_hashes(pa.array([" ".join(words) for words in side])) for side in zip(*pairs))
+    shifts, cut = pa.array([0] * len(pairs)), pa.nulls(len(pairs), pa.list_(pa.bool_()))
+    return list(zip(*align_ranges(texts, sources, shifts, cut, PassageSearch())))
+
+
+def test_close_windows_are_those_of_the_plain_recurrence():
+    rng = np.random.default_rng(0)
+    for width, max_edits in ((1, 0), (2, 1), (7, 1), (16, 4), (70, 28)):
+        windows, source = rng.integers(3, size=(30, width)), rng.integers(3, size=205)
+        rows, ends = np.nonzero(plain_distances(windows, source) <= max_edits)
+        expected = set(zip(np.minimum(-(-ends // REPORT_EVERY) * REPORT_EVERY, len(source)), rows))
+        found = {(end, row) for end, close in close_windows(windows, source.tolist(), max_edits) for row in close}
+        assert found == expected != set()
+
+
+@pytest.mark.parametrize("percent", [5, 10, 20])
+@pytest.mark.parametrize("lengths", [range(50, 61), range(61, 151)])
+def test_passages_with_edits_anywhere_are_aligned(lengths, percent):
+    rng, pairs = random.Random(0), []
+    for n in range(300):
+        passage = made_up_words(rng.choice(lengths), n)
+        copy = with_random_edits(passage, len(passage) * percent // 100, rng)
+        around = [made_up_words(30, (n, side)) for side in range(4)]
+        pairs.append((around[0] + copy + around[1], around[2] + passage + around[3]))
+    assert len({row for row, *_ in aligned(pairs)}) >= 0.9 * len(pairs)
+
+
+@pytest.mark.parametrize("vocabulary", ["a", "ab", "abcd"])
+def test_two_long_repetitive_texts_take_seconds(vocabulary):
+    rng = random.Random(0)
+    text, source = (rng.choices(vocabulary, k=20_000) for _ in range(2))
+    text[700:800] = with_random_edits(source[15_000:15_100], 8, rng)
+    started = time.process_time()
+    cut = {place for _, start, end, *_ in aligned([(text, source)]) for place in range(start, end)}
+    assert cut >= set(range(705, 795)) and time.process_time() - started < 30
+
+
+def test_the_query_cuts_what_comparing_all_windows_with_all_earlier_texts_finds(spark, folder):
+    # The texts are made up from a few sentences and passages, with edits anywhere.
+    rng, sentences = random.Random(1), [made_up_words(14, f"sentence {n}") for n in range(4)]
+    passages, texts = [made_up_words(rng.randint(55, 90), f"passage {n}") for n in range(4)], []
+    for n in range(36):
+        borrowed = rng.choice(passages)[rng.choice([0, 0, 20]) :][: rng.choice([40, 99, 99])]
+        parts = [with_random_edits(borrowed, rng.randint(0, 7), rng), *rng.choices(sentences, k=5)]
+        parts.insert(1, made_up_words(25, n))
+        texts.append([word for part in parts for word in part])
+    rows = frame(spark, [(n, " ".join(text)) for n, text in enumerate(texts)], "doc_id bigint, text string")
+    rows.write.parquet(table_path(folder, "documents"))
+
+    numbers, close, cut = {word: n for n, word in enumerate({word for text in texts for word in text})}, set(), set()
+    for row in queries.passage_dedup(spark, folder).collect():
+        text, own = texts[row.doc_id], {place for found in row.passages for place in range(found.start, found.end)}
+        assert row.text.split() == [word for place, word in enumerate(text) if place not in own]
+        assert (row.removed_words, row.has_repeat, row.n_passages) == (len(own), bool(own), len(row.passages))
+        for start, end, source_start, source_end, edits, source_id in row.passages:
+            assert source_id < row.doc_id and source_id in row.source_doc_ids and end - start >= max(50, 5 * edits)
+            assert plain_edit_distance(text[start:end], texts[source_id][source_start:source_end]) <= edits
+        cut |= {(row.doc_id, place) for place in own}
+        # Such a window holds a passage even if all its edits lie at its ends, where they are trimmed.
+        windows = sliding_window_view([numbers[word] for word in text], 60)
+        for source in texts[: row.doc_id]:
+            distances = plain_distances(windows, np.array([numbers[word] for word in source])).min(axis=1)
+            close |= {(row.doc_id, start + n) for start in np.flatnonzero(distances <= 5) for n in range(10, 50)}
+    assert len(close) > 500 and close <= cut
+
+
+def test_an_empty_table_has_no_passages(spark):
+    assert remove_repeated_passages(documents(spark, [])).collect() == []
 
 
 def test_the_fenwick_tree_finds_the_best_predecessors():
