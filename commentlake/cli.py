@@ -65,7 +65,7 @@ _ARGUMENTS = {
     "--forest-rows": {"type": int, "default": ForestSettings.max_training_rows, "help": "most rows to fit a forest on"},
     "--forest-depth": {"type": int, "default": ForestSettings.depth},
     "--forest-bins": {"type": int, "default": ForestSettings.bins},
-    "--lstm-shards": {"type": int, "default": NetworkSettings.shards, "help": "tasks that train the LSTM side by side"},
+    "--lstm-shards": {"type": int, "default": NetworkSettings.shards, "help": "fewest tasks that train the LSTM"},
     "--keywords": {"required": True, "nargs": "+", "help": "what to search the videos for"},
     "--days-back": {"type": int, "default": SearchLimits.days_back},
     "--max-videos": {"type": int, "default": SearchLimits.max_videos, "help": "per keyword"},
