@@ -78,6 +78,13 @@ def creating(location: str) -> Iterator[BinaryIO]:
     file_system.move(draft, path)
 
 
+def rename(location: str, new_location: str) -> None:
+    """Give a file another name, unless an earlier attempt of the task has done so."""
+    (file_system, path), (_, new_path) = _resolve(location), _resolve(new_location)
+    if file_system.get_file_info(path).is_file or not file_system.get_file_info(new_path).is_file:
+        file_system.move(path, new_path)
+
+
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", location, re.DOTALL).groups("")
     file_system, root = _connect(f"{_SCHEMES[scheme]}://{authority}/")
