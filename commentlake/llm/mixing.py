@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from commentlake.llm.frames import store, stores_result, unwrap
 from commentlake.llm.splitting_tree import deal_blocks
-
-# The table of sources is broadcast, and is one row at the root of the splitting tree. More sources are refused.
-MAX_SOURCES = 50_000
+from commentlake.operators.joins import lookup_join
+from commentlake.operators.ranking import number_rows
 
 _WORDS_PER_SHARD = 4_000_000
 _LEAST_SHARDS = 16
@@ -54,8 +53,9 @@ class Recipe:
 def mix_sources(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix: each document once for every ``epoch`` that takes it, with its ``shard``, shuffled within each shard.
 
-    Documents are taken whole, so a source misses its target by at most half a document. Null is a source like any
-    other, and ids may be null. A text that is null or has no words is never taken. Rows that agree in id, source and
+    Documents are taken whole, however long, so a source misses its target by at most half a document. There may be any
+    number of sources; null is one like any other, and ids may be null. Columns of the two new names are replaced.
+    A text that is null or has no words is never taken. Rows that agree in id, source and
     text are taken or left together. The result does not depend on partitioning. An empty table gives an empty table.
     """
     rows = documents.select(F.struct("*").alias("document"), *_unit_columns())
@@ -74,7 +74,7 @@ def account_for_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """
     sizes = store(_sizes(documents))
     placed = _placements(sizes, recipe).groupBy(_UNIT).agg(F.sort_array(F.collect_list("shard")).alias("shards"))
-    rows = sizes.join(F.broadcast(_targets(sizes, recipe)), "source_key").join(placed, _UNIT, "left")
+    rows = _with_source(sizes, _targets(sizes, recipe)).join(placed, _UNIT, "left")
     shards = F.coalesce("shards", F.array().cast("array<int>"))
     taken = (F.col("size") * F.size(shards)).alias("taken")
     return rows.select("doc_id", "size", "source_size", "target", taken, "source_key.source", shards.alias("shards"))
@@ -90,31 +90,33 @@ def _sizes(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", *_unit_columns(), size.alias("size"))
 
 
+def _with_source(units: DataFrame, sources: DataFrame) -> DataFrame:
+    return lookup_join(units, sources, ["source_key"], "inner", spread_by="unit")
+
+
 def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """Each source's ``source_number``, ``source_size``, number of ``rows`` and ``target``."""
-    sources = store(sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows")))
-    if sources.count() > MAX_SOURCES:
-        raise ValueError(f"A mix may have at most {MAX_SOURCES:,} sources; put small ones together first")
-    source = F.col("source_key.source")
-    sources = sources.withColumn("source_number", F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1)
+    sources = sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
+    named = sources.selectExpr("*", "source_key.source IS NULL AS is_null", "source_key.source")
+    sources = number_rows(named, "is_null, source").withColumn("source_number", F.col("place") - 1)
     if isinstance(recipe.weights, Mapping):
         weights = [0, *recipe.weights.values()]
         names = F.array(*(F.struct(F.lit(name).cast("string").alias("source")) for name in recipe.weights))
         index = F.array_position(names, F.col("source_key")).cast("int")
     else:
-        weights, index = recipe.weights, F.col("source_number") % len(recipe.weights)
+        weights, index = recipe.weights, (F.col("source_number") % len(recipe.weights)).cast("int")
     weight = F.get(F.lit([float(value) for value in weights]), index)
     cap = F.col("source_size") * F.signum(weight) * recipe.max_epochs
     sources = sources.withColumns({"weight": weight, "cap": cap})
 
-    # Suppose that just the sources which fill up before this one are at their caps, and the others share the rest.
-    # Each such guess gives too few words per unit of weight, except the right one.
-    filling = Window.orderBy(F.try_divide("cap", "weight"), "source_number")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rest = recipe.total_share * F.sum("source_size").over(everything) - (F.sum("cap").over(filling) - F.col("cap"))
-    sharing = F.sum("weight").over(everything) - (F.sum("weight").over(filling) - F.col("weight"))
-    sources = sources.withColumn("level", F.try_divide(rest, sharing))
-    target = F.least("cap", F.col("weight") * F.max("level").over(everything))
+    # The sources that are full at one level of words per weight leave more to the others, which may fill up in turn.
+    sources, level, before = store(sources), 0.0, None
+    while level != before:
+        is_full = F.col("cap") <= F.col("weight") * level
+        rest = recipe.total_share * F.sum("source_size") - F.sum(F.when(is_full, F.col("cap")).otherwise(0))
+        (raised,) = sources.agg(F.try_divide(rest, F.sum(F.when(~is_full, F.col("weight"))))).first()
+        level, before = max(raised or 0.0, level), level
+    target = F.least("cap", F.col("weight") * level)
     return sources.select("source_key", "source_number", "source_size", "rows", target.alias("target"))
 
 
@@ -129,10 +131,10 @@ def _placements(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     words = sources.agg(F.sum("target")).first()[0] or 0
     shards = recipe.shards or max(_LEAST_SHARDS, math.ceil(words / _WORDS_PER_SHARD))
 
-    draws = deal_blocks(sources, shards, recipe.seed).join(F.broadcast(sources), "source_number")
+    draws = lookup_join(deal_blocks(sources, shards, recipe.seed), sources, ["source_number"], "inner", "draw")
     slot = f"bigint(pmod(CAST(draw AS decimal(17)) * {_PRIME} + xxhash64(source_key, {recipe.seed}), quota))"
     drawn = draws.selectExpr("source_key", "shard", f"int({slot} DIV blocks) AS epoch", f"{slot} % blocks AS block")
-    laid_out = _with_offsets(units.where("size > 0").join(F.broadcast(sources), "source_key"), recipe.seed)
+    laid_out = _with_offsets(_with_source(units.where("size > 0"), sources), recipe.seed)
     in_blocks = laid_out.withColumn("block", F.expr(f"offset DIV {recipe.block_words}"))
     # The draws grow from a single row, so Spark would take them for small enough to broadcast.
     placed = in_blocks.join(drawn.hint("merge"), ["source_key", "block"])

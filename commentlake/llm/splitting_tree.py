@@ -6,6 +6,9 @@ rest. Every draw is a function of the seed and the node, so a repeated task repe
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SOURCES_PER_TREE = 1024
 
 _LEVELS_PER_STAGE = 8
 _DEVIATIONS = 10
@@ -14,14 +17,18 @@ _DEVIATIONS = 10
 def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     """One row (``source_number``, ``draw``, ``shard``) for each ``draw`` below each source's ``quota``.
 
-    Shards differ by at most one block. The sources meet in one row, so their number must have been checked.
+    Shards differ by at most one block. Each ``SOURCES_PER_TREE`` sources have a tree of their own, so that no row holds
+    more. A tree's blocks are due to the shards in turn, going on from where those of the tree before it ended.
     """
     ranges = "sort_array(collect_list(struct(source_number, 0L AS first, bigint(quota) AS count))) AS ranges"
-    nodes = quotas.where("quota > 0").selectExpr("0 AS first_shard", f"{shards} AS shards", ranges)
+    trees = quotas.where("quota > 0").groupBy(F.expr(f"source_number DIV {SOURCES_PER_TREE} AS tree"))
+    sizes = trees.agg(F.sum("quota").alias("size"))
+    roots = trees.agg(F.expr(ranges)).join(sizes.selectExpr("*", "sum(size) OVER (ORDER BY tree) AS end"), "tree")
+    nodes = roots.selectExpr("end - size AS start", "end", "0 AS first_shard", f"{shards} AS shards", "ranges")
     for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = _split(nodes, seed)
+        nodes = _split(nodes, shards, seed)
         if level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition("first_shard")
+            nodes = nodes.repartition("start", "first_shard")
     leaves = nodes.selectExpr("first_shard AS shard", "inline(ranges)").repartition("shard", "source_number")
     return leaves.selectExpr("source_number", "explode(sequence(first, first + count - 1)) AS draw", "shard")
 
@@ -47,13 +54,18 @@ def hypergeometric(population: str, marked: str, draws: str, key: str) -> str:
     ).best.outcome"""
 
 
-def _split(nodes: DataFrame, seed: int) -> DataFrame:
+def _split(nodes: DataFrame, all_shards: int, seed: int) -> DataFrame:
     """Both halves of each node. A single shard has an empty lower half, and nodes without blocks are dropped."""
+
+    def due(blocks: str) -> str:
+        last_turn = f"least(greatest({blocks} % {all_shards} - first_shard, 0), lower_shards)"
+        return f"({blocks} DIV {all_shards} * lower_shards + {last_turn})"
+
     key = f"xxhash64({seed}, first_shard, shards, own.source_number)"
     # Source by source, draw how many of the blocks still due to the lower half are its own.
     lower_counts = f"""aggregate(
         ranges,
-        CAST(struct(total, CAST(total AS decimal(20)) * lower_shards DIV shards, array())
+        CAST(struct(total, {due('end')} - {due('start')}, array())
              AS struct<blocks: bigint, due: bigint, counts: array<bigint>>),
         (urn, own) -> transform(
             array({hypergeometric("urn.blocks", "own.count", "urn.due", key)}),
@@ -73,5 +85,5 @@ def _split(nodes: DataFrame, seed: int) -> DataFrame:
     return (
         nodes.selectExpr("*", "int(shards DIV 2) AS lower_shards", total)
         .selectExpr("*", f"{lower_counts} AS lower_counts")
-        .selectExpr(f"inline(filter(array({lower}, {upper}), node -> size(node.ranges) > 0))")
+        .selectExpr("start", "end", f"inline(filter(array({lower}, {upper}), node -> size(node.ranges) > 0))")
     )

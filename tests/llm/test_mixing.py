@@ -72,3 +72,10 @@ def test_the_mix_is_native_and_does_not_depend_on_partitioning(spark):
     assert taken[None] == 2 * sizes[None] and taken["b"] == 0
     assert taken["a"] == pytest.approx(sum(sizes.values()) / 2 - taken[None], abs=17)
     assert sum(left["source"] != right["source"] for left, right in zip(first, first[1:])) > len(first) / 4
+
+
+def test_sixty_thousand_sources_are_mixed_into_even_shards(spark):
+    rows = spark.range(60_000).selectExpr("id AS doc_id", "'two words' AS text", "concat('host', id) AS source")
+    mixed = mix_sources(rows, Recipe((1,), total_share=2.0, shards=3))
+    assert values(mixed.groupBy("shard").count()) == [(shard, 40_000) for shard in range(3)]
+    assert values(mixed.groupBy("source").count(), "count(*)", "min(count)", "max(count)") == [(60_000, 2, 2)]
