@@ -15,8 +15,7 @@ from pyspark.sql.types import StructType
 from commentlake.llm import arrays, warc_records
 from commentlake.llm.frames import bounded_sample, prepare_workers, store, with_leader
 from commentlake.llm.warc_records import Capture
-from commentlake.session import run_together
-from commentlake.sources import storage
+from commentlake.sources import storage, task_files
 
 RECORD_SCHEMA = (
     "page_id bigint, url string, record_type string, refers_to bigint, payload binary, payload_bytes bigint, "
@@ -25,8 +24,6 @@ RECORD_SCHEMA = (
 
 _PAGE_KEY = ["page_id", "digest"]
 _DICTIONARY_BYTES = 110 << 10
-# A dictionary helps only until a record's own history takes over, so its trainer is shown this much of each.
-_TRAINING_BYTES_PER_RECORD = 16 << 10
 _LEAST_TRAINING_RECORDS = 16
 
 
@@ -37,13 +34,15 @@ def write_archives(
     min_revisit_bytes: int = 100,
     archive_bytes: int = 32 << 20,
     dictionary_records: int = 1000,
+    dictionary_sample_bytes: int = 16 << 20,
     level: int = 3,
 ) -> None:
     """Write a record for each of ``pages`` (``page_id``, ``url``, ``html``) to ``.warc.zst`` files in a new folder.
 
     Of pages with equal payloads of ``min_revisit_bytes`` or more, the one with the least id is a response and the
-    others revisit it. The dictionary is built from a hash sample of ``dictionary_records`` records. A file is closed
-    when it passes ``archive_bytes``; a record is never cut, however long. The folder appears whole or not at all.
+    others revisit it. The dictionary is built from a hash sample of ``dictionary_records`` whole records, as many as
+    fit in ``dictionary_sample_bytes``. A file is closed when it passes ``archive_bytes``; a record is never cut.
+    The folder appears whole or not at all. Where only Hadoop can reach it, the files keep Spark's ending ``.txt``.
 
     A null ``html`` is an empty payload, and an empty ``url`` is read back as null. White space and control characters
     in a URL are percent-encoded. Repeated rows give repeated records, and a page without an id is always a response.
@@ -58,7 +57,7 @@ def write_archives(
 
     with storage.temporary_tables(), storage.publishing(spark, folder) as staging:
         revisits = _revisits(pages, min_revisit_bytes)
-        dictionary = _build_dictionary(pages, revisits, dictionary_records, date)
+        dictionary = _build_dictionary(pages, revisits, dictionary_records, dictionary_sample_bytes, date)
         records = pages.join(revisits, _PAGE_KEY, "left")
         pack = partial(_pack, date=date, dictionary=dictionary, level=level, archive_bytes=archive_bytes)
         archives = records.mapInArrow(pack, "archive binary").select(F.col("archive").cast("string"))
@@ -84,7 +83,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         while some := list(islice(rows, 256)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
-    return _files(spark, folder, "*.warc.zst").select("path", "content").mapInArrow(unpack, RECORD_SCHEMA)
+    archives = _files(spark, folder, "{*.warc.zst,part-*.txt}")
+    return archives.select("path", "content").mapInArrow(unpack, RECORD_SCHEMA)
 
 
 def restore_pages(records: DataFrame) -> DataFrame:
@@ -104,10 +104,15 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     return store(led.select("page_id", "digest", F.col("leader").alias("original")).distinct())
 
 
-def _build_dictionary(pages: DataFrame, revisits: DataFrame, count: int, date: str) -> bytes:
+def _build_dictionary(pages: DataFrame, revisits: DataFrame, count: int, budget: int, date: str) -> bytes:
     """Train on records as they will be archived, so that a payload with many copies weighs no more than any other."""
-    openings = pages.withColumn("payload", F.substring("payload", 1, _TRAINING_BYTES_PER_RECORD))
-    sample = bounded_sample(openings, count, "page_id", "url").join(revisits, _PAGE_KEY, "left")
+    drawn, chosen = pages.withColumn("draw", F.xxhash64("page_id", "url", "payload")), []
+    for draw, size in bounded_sample(drawn.select("draw", F.length("payload")), count, "draw").collect():
+        if size <= budget:
+            chosen.append(f"{draw}L")
+            budget -= size
+    sample = drawn.where(f"draw IN ({', '.join(chosen) or 'NULL'})").dropDuplicates(["draw"])
+    sample = sample.join(revisits, _PAGE_KEY, "left")
     records = sorted(_record(page.asDict(recursive=True), date) for page in sample.collect())
     if not records:
         return b""
@@ -141,10 +146,17 @@ def _pack(
 
 
 def _name_archives(spark: SparkSession, folder: str) -> None:
-    """Give the text writer's files the extension of what they hold. The empty file of an empty task is not listed."""
-    paths = (row.path for row in _files(spark, folder, "*.txt").select("path").collect())
-    stems = [f"{folder}/{path.rpartition('/')[2].removesuffix('.txt')}" for path in paths]
-    run_together(spark, lambda stem: storage.rename(spark, f"{stem}.txt", f"{stem}.warc.zst"), stems)
+    """Let tasks give the writer's files the extension of what they hold. An empty task's empty file is not listed."""
+
+    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                task_files.rename(path, f"{path.removesuffix('.txt')}.warc.zst")
+            yield batch
+
+    if task_files.can_reach(storage.absolute(spark, folder)):
+        paths = store(_files(spark, folder, "*.txt").select("path"))
+        paths.mapInArrow(rename, paths.schema).write.format("noop").mode("append").save()
 
 
 def _files(spark: SparkSession, folder: str, names: str) -> DataFrame:
