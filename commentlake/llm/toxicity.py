@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from commentlake.llm import arrays
 from commentlake.llm.frames import bounded_sample, store, text_function
-from commentlake.llm.label_model import FOR, UNLABELLED, LabelModel, fit_label_model
+from commentlake.llm.label_model import UNLABELLED, LabelModel, fit_label_model
 from commentlake.llm.voters import Voters, mine_lexicons, votes_from_hits
 from commentlake.sources.storage import read_json, temporary_tables, write_json
 
@@ -27,6 +27,8 @@ THRESHOLD = 0.7
 
 _WORD_FEATURES = 1 << 16
 _ROWS_PER_TASK = 4_000
+_LEAST_WEIGHT = 0.05
+_UNTIL_CONVERGED = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -76,13 +78,14 @@ def fit_toxicity(
         voters = replace(voters, lexicons=voters.lexicons + mine_lexicons(labelled))
         unlabelled = texts.select("text", F.lit(UNLABELLED).alias("toxic"))
         label_model = _fit_to_votes(unlabelled.unionByName(labelled), voters)
-        return _fit_classifier(_sample_texts(texts, max_training_rows), voters, label_model)
+        return _fit_classifier(_training_examples(texts, max_training_rows, voters, label_model), voters)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add the ``score`` of each whole ``text``, from 0 to 1, and ``predicted``, 1 if it reaches ``threshold``, else 0.
 
-    A null text scores as the empty one. Repeated rows score alike, and an empty table stays empty.
+    A null text scores as the empty one, and one of any length is read whole. Repeated rows score alike, columns of
+    those two names are replaced, and an empty table stays empty.
     """
     scored = documents.withColumn("score", _score(model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -108,14 +111,19 @@ def _labelled_texts(texts: DataFrame, labels: DataFrame | None, limit: int) -> D
     is_toxic = F.expr("max(int(boolean(toxic))) AS toxic")
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(is_toxic)
     labelled = texts.join(F.broadcast(bounded_sample(known, limit, "doc_id")), "doc_id")
-    return store(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
+    labelled = store(labelled.selectExpr("*", "xxhash64(text) AS digest", "monotonically_increasing_id() AS row"))
+    distinct = labelled.groupBy("digest").agg(F.min("row").alias("row"), F.max("toxic").alias("toxic"))
+    return labelled.select("row", "text").join(F.broadcast(distinct), "row").select("text", "toxic")
 
 
-def _sample_texts(texts: DataFrame, limit: int) -> DataFrame:
-    """The distinct texts of about ``limit`` documents or fewer, in an arrangement that depends on nothing else."""
-    rows = texts.count()
-    drawn = texts.where(F.xxhash64("doc_id", "text") / 2.0**64 + 0.5 <= limit / max(rows, 1)).select("text").distinct()
-    return drawn.repartition(min(rows, limit) // _ROWS_PER_TASK + 1, F.xxhash64("text")).sortWithinPartitions("text")
+def _training_examples(texts: DataFrame, limit: int, voters: Voters, label_model: LabelModel) -> DataFrame:
+    """The features and posterior of about ``limit`` distinct texts or fewer, arranged by nothing but their digests."""
+    rows, schema = texts.count(), "posterior double, indices array<int>, values array<float>"
+    drawn = texts.where(F.xxhash64("doc_id", "text") / 2.0**64 + 0.5 <= limit / max(rows, 1))
+    example = text_function(partial(_examples, voters=voters, label_model=label_model), schema)
+    examples = drawn.select(F.xxhash64("text").alias("digest"), example("text").alias("example"))
+    dealt = examples.repartition(min(rows, limit) // _ROWS_PER_TASK + 1, "digest")
+    return store(dealt.dropDuplicates(["digest"]).sortWithinPartitions("digest").select("digest", "example.*"))
 
 
 def _fit_to_votes(texts: DataFrame, voters: Voters) -> LabelModel:
@@ -126,12 +134,9 @@ def _fit_to_votes(texts: DataFrame, voters: Voters) -> LabelModel:
     return fit_label_model(votes, patterns["count"].to_numpy(), patterns["toxic"].to_numpy())
 
 
-def _fit_classifier(texts: DataFrame, voters: Voters, label_model: LabelModel) -> ToxicityModel:
+def _fit_classifier(examples: DataFrame, voters: Voters) -> ToxicityModel:
     """Minimise the expected log loss: each text stands once for either label, weighted by that label's posterior."""
     size = _feature_count(voters)
-    schema = "posterior double, indices array<int>, values array<float>"
-    example = text_function(partial(_examples, voters=voters, label_model=label_model), schema)
-    examples = store(texts.select(example("text").alias("example")).select("example.*"))
     count, toxic = examples.agg(F.count("*"), F.sum("posterior")).first()
     if not count or not 0.5 < toxic < count - 0.5:
         return ToxicityModel(voters, np.zeros(size), 10.0 if count and toxic > count / 2 else -10.0)
@@ -139,12 +144,13 @@ def _fit_classifier(texts: DataFrame, voters: Voters, label_model: LabelModel) -
     # JSON is the one way to make a sparse vector inside the JVM.
     fields = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), "indices", "values").alias("vector")
     vector = F.from_json(F.to_json(F.struct(fields)), StructType().add("vector", VectorUDT()))["vector"]
-    weighted = examples.select(vector.alias("features"), "posterior").selectExpr(
-        "features", "stack(2, 1D, posterior, 0D, 1 - posterior) AS (label, weight)"
-    )
-    # The L1 penalty is about what it takes to keep a word of a single text from getting a weight.
-    penalty = {"elasticNetParam": 1.0, "regParam": 0.5 / count**0.5}
-    fitted = LogisticRegression(weightCol="weight", maxIter=30, tol=1e-3, **penalty).fit(weighted)
+    both = examples.selectExpr("*", "stack(2, 1D, posterior, 0D, 1 - posterior) AS (label, weight)")
+    # A very unlikely label is seldom kept and then weighs more, which leaves the expected loss and halves the rows.
+    kept = both.where(f"weight > {_LEAST_WEIGHT} * (xxhash64(digest) / pow(2, 64) + 0.5)")
+    weighted = kept.select(vector.alias("features"), "label", F.expr(f"greatest(weight, {_LEAST_WEIGHT}D) AS weight"))
+    # The L1 half leaves out the words of single texts, and the L2 half spreads weight over voters and words that agree.
+    penalty = {"elasticNetParam": 0.5, "regParam": 0.2 / count**0.5}
+    fitted = LogisticRegression(weightCol="weight", maxIter=_UNTIL_CONVERGED, tol=1e-3, **penalty).fit(weighted)
     return ToxicityModel(voters, fitted.coefficients.toArray(), fitted.intercept)
 
 
@@ -157,18 +163,20 @@ def _examples(texts: pa.Array, voters: Voters, label_model: LabelModel) -> list[
 
 
 def _feature_count(voters: Voters) -> int:
-    return _WORD_FEATURES + len(voters.names) + 1
+    return _WORD_FEATURES + 2 * (len(voters.lexicons) + len(voters.patterns) + 1)
 
 
 def _features(texts: pa.Array, hits: np.ndarray, word_counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """A sparse matrix as sorted rows, columns and values: a text's hashed words at unit length, then its hits."""
+    """A sparse matrix as sorted rows, columns and values: a text's hashed words at unit length, then its hits.
+
+    Those of each lexicon and pattern, and their total, count once by their number and once per hundred words.
+    """
     words, hashes = arrays.hash_words(pc.ascii_lower(texts))
     cells = np.sort((np.repeat(np.arange(len(texts)), words.counts) << 32) + hashes.view(np.int64) % _WORD_FEATURES)
     cells = cells[arrays.is_first(cells)]
     values = np.bincount(cells >> 32)[cells >> 32] ** -0.5
 
-    is_sustained = votes_from_hits(hits, word_counts)[:, -2] == FOR
-    graded = np.column_stack([np.log1p(hits), is_sustained, np.sqrt(hits[:, -1] / np.maximum(word_counts, 1))])
+    graded = np.log1p(np.hstack([hits, 100 * hits / np.maximum(word_counts, 1)[:, None]]))
     rows, columns = np.nonzero(graded)
     cells, values = np.append(cells, (rows << 32) + _WORD_FEATURES + columns), np.append(values, graded[rows, columns])
     order = np.argsort(cells, kind="stable")

@@ -40,16 +40,13 @@ PATTERNS = (
     ("masked word", r"\b(?:f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[$*]{2}hole|id[1!]ot|m0r[0o]n|stup[1!]d)"),
 )
 
-MAX_MINED_ENTRIES = 10_000
-
 _STEM_LETTERS = (5, 6, 7)
 _MENTIONS_PER_TEXT = 3
 _MIN_PRECISION = 0.8
 _MIN_EVIDENCE = 0.55
 _MINED_TIERS = 3
-# One hit in more words than this is a stray word rather than the tone of the text.
+# One hit in more words than this is a stray word rather than the tone of the text, unless there are many.
 _WORDS_PER_HIT = 200
-_SHORT_TEXT_WORDS = 30
 _MANY_HITS = 5
 
 
@@ -89,13 +86,11 @@ class Voters:
 
 
 def votes_from_hits(hits: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The votes that follow from :meth:`Voters.count_hits`. On a few stray hits in a long text most voters abstain."""
+    """The votes that follow from :meth:`Voters.count_hits`. Each lexicon and pattern votes on its own hits alone."""
     total = hits[:, -1]
-    is_dense = total * _WORDS_PER_HIT > words
-    is_sustained = (total >= _MANY_HITS) | (total >= 2) & is_dense
-    is_telling = (hits[:, :-1] > 0) & (is_sustained | (words <= _SHORT_TEXT_WORDS))[:, None]
-    by_number = np.select([is_sustained, total == 0], [FOR, AGAINST], ABSTAIN)
-    votes = [np.where(is_telling, FOR, ABSTAIN), by_number, np.where(is_dense, FOR, AGAINST)]
+    by_number = np.select([total >= 2, total == 0], [FOR, AGAINST], ABSTAIN)
+    is_telling = (hits * _WORDS_PER_HIT > words[:, None]) | (hits >= _MANY_HITS)
+    votes = [np.where(is_telling[:, :-1], FOR, ABSTAIN), by_number, np.where(is_telling[:, -1], FOR, AGAINST)]
     return np.column_stack(votes).astype(np.int8)
 
 
@@ -104,7 +99,7 @@ def mine_lexicons(labelled: DataFrame) -> tuple[Lexicon, ...]:
 
     An entry must occur in two toxic texts and seldom in others, and its log-likelihood ratio must be large for the
     number of terms tried. Entries are put in tiers by that evidence, so that the label model can trust each tier as it
-    deserves.
+    deserves. All of them are kept; they are bounded by the words of the labelled texts.
     """
     prepare_workers(labelled.sparkSession)
     schema = "term string, clean bigint, toxic bigint, texts bigint"
@@ -120,7 +115,7 @@ def mine_lexicons(labelled: DataFrame) -> tuple[Lexicon, ...]:
     marking = terms.where((F.col("texts") >= 2) & (precision >= max(_MIN_PRECISION, share)) & (evidence >= 1))
     tier = F.least(F.floor(F.log(4.0, evidence)), F.lit(_MINED_TIERS - 1))
     lexicons = {}
-    for term, level in marking.orderBy(evidence.desc(), "term").limit(MAX_MINED_ENTRIES).select("term", tier).collect():
+    for term, level in sorted(marking.select("term", tier).collect()):
         lexicons.setdefault(f"mined {'stems' if term.endswith('+') else 'words'} {level + 1}", []).append(term)
     return tuple((name, tuple(entries)) for name, entries in sorted(lexicons.items()))
 

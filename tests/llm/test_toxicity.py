@@ -46,6 +46,22 @@ def test_held_out_documents_in_all_languages_are_judged_right(spark):
     assert missed - 9 <= 0.05 * found and false_alarms <= 0.05 * found
 
 
+def test_the_classifier_weighs_words_and_voters_and_grades_its_scores(spark):
+    corpus, labels = (read_corpus_table(spark, sample_tables("sf0.1"), name) for name in ("documents", "labels"))
+    model = fit_toxicity(corpus, labels.where(~queries.is_held_out()))
+    is_weighty = np.abs(model.weights) > 0.05
+    assert is_weighty[: 1 << 16].sum() > 20 and is_weighty[1 << 16 :].sum() > 10
+    # The threats are made up for the test.
+    threats = model.score(pa.array(["kill yourself", "I will kill you", "you idiot"]))
+    assert threats.min() > 0.7 and model.score(pa.array(["have a nice day", ""])).max() < 0.05
+
+    texts, toxic = corpus.join(labels.where(queries.is_held_out()), "doc_id").select("text", "toxic").toArrow()
+    scores, (hits, words) = model.score(texts.combine_chunks()), model.voters.count_hits(texts.combine_chunks())
+    by_counting = (hits[:, -1] >= 5) | (hits[:, -1] >= 2) & (200 * hits[:, -1] > words)
+    errors = [np.sum(guess != toxic.to_numpy()) for guess in (scores >= 0.7, by_counting)]
+    assert len(set(scores.round(2))) > 20 and errors[0] <= errors[1]
+
+
 def test_training_without_labels_on_odd_rows(spark, folder):
     # The insults are made up for the test.
     toxic = [(n, f"{prose(30, n)} you idiot {prose(20, -n)} stupid loser") for n in range(30)]
