@@ -4,7 +4,7 @@ import base64
 import os
 import sys
 from dataclasses import dataclass, field
-from functools import cache, lru_cache
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from commentlake.llm import arrays
 from commentlake.llm.frames import text_function, with_fields
 from commentlake.llm.transducer import END_OF_TEXT, ENDS_PIECE, MergeTransducer, Utf8Stream
+from commentlake.llm.worker_cache import worker_cache
 
 # Cuts a text into contractions, words, numbers, symbols and white space, across which no merge reaches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -135,12 +136,12 @@ def _character_kinds() -> np.ndarray:
     return kinds
 
 
-@lru_cache(maxsize=1)
+@worker_cache
 def _transducer(vocabulary: Vocabulary) -> MergeTransducer:
     return MergeTransducer(vocabulary.ranks())
 
 
-@lru_cache(maxsize=1)
+@worker_cache
 def _token_table(vocabulary: Vocabulary) -> pa.Array:
     """The tokens by id, followed by the stand-in for unknown ids."""
     tokens = {rank: token for token, rank in vocabulary.ranks().items()}

@@ -12,7 +12,7 @@ The components are thus those that comparing every candidate pair would give.
 """
 
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from commentlake.llm import arrays
 from commentlake.llm.components import connected_components, local_components
 from commentlake.llm.frames import DOCUMENT_KEY, store, stores_result, text_function, unwrap, with_leader, wrap
+from commentlake.llm.worker_cache import worker_cache
 
 # A block of a tile holds about this many shingles, a document counting for at least _LEAST_WEIGHT of them.
 BLOCK_SHINGLES = 400_000
@@ -198,7 +199,7 @@ def _is_similar(common, summed_sizes, min_percent: int):
     return (100 + min_percent) * common >= min_percent * summed_sizes
 
 
-@lru_cache(maxsize=1)
+@worker_cache
 def _permutations(coordinates: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The initial permutation, and a view whose row ``i`` has the second one's value at ``i`` under each shift."""
     permutation = partial(arrays.random_bits, 1 << _UNIVERSE_BITS)
