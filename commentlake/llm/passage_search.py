@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from commentlake.llm import arrays
 from commentlake.llm.seeds import RUN_FIELDS, SOURCE_BLOCK_WORDS, unpack
@@ -26,8 +27,8 @@ class PassageSearch:
     A passage has ``min_words`` or more, of which at most the share ``max_edit_share`` differs from its source, and no
     more than ``max_gap_edits`` between two seeds. Beyond its outermost seeds it has no more edits than equal words.
 
-    If its seeds span ``min_words``, it is looked for in all earlier documents. If its ends are so edited that they span
-    less, but ``min_seeded_words``, it is looked for in the first holders of its seeds.
+    If its seeds span ``min_words``, it is looked for in all earlier documents until the seeds at both its ends are cut.
+    If its ends are so edited that they span less, but ``min_seeded_words``, it is looked for in their first holders.
     """
 
     min_words: int = 50
@@ -120,29 +121,39 @@ def first_trials(earlier_runs: pa.ListArray, search: PassageSearch) -> tuple:
 
 
 def wanted_pairs(earlier_runs: pa.ListArray, cut: pa.ListArray, search: PassageSearch) -> tuple:
-    """The :func:`_end_pairs` that reach beyond the ``cut`` ranges, each followed by the name of its rarer end."""
+    """The :func:`_end_pairs` with an end that is not inside the ``cut`` ranges, each with the name of its rarer end."""
     runs = _Runs.of(earlier_runs)
     starts, rows = (runs.owners << 32) + runs.starts, arrays.expand(arrays.lengths(cut))[0] << 32
     bounds = (np.append(-1, rows + cut.flatten().field(name).to_numpy()) for name in ("start", "end"))
     opening, closing = arrays.merge_spans(*bounds)
-    least_lengths = np.maximum(closing[np.searchsorted(opening, starts, "right") - 1] + 1 - starts, search.min_words)
-    firsts, lasts = _end_pairs(runs, least_lengths, np.ones(len(starts), bool), search, as_source=False)
+    is_open = closing[np.searchsorted(opening, starts, "right") - 1] < (runs.owners << 32) + runs.ends
+    firsts, lasts = _end_pairs(runs, is_open, search, as_source=False)
     rarer = np.where(runs.holders[firsts] <= runs.holders[lasts], firsts, lasts)
     return *_described(runs, firsts, lasts, search), runs.names()[rarer]
 
 
 def run_names(shared_runs: pa.ListArray) -> tuple:
-    """The row and name of each run."""
+    """The distinct names of the runs of each row."""
     runs = _Runs.of(shared_runs)
-    return runs.owners, runs.names()
+    _, distinct = np.unique(runs.names() + runs.owners, return_index=True)
+    return runs.owners[distinct], runs.names()[distinct]
 
 
-def held_pairs(shared_runs: pa.ListArray, anchors: pa.ListArray, search: PassageSearch) -> tuple:
-    """The :func:`_end_pairs` of sources in which at least one end has the name of one of the ``anchors``."""
+def held_pairs(
+    shared_runs: pa.ListArray, anchors: pa.ListArray, keys: pa.ListArray, words: pa.Array, search: PassageSearch
+) -> tuple:
+    """The :func:`_end_pairs` of sources that have one of ``keys`` and an end named in ``anchors``, with their words.
+
+    Of a row's pairs with the same words, only the first is given.
+    """
     runs = _Runs.of(shared_runs)
     is_anchor = np.isin(runs.names(), anchors.flatten().to_numpy())
-    pairs = _end_pairs(runs, search.min_words - search.max_edits, is_anchor, search, as_source=True)
-    return _described(runs, *pairs, search)
+    fields = _described(runs, *_end_pairs(runs, is_anchor, search, as_source=True), search)
+    wanted = np.flatnonzero(pc.is_in(fields[1], keys.flatten()).to_numpy(zero_copy_only=False))
+    texts, firsts = words.to_pylist(), {}
+    for number, row, _, start, end in zip(wanted.tolist(), *(field[wanted].tolist() for field in fields[:4])):
+        firsts.setdefault((row, texts[row][4 * start : 4 * end]), number)
+    return *(field[list(firsts.values())] for field in fields), [content for _, content in firsts]
 
 
 def word_signatures(words: pa.Array) -> pa.Array:
@@ -166,14 +177,12 @@ def close_ranges(starts: np.ndarray, ends: np.ndarray, edits: np.ndarray, share:
     return firsts, lasts[firsts]
 
 
-def _end_pairs(
-    runs: _Runs, least_lengths: np.ndarray | int, is_anchor: np.ndarray, search: PassageSearch, as_source: bool
-) -> tuple[np.ndarray, np.ndarray]:
+def _end_pairs(runs: _Runs, is_anchor: np.ndarray, search: PassageSearch, as_source: bool) -> tuple[np.ndarray, ...]:
     """The first and last of each two runs, one an anchor, that can be the ends of a passage of up to ``core_words``."""
     starts, ends = (runs.owners << 32) + runs.starts, (runs.owners << 32) + runs.ends
     reach = int(search.core_words * (1 + search.max_edit_share * as_source)) + 1 - 2 * search.seed_words
     numbers, anchors = np.arange(len(starts)), np.flatnonzero(is_anchor)
-    nearest = np.maximum(np.searchsorted(ends, starts + least_lengths), numbers)
+    nearest = np.maximum(np.searchsorted(ends, starts + search.min_words - search.max_edits * as_source), numbers)
     # An anchor draws its partners from all runs, and any other run from the anchors, which are listed after them.
     low, high = (
         np.where(is_anchor, bound, len(numbers) + np.searchsorted(anchors, bound))

@@ -5,8 +5,8 @@
 2. Each stretch is chained and aligned with the places where its seeds first occur. So a passage held by a million
    documents costs a million alignments, not their square.
 3. Those first holders may have mere excerpts, but a true source holds the seeds at both ends of a passage. So each
-   pair of possible ends that is not yet cut meets the earlier holders of that pair, more of them in each turn, until it
-   is cut or no holder is left. Only the words between the ends are compared, first by a signature inside the join.
+   pair of possible ends meets the earlier holders of that pair, more of them in each turn, until both are cut or no
+   holder is left. Equal holders count once, and only the words between the ends are compared, first by a signature.
 
 Documents that share two nearby phrases, but not the words between them, cost tests of signatures in the square of their
 number. Those are spread over tasks in tiles.
@@ -28,6 +28,7 @@ from commentlake.llm.passage_alignment import align_ranges, outermost
 from commentlake.llm.passage_search import SIGNATURE_WORDS, PassageSearch, word_signatures
 from commentlake.llm.seeds import Batches, shared_runs, word_hashes
 from commentlake.operators.joins import sharded_join
+from commentlake.operators.ranking import first_per_group
 from commentlake.session import shuffle_partitions
 from commentlake.sources.storage import release
 
@@ -38,6 +39,7 @@ _SOURCE_RANGE = ["source_id", "source_hash", "source_origin", "source_until"]
 _TURN_GROWTH = 16
 _RANGES_PER_TILE = 256
 
+_IS_EARLIER = "(source_id < doc_id OR source_id = doc_id AND source_hash < text_hash)"
 _TRIAL = "origin int, until int, source_id bigint, source_hash int, source_origin int, source_until int, shift int"
 _PAIR = "pair bigint, origin int, until int, inner_origin int, inner_until int"
 _ALIGNMENT = "start int, end int, source_start int, source_end int, edits int"
@@ -76,13 +78,15 @@ def _alignments(texts: DataFrame, search: PassageSearch) -> DataFrame:
 
     known = earlier.join(_gathered(found).hint("merge"), DOCUMENT_KEY, "left")
     wanted = store(_pairs(known, ["runs", "alignments"], passage_search.wanted_pairs, f"{_PAIR}, name bigint", search))
-    holders = _holders(runs, wanted, words, search)
-    wanted = store(_unsettled(_with_words_of_holders(wanted, holders), found[0]))
+    anchored = store(_anchored(runs, wanted).join(words, DOCUMENT_KEY))
+    release(words, runs)
+    holders = _holders(anchored, search)
+    wanted = store(_unsettled(_with_earlier_holders(wanted, holders, anchored), found[0], search))
     for turn in sorted(turn for (turn,) in holders.select("turn").distinct().collect()):
         if wanted.isEmpty():
             break
         found.append(store(_align(_trials(wanted, holders.where(F.col("turn") == turn), search), search)))
-        wanted, before = store(_unsettled(wanted, found[-1])), wanted
+        wanted, before = store(_unsettled(wanted, found[-1], search)), wanted
         release(before)
     return _gathered(found)
 
@@ -95,7 +99,8 @@ def _align_with_first_holders(earlier: DataFrame, words: DataFrame, search: Pass
     fetched = _with_words(store(trials).selectExpr("struct(*) AS trial", sides), words)
     both = fetched.repartition(shuffle_partitions(words.sparkSession), "trial").groupBy("trial")
     paired = both.agg(F.expr("max(if(is_own, words, NULL)) AS words"), F.expr("max(if(is_own, NULL, words)) AS source"))
-    return _align(paired.selectExpr("trial.*", "words", "source", "NULL::array<boolean> AS cut"), search)
+    uncut = "array(origin) AS origins", "NULL::array<boolean> AS cut"
+    return _align(paired.selectExpr("trial.*", "words", "source", *uncut), search)
 
 
 def _with_words(ranges: DataFrame, words: DataFrame) -> DataFrame:
@@ -113,74 +118,82 @@ def _pairs(rows: DataFrame, names: list[str], find: Callable, schema: str, searc
     return _explode(rows, names, partial(find, search=search), schema, weight=search.core_words // 4)
 
 
-@stores_result
-def _holders(runs: DataFrame, wanted: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
-    """The ranges that hold a ``wanted`` pair which several have, with their words and the ``turn`` to be tried in.
+def _anchored(runs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents that hold the rarer end of a ``wanted`` pair, with those ``anchors`` and the pairs' ``keys``."""
+    ends = wanted.groupBy("name").agg(F.collect_set("pair").alias("keys"))
+    named = _explode(runs, ["runs"], passage_search.run_names, "name bigint").join(ends, "name")
+    gathered = F.collect_list("name").alias("anchors"), F.flatten(F.collect_list("keys")).alias("keys")
+    return runs.join(named.groupBy(DOCUMENT_KEY).agg(*gathered), DOCUMENT_KEY)
 
-    Pairs are many, so they are formed only around the runs that are the rarer end of a wanted one.
-    """
-    named = _explode(runs, ["runs"], passage_search.run_names, "name bigint")
-    rare = named.join(wanted.select("name").distinct(), "name", "left_semi")
-    anchored = runs.join(rare.groupBy(DOCUMENT_KEY).agg(F.collect_set("name").alias("anchors")), DOCUMENT_KEY)
-    pairs = _pairs(anchored, ["runs", "anchors"], passage_search.held_pairs, _PAIR, search)
-    held = pairs.join(wanted.select("pair").distinct(), "pair", "left_semi")
+
+@stores_result
+def _holders(anchored: DataFrame, search: PassageSearch) -> DataFrame:
+    """The first of each class of equal ranges that hold a wanted pair, with the ``turn`` in which it is tried."""
+    given = ["runs", "anchors", "keys", "words"]
+    held = _pairs(anchored, given, passage_search.held_pairs, f"{_PAIR}, words binary", search)
     place = F.struct(*_RANGE)
+    classes = with_leader(store(first_per_group(held, ["pair", "words"], ", ".join(_RANGE))), "pair", place)
     draw = F.pmod(F.xxhash64(place), "group_size") + 1
     turn = F.when(place == F.col("leader"), 0).otherwise(F.floor(F.log(float(_TURN_GROWTH), draw)) + 1)
-    shared = with_leader(store(held), "pair", place).where("group_size > 1").withColumn("turn", turn)
-    tiles = F.ceil(F.col("group_size") / _RANGES_PER_TILE)
-    holders = _with_words(store(shared.withColumn("tiles", tiles).drop("leader", "group_size")), words)
-    return holders.withColumn("signature", text_function(word_signatures, "array<bigint>")("words"))
+    return classes.withColumns({"turn": turn, "signature": _signature(F.col("words"))}).drop("leader", "group_size")
 
 
-def _with_words_of_holders(wanted: DataFrame, holders: DataFrame) -> DataFrame:
-    """The ``wanted`` ranges that are not the first with their pair, signed by the words that a passage must span."""
-    own = holders.where("turn > 0").join(wanted.hint("merge"), [*_RANGE, "pair"], "left_semi")
-    inner = _slice("inner_origin - origin", "inner_until - origin")
-    signature = text_function(word_signatures, "array<bigint>")(inner)
-    return own.drop("turn").withColumns({"signature": signature, "cut": F.expr("array_repeat(false, until - origin)")})
+def _with_earlier_holders(wanted: DataFrame, holders: DataFrame, anchored: DataFrame) -> DataFrame:
+    """The ``wanted`` ranges whose pair an earlier document has, signed by the words that a passage must span."""
+    firsts = holders.where("turn = 0").selectExpr("pair", "doc_id AS source_id", "text_hash AS source_hash")
+    later = store(wanted.join(firsts, "pair").where(_IS_EARLIER).drop("name", "source_id", "source_hash"))
+    signature = _signature(_slice("inner_origin - origin", "inner_until - origin"))
+    own = _with_words(later, anchored.select(*DOCUMENT_KEY, "words"))
+    return own.withColumns({"signature": signature, "cut": F.expr("array_repeat(false, until - origin)")})
+
+
+def _signature(words: Column) -> Column:
+    return text_function(word_signatures, "array<bigint>")(words)
 
 
 def _trials(wanted: DataFrame, holders: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each ``wanted`` range with the earlier ``holders`` of its pair that neither length nor signature rules out."""
+    """Each ``wanted`` range with the earlier ``holders`` of its pair that neither length nor signature rules out.
+
+    Equal ranges of one document are tried once, at all their ``origins``.
+    """
+    alike = ["pair", *DOCUMENT_KEY, "words", "signature", "cut"]
+    edges = (F.min(name).alias(name) for name in ("origin", "until", "inner_origin", "inner_until"))
+    wanted = wanted.groupBy(alike).agg(*edges, F.collect_list("origin").alias("origins"))
     sources = holders.selectExpr(
         "pair",
-        "explode(sequence(0, tiles - 1)) AS tile",
         *(f"{own} AS {theirs}" for own, theirs in zip(_RANGE, _SOURCE_RANGE)),
-        "inner_origin AS source_inner_origin",
-        "inner_until AS source_inner_until",
-        "signature AS source_signature",
+        *(f"{name} AS source_{name}" for name in ("inner_origin", "inner_until", "signature")),
         "words AS source",
     )
     share, shortest = f"{search.max_edit_share!r}D", f"greatest(inner_until - inner_origin, {search.min_words})"
     lacking = " + ".join(f"bit_count(signature[{n}] & ~source_signature[{n}])" for n in range(SIGNATURE_WORDS))
     could_fit = f"""
-        (source_id < doc_id OR source_id = doc_id AND source_hash < text_hash)
-        AND source_inner_until - source_inner_origin <= ceil((1 + {share}) * (until - origin))
+        {_IS_EARLIER} AND source_inner_until - source_inner_origin <= ceil((1 + {share}) * (until - origin))
         AND source_until - source_origin >= floor((1 - {share}) * {shortest})
         AND {lacking} <= ceil({share} * (until - origin))"""
-    tiled = wanted.withColumn("tile", F.pmod(F.xxhash64(*_RANGE), "tiles"))
-    # Few rows can mean much work here, so the number of tasks is named to keep Spark from merging them.
-    dealt = tiled.repartition(shuffle_partitions(tiled.sparkSession), "pair", "tile")
-    met = dealt.join(sources.hint("merge"), ["pair", "tile"]).where(could_fit)
-    return met.withColumn("shift", F.expr("source_inner_origin - source_origin - (inner_origin - origin)"))
+    met = sharded_join(wanted, sources, ["pair"], "inner", ", ".join(_RANGE), _RANGES_PER_TILE).where(could_fit)
+    # The trials of a few pairs may be most of the work, so they are dealt anew.
+    dealt = met.repartition(shuffle_partitions(met.sparkSession), *_RANGE, *_SOURCE_RANGE)
+    return dealt.withColumn("shift", F.expr("source_inner_origin - source_origin - (inner_origin - origin)"))
 
 
 def _align(trials: DataFrame, search: PassageSearch) -> DataFrame:
     """The passages in the ``trials``, with positions that count from the starts of the two documents."""
     compared = ["words", "source", "shift", "cut"]
-    rows = trials.select(*DOCUMENT_KEY, "origin", "source_id", "source_origin", *compared)
+    rows = trials.select(*DOCUMENT_KEY, "origins", "source_id", "source_origin", *compared)
     aligned = _explode(rows, compared, partial(align_ranges, search=search), _ALIGNMENT)
     moved = {f"{side}{edge}": F.expr(f"{side}{edge} + {side}origin") for side in ("", "source_") for edge in _EDGES}
-    return aligned.withColumns(moved).drop("origin", "source_origin")
+    return aligned.withColumn("origin", F.explode("origins")).withColumns(moved).drop("origins", "origin")
 
 
-def _unsettled(wanted: DataFrame, found: DataFrame) -> DataFrame:
-    """The ``wanted`` ranges that still have words left once those of the passages just ``found`` are marked ``cut``."""
+def _unsettled(wanted: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
+    """The ``wanted`` ranges with a word left in an end once those of the passages just ``found`` are marked ``cut``."""
     is_inside = "exists(alignments, passage -> passage.start <= origin + n AND origin + n < passage.end)"
     cut = F.expr(f"transform(cut, (was_cut, n) -> was_cut OR coalesce({is_inside}, false))")
     known = wanted.join(_gathered([found]), DOCUMENT_KEY, "left")
-    return known.withColumn("cut", cut).where("array_contains(cut, false)").drop("alignments")
+    in_end = f"origin + n < inner_origin + {search.seed_words} OR origin + n >= inner_until - {search.seed_words}"
+    is_open = f"array_contains(filter(cut, (is_cut, n) -> {in_end}), false)"
+    return known.withColumn("cut", cut).where(is_open).drop("alignments")
 
 
 def _gathered(found: list[DataFrame]) -> DataFrame:
