@@ -7,7 +7,7 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -45,6 +45,18 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def observed(rows: DataFrame, *figures: Column) -> tuple[DataFrame, Observation]:
+    """``rows``, ready to be written, and the observation that will hold their ``figures`` afterwards.
+
+    In Spark 4.1 a session that has had an observation can no longer be serialized, which breaks every MLlib model that
+    is fitted in it later. So the rows are observed in a copy of their session.
+    """
+    spark, observation = rows.sparkSession, Observation()
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    copied = datasets.ofRows(spark._jsparkSession.cloneSession(), rows._jdf.queryExecution().analyzed())
+    return DataFrame(copied, spark).observe(observation, *figures), observation
+
+
 def run_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run a few independent Spark actions at once, so that one's stragglers do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

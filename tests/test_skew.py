@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from commentlake.operators import joins, ranking
 from commentlake.operators.ranking import number_rows, top, top_per_group
-from commentlake.session import setting
 from tests.support import plan_of, values
 
 ROWS = 9000

@@ -4,9 +4,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from commentlake import lexicon
+from commentlake.session import observed
 from commentlake.sources import storage
 from commentlake.sources.batches import AppendedTable, BatchStore, MergedTable
 from tests.support import frame, sample_tables, values
@@ -90,6 +93,14 @@ def test_a_folder_that_loses_the_rows_of_some_tasks_is_not_shared(spark, folder,
     assert not storage.is_shared(spark, folder)
 
 
+def test_models_can_still_be_fitted_and_applied_after_an_observed_write(spark, folder):
+    rows, figures = observed(spark.range(4).selectExpr("id", "id % 2 AS label"), F.sum("id").alias("total"))
+    rows.write.parquet(folder)
+    examples = VectorAssembler(inputCols=["id"], outputCol="features").transform(spark.read.parquet(folder))
+    predictions = LogisticRegression(maxIter=1).fit(examples).transform(examples).collect()
+    assert figures.get == {"total": 6} and len(predictions) == 4
+
+
 def test_an_oversized_lexicon_is_refused(spark, monkeypatch):
     monkeypatch.setattr(lexicon, "MAX_ENTRIES", 10)
     with pytest.raises(ValueError, match="more than 10 entries"):
