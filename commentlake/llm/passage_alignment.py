@@ -15,7 +15,7 @@ from commentlake.llm import arrays
 from commentlake.llm.chaining import Alignment, Fragment, align_chain, chain_fragments
 from commentlake.llm.edit_distances import REPORT_EVERY, close_windows
 from commentlake.llm.passage_search import TOLERANCE, PassageSearch, close_ranges
-from commentlake.llm.seeds import seeds_of, unpack
+from commentlake.llm.seeds import seeds_of
 
 _FILTER_BITS = 20
 _WINDOWS_AT_ONCE = 256

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from commentlake.llm import arrays
-from commentlake.llm.frames import bounded_sample, store, text_function
+from commentlake.llm.frames import bounded_sample, store, text_function, with_fields
 from commentlake.llm.label_model import UNLABELLED, LabelModel, fit_label_model
 from commentlake.llm.voters import Voters, mine_lexicons, votes_from_hits
 from commentlake.sources.storage import read_json, temporary_tables, write_json
@@ -27,6 +27,7 @@ THRESHOLD = 0.7
 
 _WORD_FEATURES = 1 << 16
 _ROWS_PER_TASK = 4_000
+_LEAST_DEVIATIONS = 3
 _LEAST_WEIGHT = 0.05
 _UNTIL_CONVERGED = 2**31 - 1
 
@@ -136,22 +137,47 @@ def _fit_to_votes(texts: DataFrame, voters: Voters) -> LabelModel:
 
 def _fit_classifier(examples: DataFrame, voters: Voters) -> ToxicityModel:
     """Minimise the expected log loss: each text stands once for either label, weighted by that label's posterior."""
-    size = _feature_count(voters)
-    count, toxic = examples.agg(F.count("*"), F.sum("posterior")).first()
-    if not count or not 0.5 < toxic < count - 0.5:
-        return ToxicityModel(voters, np.zeros(size), 10.0 if count and toxic > count / 2 else -10.0)
-
+    weights = np.zeros(_feature_count(voters))
+    count, toxic, deviation = examples.agg(F.count("*"), F.sum("posterior"), F.stddev_pop("posterior")).first()
+    columns = _telling_columns(examples, count, toxic / count, deviation) if count else []
+    if not len(columns) or not 0.5 < toxic < count - 0.5:
+        return ToxicityModel(voters, weights, 10.0 if count and toxic > count / 2 else -10.0)
+
+    narrow = text_function(partial(_narrowed, columns=columns), "indices array<int>, values array<float>")
+    examples = store(with_fields(examples, narrow("indices", "values")).coalesce(count // _ROWS_PER_TASK + 1))
     # JSON is the one way to make a sparse vector inside the JVM.
-    fields = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), "indices", "values").alias("vector")
+    fields = F.struct(F.lit(0).alias("type"), F.lit(len(columns)).alias("size"), "indices", "values").alias("vector")
     vector = F.from_json(F.to_json(F.struct(fields)), StructType().add("vector", VectorUDT()))["vector"]
     both = examples.selectExpr("*", "stack(2, 1D, posterior, 0D, 1 - posterior) AS (label, weight)")
     # A very unlikely label is seldom kept and then weighs more, which leaves the expected loss and halves the rows.
     kept = both.where(f"weight > {_LEAST_WEIGHT} * (xxhash64(digest) / pow(2, 64) + 0.5)")
     weighted = kept.select(vector.alias("features"), "label", F.expr(f"greatest(weight, {_LEAST_WEIGHT}D) AS weight"))
-    # The L1 half leaves out the words of single texts, and the L2 half spreads weight over voters and words that agree.
+    # The L2 part spreads weight over the voters and words that agree, where the L1 part would keep just the best.
     penalty = {"elasticNetParam": 0.5, "regParam": 0.2 / count**0.5}
     fitted = LogisticRegression(weightCol="weight", maxIter=_UNTIL_CONVERGED, tol=1e-3, **penalty).fit(weighted)
-    return ToxicityModel(voters, fitted.coefficients.toArray(), fitted.intercept)
+    weights[columns] = fitted.coefficients.toArray()
+    return ToxicityModel(voters, weights, fitted.intercept)
+
+
+def _telling_columns(examples: DataFrame, count: int, mean: float, deviation: float) -> np.ndarray:
+    """The features of the voters, and of the words that go with or against the posterior by more than chance.
+
+    Leaving out the other words keeps the examples that executors cache, and the sums that the driver gets, small.
+    """
+    cells = examples.selectExpr("posterior", "inline(arrays_zip(indices, values)) AS (feature, x)")
+    spread = F.sqrt(F.greatest(F.expr("sum(x * x)") - F.sum("x") ** 2 / count, F.lit(0)))
+    is_telling = F.abs(F.sum(F.col("x") * (F.col("posterior") - mean))) > _LEAST_DEVIATIONS * deviation * spread
+    judged = cells.groupBy("feature").agg(is_telling.alias("is_telling"))
+    return np.sort([row.feature for row in judged.where(f"is_telling OR feature >= {_WORD_FEATURES}").collect()])
+
+
+def _narrowed(indices: pa.Array, values: pa.Array, columns: np.ndarray) -> pa.Array:
+    """Sparse rows with just the ``columns``, which are numbered anew."""
+    flat = indices.flatten().to_numpy()
+    kept = np.flatnonzero(np.isin(flat, columns))
+    bounds = np.searchsorted(kept, np.append(0, np.cumsum(arrays.lengths(indices)))).astype(np.int32)
+    fields = np.searchsorted(columns, flat[kept]).astype(np.int32), values.flatten().take(kept)
+    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(bounds, own) for own in fields], ["indices", "values"])
 
 
 def _examples(texts: pa.Array, voters: Voters, label_model: LabelModel) -> list[tuple]:
