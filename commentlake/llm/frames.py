@@ -20,6 +20,8 @@ DOCUMENT_KEY = ["doc_id", "text_hash"]
 # A key is hot if it fills a tenth of a shuffle partition, as judged from a sample.
 SAMPLED_ROWS_PER_PARTITION = 200
 SAMPLED_ROWS_OF_HOT_KEY = 20
+# Samples grow no further with more partitions than this, so none has over about 400,000 rows or 20,000 hot keys.
+MAX_SAMPLED_PARTITIONS = 2_000
 
 _SMALL_GROUP_ROWS = 200
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -136,12 +138,17 @@ def bounded_sample(rows: DataFrame, limit: int, *identity: str) -> DataFrame:
     return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(limit)
 
 
+def sampled_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a sample for hot keys is sized for."""
+    return min(shuffle_partitions(spark), MAX_SAMPLED_PARTITIONS)
+
+
 def has_hot_key(rows: DataFrame, key: str) -> Column | None:
     """Marks the rows whose ``key`` fills a tenth of a shuffle partition, by a sample; ``None`` if there are none."""
     count = rows.count()
     if count <= _SMALL_GROUP_ROWS:
         return None
-    share = min(1.0, SAMPLED_ROWS_PER_PARTITION * shuffle_partitions(rows.sparkSession) / count)
+    share = min(1.0, SAMPLED_ROWS_PER_PARTITION * sampled_partitions(rows.sparkSession) / count)
     sampled = rows.select(key).sample(share, seed=0).groupBy(F.xxhash64(key)).count()
     least = max(SAMPLED_ROWS_OF_HOT_KEY, share * _SMALL_GROUP_ROWS)
     hashes = [f"{key_hash}L" for key_hash, _ in sampled.where(f"count >= {least}").collect()]

@@ -30,6 +30,7 @@ from commentlake.llm.frames import (
     SAMPLED_ROWS_OF_HOT_KEY,
     SAMPLED_ROWS_PER_PARTITION,
     explode_texts,
+    sampled_partitions,
     store,
     stores_result,
     text_function,
@@ -37,7 +38,6 @@ from commentlake.llm.frames import (
     with_leader,
     wrap,
 )
-from commentlake.session import shuffle_partitions
 
 EDGES_PER_GROUP = 200
 
@@ -52,7 +52,8 @@ def remove_repeated_strings(documents: DataFrame, min_bytes: int = 200) -> DataF
     Adds ``removed_spans``, the maximal removed ranges of the text's UTF-8 bytes, and ``kept_bytes``, the rest, which
     may start or end inside a character. All copies go, the first too. Copies may overlap or lie in one text, but never
     run across texts. A null text is empty, and a text shorter than ``min_bytes`` stays whole. Repeated rows are copies
-    of each other; ids may be null or repeat. An empty table gives an empty table.
+    of each other; ids may be null or repeat. A text of any length is searched whole. Columns of the two new names are
+    replaced, and an empty table gives an empty table.
     """
     if min_bytes < _GRAM_BYTES + 2:
         raise ValueError(f"min_bytes must be at least {_GRAM_BYTES + 2}")
@@ -129,7 +130,7 @@ def _rerank(suffixes: DataFrame, sample: DataFrame) -> DataFrame:
     """
     counted = sample.groupBy("prefix").agg(F.expr("count(*) AS sightings"), F.expr("min(position) AS hot_rank"))
     frequent = counted.where(f"sightings >= {SAMPLED_ROWS_OF_HOT_KEY}").orderBy(F.desc("sightings"))
-    hot = frequent.limit(10 * shuffle_partitions(sample.sparkSession)).drop("sightings")
+    hot = frequent.limit(10 * sampled_partitions(sample.sparkSession)).drop("sightings")
     equals = "OVER (PARTITION BY sort_key, prefix)"
     return store(
         suffixes.join(F.broadcast(hot), "prefix", "left")
@@ -141,7 +142,8 @@ def _rerank(suffixes: DataFrame, sample: DataFrame) -> DataFrame:
 
 
 def _sample(rows: DataFrame, count: int, per_partition: int) -> DataFrame:
-    return rows.sample(min(1.0, per_partition * shuffle_partitions(rows.sparkSession) / max(count, 1)), seed=0)
+    """Few enough of the ``count`` rows to broadcast, whatever the size of the table or the cluster."""
+    return rows.sample(min(1.0, per_partition * sampled_partitions(rows.sparkSession) / max(count, 1)), seed=0)
 
 
 def _edges(runs: DataFrame) -> DataFrame:
