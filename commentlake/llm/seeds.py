@@ -1,19 +1,31 @@
 """Finds every short run of words, or seed, that two or more documents have in common.
 
 A corpus has as many seeds as words, so they are shuffled as packets of records rather than as a row each. The buckets
-that the packets go to grow in number with the corpus, and a task holds one of them at a time.
+that the packets go to grow in number with the corpus, and a task holds one of them at a time. Seeds that are frequent
+enough to overload a task go to no bucket: their first holders are found by an aggregation and sent to the documents.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 from itertools import chain, groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from commentlake.llm import arrays
-from commentlake.llm.frames import DOCUMENT_KEY, prepare_workers, store, stores_result
+from commentlake.llm.frames import (
+    DOCUMENT_KEY,
+    SAMPLED_ROWS_OF_HOT_KEY,
+    SAMPLED_ROWS_PER_PARTITION,
+    prepare_workers,
+    sampled_partitions,
+    store,
+    stores_result,
+)
 from commentlake.session import shuffle_partitions
 
 RUNS = "array<struct<start: int, end: int, source_id: bigint, source_hash: int, holders: bigint, source_start: int>>"
@@ -31,19 +43,41 @@ _SEED = np.dtype([("seed", "<u8"), ("holders", "<i4"), *_PLACE])
 _MATCH = np.dtype([("source_id", "<i8"), ("source_hash", "<i4"), ("holders", "<i8"), ("source_start", "<i4"), *_PLACE])
 
 
+class _Leaders(NamedTuple):
+    """Shared seeds in ascending order, each with its first occurrence and its number of holders."""
+
+    seed: np.ndarray
+    doc_id: np.ndarray
+    text_hash: np.ndarray
+    holders: np.ndarray
+    position: np.ndarray
+
+    def match(self, seeds: np.ndarray, buckets: int) -> pa.RecordBatch:
+        """Those of the ``seeds`` that have a leader, with it, in packets addressed to their documents."""
+        numbers = np.searchsorted(self.seed[:-1], seeds["seed"])
+        shared = np.flatnonzero(self.seed[numbers] == seeds["seed"])
+        own, numbers = seeds.take(shared), numbers[shared]
+        fields = *(field[numbers] for field in self[1:]), *(own[name] for name, _ in _PLACE)
+        addresses = arrays.mix((own["doc_id"] + own["text_hash"]).view(np.uint64))
+        return _packets(np.asarray(np.rec.fromarrays(fields, dtype=_MATCH)), addresses, buckets, False)
+
+
 @stores_result
-def shared_runs(documents: DataFrame, seed_words: int) -> DataFrame:
+def shared_runs(documents: DataFrame, seed_words: int, least_frequent: int = _BUCKET_RECORDS) -> DataFrame:
     """The ``runs`` of shared seeds in distinct, stored ``documents`` whose ``words`` are :func:`word_hashes`.
 
     A run is a range of words whose seeds all have the same number of holders and first occur in the same block of one
     document, its source. ``source_start`` is where its first seed does.
+
+    No seed with under about ``least_frequent`` occurrences is treated as frequent. The result does not depend on that.
     """
     prepare_workers(documents.sparkSession)
     (size,) = documents.selectExpr("coalesce(sum(length(words)), 0) DIV 4").first()
     buckets = max(size // (_PASSES * _BUCKET_RECORDS) + 1, shuffle_partitions(documents.sparkSession))
-    shares = []
+    frequent = _frequent_seeds(documents, seed_words, size, least_frequent)
+    shares = [_match_in_place(documents, seed_words, frequent, _PASSES * buckets)] if len(frequent) else []
     for share in range(_PASSES):
-        seeds = documents.mapInArrow(partial(_deal_seeds, seed_words, share, buckets), _PACKETS)
+        seeds = documents.mapInArrow(partial(_deal_seeds, seed_words, share, frequent, buckets), _PACKETS)
         shares.append(store(_by_bucket(seeds, partial(_match_seeds, _PASSES * buckets), _PACKETS)))
     matches = reduce(DataFrame.union, shares)
     return _by_bucket(matches, partial(_runs, seed_words), f"doc_id bigint, text_hash int, runs {RUNS}")
@@ -71,6 +105,46 @@ def seeds_of(words: pa.Array, seed_words: int) -> tuple[np.ndarray, np.ndarray,
     return owners, positions, hashes[(np.cumsum(counts) - counts)[owners] + positions]
 
 
+def _frequent_seeds(documents: DataFrame, seed_words: int, size: int, least: int) -> np.ndarray:
+    """The seeds that occur ``least`` times and make a tenth of a partition of ``size`` words, by evenly spaced ones."""
+    if size < least:
+        return np.zeros(0, np.uint64)
+    most_sampled = SAMPLED_ROWS_PER_PARTITION * sampled_partitions(documents.sparkSession)
+    stride = max(size // most_sampled, least // SAMPLED_ROWS_OF_HOT_KEY) + 1
+    first, last = f"pmod(xxhash64(doc_id, text_hash), {stride})", f"length(words) DIV 4 - {seed_words}"
+    places = f"explode(sequence({first}, {last}, {stride}L)) AS place"
+    drawn = documents.where(f"{first} <= {last}").selectExpr("words", places)
+    counted = drawn.groupBy(F.expr(f"substring(words, int(4 * place + 1), {4 * seed_words}) AS words")).count()
+    common = [words for words, _ in counted.where(f"count >= {SAMPLED_ROWS_OF_HOT_KEY}").collect()]
+    return seeds_of(pa.array(common, pa.binary()), seed_words)[2]
+
+
+def _match_in_place(documents: DataFrame, seed_words: int, frequent: np.ndarray, buckets: int) -> DataFrame:
+    """The matches of the ``frequent`` seeds, made where their documents lie. A row for each seed is collected."""
+    occurrences = partial(_seed_chunks, seed_words, partial(_is_among, frequent))
+
+    def first_occurrences(batches: Batches) -> Batches:
+        for seeds in map(_with_holders, occurrences(batches)):
+            firsts = seeds[seeds["holders"] > 0]
+            yield pa.record_batch({name: firsts[name].astype(np.int64) for name in _Leaders._fields})
+
+    firsts = documents.mapInArrow(first_occurrences, ", ".join(f"{name} bigint" for name in _Leaders._fields))
+    figures = F.min(F.struct(*DOCUMENT_KEY, "position")).alias("first"), F.sum("holders").alias("holders")
+    shared = firsts.groupBy("seed").agg(*figures).where("holders > 1").select("seed", "holders", "first.*")
+    rows = np.array(shared.select(*_Leaders._fields).collect(), np.int64).reshape(-1, len(_Leaders._fields))
+    hashes, *fields = rows[np.argsort(rows[:, 0].astype(np.uint64))].T
+    leaders = _Leaders(hashes.astype(np.uint64), *fields)
+
+    def matches(batches: Batches) -> Batches:
+        return (leaders.match(seeds, buckets) for seeds in occurrences(batches))
+
+    return documents.where(F.lit(len(hashes) > 0)).mapInArrow(matches, _PACKETS)
+
+
+def _is_among(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return pc.is_in(hashes, pa.array(known)).to_numpy(zero_copy_only=False)
+
+
 def _pack(items: np.ndarray, bounds: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer((bounds * items.itemsize).astype(np.int32)), pa.py_buffer(items.view(np.uint8))]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
@@ -114,30 +188,45 @@ def _chunks(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.frombuffer(b"".join(waiting), part.dtype)
 
 
-def _deal_seeds(seed_words: int, share: int, buckets: int, batches: Batches) -> Batches:
-    """One share of the seeds. The first occurrence in a chunk counts its ``holders`` there; the others are repeats."""
+def _seed_chunks(seed_words: int, is_due: Callable[[np.ndarray], np.ndarray], batches: Batches) -> Iterator[np.ndarray]:
+    """The records of the seeds whose hash ``is_due``. Those of one document lie in one chunk."""
 
     def records() -> Iterator[np.ndarray]:
         for batch in batches:
             for part in arrays.slices(arrays.lengths(batch["words"])):
                 owners, positions, hashes = seeds_of(batch["words"][part], seed_words)
-                due = np.flatnonzero(hashes.astype(np.uint8) % _PASSES == share)
+                due = np.flatnonzero(is_due(hashes))
                 seeds = np.zeros(len(due), _SEED)
                 seeds["seed"], seeds["position"] = hashes[due], positions[due]
                 for name in DOCUMENT_KEY:
                     seeds[name] = batch[name][part].to_numpy()[owners[due]]
                 yield seeds
 
-    for chunk in _chunks(records()):
-        seeds, order = chunk.copy(), _equal_seeds(chunk)
-        equal = seeds.take(order)
-        opens = arrays.is_first(equal["seed"])
-        seeds["holders"] = 1
-        seeds["holders"][order] = 0
-        seeds["holders"][order[opens]] = np.add.reduceat(opens | _opens_document(equal), np.flatnonzero(opens))
+    return _chunks(records())
+
+
+def _deal_seeds(seed_words: int, share: int, frequent: np.ndarray, buckets: int, batches: Batches) -> Batches:
+    """One share of the seeds that are not ``frequent``."""
+
+    def is_due(hashes: np.ndarray) -> np.ndarray:
+        in_share = hashes.astype(np.uint8) % _PASSES == share
+        return in_share & ~_is_among(frequent, hashes) if len(frequent) else in_share
+
+    for seeds in map(_with_holders, _seed_chunks(seed_words, is_due, batches)):
         yield _packets(seeds, seeds["seed"], buckets, seeds["holders"] == 0)
 
 
+def _with_holders(chunk: np.ndarray) -> np.ndarray:
+    """The first occurrence of each seed counts its ``holders`` in the chunk. The others are repeats and count none."""
+    seeds, order = chunk.copy(), _equal_seeds(chunk)
+    equal = seeds.take(order)
+    opens = arrays.is_first(equal["seed"])
+    seeds["holders"] = 1
+    seeds["holders"][order] = 0
+    seeds["holders"][order[opens]] = np.add.reduceat(opens | _opens_document(equal), np.flatnonzero(opens))
+    return seeds
+
+
 def _equal_seeds(seeds: np.ndarray) -> np.ndarray:
     """The numbers of the records whose seed occurs more than once, in the order of seed, document and position."""
     order = np.argsort(seeds["seed"])
@@ -158,16 +247,10 @@ def _match_seeds(buckets: int, packets: Batches) -> Batches:
     if not len(seeds):
         return
     firsts = np.flatnonzero(arrays.is_first(seeds["seed"]))
-    leaders, holders = seeds.take(firsts), np.add.reduceat(seeds["holders"], firsts, dtype=np.int64)
+    holders = np.add.reduceat(seeds["holders"], firsts, dtype=np.int64)
+    leaders = _Leaders(*(seeds[name][firsts] for name in _Leaders._fields))._replace(holders=holders)
     repeats = (unpack(batch["records"], _SEED) for _, batches in kinds for batch in batches)
-    for chunk in _chunks(chain([seeds], repeats)):
-        numbers = np.searchsorted(leaders["seed"][:-1], chunk["seed"])
-        shared = np.flatnonzero(leaders["seed"][numbers] == chunk["seed"])
-        own, source = chunk.take(shared), leaders.take(numbers[shared])
-        origin = source["doc_id"], source["text_hash"], holders[numbers[shared]], source["position"]
-        fields = *origin, *(own[name] for name, _ in _PLACE)
-        addresses = arrays.mix((own["doc_id"] + own["text_hash"]).view(np.uint64))
-        yield _packets(np.asarray(np.rec.fromarrays(fields, dtype=_MATCH)), addresses, buckets, False)
+    yield from (leaders.match(chunk, buckets) for chunk in _chunks(chain([seeds], repeats)))
 
 
 def _runs(seed_words: int, packets: Batches) -> Batches:
