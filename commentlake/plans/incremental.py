@@ -48,21 +48,42 @@ class CurrentComments:
         ``unchanged`` by its counts.
         """
         incoming = materialize(_histories(self._row_ids.unseen(delivery)))
-        # In a struct, nulls join like any other value.
-        comment = f"struct({', '.join(dedup.COMMENT_KEY)}) AS comment"
-        stored = dedup.merge_histories(self._table.lookup(incoming)).selectExpr(comment, "struct(*) AS old")
         change = """
             CASE WHEN old IS NULL THEN 'new'
                  WHEN struct(last_fetched_at, row_id) < struct(old.last_fetched_at, old.row_id) THEN 'outdated'
                  WHEN like_count <=> old.like_count AND view_count <=> old.view_count THEN 'unchanged'
                  ELSE 'updated' END AS change"""
         sightings = "sightings + coalesce(old.sightings, 0) AS sightings"
-        both = incoming.selectExpr("*", comment).join(stored, "comment", "left")
+        both = _with_old_history(incoming, self._table.lookup(incoming))
         return both.selectExpr("row_id", "video_id", change, "like_count", "old.like_count AS likes_before", sightings)
 
-    def read(self) -> DataFrame:
-        """The table as of the last finished merge."""
-        return self._table.read()
+    def version(self) -> int:
+        """The number of finished merges that brought new rows. The empty table is version 0."""
+        return len(self._store.batches())
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of ``version``, by default the latest."""
+        return self._table.as_of(version).read()
+
+    def changes(self, since: int, until: int | None = None) -> DataFrame:
+        """The rows of version ``until``, by default the latest, that version ``since`` does not have.
+
+        The ``change`` is ``new``, ``updated`` if a count differs, else ``seen again``. A copy of the earlier version is
+        brought up to date by deleting each ``row_id_before`` and inserting these rows. Of the earlier files, only those
+        that may hold one of the comments are read, unless a merge in between has compacted them.
+        """
+        until = self.version() if until is None else until
+        before, after = self._table.as_of(since), self._table.as_of(until)
+        if since > until:
+            raise ValueError(f"Version {since} is later than version {until}")
+        touched = after.added_after(since)
+        both = _with_old_history(dedup.merge_histories(after.lookup(touched)), before.lookup(touched))
+        change = """
+            CASE WHEN old IS NULL THEN 'new'
+                 WHEN like_count <=> old.like_count AND view_count <=> old.view_count THEN 'seen again'
+                 ELSE 'updated' END AS change"""
+        earlier = "old.row_id AS row_id_before", "old.like_count AS likes_before", "old.view_count AS views_before"
+        return both.where("sightings > coalesce(old.sightings, 0)").selectExpr("* EXCEPT (old)", change, *earlier)
 
 
 class ProcessedComments:
@@ -170,6 +191,14 @@ def _histories(raw: DataFrame) -> DataFrame:
     return dedup.merge_histories(dedup.histories(raw))
 
 
+def _with_old_history(histories: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add as ``old`` the merged ``stored`` rows of the same comment, or null."""
+    # In a struct, nulls join like any other value.
+    comment = f"struct({', '.join(dedup.COMMENT_KEY)}) AS comment"
+    old = dedup.merge_histories(stored).selectExpr(comment, "struct(*) AS old")
+    return histories.selectExpr("*", comment).join(old, "comment", "left").drop("comment")
+
+
 def _latest_versions(versions: DataFrame) -> DataFrame:
     return first_per_group(versions, ["digest"], "fetched_at DESC, row_id DESC")
 

@@ -10,7 +10,7 @@ key, and lets through fewer than one in 20,000 of the keys that its file lacks.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +47,7 @@ class KeyedTable:
     Every ``fan_in``-th batch gathers the last ``fan_in`` batches in its segment, every ``fan_in ** 2``-th as many, and
     so on. So segments stay few, and a row is copied a number of times that is logarithmic in the number of batches.
     ``merge``, if given, reduces the rows of a key and must give the same result however they are grouped or ordered.
+    Segments never change, so the table can be read as of any ``version``, which is a number of batches.
     """
 
     store: BatchStore
@@ -56,9 +57,19 @@ class KeyedTable:
     merge: Callable[[DataFrame], DataFrame] | None = None
     rows_per_file: int = ROWS_PER_FILE
     fan_in: int = 16
+    version: int | None = None
+
+    def as_of(self, version: int | None) -> "KeyedTable":
+        """The table, for reading only, as its first ``version`` batches left it. ``None`` stands for all of them."""
+        latest = len(self.store.batches())
+        if version is not None and not 0 <= version <= latest:
+            raise ValueError(f"{self.store.root} has the versions 0 to {latest}, not {version}")
+        return replace(self, version=version)
 
     def add(self, batch: Batch, rows: DataFrame, size: int) -> None:
         """Let ``batch`` store ``rows``, which are merged already and are at most ``size`` in number."""
+        if self.version is not None:
+            raise ValueError("A fixed version of a table takes no rows")
         after = batch.number - compaction_span(batch.number, self.fan_in)
         if gathered := self._segments(after):
             rows = self._merged(rows.unionByName(self._scan([f"{folder}/rows" for folder in gathered], self.schema)))
@@ -72,7 +83,9 @@ class KeyedTable:
 
         folder = f"{batch.folder}/table={self.name}"
         by_bucket(self._hashed(rows)).drop("_hash").write.partitionBy("bucket").parquet(f"{folder}/rows")
-        hashes = by_bucket(self._hashed(self._scan([f"{folder}/rows"], self.schema)).select("_hash"))
+        # With its least hash added, even an empty bucket has a filter, so a lookup need not ask which ones exist.
+        least = self.store.spark.range(1 << bucket_bits, numPartitions=1).select(F.shiftleft("id", 64 - bucket_bits))
+        hashes = by_bucket(self._hashed(self._scan([f"{folder}/rows"], self.schema)).select("_hash").union(least))
         blocks = hashes.groupBy("bucket", F.expr(f"{_leading('_hash', segment.block_bits)} AS block")).agg(
             *(F.expr(f"bit_or({_mask(number)}) AS {word}") for number, word in enumerate(_WORDS))
         )
@@ -86,6 +99,10 @@ class KeyedTable:
         rows = self._scan([f"{folder}/rows" for folder in segments], self.schema)
         return self._merged(rows) if len(segments) > 1 else rows
 
+    def added_after(self, version: int) -> DataFrame:
+        """The rows, not merged, of the batches after ``version``, and those of earlier ones that they have gathered."""
+        return self._scan([f"{folder}/rows" for folder in self._segments(version)], self.schema)
+
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows, not merged, whose key has the hash of one of ``keys``. Those are read several times."""
         hashes = self._hashed(keys).select("_hash")
@@ -109,8 +126,8 @@ class KeyedTable:
         touched = [row[0] for row in hashes.selectExpr(_leading("_hash", finest)).distinct().collect()]
         files = []
         for folder, segment in probed.items():
-            wanted = {f"{folder}/filters/bucket={bucket >> (finest - segment.bucket_bits)}" for bucket in touched}
-            files += [file for file in sorted(wanted) if storage.exists(self.store.spark, file)]
+            wanted = {bucket >> (finest - segment.bucket_bits) for bucket in touched}
+            files += [f"{folder}/filters/bucket={bucket}" for bucket in sorted(wanted)]
 
         levels = constant(sorted({segment.block_bits for segment in probed.values()}), "array<int>")
         probes = hashes.selectExpr("_hash", f"explode({levels}) AS block_bits")
@@ -124,7 +141,7 @@ class KeyedTable:
     def _segments(self, after: int = 0) -> dict[str, _Segment]:
         """The segments, by folder, that hold the rows of the batches with a number above ``after``, each row once."""
         batches, segments = self.store.batches(), {}
-        number = len(batches)
+        number = len(batches) if self.version is None else self.version
         while number > after:
             folder = f"{self.store.root}/{batches[number - 1]}/table={self.name}"
             if not storage.exists(self.store.spark, f"{folder}/segment.json"):

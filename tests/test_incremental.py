@@ -45,6 +45,23 @@ def test_a_stopped_merge_leaves_the_previous_table(spark, raw, folder):
     assert values(comments.read(), "row_id", "sightings") == [(2, 3), (3, 1), (5, 1)]
 
 
+def test_the_changes_lead_from_one_version_to_another(spark, raw, folder):
+    comments = CurrentComments(spark, folder)
+    for rows in ("row_id IN (1, 3)", "row_id IN (2, 5)", "true"):
+        comments.merge(raw.where(rows))
+    told = "row_id", "change", "row_id_before", "likes_before", "like_count"
+    assert values(comments.changes(1, 2), *told) == [(2, "updated", 1, 5, 2), (5, "new", None, None, 4)]
+    assert values(comments.changes(2), *told) == [(2, "seen again", 2, 2, 2)]
+    assert values(comments.changes(comments.version())) == []
+
+    copy, changes = comments.read(1), comments.changes(1)
+    kept = copy.join(changes.selectExpr("row_id_before AS row_id"), "row_id", "left_anti")
+    assert values(kept.union(changes.select(copy.columns))) == values(comments.read())
+    for since, until in ((-1, 1), (0, 4), (2, 1)):
+        with pytest.raises(ValueError, match="version"):
+            comments.changes(since, until)
+
+
 def test_a_stored_text_is_never_replaced(spark, raw, folder, lexicon):
     processed = ProcessedComments(spark, folder, lexicon)
     processed.add(raw.where("row_id > 3"), 1)

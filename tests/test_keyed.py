@@ -73,6 +73,17 @@ def test_segments_are_gathered_and_merged_without_changing_the_table(spark, fold
     assert values(totals.read()) == [(None, 0, 7), ("a", 1, 5), ("a", 2, 1)]
     assert values(totals.lookup(frame(spark, [(None, 0, 0)], schema))) == [(None, 0, 3), (None, 0, 4)]
     assert {Path(file).parts[-5] for file in totals.read().inputFiles()} == set(store.batches()[3:])
+    assert values(totals.as_of(3).read()) == [(None, 0, 3), ("a", 1, 1)]
+    assert values(totals.as_of(3).added_after(2)) == [(None, 0, 2)]
+    with pytest.raises(ValueError, match="takes no rows"):
+        add(totals.as_of(3), frame(spark, [], schema))
+
+
+def test_keys_of_empty_buckets_are_not_found(spark, folder):
+    table = KeyedTable(BatchStore(spark, folder), "ids", "id bigint", ["id"], rows_per_file=100)
+    with table.store.new_batch() as batch:
+        table.add(batch, scrambled(spark, 0, 1), size=800)
+    assert values(table.lookup(scrambled(spark, 0, 100))) == values(scrambled(spark, 0, 1))
 
 
 def test_the_store_of_another_job_is_refused(spark, folder):
