@@ -1,8 +1,8 @@
-"""The job that catalogs the CSV snapshots of a folder tree for which no listing exists."""
+"""The jobs that catalog the CSV snapshots of a folder tree for which no listing exists, and keep that current."""
 
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlake.operators.inbox import UNREADABLE
@@ -10,9 +10,13 @@ from commentlake.operators.ranking import number_rows
 from commentlake.plans.csv_files import read_csv_folder
 from commentlake.plans.reports import Report, publish_report
 from commentlake.sources import folders, storage
+from commentlake.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
+_CATALOGED = "rel_path string, modified_at timestamp, size_bytes bigint, comments bigint"
+_PROBLEMS = "rel_path string, problem string"
+
 
 @storage.temporary_tables()
 def scan_folder(spark: SparkSession, folder: str, root: str) -> Report:
@@ -22,19 +26,59 @@ def scan_folder(spark: SparkSession, folder: str, root: str) -> Report:
     read has none; it is also listed in ``unreadable``, as is a folder that cannot be opened. The tree is only read.
     """
     tree = folders.list_tree(spark, folder)
-    files = tree.where("kind = 'file' AND endswith(file_path, '.csv')").drop("kind")
+    return _publish(tree, _counted(_csv_files(tree), folder), folder, root)
+
+
+@storage.temporary_tables()
+def rescan_folder(spark: SparkSession, folder: str, root: str) -> Report:
+    """Write what :func:`scan_folder` would, opening only the files that have changed since the last scan in ``root``.
+
+    A file with the same path, size and time as then keeps its count. The further table ``changes`` lists the others,
+    with their comments before and now, as ``added``, ``modified``, ``retried`` if it was unreadable, or ``removed``,
+    which a file also is once its folder cannot be opened. Without an earlier scan, all files are added.
+    """
+    tree = folders.list_tree(spark, folder)
+    files = _csv_files(tree)
+    change = """
+        CASE WHEN is_listed IS NULL THEN 'removed'
+             WHEN known IS NULL THEN 'added'
+             WHEN NOT (size_bytes <=> known.size_bytes AND modified_at <=> known.modified_at) THEN 'modified'
+             WHEN known.problem IS NOT NULL OR modified_at IS NULL THEN 'retried' END AS change"""
+    both = files.withColumn("is_listed", F.lit(True)).join(_last_scan(spark, root), "file_path", "full")
+    compared = storage.materialize(both.selectExpr(*files.columns, change, "known.comments AS comments_before"))
+    opened = _counted(compared.where("change != 'removed'"), folder)
+    unchanged = compared.where("change IS NULL").withColumn("comments", F.col("comments_before"))
+    changed = opened.unionByName(compared.where("change = 'removed'"), allowMissingColumns=True)
+    changes = changed.selectExpr("file_path AS rel_path", "change", "comments_before", "comments")
+    return _publish(tree, opened.unionByName(unchanged, allowMissingColumns=True), folder, root, changes=changes)
+
+
+def _csv_files(tree: DataFrame) -> DataFrame:
+    return tree.where("kind = 'file' AND endswith(file_path, '.csv')").drop("kind")
+
+
+def _counted(files: DataFrame, folder: str) -> DataFrame:
+    """Read the ``files``, and add each one's number of ``comments`` and whether it ``is_unreadable``."""
     figures = F.expr("count_if(problem IS NULL) AS comments"), F.expr(f"any(problem = '{UNREADABLE}') AS is_unreadable")
     counted = read_csv_folder(files, folder).groupBy(F.col("file_name").alias("file_path")).agg(*figures)
-    listed = number_rows(files.join(storage.materialize(counted), "file_path", "left"), "modified_at DESC, file_path")
-
-    catalog = listed.selectExpr(
-        "file_path AS rel_path",
-        "substring_index(file_path, '/', -1) AS file_name",
-        "modified_at",
-        "size_bytes",
-        "place",
-        "coalesce(comments, 0) AS comments",
+    return files.join(storage.materialize(counted), "file_path", "left").fillna({"comments": 0})
+
+
+def _last_scan(spark: SparkSession, root: str) -> DataFrame:
+    """What is ``known`` of each ``file_path`` from the newest finished scan below ``root``, if there is one."""
+    last = storage.latest_run_folder(spark, root)
+    catalog, problems = (
+        spark.read.schema(schema).parquet(storage.literal(f"{last}/{name}")) if last else empty_table(spark, schema)
+        for name, schema in (("catalog", _CATALOGED), ("unreadable", _PROBLEMS))
     )
+    known = "struct(modified_at, size_bytes, comments, problem) AS known"
+    return catalog.join(problems, "rel_path", "left").selectExpr("rel_path AS file_path", known)
+
+
+def _publish(tree: DataFrame, counted: DataFrame, folder: str, root: str, **further: DataFrame) -> Report:
+    listed = number_rows(counted, "modified_at DESC, file_path")
+    names = "file_path AS rel_path", "substring_index(file_path, '/', -1) AS file_name"
+    catalog = listed.selectExpr(*names, "modified_at", "size_bytes", "place", "comments")
     totals = catalog.selectExpr(
         "count(*) AS total_files",
         "coalesce(sum(comments), 0) AS total_comments",
@@ -43,7 +87,8 @@ def scan_folder(spark: SparkSession, folder: str, root: str) -> Report:
     )
     closed = tree.where("kind = 'unreadable folder'").selectExpr("file_path AS rel_path", "kind AS problem")
     unreadable = closed.union(listed.where("is_unreadable").select("file_path", F.lit(UNREADABLE)))
-    report = publish_report(spark, root, {"catalog": catalog, "totals": totals, "unreadable": unreadable})
+    tables = {"catalog": catalog, "totals": totals, "unreadable": unreadable}
+    report = publish_report(tree.sparkSession, root, tables | further)
     if not report["totals"].first().total_files:
         log.warning("There are no CSV files in %s", folder)
     if count := report["unreadable"].count():

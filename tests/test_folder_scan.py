@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from commentlake.operators import inbox
 from commentlake.plans.csv_files import read_csv_folder
-from commentlake.plans.folder_scan import scan_folder
+from commentlake.plans.folder_scan import rescan_folder, scan_folder
 from commentlake.sources import folders, task_files
 from tests.support import values
 
@@ -46,6 +46,32 @@ def test_every_csv_file_is_cataloged_and_the_tree_is_left_alone(spark, tmp_path,
     assert sorted(os.walk(tree)) == before
 
 
+def test_a_second_scan_opens_only_what_has_changed(spark, tmp_path, folder):
+    root, (first, hidden, *_) = tmp_path / "tree", CONTENTS
+    tree = plant(root)
+    assert values(rescan_folder(spark, tree, folder)["changes"], "change", "comments_before") == [("added", None)] * 4
+
+    # With its size and time kept, this file would show as unreadable if it were opened.
+    (root / hidden).write_bytes(b"\xff" * len(CONTENTS[hidden]))
+    os.utime(root / hidden, (0, 49))
+    (root / first).rename(root / "moved.csv")
+    (root / "_old/empty.csv").write_bytes(b"text\nfilled\n")
+    report = rescan_folder(spark, tree, folder)
+    assert values(report["changes"]) == [
+        ("_old/binary.csv", "retried", 0, 0),
+        ("_old/empty.csv", "modified", 0, 1),
+        (first, "removed", 2, None),
+        ("moved.csv", "added", None, 2),
+    ]
+    assert values(report["catalog"], "place", "rel_path", "comments") == [
+        (1, "_old/empty.csv", 1),
+        (2, "moved.csv", 2),
+        (3, hidden, 3),
+        (4, "_old/binary.csv", 0),
+    ]
+    assert values(report["unreadable"], "rel_path") == [("_old/binary.csv",)]
+
+
 def test_a_folder_without_csv_files_is_reported(spark, tmp_path, folder, caplog):
     (tmp_path / "tree/empty").mkdir(parents=True)
     assert values(scan_folder(spark, str(tmp_path / "tree"), folder)["totals"]) == [(0, 0, 0, None)]
