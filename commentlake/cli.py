@@ -18,7 +18,7 @@ from commentlake.operators.filters import CommentFilter
 from commentlake.plans import end_to_end, incremental, loading, prediction, preprocessing, reports, training
 from commentlake.plans.collection import SearchLimits, collect_comments
 from commentlake.plans.csv_files import load_csv_file
-from commentlake.plans.folder_scan import scan_folder
+from commentlake.plans.folder_scan import rescan_folder, scan_folder
 from commentlake.plans.ingestion import current_snapshots, ingest_runs, read_current_snapshots
 from commentlake.plans.inputs import latest_processed, read_comments
 from commentlake.plans.lemmas import derive_lemmas
@@ -80,6 +80,8 @@ _ARGUMENTS = {
     "--with-records": {"action": "store_true", "help": "save the records of the snapshots in place of their list"},
     "--cleaned": {"action": "store_true", "help": "the file is a processed one, with cleaned_text"},
     "--store": {"required": True, "help": "the table of current comments that deliveries are merged into"},
+    "--since": {"required": True, "type": int, "help": "the version that the reader has; 0 is the empty table"},
+    "--until": {"type": int, "help": "the version to bring the reader to; by default the latest"},
     "--lateness-days": {"type": float, "default": fresh.ALLOWED_LATENESS.days, "help": "how late a comment may come"},
     "--every": {"help": "keep running with this trigger interval, such as '1 minute'"},
     "stream": {"choices": list(_STREAM_SOURCES)},
@@ -126,6 +128,11 @@ def _scan_folder(spark: SparkSession, args: Namespace) -> None:
     scan_folder(spark, args.input, args.output)["totals"].show()
 
 
+def _rescan_folder(spark: SparkSession, args: Namespace) -> None:
+    """Bring the last catalog of a folder up to date, opening only the files that have changed."""
+    rescan_folder(spark, args.input, args.output)["changes"].groupBy("change").count().show()
+
+
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
     """Load one CSV file of any size into a stored table."""
     loaded = load_csv_file(spark, args.input, args.output, processed=args.cleaned)
@@ -180,6 +187,14 @@ def _preview_delivery(spark: SparkSession, args: Namespace) -> None:
     storage.publish_table(changes, args.output).groupBy("change").count().show()
 
 
+def _comment_changes(spark: SparkSession, args: Namespace) -> None:
+    """Save the comments that differ between two versions of a table of current comments."""
+    comments = incremental.CurrentComments(spark, args.store)
+    until = comments.version() if args.until is None else args.until
+    storage.publish_table(comments.changes(args.since, until), args.output).groupBy("change").count().show()
+    print(f"These changes lead to version {until}")
+
+
 def _deliver(spark: SparkSession, args: Namespace) -> None:
     """Merge a delivery of raw rows into a stored table."""
     delivery = _delivery(spark, args)
@@ -286,6 +301,7 @@ _COMMANDS = {
     "answers-to-stats": (_answers_to_stats, "--tables --output --lexicon"),
     "import-folder": (_import_folder, "--input --output"),
     "scan-folder": (_scan_folder, "--input --output"),
+    "rescan-folder": (_rescan_folder, "--input --output"),
     "load-csv": (_load_csv, "--input --output --cleaned"),
     "load-inbox": (_load_inbox, "--input --output"),
     "export": (_export, "--input --output --format"),
@@ -295,6 +311,7 @@ _COMMANDS = {
     "preprocess-daily": (_preprocess_daily, "--tables --output --lexicon"),
     "derive-lemmas": (_derive_lemmas, "--input --output --lexicon"),
     "preview-delivery": (_preview_delivery, "--input --store --output"),
+    "comment-changes": (_comment_changes, "--store --since --until --output"),
     "deliver": (_deliver, "--input --output --lexicon --into --number"),
     "insights": (_insights, f"--processed --output {_FILTERS}"),
     "snapshot-dashboards": (_snapshot_dashboards, f"--processed --output --file-id {_FILTERS}"),
