@@ -22,6 +22,8 @@ from commentlake.llm.gnat import Gnat
 
 MAX_ENTRIES = 256
 
+_ID_GROUPS = 4 * MAX_ENTRIES
+
 
 @dataclass(frozen=True, eq=False)
 class Codebooks:
@@ -83,12 +85,12 @@ def train_codebooks(
         raise ValueError(f"Expected a part, a scale of 1 or more, and 1 to {MAX_ENTRIES} entries")
     prepare_workers(embeddings.sparkSession)
     usable = embeddings.where(_is_usable()).select("vec_id", "embedding")
-    largest = "max(greatest(array_max(embedding), -array_min(embedding)))"
-    length, magnitude = usable.selectExpr("coalesce(max(size(embedding)), 0)", f"coalesce({largest}, 0)").first()
+    length, magnitude, id_bound = _extremes(usable, entries)
     if length * (2 * scale * magnitude + 2) ** 2 >= 2**62:
         raise ValueError(f"Components of up to {magnitude:g} are too large at the scale {scale}")
 
-    first = usable.orderBy(F.asc_nulls_last("vec_id"), "embedding").limit(entries).toArrow()["embedding"]
+    earliest = usable if id_bound is None else usable.where(F.col("vec_id") <= id_bound)
+    first = earliest.orderBy(F.asc_nulls_last("vec_id"), "embedding").limit(entries).toArrow()["embedding"]
     codebooks = Codebooks(_integer_parts(first.combine_chunks(), parts, math.ceil(length / parts), scale), scale)
     for _ in range(rounds if len(first) else 0):
         codebooks = _recentred(usable.select("embedding"), codebooks)
@@ -115,6 +117,21 @@ def _is_usable() -> Column:
     return F.expr("forall(embedding, x -> coalesce(abs(x) < double('inf'), false))")
 
 
+def _extremes(usable: DataFrame, entries: int) -> tuple[int, float, int | None]:
+    """The greatest length and component, and a ``vec_id`` that the first ``entries`` vectors do not exceed, or null.
+
+    Ids are hashed into a fixed number of groups, and the bound is read off the groups' least ids. It lets little more
+    than ``entries`` ids through, so the scan for those can skip files, and no task merges the leaders of all others.
+    """
+    groups = usable.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(_ID_GROUPS))).agg(
+        F.expr("max(size(embedding)) AS length"),
+        F.expr("max(greatest(array_max(embedding), -array_min(embedding))) AS magnitude"),
+        F.expr("min(vec_id) AS least_id"),
+    )
+    bound = f"get(sort_array(collect_list(least_id)), {entries - 1})"
+    return tuple(groups.selectExpr("coalesce(max(length), 0)", "coalesce(max(magnitude), 0)", bound).first())
+
+
 def _integer_parts(vectors: pa.Array, parts: int, width: int, scale: int) -> np.ndarray:
     """The scaled and floored components by part, vector and position."""
     matrix = np.zeros((len(vectors), parts * width), np.int64)
