@@ -78,8 +78,8 @@ def group_near_duplicates(
     Adds ``n_shingles``, ``component_id``, the least ``doc_id`` that links lead to, and ``kept``, which is true for the
     document of that id. Shingles ignore the case of A to Z, and a text with too few words is one shingle. Each link is
     confirmed on the whole sets. A text that is null or has no words is linked with nothing. Rows that share an id are
-    one node of the graph. A row without an id takes no part: it is kept and has no component. An empty table gives an
-    empty table.
+    one node of the graph. A row without an id takes no part: it is kept and has no component. A text of any length
+    counts whole. Columns of the three new names are replaced, and an empty table gives an empty table.
     """
     rows = wrap(documents)
     groups = _groups(rows.drop("document"), min_percent, minhash).toDF("id", "hash", "n_shingles", "component_id")
@@ -125,10 +125,7 @@ def _links(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Links that connect exactly those ``members`` of buckets that confirmed candidate pairs connect."""
     hub = F.min_by("leader", F.struct(-F.col("group_size"), "leader"))
     spokes = store(members.where("doc_id != leader").groupBy("doc_id").agg(hub.alias("hub")))
-    paired = spokes.join(sets, "doc_id").join(sets.toDF("hub", "hub_shingles", "hub_size"), "hub")
-    common = F.size(F.array_intersect("shingles", "hub_shingles")).cast("bigint")
-    is_similar = _is_similar(common, F.col("n_shingles").cast("bigint") + F.col("hub_size"), min_percent)
-    confirmed = store(paired.where(is_similar).select("doc_id", "hub"))
+    confirmed = store(_confirmed(spokes, sets, min_percent))
 
     placed = _place_in_blocks(sets, connected_components(confirmed), connected_components(spokes))
     tiles = _tiles(members.select("doc_id", "bucket").join(placed, "doc_id")).join(sets, "doc_id")
@@ -138,6 +135,14 @@ def _links(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     return confirmed.union(store(forests))
 
 
+def _confirmed(spokes: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The ``spokes`` that are similar to their hub. Adaptive execution splits those of a large hub over tasks."""
+    paired = spokes.join(sets, "doc_id").join(sets.toDF("hub", "hub_shingles", "hub_size"), "hub")
+    common = F.size(F.array_intersect("shingles", "hub_shingles")).cast("bigint")
+    is_similar = _is_similar(common, F.col("n_shingles").cast("bigint") + F.col("hub_size"), min_percent)
+    return paired.where(is_similar).select("doc_id", "hub")
+
+
 def _place_in_blocks(sets: DataFrame, components: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     """Each candidate's ``component`` so far, that component's weight, and a ``block`` of bounded weight.
 

@@ -38,7 +38,8 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1, links: DataF
 
     A message whose parent is null or absent is a root. A null score counts as 0, and a null id is an id like any other,
     except that nothing can reply to it. Of rows with the same ids, that with the best score counts. Messages on or
-    below a cycle are on no path from a root and give nothing. An empty table gives an empty table.
+    below a cycle are on no path from a root and give nothing. Texts of any length are kept whole, and a null one
+    stays null. An empty table gives an empty table.
     """
     if links is None:
         links = messages.select("tree_id", "message_id", "parent_id", "score", content_key())
