@@ -6,7 +6,7 @@ from commentlake.cli import main
 from commentlake.plans.incremental import VideoEngagement
 from commentlake.plans.loading import loaded_files
 from commentlake.streaming.jobs import read_daily_sentiment
-from tests.support import sample_tables, values
+from tests.support import raw_comments, sample_tables, values
 
 
 @pytest.fixture
@@ -43,6 +43,17 @@ def test_from_csv_files_to_predictions(spark, tmp_path, command):
     assert values(VideoEngagement(spark, f"{tmp_path}/top").read(), "total_likes") == [(10,), (10,)]
 
 
+def test_the_changes_of_a_folder_and_of_a_stored_table_are_told(spark, tmp_path, command):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "comments.csv").write_text("video_id,text,like_count\nv1,nice clip,3\n")
+    assert "added" in command("rescan-folder --input @raw --output @catalog")
+
+    raw_comments(spark, {"text": "nice clip", "like_count": 3}).write.parquet(f"{tmp_path}/delivery")
+    command("deliver --input @delivery --output @current --into comments --number 1")
+    assert "version 1" in command("comment-changes --store @current --since 0 --output @changes")
+    assert values(spark.read.parquet(f"{tmp_path}/changes"), "change", "like_count") == [("new", 3)]
+
+
 def test_one_file_is_cleaned_without_lexicon_tables(spark, tmp_path, command):
     (tmp_path / "one.csv").write_text("text\nThese vid👍🏽eos aren't BAD\nwho are you\n", "utf-8")
     processed = spark.read.parquet(command("preprocess --input @one.csv --output @processed"))
