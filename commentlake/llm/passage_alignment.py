@@ -24,7 +24,7 @@ _WINDOWS_AT_ONCE = 256
 def align_ranges(words: pa.Array, sources: pa.Array, shifts: pa.Array, cut: pa.Array, search: PassageSearch) -> tuple:
     """The row and the fields of each passage of ``words`` in its source, where it should be ``shifts`` further on.
 
-    ``cut``, where it is not null, marks the words that are cut already. Passages of those alone are not looked for.
+    ``cut``, unless null, has a byte for each word, 1 if it is cut already. Passages of those alone are not looked for.
     """
     rows = np.arange(len(words))
     for width in range(1, min(search.seed_words, 2) + 1):
@@ -35,7 +35,7 @@ def align_ranges(words: pa.Array, sources: pa.Array, shifts: pa.Array, cut: pa.A
     for row, text, source, own in zip(rows.tolist(), words, sources, map(slice, bounds, bounds[1:])):
         if own.stop - own.start >= search.least_seeds:
             text, source = (np.frombuffer(content.as_py(), np.uint32) for content in (text, source))
-            pair = _Pair(text, source, np.array(cut[row].values or np.zeros(len(text)), bool), search)
+            pair = _Pair(text, source, np.frombuffer(bytearray(cut[row].as_py() or len(text)), bool), search)
             for chain in _chains(_fragments(positions[own], source_positions[own], search)):
                 pair.align(chain)
             pair.search_around(positions[own][is_repeated[own]])

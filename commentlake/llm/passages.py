@@ -76,8 +76,8 @@ def _alignments(texts: DataFrame, search: PassageSearch) -> DataFrame:
     earlier = runs.withColumn("runs", F.expr("filter(runs, r -> r.source_id != doc_id OR r.source_hash != text_hash)"))
     found = [_align_with_first_holders(earlier, words, search)]
 
-    known = earlier.join(_gathered(found).hint("merge"), DOCUMENT_KEY, "left")
-    wanted = store(_pairs(known, ["runs", "alignments"], passage_search.wanted_pairs, f"{_PAIR}, name bigint", search))
+    known = earlier.join(_cut_spans(found[0]).hint("merge"), DOCUMENT_KEY, "left")
+    wanted = store(_pairs(known, ["runs", "spans"], passage_search.wanted_pairs, f"{_PAIR}, name bigint", search))
     anchored = store(_anchored(runs, wanted).join(words, DOCUMENT_KEY))
     release(words, runs)
     holders = _holders(anchored, search)
@@ -99,7 +99,7 @@ def _align_with_first_holders(earlier: DataFrame, words: DataFrame, search: Pass
     fetched = _with_words(store(trials).selectExpr("struct(*) AS trial", sides), words)
     both = fetched.repartition(shuffle_partitions(words.sparkSession), "trial").groupBy("trial")
     paired = both.agg(F.expr("max(if(is_own, words, NULL)) AS words"), F.expr("max(if(is_own, NULL, words)) AS source"))
-    uncut = "array(origin) AS origins", "NULL::array<boolean> AS cut"
+    uncut = "array(origin) AS origins", "binary(NULL) AS cut"
     return _align(paired.selectExpr("trial.*", "words", "source", *uncut), search)
 
 
@@ -144,7 +144,7 @@ def _with_earlier_holders(wanted: DataFrame, holders: DataFrame, anchored: DataF
     later = store(wanted.join(firsts, "pair").where(_IS_EARLIER).drop("name", "source_id", "source_hash"))
     signature = _signature(_slice("inner_origin - origin", "inner_until - origin"))
     own = _with_words(later, anchored.select(*DOCUMENT_KEY, "words"))
-    return own.withColumns({"signature": signature, "cut": F.expr("array_repeat(false, until - origin)")})
+    return own.withColumns({"signature": signature, "cut": F.expr("binary(repeat(char(0), until - origin))")})
 
 
 def _signature(words: Column) -> Column:
@@ -188,12 +188,18 @@ def _align(trials: DataFrame, search: PassageSearch) -> DataFrame:
 
 def _unsettled(wanted: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
     """The ``wanted`` ranges with a word left in an end once those of the passages just ``found`` are marked ``cut``."""
-    is_inside = "exists(alignments, passage -> passage.start <= origin + n AND origin + n < passage.end)"
-    cut = F.expr(f"transform(cut, (was_cut, n) -> was_cut OR coalesce({is_inside}, false))")
-    known = wanted.join(_gathered([found]), DOCUMENT_KEY, "left")
-    in_end = f"origin + n < inner_origin + {search.seed_words} OR origin + n >= inner_until - {search.seed_words}"
-    is_open = f"array_contains(filter(cut, (is_cut, n) -> {in_end}), false)"
-    return known.withColumn("cut", cut).where(is_open).drop("alignments")
+    overlapping = "filter(spans, span -> span.start < until AND span.end > origin)"
+    ones = "binary(repeat(char(1), least(span.end, until) - greatest(span.start, origin)))"
+    marked = f"overlay(marks PLACING {ones} FROM greatest(span.start - origin, 0) + 1)"
+    cut = F.expr(f"coalesce(aggregate({overlapping}, cut, (marks, span) -> {marked}), cut)")
+    head = f"substring(cut, 1, inner_origin + {search.seed_words} - origin)"
+    tail = f"substring(cut, inner_until - {search.seed_words} - origin + 1)"
+    known = wanted.join(_cut_spans(found), DOCUMENT_KEY, "left")
+    return known.withColumn("cut", cut).where(f"contains(concat({head}, {tail}), X'00')").drop("spans")
+
+
+def _cut_spans(found: DataFrame) -> DataFrame:
+    return found.groupBy(DOCUMENT_KEY).agg(F.collect_set(F.struct(*_EDGES)).alias("spans"))
 
 
 def _gathered(found: list[DataFrame]) -> DataFrame:

@@ -58,7 +58,7 @@ def with_random_edits(words, count, rng):
 
 def aligned(pairs):
     texts, sources = (word_hashes(pa.array([" ".join(words) for words in side])) for side in zip(*pairs))
-    shifts, cut = pa.array([0] * len(pairs)), pa.nulls(len(pairs), pa.list_(pa.bool_()))
+    shifts, cut = pa.array([0] * len(pairs)), pa.nulls(len(pairs), pa.binary())
     return list(zip(*align_ranges(texts, sources, shifts, cut, PassageSearch())))
 
 
