@@ -154,6 +154,17 @@ def is_first(values: np.ndarray) -> np.ndarray:
     return marks
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The stable order of well-mixed 64-bit ``hashes``.
+
+    Values sort several times faster than indexes do, so each index rides in the low bits of its hash. That leaves
+    hardly any hash out of place, and the exact sort that follows takes linear time.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of ranges as ascending ranges that neither overlap nor touch."""
     order = np.argsort(starts, kind="stable")

@@ -14,6 +14,9 @@ EDIT_COST = 2
 # An extension is given up when it has fallen this far below its best score.
 MAX_DROP = 6
 
+# An extension that meets no equal words has read this many of each text when it is given up.
+_BLIND_REACH = MAX_DROP // (EDIT_COST - 1) + 1
+
 
 class Fragment(NamedTuple):
     """A run of words that the text and the source have in common."""
@@ -87,17 +90,18 @@ def chain_scores(fragments: Sequence[Fragment]) -> tuple[list[float], list[int]]
     return scores, predecessors
 
 
-def chain_fragments(fragments: Sequence[Fragment]) -> Iterator[list[Fragment]]:
-    """Split the sorted ``fragments`` into collinear chains, the best first."""
+def chain_fragments(fragments: Sequence[Fragment], least_words: int = 1) -> Iterator[list[Fragment]]:
+    """Split the sorted ``fragments`` into collinear chains, the best first, and give those of ``least_words``."""
     scores, predecessors = chain_scores(fragments)
     unused = set(range(len(fragments)))
     for number in sorted(unused, key=scores.__getitem__, reverse=True):
-        chain = []
+        chain, matched = [], 0
         while number in unused:
             unused.remove(number)
             chain.append(fragments[number])
+            matched += fragments[number].length
             number = predecessors[number]
-        if chain:
+        if matched >= least_words:
             yield chain[::-1]
 
 
@@ -149,13 +153,16 @@ def _extension(
 
     This is greedy X-drop alignment (Zhang et al., 2000): for each number of edits, the furthest point on each diagonal.
     """
+    if set(_ahead(words, first, step)).isdisjoint(_ahead(source, source_first, step)):
+        return
     room = len(words) - first if step > 0 else first + 1
     source_room = len(source) - source_first if step > 0 else source_first + 1
     best, longest, edits, reached = 0, 0, 0, {0: 0}
     while reached and edits <= max_edits:
         front, reached = reached, {}
         for diagonal, taken in front.items():
-            limit, source_place = min(room, source_room - diagonal), source_first + step * diagonal
+            limit = source_room - diagonal if source_room - diagonal < room else room
+            source_place = source_first + step * diagonal
             while taken < limit and words[first + step * taken] == source[source_place + step * taken]:
                 taken += 1
             score = taken + diagonal / 2 - EDIT_COST * edits
@@ -164,7 +171,14 @@ def _extension(
             if score >= best and taken > longest:
                 best, longest = score, taken
                 yield taken, taken + diagonal, edits
-            for neighbour, further in ((diagonal, taken + 1), (diagonal - 1, taken + 1), (diagonal + 1, taken)):
-                if reached.get(neighbour, -1) < further:
-                    reached[neighbour] = further
+            if reached.get(diagonal, -1) <= taken:
+                reached[diagonal] = taken + 1
+            if reached.get(diagonal - 1, -1) <= taken:
+                reached[diagonal - 1] = taken + 1
+            if reached.get(diagonal + 1, -1) < taken:
+                reached[diagonal + 1] = taken
         edits += 1
+
+
+def _ahead(words: Sequence, first: int, step: int) -> Sequence:
+    return words[first : first + _BLIND_REACH] if step > 0 else words[max(first + 1 - _BLIND_REACH, 0) : first + 1]

@@ -41,18 +41,19 @@ def close_windows(windows: np.ndarray, source: Sequence[int], max_edits: int) ->
 
     present, places = set(windows.ravel().tolist()), cache(lambda word: packed(windows == word))
     everywhere, ones = packed(True), packed(np.arange(width) == 0)
-    # A lane of ``room`` has its flag bit set just while the distance of its window is small enough.
-    rises, falls, room, reached = everywhere, 0, ones * ((1 << flag) + max_edits - width), 0
+    # From the top bit of each lane on, ``room`` counts. Its flag bit is set just while that window is close enough.
+    tops = ones << width - 1
+    rises, falls, room, reached = everywhere, 0, tops * ((1 << flag) + max_edits - width), 0
     for end, word in enumerate(source, start=1):
         equal = places(word) | falls if word in present else falls
         unchanged = (((equal & rises) + rises) ^ rises | equal) & everywhere
         grows, shrinks = falls | everywhere ^ (unchanged | rises), rises & unchanged
-        room += (shrinks >> width - 1 & ones) - (grows >> width - 1 & ones)
+        room += (shrinks & tops) - (grows & tops)
         grows = grows << 1 & everywhere
         rises, falls = shrinks << 1 & everywhere | everywhere ^ (unchanged | grows), grows & unchanged
         reached |= room
         if end % REPORT_EVERY == 0 or end == len(source):
-            if close := reached >> flag & ones:
+            if close := reached >> flag + width - 1 & ones:
                 content = np.frombuffer(close.to_bytes(grid.size // 8 + 1, "little"), np.uint8)
                 yield end, np.flatnonzero(np.unpackbits(content, bitorder="little")[:: grid.shape[1]])
             reached = 0

@@ -9,7 +9,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
 from commentlake.llm import arrays
 from commentlake.llm.chaining import Alignment, Fragment, align_chain, chain_fragments
@@ -31,14 +30,18 @@ def align_ranges(words: pa.Array, sources: pa.Array, shifts: pa.Array, cut: pa.A
         promising = _promising_rows(words, sources, width, search)
         rows, words, sources = rows[promising], words.take(promising), sources.take(promising)
     owners, positions, source_positions, is_repeated = _match_seeds(words, sources, shifts.to_numpy()[rows], search)
-    bounds, found = np.searchsorted(owners, np.arange(len(rows) + 1)).tolist(), []
-    for row, text, source, own in zip(rows.tolist(), words, sources, map(slice, bounds, bounds[1:])):
-        if own.stop - own.start >= search.least_seeds:
-            text, source = (np.frombuffer(content.as_py(), np.uint32) for content in (text, source))
-            pair = _Pair(text, source, np.frombuffer(bytearray(cut[row].as_py() or len(text)), bool), search)
-            for chain in _chains(_fragments(positions[own], source_positions[own], search)):
+    joined = _fragments((owners << 32) + positions, source_positions, search)
+    fragments, repeated = list(map(Fragment, *(joined & 0xFFFFFFFF).tolist())), positions[is_repeated]
+    parts = (_row_slices(numbers, len(rows)) for numbers in (owners, joined[0] >> 32, owners[is_repeated]))
+    contents = zip(words.to_pylist(), sources.to_pylist(), cut.take(rows).to_pylist())
+    found = []
+    for row, content, own_seeds, own_fragments, own_repeated in zip(rows.tolist(), contents, *parts):
+        if own_seeds.stop - own_seeds.start >= search.least_seeds:
+            pair = _Pair(*content, search)
+            for chain in chain_fragments(fragments[own_fragments], search.least_seeds + search.seed_words - 1):
                 pair.align(chain)
-            pair.search_around(positions[own][is_repeated[own]])
+            if own_repeated.stop > own_repeated.start:
+                pair.search_around(repeated[own_repeated])
             found += [(row, *passage) for passage in outermost(pair.passages)]
     return tuple(np.array(found, np.int32).reshape(-1, 6).T)
 
@@ -75,34 +78,44 @@ def _match_seeds(words: pa.Array, sources: pa.Array, shifts: np.ndarray, search:
     """The row and position of each shared seed, that of its nearest occurrence in the source, and if it has others."""
     salts = arrays.random_bits(len(words), seed=0)
     source_owners, source_positions, source_seeds = seeds_of(sources, search.seed_words)
-    known, numbers, counts = np.unique(source_seeds + salts[source_owners], return_inverse=True, return_counts=True)
-    occurrences = np.sort((numbers << 32) + source_positions)
+    source_seeds += salts[source_owners]
+    order = arrays.hash_order(source_seeds)
+    opens = arrays.is_first(source_seeds[order])
+    known, bounds = source_seeds[order[opens]], np.append(np.flatnonzero(opens), len(order))
+    occurrences = (np.cumsum(opens) - 1 << 32) + source_positions[order]
 
     owners, positions, seeds = seeds_of(words, search.seed_words)
     seeds += salts[owners]
-    numbers = np.searchsorted(known, seeds)
+    order, numbers = arrays.hash_order(seeds), np.empty(len(seeds), np.int64)
+    numbers[order] = np.searchsorted(known, seeds[order])
     shared = np.flatnonzero(numbers < len(known))
     shared = shared[known[numbers[shared]] == seeds[shared]]
     owners, positions, numbers = owners[shared], positions[shared], numbers[shared]
-    expected, last = (numbers << 32) + positions + shifts[owners], np.cumsum(counts)[numbers] - 1
-    after = np.minimum(np.searchsorted(occurrences, expected), last)
-    later, earlier = occurrences[after], occurrences[np.maximum(after - 1, last - counts[numbers] + 1)]
-    nearest = np.where(later - expected <= expected - earlier, later, earlier)
-    return owners, positions, nearest & 0xFFFFFFFF, counts[numbers] > 1
+    nearest, is_repeated = occurrences[bounds[numbers]], np.diff(bounds)[numbers] > 1
+
+    numbers = numbers[is_repeated]
+    expected = (numbers << 32) + positions[is_repeated] + shifts[owners[is_repeated]]
+    after = np.minimum(np.searchsorted(occurrences, expected), bounds[numbers + 1] - 1)
+    later, earlier = occurrences[after], occurrences[np.maximum(after - 1, bounds[numbers])]
+    nearest[is_repeated] = np.where(later - expected <= expected - earlier, later, earlier)
+    return owners, positions, nearest & 0xFFFFFFFF, is_repeated
 
 
 class _Pair:
     """A range of a text and one of a source, with the ``passages`` found between them so far."""
 
-    def __init__(self, words: np.ndarray, source: np.ndarray, is_covered: np.ndarray, search: PassageSearch):
+    def __init__(self, words: bytes, source: bytes, cut: bytes | None, search: PassageSearch):
         self.passages: list[Alignment] = []
-        self._words, self._source, self._is_covered, self._search = words, source, is_covered, search
+        self._words, self._source = np.frombuffer(words, np.uint32), np.frombuffer(source, np.uint32)
+        # The same marks twice: bytes are the faster to search, and an array the faster to index.
+        self._marks = bytearray(cut or len(self._words))
+        self._is_covered, self._search = np.frombuffer(self._marks, bool), search
 
     def align(self, chain: list[Fragment]) -> None:
         """Keep the passages along ``chain``, unless it has too few seeds for one or lies inside those found."""
         search = self._search
         seeds = sum([fragment.length for fragment in chain]) - (search.seed_words - 1) * len(chain)
-        if seeds < search.least_seeds or self._is_covered[chain[0].start : chain[-1].end].all():
+        if seeds < search.least_seeds or self._marks.find(0, chain[0].start, chain[-1].end) < 0:
             return
         for steps in align_chain(chain, memoryview(self._words), memoryview(self._source), search.max_gap_edits):
             ranges = [(0, -1)]
@@ -122,26 +135,26 @@ class _Pair:
         if not len(seeds):
             return
         starts = np.arange(len(self._words) - width + 1)
-        starts = starts[np.searchsorted(seeds, starts) < np.searchsorted(seeds, starts + width - seed_words, "right")]
-        starts = starts[_counts(~np.isin(self._words, self._source), starts, width) <= self._search.max_edits]
-        while len(starts := self._open(starts)):
+        starts = starts[seeds.searchsorted(starts) < seeds.searchsorted(starts + width - seed_words, "right")]
+        held = np.sort(self._source)
+        lacking = np.concatenate([[0], held[held[:-1].searchsorted(self._words)] != self._words]).cumsum()
+        starts = starts[lacking[starts + width] - lacking[starts] <= self._search.max_edits].tolist()
+        while starts := self._open(starts):
             some, starts = starts[:_WINDOWS_AT_ONCE], starts[_WINDOWS_AT_ONCE:]
-            windows = sliding_window_view(self._words, width)[some]
+            windows = self._words[np.add.outer(some, np.arange(width))]
             for end, rows in close_windows(windows, self._source.tolist(), self._search.max_edits):
-                close = self._open(some[rows])
+                close = self._open([some[row] for row in rows.tolist()])
                 # Neighbouring windows owe their closeness to the same alignment.
-                opens = np.flatnonzero(arrays.is_first(close - np.arange(len(close))))
-                for start in close[(opens + np.append(opens[1:], len(close))[: len(opens)]) // 2].tolist():
-                    self._align_window(start, end)
-                if len(close) and not len(self._open(some)):
+                firsts = [n for n, start in enumerate(close) if n == 0 or start != close[n - 1] + 1]
+                for first, after in zip(firsts, [*firsts[1:], len(close)]):
+                    self._align_window(close[(first + after) // 2], end)
+                if close and not self._open(some):
                     break
 
-    def _open(self, starts: np.ndarray) -> np.ndarray:
-        """Those of the ascending windows that have a word outside the passages."""
-        if not len(starts):
-            return starts
-        is_open = ~self._is_covered[starts[0] : starts[-1] + self._search.min_words]
-        return starts[_counts(is_open, starts - starts[0], self._search.min_words) > 0]
+    def _open(self, starts: list[int]) -> list[int]:
+        """Those of the windows that have a word outside the passages."""
+        find, width = self._marks.find, self._search.min_words
+        return [start for start in starts if find(0, start, start + width) >= 0]
 
     def _align_window(self, start: int, source_end: int) -> None:
         """Align the best chain of the matches between a window and the place that it is close to.
@@ -153,29 +166,28 @@ class _Pair:
         is_match = self._words[start : start + search.min_words, None] == self._source[source_start:source_end]
         for _ in range(search.seed_words - 1):
             is_match = is_match[:-1, :-1] & is_match[1:, 1:]
-        offset = source_end - source_start - search.min_words
-        band = np.triu(np.tril(is_match, offset + search.max_edits), offset - REPORT_EVERY - search.max_edits)
-        positions, source_positions = np.nonzero(band)
-        order = np.argsort(source_positions - positions, kind="stable")
-        if len(order):
+        positions, source_positions = is_match.nonzero()
+        drifts = source_positions - positions - (source_end - source_start - search.min_words)
+        (in_band,) = ((drifts <= search.max_edits) & (drifts >= -REPORT_EVERY - search.max_edits)).nonzero()
+        if len(in_band):
+            order = in_band[drifts[in_band].argsort(kind="stable")]
             fragments = _fragments(start + positions[order], source_start + source_positions[order], search)
             later, later_in_source, longer = fragments[:, :, None] - fragments[:, None, :]
             is_inside = (np.minimum(later, later_in_source) >= 0) & (np.maximum(later, later_in_source) + longer <= 0)
-            self.align(next(_chains(fragments[:, is_inside.sum(axis=1) == 1])))
+            outer = fragments[:, is_inside.sum(axis=1) == 1]
+            self.align(next(chain_fragments(sorted(map(Fragment, *outer.tolist())))))
 
 
 def _fragments(positions: np.ndarray, source_positions: np.ndarray, search: PassageSearch) -> np.ndarray:
     """The starts, starts in the source and lengths of seed matches, with those that follow each other joined."""
-    steps = np.arange(len(positions))
-    opens = np.flatnonzero(arrays.is_first(positions - steps) | arrays.is_first(source_positions - steps))
-    lengths = np.append(opens[1:], len(steps)) - opens + search.seed_words - 1
-    return np.array([positions[opens], source_positions[opens], lengths], np.int32)
-
-
-def _chains(fragments: np.ndarray) -> Iterator[list[Fragment]]:
-    return chain_fragments(sorted(map(Fragment, *fragments.tolist())))
+    is_edge = np.ones(len(positions) + 1, bool)
+    is_edge[1:-1] = (positions[1:] - positions[:-1] != 1) | (source_positions[1:] - source_positions[:-1] != 1)
+    (edges,) = is_edge.nonzero()
+    opens = edges[:-1]
+    return np.array([positions[opens], source_positions[opens], edges[1:] - opens + (search.seed_words - 1)])
 
 
-def _counts(marks: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    running = np.append(0, np.cumsum(marks))
-    return running[starts + width] - running[starts]
+def _row_slices(owners: np.ndarray, rows: int) -> Iterator[slice]:
+    """Where the items of each row lie among the ascending ``owners``."""
+    bounds = np.searchsorted(owners, np.arange(rows + 1)).tolist()
+    return map(slice, bounds, bounds[1:])

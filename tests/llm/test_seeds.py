@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from commentlake.llm import frames, seeds
+from commentlake.llm import arrays, frames, seeds
 from commentlake.session import setting
 from tests.llm.support import prose
 
@@ -53,6 +53,13 @@ def test_frequent_seeds_go_to_no_bucket(spark):
     assert len(dealt) == len(set(dealt["seed"])) == 400
 
 
+def test_hashes_that_differ_only_in_their_low_bits_are_ordered_too():
+    rng = np.random.default_rng(0)
+    for count in (0, 1, 2, 1000):
+        hashes = rng.choice(arrays.random_bits(20, seed=0), count) ^ rng.integers(4, size=count, dtype=np.uint64)
+        assert arrays.hash_order(hashes).tolist() == np.argsort(hashes, kind="stable").tolist()
+
+
 def test_samples_for_hot_keys_stop_growing_with_the_cluster(spark):
     with setting(spark, "spark.sql.shuffle.partitions", "100000"):
         assert frames.SAMPLED_ROWS_PER_PARTITION * frames.sampled_partitions(spark) == 400_000
