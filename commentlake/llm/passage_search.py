@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from commentlake.llm import arrays
-from commentlake.llm.seeds import RUN_FIELDS, SOURCE_BLOCK_WORDS, unpack
+from commentlake.llm.seeds import RUN, SOURCE_BLOCK_WORDS, unpack
 
 SIGNATURE_WORDS = 8
 # Sums of edits are compared with this much room for rounding.
@@ -69,15 +69,16 @@ class _Runs(NamedTuple):
     owners: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
-    source_ids: np.ndarray
-    source_hashes: np.ndarray
+    sources: np.ndarray
     holders: np.ndarray
     source_starts: np.ndarray
 
     @classmethod
-    def of(cls, runs: pa.ListArray) -> "_Runs":
-        fields = (runs.flatten().field(name).to_numpy().astype(np.int64) for name in RUN_FIELDS)
-        return cls(arrays.expand(arrays.lengths(runs))[0], *fields)
+    def of(cls, runs: pa.Array, with_own: bool = True) -> "_Runs":
+        """Unpack ``runs``: all of them, or just those whose source is an earlier document."""
+        records, owners = unpack(runs, RUN), np.repeat(np.arange(len(runs)), arrays.lengths(runs) // RUN.itemsize)
+        unpacked = cls(owners, *(records[name].astype(np.int64) for name in RUN.names if name != "is_own"))
+        return unpacked if with_own else unpacked.take(np.flatnonzero(~records["is_own"]))
 
     def take(self, numbers: np.ndarray) -> "_Runs":
         return _Runs(*(field[numbers] for field in self))
@@ -85,25 +86,25 @@ class _Runs(NamedTuple):
     def names(self) -> np.ndarray:
         """A hash of what all seeds of a run have in common, which is the same wherever one of them occurs."""
         names = np.zeros(len(self.owners), np.uint64)
-        for trait in (self.source_ids, self.source_hashes, self.holders, self.source_starts // SOURCE_BLOCK_WORDS):
+        for trait in (self.sources, self.holders, self.source_starts // SOURCE_BLOCK_WORDS):
             names = arrays.mix(names + trait.view(np.uint64) + arrays.GOLDEN_RATIO)
         return names.view(np.int64)
 
 
-def first_trials(earlier_runs: pa.ListArray, search: PassageSearch) -> tuple:
+def first_trials(shared_runs: pa.Array, search: PassageSearch) -> tuple:
     """The row, range, first holder, range there and expected shift of each comparison that the runs suggest.
 
     In each stretch where passages can lie, the runs with one first holder and about one offset make a comparison. That
     with the most seeds spans the whole stretch, since a copy also has all that its source took from others.
     """
-    runs = _Runs.of(earlier_runs)
+    runs = _Runs.of(shared_runs, with_own=False)
     firsts, lasts = _possible_spans(runs, search)
     stretch_starts, stretch_ends = runs.starts[firsts], runs.ends[lasts]
     stretches, places = arrays.expand(lasts - firsts + 1)
     runs = runs.take(firsts[stretches] + places)
-    runs = runs.take(np.lexsort([runs.source_starts - runs.starts, runs.source_hashes, runs.source_ids, stretches]))
+    runs = runs.take(np.lexsort([runs.source_starts - runs.starts, runs.sources, stretches]))
     offsets, seeds = runs.source_starts - runs.starts, runs.ends - runs.starts - search.seed_words + 1
-    opens = arrays.is_first(stretches) | arrays.is_first(runs.source_ids) | arrays.is_first(runs.source_hashes)
+    opens = arrays.is_first(stretches) | arrays.is_first(runs.sources)
     opens |= offsets - np.roll(offsets, 1) > search.max_gap_edits
     groups = np.flatnonzero(opens)
 
@@ -115,14 +116,14 @@ def first_trials(earlier_runs: pa.ListArray, search: PassageSearch) -> tuple:
     source_starts = np.maximum(starts + offsets[groups] - search.max_gap_edits, 0)
     source_ends = ends + np.maximum.reduceat(offsets, groups) + search.max_gap_edits
     longest = np.lexsort([runs.starts, -seeds, np.cumsum(opens)])[groups]
-    source = runs.source_ids[groups], runs.source_hashes[groups], source_starts, source_ends
+    source = runs.sources[groups], source_starts, source_ends
     fields = runs.owners[groups], starts, ends, *source, starts + offsets[longest] - source_starts
     return tuple(field[weights >= search.least_seeds] for field in fields)
 
 
-def wanted_pairs(earlier_runs: pa.ListArray, cut: pa.ListArray, search: PassageSearch) -> tuple:
+def wanted_pairs(shared_runs: pa.Array, cut: pa.ListArray, search: PassageSearch) -> tuple:
     """The :func:`_end_pairs` with an end that is not inside the ``cut`` ranges, each with the name of its rarer end."""
-    runs = _Runs.of(earlier_runs)
+    runs = _Runs.of(shared_runs, with_own=False)
     starts, rows = (runs.owners << 32) + runs.starts, arrays.expand(arrays.lengths(cut))[0] << 32
     bounds = (np.append(-1, rows + cut.flatten().field(name).to_numpy()) for name in ("start", "end"))
     opening, closing = arrays.merge_spans(*bounds)
@@ -132,7 +133,7 @@ def wanted_pairs(earlier_runs: pa.ListArray, cut: pa.ListArray, search: PassageS
     return *_described(runs, firsts, lasts, search), runs.names()[rarer]
 
 
-def run_names(shared_runs: pa.ListArray) -> tuple:
+def run_names(shared_runs: pa.Array) -> tuple:
     """The distinct names of the runs of each row."""
     runs = _Runs.of(shared_runs)
     _, distinct = np.unique(runs.names() + runs.owners, return_index=True)
@@ -140,18 +141,20 @@ def run_names(shared_runs: pa.ListArray) -> tuple:
 
 
 def held_pairs(
-    shared_runs: pa.ListArray, anchors: pa.ListArray, keys: pa.ListArray, words: pa.Array, search: PassageSearch
+    shared_runs: pa.Array, anchors: pa.ListArray, keys: pa.Array, words: pa.Array, search: PassageSearch
 ) -> tuple:
     """The :func:`_end_pairs` of sources that have one of ``keys`` and an end named in ``anchors``, with their words.
 
-    Of a row's pairs with the same words, only the first is given.
+    ``keys`` are big-endian 64-bit integers. Of a row's pairs with the same words, only the first is given.
     """
     runs = _Runs.of(shared_runs)
     is_anchor = np.isin(runs.names(), anchors.flatten().to_numpy())
-    fields = _described(runs, *_end_pairs(runs, is_anchor, search, as_source=True), search)
-    wanted = np.flatnonzero(pc.is_in(fields[1], keys.flatten()).to_numpy(zero_copy_only=False))
+    ends = _end_pairs(runs, is_anchor, search, as_source=True)
+    is_wanted = pc.is_in(_pair_keys(runs, *ends), pa.array(unpack(keys, ">i8").astype(np.int64)))
+    wanted = np.flatnonzero(is_wanted.to_numpy(zero_copy_only=False))
+    fields = _described(runs, *(end[wanted] for end in ends), search)
     texts, firsts = words.to_pylist(), {}
-    for number, row, _, start, end in zip(wanted.tolist(), *(field[wanted].tolist() for field in fields[:4])):
+    for number, (row, _, start, end) in enumerate(zip(*(field.tolist() for field in fields[:4]))):
         firsts.setdefault((row, texts[row][4 * start : 4 * end]), number)
     return *(field[list(firsts.values())] for field in fields), [content for _, content in firsts]
 
@@ -162,7 +165,8 @@ def word_signatures(words: pa.Array) -> pa.Array:
     A bit that a range has and a source lacks stands for a word that the source has too seldom, and so for an edit.
     """
     keys = np.sort((arrays.expand(arrays.lengths(words) // 4)[0] << 32) + unpack(words))
-    repeats = np.arange(len(keys)) - np.searchsorted(keys, keys)
+    places = np.arange(len(keys))
+    repeats = places - np.maximum.accumulate(places * arrays.is_first(keys))
     bits = np.zeros((len(words), 64 * SIGNATURE_WORDS), bool)
     bits[keys >> 32, arrays.mix(((keys << 32) + repeats).view(np.uint64)) % bits.shape[1]] = True
     packed = np.packbits(bits, axis=1).view(np.int64).ravel()
@@ -196,10 +200,13 @@ def _end_pairs(runs: _Runs, is_anchor: np.ndarray, search: PassageSearch, as_sou
 
 def _described(runs: _Runs, firsts: np.ndarray, lasts: np.ndarray, search: PassageSearch) -> tuple:
     """The row, key and range of each pair, and the range that a passage must span. That has the key of its source."""
-    names = runs.names().view(np.uint64)
-    keys = (names[firsts] * arrays.GOLDEN_RATIO + names[lasts]).view(np.int64)
     inner = runs.ends[firsts] - search.seed_words, runs.starts[lasts] + search.seed_words
-    return runs.owners[firsts], keys, runs.starts[firsts], runs.ends[lasts], *inner
+    return runs.owners[firsts], _pair_keys(runs, firsts, lasts), runs.starts[firsts], runs.ends[lasts], *inner
+
+
+def _pair_keys(runs: _Runs, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    names = runs.names().view(np.uint64)
+    return (names[firsts] * arrays.GOLDEN_RATIO + names[lasts]).view(np.int64)
 
 
 def _least_edits(runs: _Runs, search: PassageSearch, as_source: bool = False) -> np.ndarray:

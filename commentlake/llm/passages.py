@@ -12,6 +12,7 @@ Documents that share two nearby phrases, but not the words between them, cost te
 number. Those are spread over tasks in tiles.
 """
 
+import math
 from collections.abc import Callable
 from functools import partial, reduce
 
@@ -26,21 +27,21 @@ from commentlake.llm import arrays, passage_search
 from commentlake.llm.frames import DOCUMENT_KEY, store, stores_result, text_function, unwrap, with_leader, wrap
 from commentlake.llm.passage_alignment import align_ranges, outermost
 from commentlake.llm.passage_search import SIGNATURE_WORDS, PassageSearch, word_signatures
-from commentlake.llm.seeds import Batches, shared_runs, word_hashes
+from commentlake.llm.seeds import RUN, Batches, shared_runs, word_hashes
 from commentlake.operators.joins import sharded_join
-from commentlake.operators.ranking import first_per_group
+from commentlake.operators.ranking import first_per_group, number_rows
 from commentlake.session import shuffle_partitions
 from commentlake.sources.storage import release
 
 _EDGES = ("start", "end")
-_RANGE = [*DOCUMENT_KEY, "origin", "until"]
-_SOURCE_RANGE = ["source_id", "source_hash", "source_origin", "source_until"]
+_RANGE = ["number", "origin", "until"]
+_SOURCE_RANGE = ["source_number", "source_origin", "source_until"]
 # Each turn tries about this many times more holders of a pair than the turn before.
 _TURN_GROWTH = 16
 _RANGES_PER_TILE = 256
 
-_IS_EARLIER = "(source_id < doc_id OR source_id = doc_id AND source_hash < text_hash)"
-_TRIAL = "origin int, until int, source_id bigint, source_hash int, source_origin int, source_until int, shift int"
+_IS_EARLIER = "source_number < number"
+_TRIAL = "origin int, until int, source_number bigint, source_origin int, source_until int, shift int"
 _PAIR = "pair bigint, origin int, until int, inner_origin int, inner_until int"
 _ALIGNMENT = "start int, end int, source_start int, source_end int, edits int"
 _PASSAGES = "array<struct<start: int, end: int, source_start: int, source_end: int, edits: int, source_id: bigint>>"
@@ -70,43 +71,47 @@ def remove_repeated_passages(documents: DataFrame, search: PassageSearch = Passa
 @stores_result
 def _alignments(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """For each text that has any, the ``alignments`` of its passages with earlier texts."""
+    numbers = store(number_rows(texts.select(DOCUMENT_KEY).distinct(), ", ".join(DOCUMENT_KEY), rank="number"))
     hashed = texts.select(*DOCUMENT_KEY, text_function(word_hashes, "binary")("text").alias("words"))
-    words = store(hashed.dropDuplicates(DOCUMENT_KEY))
+    words = store(hashed.join(numbers.hint("merge"), DOCUMENT_KEY).dropDuplicates(DOCUMENT_KEY))
     runs = shared_runs(words, search.seed_words)
-    earlier = runs.withColumn("runs", F.expr("filter(runs, r -> r.source_id != doc_id OR r.source_hash != text_hash)"))
-    found = [_align_with_first_holders(earlier, words, search)]
+    found = [_align_with_first_holders(runs, words, search)]
 
-    known = earlier.join(_cut_spans(found[0]).hint("merge"), DOCUMENT_KEY, "left")
+    known = runs.join(_cut_spans(found[0]).hint("merge"), "number", "left")
     wanted = store(_pairs(known, ["runs", "spans"], passage_search.wanted_pairs, f"{_PAIR}, name bigint", search))
-    anchored = store(_anchored(runs, wanted).join(words, DOCUMENT_KEY))
-    release(words, runs)
-    holders = _holders(anchored, search)
-    wanted = store(_unsettled(_with_earlier_holders(wanted, holders, anchored), found[0], search))
+    holders = _holders(_anchored(runs, wanted).join(words, "number"), search)
+    release(runs)
+    wanted = store(_unsettled(_with_earlier_holders(wanted, holders, words), found[0], search))
+    release(words)
     for turn in sorted(turn for (turn,) in holders.select("turn").distinct().collect()):
         if wanted.isEmpty():
             break
         found.append(store(_align(_trials(wanted, holders.where(F.col("turn") == turn), search), search)))
         wanted, before = store(_unsettled(wanted, found[-1], search)), wanted
         release(before)
-    return _gathered(found)
+    return _gathered(found).join(numbers, "number").drop("number")
 
 
 @stores_result
-def _align_with_first_holders(earlier: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
+def _align_with_first_holders(runs: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
     """The two ranges of all trials are fetched in one join, so the words of the corpus are shuffled once."""
-    trials = _explode(earlier, ["runs"], partial(passage_search.first_trials, search=search), _TRIAL)
+    trials = _explode(runs, ["runs"], partial(passage_search.first_trials, search=search), _TRIAL)
     sides = f"stack(2, true, {', '.join(_RANGE)}, false, {', '.join(_SOURCE_RANGE)}) AS (is_own, {', '.join(_RANGE)})"
     fetched = _with_words(store(trials).selectExpr("struct(*) AS trial", sides), words)
     both = fetched.repartition(shuffle_partitions(words.sparkSession), "trial").groupBy("trial")
-    paired = both.agg(F.expr("max(if(is_own, words, NULL)) AS words"), F.expr("max(if(is_own, NULL, words)) AS source"))
+    paired = both.agg(
+        F.expr("max(if(is_own, words, NULL)) AS words"),
+        F.expr("max(if(is_own, NULL, words)) AS source"),
+        F.expr("max(if(is_own, NULL, doc_id)) AS source_id"),
+    )
     uncut = "array(origin) AS origins", "binary(NULL) AS cut"
-    return _align(paired.selectExpr("trial.*", "words", "source", *uncut), search)
+    return _align(paired.selectExpr("trial.*", "words", "source", "source_id", *uncut), search)
 
 
 def _with_words(ranges: DataFrame, words: DataFrame) -> DataFrame:
     """Add the ``words`` of each range. The ranges of a document that many ask for are dealt over tasks."""
     everything = ", ".join(ranges.columns)
-    joined = sharded_join(ranges, words, DOCUMENT_KEY, "inner", spread_by=everything, rows_per_shard=_RANGES_PER_TILE)
+    joined = sharded_join(ranges, words, ["number"], "inner", spread_by=everything, rows_per_shard=_RANGES_PER_TILE)
     return joined.withColumn("words", _slice("origin", "until"))
 
 
@@ -115,15 +120,17 @@ def _slice(start: str, end: str) -> Column:
 
 
 def _pairs(rows: DataFrame, names: list[str], find: Callable, schema: str, search: PassageSearch) -> DataFrame:
-    return _explode(rows, names, partial(find, search=search), schema, weight=search.core_words // 4)
+    pairs_per_byte = math.ceil(search.core_words / search.seed_words / RUN.itemsize)
+    return _explode(rows, names, partial(find, search=search), schema, weight=pairs_per_byte)
 
 
 def _anchored(runs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The documents that hold the rarer end of a ``wanted`` pair, with those ``anchors`` and the pairs' ``keys``."""
-    ends = wanted.groupBy("name").agg(F.collect_set("pair").alias("keys"))
+    packed = wanted.select("name", "pair").distinct().selectExpr("name", "unhex(lpad(hex(pair), 16, '0')) AS key")
+    ends = packed.groupBy("name").agg(F.listagg("key").alias("keys"))
     named = _explode(runs, ["runs"], passage_search.run_names, "name bigint").join(ends, "name")
-    gathered = F.collect_list("name").alias("anchors"), F.flatten(F.collect_list("keys")).alias("keys")
-    return runs.join(named.groupBy(DOCUMENT_KEY).agg(*gathered), DOCUMENT_KEY)
+    gathered = F.collect_list("name").alias("anchors"), F.listagg("keys").alias("keys")
+    return runs.join(named.groupBy("number").agg(*gathered), "number")
 
 
 @stores_result
@@ -133,17 +140,17 @@ def _holders(anchored: DataFrame, search: PassageSearch) -> DataFrame:
     held = _pairs(anchored, given, passage_search.held_pairs, f"{_PAIR}, words binary", search)
     place = F.struct(*_RANGE)
     classes = with_leader(store(first_per_group(held, ["pair", "words"], ", ".join(_RANGE))), "pair", place)
-    draw = F.pmod(F.xxhash64(place), "group_size") + 1
+    draw = F.pmod(F.xxhash64(*DOCUMENT_KEY, "origin", "until"), "group_size") + 1
     turn = F.when(place == F.col("leader"), 0).otherwise(F.floor(F.log(float(_TURN_GROWTH), draw)) + 1)
     return classes.withColumns({"turn": turn, "signature": _signature(F.col("words"))}).drop("leader", "group_size")
 
 
-def _with_earlier_holders(wanted: DataFrame, holders: DataFrame, anchored: DataFrame) -> DataFrame:
+def _with_earlier_holders(wanted: DataFrame, holders: DataFrame, words: DataFrame) -> DataFrame:
     """The ``wanted`` ranges whose pair an earlier document has, signed by the words that a passage must span."""
-    firsts = holders.where("turn = 0").selectExpr("pair", "doc_id AS source_id", "text_hash AS source_hash")
-    later = store(wanted.join(firsts, "pair").where(_IS_EARLIER).drop("name", "source_id", "source_hash"))
+    firsts = holders.where("turn = 0").selectExpr("pair", "number AS source_number")
+    later = store(wanted.join(firsts, "pair").where(_IS_EARLIER).drop("name", "source_number"))
     signature = _signature(_slice("inner_origin - origin", "inner_until - origin"))
-    own = _with_words(later, anchored.select(*DOCUMENT_KEY, "words"))
+    own = _with_words(later, words.select("number", "words"))
     return own.withColumns({"signature": signature, "cut": F.expr("binary(repeat(char(0), until - origin))")})
 
 
@@ -156,11 +163,12 @@ def _trials(wanted: DataFrame, holders: DataFrame, search: PassageSearch) -> Dat
 
     Equal ranges of one document are tried once, at all their ``origins``.
     """
-    alike = ["pair", *DOCUMENT_KEY, "words", "signature", "cut"]
+    alike = ["pair", "number", "words", "signature", "cut"]
     edges = (F.min(name).alias(name) for name in ("origin", "until", "inner_origin", "inner_until"))
     wanted = wanted.groupBy(alike).agg(*edges, F.collect_list("origin").alias("origins"))
     sources = holders.selectExpr(
         "pair",
+        "doc_id AS source_id",
         *(f"{own} AS {theirs}" for own, theirs in zip(_RANGE, _SOURCE_RANGE)),
         *(f"{name} AS source_{name}" for name in ("inner_origin", "inner_until", "signature")),
         "words AS source",
@@ -180,7 +188,7 @@ def _trials(wanted: DataFrame, holders: DataFrame, search: PassageSearch) -> Dat
 def _align(trials: DataFrame, search: PassageSearch) -> DataFrame:
     """The passages in the ``trials``, with positions that count from the starts of the two documents."""
     compared = ["words", "source", "shift", "cut"]
-    rows = trials.select(*DOCUMENT_KEY, "origins", "source_id", "source_origin", *compared)
+    rows = trials.select("number", "origins", "source_id", "source_origin", *compared)
     aligned = _explode(rows, compared, partial(align_ranges, search=search), _ALIGNMENT)
     moved = {f"{side}{edge}": F.expr(f"{side}{edge} + {side}origin") for side in ("", "source_") for edge in _EDGES}
     return aligned.withColumn("origin", F.explode("origins")).withColumns(moved).drop("origins", "origin")
@@ -194,20 +202,20 @@ def _unsettled(wanted: DataFrame, found: DataFrame, search: PassageSearch) -> Da
     cut = F.expr(f"coalesce(aggregate({overlapping}, cut, (marks, span) -> {marked}), cut)")
     head = f"substring(cut, 1, inner_origin + {search.seed_words} - origin)"
     tail = f"substring(cut, inner_until - {search.seed_words} - origin + 1)"
-    known = wanted.join(_cut_spans(found), DOCUMENT_KEY, "left")
+    known = wanted.join(_cut_spans(found), "number", "left")
     return known.withColumn("cut", cut).where(f"contains(concat({head}, {tail}), X'00')").drop("spans")
 
 
 def _cut_spans(found: DataFrame) -> DataFrame:
-    return found.groupBy(DOCUMENT_KEY).agg(F.collect_set(F.struct(*_EDGES)).alias("spans"))
+    return found.groupBy("number").agg(F.collect_set(F.struct(*_EDGES)).alias("spans"))
 
 
 def _gathered(found: list[DataFrame]) -> DataFrame:
     """Each document's ``alignments``: for each range the closest, and of those the one with the first source."""
     best = F.min(F.struct("edits", "source_id", "source_start", "source_end")).alias("best")
-    ranges = reduce(DataFrame.unionByName, found).groupBy(*DOCUMENT_KEY, *_EDGES).agg(best)
+    ranges = reduce(DataFrame.unionByName, found).groupBy("number", *_EDGES).agg(best)
     alignment = F.struct(*_EDGES, "best.source_start", "best.source_end", "best.edits", "best.source_id")
-    return ranges.groupBy(DOCUMENT_KEY).agg(F.collect_list(alignment).alias("alignments"))
+    return ranges.groupBy("number").agg(F.collect_list(alignment).alias("alignments"))
 
 
 def _explode(rows: DataFrame, names: list[str], function: Callable, schema: str, weight: int = 1) -> DataFrame:

@@ -3,11 +3,13 @@
 A corpus has as many seeds as words, so they are shuffled as packets of records rather than as a row each. The buckets
 that the packets go to grow in number with the corpus, and a task holds one of them at a time. Seeds that are frequent
 enough to overload a task go to no bucket: their first holders are found by an aggregation and sent to the documents.
+
+The *place* of a seed is one integer, its document's number followed by its position, so the earliest is the least.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
-from itertools import chain, groupby
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +20,6 @@ from pyspark.sql import functions as F
 
 from commentlake.llm import arrays
 from commentlake.llm.frames import (
-    DOCUMENT_KEY,
     SAMPLED_ROWS_OF_HOT_KEY,
     SAMPLED_ROWS_PER_PARTITION,
     prepare_workers,
@@ -28,8 +29,9 @@ from commentlake.llm.frames import (
 )
 from commentlake.session import shuffle_partitions
 
-RUNS = "array<struct<start: int, end: int, source_id: bigint, source_hash: int, holders: bigint, source_start: int>>"
-RUN_FIELDS = ["start", "end", "source_id", "source_hash", "holders", "source_start"]
+RUN = np.dtype(
+    [("start", "<i4"), ("end", "<i4"), ("source", "<i8"), ("holders", "<i8"), ("source_start", "<i4"), ("is_own", "?")]
+)
 SOURCE_BLOCK_WORDS = 128
 
 Batches = Iterator[pa.RecordBatch]
@@ -38,49 +40,73 @@ Batches = Iterator[pa.RecordBatch]
 _PASSES = 4
 _BUCKET_RECORDS = 1 << 18
 _PACKETS = "bucket int, is_repeat boolean, records binary"
-_PLACE = [("doc_id", "<i8"), ("text_hash", "<i4"), ("position", "<i4")]
-_SEED = np.dtype([("seed", "<u8"), ("holders", "<i4"), *_PLACE])
-_MATCH = np.dtype([("source_id", "<i8"), ("source_hash", "<i4"), ("holders", "<i8"), ("source_start", "<i4"), *_PLACE])
+_SEED = np.dtype([("seed", "<u8"), ("place", "<i8"), ("holders", "<i4")])
+_MATCH = np.dtype([("place", "<i8"), ("first_place", "<i8"), ("holders", "<i8")])
+
+
+class _Layout(NamedTuple):
+    """The words of a seed, the low bits of a place that hold the position, and the buckets of a share."""
+
+    seed_words: int
+    position_bits: int
+    buckets: int
 
 
-class _Leaders(NamedTuple):
-    """Shared seeds in ascending order, each with its first occurrence and its number of holders."""
+class _Seeds(NamedTuple):
+    """Occurrences of seeds, each of which is counted for a number of ``holders``."""
 
     seed: np.ndarray
-    doc_id: np.ndarray
-    text_hash: np.ndarray
+    place: np.ndarray
     holders: np.ndarray
-    position: np.ndarray
 
-    def match(self, seeds: np.ndarray, buckets: int) -> pa.RecordBatch:
-        """Those of the ``seeds`` that have a leader, with it, in packets addressed to their documents."""
-        numbers = np.searchsorted(self.seed[:-1], seeds["seed"])
-        shared = np.flatnonzero(self.seed[numbers] == seeds["seed"])
-        own, numbers = seeds.take(shared), numbers[shared]
-        fields = *(field[numbers] for field in self[1:]), *(own[name] for name, _ in _PLACE)
-        addresses = arrays.mix((own["doc_id"] + own["text_hash"]).view(np.uint64))
-        return _packets(np.asarray(np.rec.fromarrays(fields, dtype=_MATCH)), addresses, buckets, False)
+    @classmethod
+    def of(cls, packets: pa.RecordBatch) -> "_Seeds":
+        records = unpack(packets["records"], _SEED)
+        return cls(*(records[name] for name in cls._fields))
+
+    @classmethod
+    def joined(cls, parts: Iterable["_Seeds"]) -> "_Seeds":
+        return cls(*map(np.concatenate, zip(*parts)))
+
+    def take(self, numbers: np.ndarray) -> "_Seeds":
+        return _Seeds(*(field[numbers] for field in self))
+
+    def ascending(self) -> "_Seeds":
+        return self.take(arrays.hash_order(self.seed))
+
+    def leaders(self) -> tuple["_Seeds", np.ndarray]:
+        """Of ascending seeds, each one's first occurrence with all its holders, and which of those each one follows."""
+        opens = arrays.is_first(self.seed)
+        firsts = np.flatnonzero(opens)
+        holders = np.diff(np.cumsum(self.holders, dtype=np.int64)[np.roll(opens, -1)], prepend=0)
+        return _Seeds(self.seed[firsts], np.minimum.reduceat(self.place, firsts), holders), np.cumsum(opens) - 1
 
 
 @stores_result
 def shared_runs(documents: DataFrame, seed_words: int, least_frequent: int = _BUCKET_RECORDS) -> DataFrame:
-    """The ``runs`` of shared seeds in distinct, stored ``documents`` whose ``words`` are :func:`word_hashes`.
+    """The ``runs`` of shared seeds in stored ``documents`` with a distinct ``number`` from 0 on, and hashed ``words``.
 
     A run is a range of words whose seeds all have the same number of holders and first occur in the same block of one
-    document, its source. ``source_start`` is where its first seed does.
+    document, its source, which may be its own. ``source_start`` is where its first seed does. A document's runs are one
+    binary value of ``RUN`` records, which Spark moves several times faster than an array of structs.
 
     No seed with under about ``least_frequent`` occurrences is treated as frequent. The result does not depend on that.
     """
     prepare_workers(documents.sparkSession)
-    (size,) = documents.selectExpr("coalesce(sum(length(words)), 0) DIV 4").first()
+    documents = documents.select("number", "words")
+    figures = "sum(length(words)) DIV 4", "max(length(words)) DIV 4", "max(number)"
+    size, longest, last = (figure or 0 for figure in documents.selectExpr(*figures).first())
     buckets = max(size // (_PASSES * _BUCKET_RECORDS) + 1, shuffle_partitions(documents.sparkSession))
+    layout = _Layout(seed_words, max(longest, SOURCE_BLOCK_WORDS).bit_length(), buckets)
+    if last.bit_length() + layout.position_bits > 63:
+        raise ValueError(f"The places in {last} documents of up to {longest} words do not fit 63 bits")
+
     frequent = _frequent_seeds(documents, seed_words, size, least_frequent)
-    shares = [_match_in_place(documents, seed_words, frequent, _PASSES * buckets)] if len(frequent) else []
+    shares = [_match_in_place(documents, layout, frequent)] if len(frequent) else []
     for share in range(_PASSES):
-        seeds = documents.mapInArrow(partial(_deal_seeds, seed_words, share, frequent, buckets), _PACKETS)
-        shares.append(store(_by_bucket(seeds, partial(_match_seeds, _PASSES * buckets), _PACKETS)))
-    matches = reduce(DataFrame.union, shares)
-    return _by_bucket(matches, partial(_runs, seed_words), f"doc_id bigint, text_hash int, runs {RUNS}")
+        seeds = documents.mapInArrow(partial(_deal_seeds, layout, share, frequent), _PACKETS)
+        shares.append(store(_by_bucket(seeds, partial(_match_seeds, layout), _PACKETS)))
+    return _by_bucket(reduce(DataFrame.union, shares), partial(_runs, layout), "number bigint, runs binary")
 
 
 def word_hashes(texts: pa.Array) -> pa.Array:
@@ -101,8 +127,12 @@ def seeds_of(words: pa.Array, seed_words: int) -> tuple[np.ndarray, np.ndarray,
     """The row, position and hash of every seed in a column of :func:`word_hashes`."""
     counts = arrays.lengths(words) // 4
     owners, positions = arrays.expand(np.maximum(counts - seed_words + 1, 0))
-    hashes = arrays.window_hashes(arrays.mix(unpack(words).astype(np.uint64)), seed_words)
-    return owners, positions, hashes[(np.cumsum(counts) - counts)[owners] + positions]
+    return owners, positions, _windows(words, seed_words)[(np.cumsum(counts) - counts)[owners] + positions]
+
+
+def _windows(words: pa.Array, seed_words: int) -> np.ndarray:
+    """The hash of every run of ``seed_words`` in the rows laid end to end, even of those that span two rows."""
+    return arrays.window_hashes(arrays.mix(unpack(words).astype(np.uint64)), seed_words)
 
 
 def _frequent_seeds(documents: DataFrame, seed_words: int, size: int, least: int) -> np.ndarray:
@@ -111,7 +141,7 @@ def _frequent_seeds(documents: DataFrame, seed_words: int, size: int, least: int
         return np.zeros(0, np.uint64)
     most_sampled = SAMPLED_ROWS_PER_PARTITION * sampled_partitions(documents.sparkSession)
     stride = max(size // most_sampled, least // SAMPLED_ROWS_OF_HOT_KEY) + 1
-    first, last = f"pmod(xxhash64(doc_id, text_hash), {stride})", f"length(words) DIV 4 - {seed_words}"
+    first, last = f"pmod(xxhash64(number), {stride})", f"length(words) DIV 4 - {seed_words}"
     places = f"explode(sequence({first}, {last}, {stride}L)) AS place"
     drawn = documents.where(f"{first} <= {last}").selectExpr("words", places)
     counted = drawn.groupBy(F.expr(f"substring(words, int(4 * place + 1), {4 * seed_words}) AS words")).count()
@@ -119,24 +149,21 @@ def _frequent_seeds(documents: DataFrame, seed_words: int, size: int, least: int
     return seeds_of(pa.array(common, pa.binary()), seed_words)[2]
 
 
-def _match_in_place(documents: DataFrame, seed_words: int, frequent: np.ndarray, buckets: int) -> DataFrame:
+def _match_in_place(documents: DataFrame, layout: _Layout, frequent: np.ndarray) -> DataFrame:
     """The matches of the ``frequent`` seeds, made where their documents lie. A row for each seed is collected."""
-    occurrences = partial(_seed_chunks, seed_words, partial(_is_among, frequent))
+    occurrences = partial(_seed_chunks, layout, partial(_is_among, frequent))
 
     def first_occurrences(batches: Batches) -> Batches:
-        for seeds in map(_with_holders, occurrences(batches)):
-            firsts = seeds[seeds["holders"] > 0]
-            yield pa.record_batch({name: firsts[name].astype(np.int64) for name in _Leaders._fields})
+        for seeds in occurrences(batches):
+            yield pa.record_batch([field.astype(np.int64) for field in seeds.leaders()[0]], names=_Seeds._fields)
 
-    firsts = documents.mapInArrow(first_occurrences, ", ".join(f"{name} bigint" for name in _Leaders._fields))
-    figures = F.min(F.struct(*DOCUMENT_KEY, "position")).alias("first"), F.sum("holders").alias("holders")
-    shared = firsts.groupBy("seed").agg(*figures).where("holders > 1").select("seed", "holders", "first.*")
-    rows = np.array(shared.select(*_Leaders._fields).collect(), np.int64).reshape(-1, len(_Leaders._fields))
-    hashes, *fields = rows[np.argsort(rows[:, 0].astype(np.uint64))].T
-    leaders = _Leaders(hashes.astype(np.uint64), *fields)
+    firsts = documents.mapInArrow(first_occurrences, "seed bigint, place bigint, holders bigint")
+    shared = firsts.groupBy("seed").agg(F.min("place"), F.sum("holders").alias("holders")).where("holders > 1")
+    hashes, places, holders = np.array(shared.collect(), np.int64).reshape(-1, 3).T
+    leaders = _Seeds(hashes.astype(np.uint64), places, holders).ascending()
 
     def matches(batches: Batches) -> Batches:
-        return (leaders.match(seeds, buckets) for seeds in occurrences(batches))
+        return (_look_up(seeds, leaders, layout) for seeds in occurrences(batches))
 
     return documents.where(F.lit(len(hashes) > 0)).mapInArrow(matches, _PACKETS)
 
@@ -150,12 +177,20 @@ def _pack(items: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
-def _packets(records: np.ndarray, hashes: np.ndarray, buckets: int, is_repeat: np.ndarray | bool) -> pa.RecordBatch:
-    keys = ((hashes >> 32) % buckets * 2 + is_repeat).astype(np.min_scalar_type(2 * buckets))
-    order = np.argsort(keys, kind="stable")
-    firsts = np.flatnonzero(arrays.is_first(keys[order]))
-    keys, packed = keys[order[firsts]].astype(np.int32), _pack(records.take(order), np.append(firsts, len(order)))
-    return pa.record_batch({"bucket": keys // 2, "is_repeat": keys % 2 == 1, "records": packed})
+def _records(kind: np.dtype, fields: Iterable[np.ndarray]) -> np.ndarray:
+    return np.asarray(np.rec.fromarrays(list(fields), dtype=kind))
+
+
+def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each hash. Ascending hashes have ascending buckets."""
+    return ((hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
+
+
+def _packets(records: np.ndarray, buckets: np.ndarray, is_repeat: bool = False) -> pa.RecordBatch:
+    """A row with the ``records`` of each of their ascending ``buckets``."""
+    firsts = np.flatnonzero(arrays.is_first(buckets))
+    addresses = {"bucket": buckets[firsts].astype(np.int32), "is_repeat": np.full(len(firsts), is_repeat)}
+    return pa.record_batch(addresses | {"records": _pack(records, np.append(firsts, len(records)))})
 
 
 def _by_bucket(packets: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -175,94 +210,88 @@ def _by_bucket(packets: DataFrame, function: Callable[[Batches], Batches], schem
     return dealt.sortWithinPartitions("bucket", "is_repeat").mapInArrow(apply, schema)
 
 
-def _chunks(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+def _chunks(parts: Iterable[_Seeds]) -> Iterator[_Seeds]:
     """Consecutive ``parts``, joined until they are about as large as a bucket."""
     waiting, size = [], 0
     for part in parts:
         waiting.append(part)
-        size += len(part)
+        size += len(part.seed)
         if size >= _BUCKET_RECORDS:
-            yield np.frombuffer(b"".join(waiting), part.dtype)
+            yield _Seeds.joined(waiting)
             waiting, size = [], 0
     if size:
-        yield np.frombuffer(b"".join(waiting), part.dtype)
+        yield _Seeds.joined(waiting)
 
 
-def _seed_chunks(seed_words: int, is_due: Callable[[np.ndarray], np.ndarray], batches: Batches) -> Iterator[np.ndarray]:
-    """The records of the seeds whose hash ``is_due``. Those of one document lie in one chunk."""
+def _seed_chunks(layout: _Layout, is_due: Callable[[np.ndarray], np.ndarray], batches: Batches) -> Iterator[_Seeds]:
+    """The seeds whose hash ``is_due``, in ascending chunks. A document counts as a holder at its first occurrence."""
 
-    def records() -> Iterator[np.ndarray]:
+    def parts() -> Iterator[_Seeds]:
         for batch in batches:
-            for part in arrays.slices(arrays.lengths(batch["words"])):
-                owners, positions, hashes = seeds_of(batch["words"][part], seed_words)
+            sizes, origins = arrays.lengths(batch["words"]), batch["number"].to_numpy() << layout.position_bits
+            for part in arrays.slices(sizes):
+                hashes, ends = _windows(batch["words"][part], layout.seed_words), np.cumsum(sizes[part] // 4)
                 due = np.flatnonzero(is_due(hashes))
-                seeds = np.zeros(len(due), _SEED)
-                seeds["seed"], seeds["position"] = hashes[due], positions[due]
-                for name in DOCUMENT_KEY:
-                    seeds[name] = batch[name][part].to_numpy()[owners[due]]
-                yield seeds
+                counts = np.diff(np.searchsorted(due, ends), prepend=0)
+                is_inside = due + layout.seed_words <= np.repeat(ends, counts)
+                places = (np.repeat(origins[part] - ends + sizes[part] // 4, counts) + due)[is_inside]
+                yield _Seeds(hashes[due[is_inside]], places, np.zeros(len(places), bool))
 
-    return _chunks(records())
+    for seeds in map(_Seeds.ascending, _chunks(parts())):
+        yield seeds._replace(holders=arrays.is_first(seeds.seed) | arrays.is_first(seeds.place >> layout.position_bits))
 
 
-def _deal_seeds(seed_words: int, share: int, frequent: np.ndarray, buckets: int, batches: Batches) -> Batches:
-    """One share of the seeds that are not ``frequent``."""
+def _deal_seeds(layout: _Layout, share: int, frequent: np.ndarray, batches: Batches) -> Batches:
+    """One share of the seeds that are not ``frequent``. All but the first occurrence in a chunk are repeats."""
 
     def is_due(hashes: np.ndarray) -> np.ndarray:
-        in_share = hashes.astype(np.uint8) % _PASSES == share
+        in_share = hashes.astype(np.uint8) // (256 // _PASSES) == share
         return in_share & ~_is_among(frequent, hashes) if len(frequent) else in_share
 
-    for seeds in map(_with_holders, _seed_chunks(seed_words, is_due, batches)):
-        yield _packets(seeds, seeds["seed"], buckets, seeds["holders"] == 0)
+    for seeds in _seed_chunks(layout, is_due, batches):
+        leaders, followed = seeds.leaders()
+        repeats = seeds.take(np.flatnonzero(seeds.place != leaders.place[followed]))
+        for own in (leaders, repeats):
+            yield _packets(_records(_SEED, own), _bucket(own.seed, layout.buckets), own is repeats)
 
 
-def _with_holders(chunk: np.ndarray) -> np.ndarray:
-    """The first occurrence of each seed counts its ``holders`` in the chunk. The others are repeats and count none."""
-    seeds, order = chunk.copy(), _equal_seeds(chunk)
-    equal = seeds.take(order)
-    opens = arrays.is_first(equal["seed"])
-    seeds["holders"] = 1
-    seeds["holders"][order] = 0
-    seeds["holders"][order[opens]] = np.add.reduceat(opens | _opens_document(equal), np.flatnonzero(opens))
-    return seeds
+def _match_seeds(layout: _Layout, packets: Batches) -> Batches:
+    """Send a bucket's shared seeds back to their documents. Repeats only stream by, however many they are."""
+    kinds = groupby(packets, lambda batch: batch["is_repeat"][0].as_py())
+    seeds = _Seeds.joined(map(_Seeds.of, next(kinds)[1])).ascending()
+    leaders, followed = seeds.leaders()
+    is_shared = leaders.holders > 1
+    if is_shared.any():
+        shared = np.flatnonzero(is_shared[followed])
+        yield _matches(seeds.place[shared], leaders, followed[shared], layout)
+        leaders = leaders.take(np.flatnonzero(is_shared))
+        repeats = (_Seeds.of(batch) for _, batches in kinds for batch in batches)
+        yield from (_look_up(chunk.ascending(), leaders, layout) for chunk in _chunks(repeats))
 
 
-def _equal_seeds(seeds: np.ndarray) -> np.ndarray:
-    """The numbers of the records whose seed occurs more than once, in the order of seed, document and position."""
-    order = np.argsort(seeds["seed"])
-    opens = arrays.is_first(seeds["seed"][order])
-    order = np.sort(order[~(opens & np.roll(opens, -1)) | (seeds["holders"] > 1)[order]])
-    return order[np.lexsort([seeds[name][order] for name in ("text_hash", "doc_id", "seed")])]
+def _look_up(seeds: _Seeds, leaders: _Seeds, layout: _Layout) -> pa.RecordBatch:
+    """The matches of those ``seeds`` that are among the ascending ``leaders``."""
+    followed = np.searchsorted(leaders.seed[:-1], seeds.seed)
+    shared = np.flatnonzero(leaders.seed[followed] == seeds.seed)
+    return _matches(seeds.place[shared], leaders, followed[shared], layout)
 
 
-def _opens_document(records: np.ndarray) -> np.ndarray:
-    return arrays.is_first(records["doc_id"]) | arrays.is_first(records["text_hash"])
+def _matches(places: np.ndarray, leaders: _Seeds, followed: np.ndarray, layout: _Layout) -> pa.RecordBatch:
+    """The ``places``, each with the leader that it follows, in packets addressed to their documents."""
+    buckets = _bucket(arrays.mix((places >> layout.position_bits).view(np.uint64)), _PASSES * layout.buckets)
+    order = np.argsort(buckets, kind="stable")
+    own = followed[order]
+    return _packets(_records(_MATCH, [places[order], leaders.place[own], leaders.holders[own]]), buckets[order])
 
 
-def _match_seeds(buckets: int, packets: Batches) -> Batches:
-    """Send a bucket's shared seeds back to their documents. Repeats only stream by, however many they are."""
-    kinds = groupby(packets, lambda batch: batch["is_repeat"][0].as_py())
-    seeds = unpack(pa.concat_arrays([batch["records"] for batch in next(kinds)[1]]), _SEED)
-    seeds = seeds.take(_equal_seeds(seeds))
-    if not len(seeds):
-        return
-    firsts = np.flatnonzero(arrays.is_first(seeds["seed"]))
-    holders = np.add.reduceat(seeds["holders"], firsts, dtype=np.int64)
-    leaders = _Leaders(*(seeds[name][firsts] for name in _Leaders._fields))._replace(holders=holders)
-    repeats = (unpack(batch["records"], _SEED) for _, batches in kinds for batch in batches)
-    yield from (leaders.match(chunk, buckets) for chunk in _chunks(chain([seeds], repeats)))
-
-
-def _runs(seed_words: int, packets: Batches) -> Batches:
+def _runs(layout: _Layout, packets: Batches) -> Batches:
     matches = unpack(pa.concat_arrays([batch["records"] for batch in packets]), _MATCH)
-    matches = matches.take(np.lexsort([matches[name] for name, _ in reversed(_PLACE)]))
-    opens_document = _opens_document(matches)
-    opens = opens_document | arrays.is_first(matches["position"] - np.arange(len(matches)))
-    opens |= arrays.is_first(matches["source_start"] // SOURCE_BLOCK_WORDS)
-    for name in ("source_id", "source_hash", "holders"):
-        opens |= arrays.is_first(matches[name])
-    ends = matches["position"][np.roll(opens, -1)] + seed_words
-    fields = matches["position"][opens], ends, *(matches[name][opens] for name in RUN_FIELDS[2:])
-    bounds = np.append(np.flatnonzero(opens_document[opens]), len(ends))
-    runs = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, RUN_FIELDS))
-    yield pa.record_batch({name: matches[name][opens_document] for name in DOCUMENT_KEY} | {"runs": runs})
+    matches = matches.take(np.argsort(matches["place"]))
+    opens = arrays.is_first(matches["place"] - np.arange(len(matches))) | arrays.is_first(matches["holders"])
+    firsts = np.flatnonzero(opens | arrays.is_first(matches["first_place"] // SOURCE_BLOCK_WORDS))
+    numbers, starts = np.divmod(matches["place"][firsts], 1 << layout.position_bits)
+    sources, source_starts = np.divmod(matches["first_place"][firsts], 1 << layout.position_bits)
+    ends = starts + np.diff(firsts, append=len(matches)) + layout.seed_words - 1
+    runs = _records(RUN, [starts, ends, sources, matches["holders"][firsts], source_starts, sources == numbers])
+    documents = np.flatnonzero(arrays.is_first(numbers))
+    yield pa.record_batch({"number": numbers[documents], "runs": _pack(runs, np.append(documents, len(runs)))})

@@ -171,6 +171,15 @@ def test_later_copies_of_passages_are_cut_and_all_else_stays(spark):
     assert passage == {"start": 2, "end": 153, "source_id": 1, "source_start": 351, "source_end": 501, "edits": 7}
 
 
+def test_the_first_holder_is_found_among_negative_extreme_and_tied_ids(spark):
+    shared, tied, least = prose(60, "shared"), prose(60, "tied"), -(2**63)
+    rows = [(doc_id, f"<{doc_id}> {shared}") for doc_id in (2**63 - 1, 0, -5, least)]
+    rows += [(7, f"<a> {tied}"), (7, f"<b> {tied}")]
+    result = collect_intact(remove_repeated_passages(documents(spark, rows)))
+    sources = sorted((row["doc_id"], [passage["source_id"] for passage in row["passages"]]) for row in result)
+    assert sources == [(least, []), (-5, [least]), (0, [least]), (7, []), (7, [7]), (2**63 - 1, [least])]
+
+
 def test_earlier_excerpts_do_not_hide_a_passage(spark):
     rng, cases = random.Random(0), []
     for n in range(150):

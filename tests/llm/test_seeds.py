@@ -13,15 +13,14 @@ NOTICE = "all rights are kept by the made-up owner"
 
 
 def hashed(texts):
-    ids = pa.array(range(-5, len(texts) - 5), pa.int64())
     words = seeds.word_hashes(pa.array(texts, pa.string()))
-    return pa.table({"doc_id": ids, "text_hash": pa.array([-7] * len(texts), pa.int32()), "words": words})
+    return pa.table({"number": pa.array(range(len(texts)), pa.int64()), "words": words})
 
 
 def plain_shared_seeds(texts):
     """The first holder and the number of holders of the seed at each place where it is shared."""
     places = {}
-    for doc_id, text in enumerate(texts, start=-5):
+    for doc_id, text in enumerate(texts):
         words = (text or "").split()
         for start in range(len(words) - SEED_WORDS + 1):
             places.setdefault(tuple(words[start : start + SEED_WORDS]), []).append((doc_id, start))
@@ -35,10 +34,10 @@ def test_runs_are_the_shared_seeds_however_frequent_those_are(spark, notice):
     table = spark.createDataFrame(hashed(texts)).repartition(3)
     rows = sorted(seeds.shared_runs(table, SEED_WORDS, least_frequent=1).collect())
     found = {
-        (row.doc_id, start): (run.source_id, run.holders)
+        (row.number, start): (run["source"], run["holders"])
         for row in rows
-        for run in row.runs
-        for start in range(run.start, run.end - SEED_WORDS + 1)
+        for run in np.frombuffer(row.runs, seeds.RUN)
+        for start in range(run["start"], run["end"] - SEED_WORDS + 1)
     }
     assert found == plain_shared_seeds(texts)
     assert rows == sorted(seeds.shared_runs(table, SEED_WORDS, least_frequent=1000).collect())
@@ -48,11 +47,18 @@ def test_frequent_seeds_go_to_no_bucket(spark):
     table = hashed([f"<{n}> {NOTICE}" for n in range(400)])
     frequent = seeds._frequent_seeds(spark.createDataFrame(table), SEED_WORDS, size=400 * 9, least=1)
     assert sorted(frequent) == sorted(seeds.seeds_of(seeds.word_hashes(pa.array([NOTICE])), SEED_WORDS)[2])
-    shares = (seeds._deal_seeds(SEED_WORDS, n, frequent, 8, iter(table.to_batches())) for n in range(seeds._PASSES))
+    layout = seeds._Layout(SEED_WORDS, position_bits=8, buckets=8)
+    shares = (seeds._deal_seeds(layout, n, frequent, iter(table.to_batches())) for n in range(seeds._PASSES))
     dealt = np.concatenate([seeds.unpack(packets["records"], seeds._SEED) for share in shares for packets in share])
     assert len(dealt) == len(set(dealt["seed"])) == 400
 
 
+def test_places_that_would_overflow_are_refused(spark):
+    table = spark.createDataFrame(hashed([NOTICE])).selectExpr("shiftleft(1L, 60) AS number", "words")
+    with pytest.raises(ValueError, match="63 bits"):
+        seeds.shared_runs(table, SEED_WORDS)
+
+
 def test_hashes_that_differ_only_in_their_low_bits_are_ordered_too():
     rng = np.random.default_rng(0)
     for count in (0, 1, 2, 1000):
