@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
-from commentlake.llm import chaining, queries
+from commentlake.llm import chaining, passages, queries
 from commentlake.llm.edit_distances import REPORT_EVERY, close_windows, edit_distance
 from commentlake.llm.passage_alignment import align_ranges
 from commentlake.llm.passage_search import PassageSearch
@@ -246,3 +246,20 @@ def test_an_edited_passage_is_found_behind_any_number_of_excerpts(spark):
         texts += [passage, f"<a{n}> {edited(passage, [26])} <b{n}>"]
         copies[len(texts) - 1] = f"<a{n}> <b{n}>"
     assert cut_texts(spark, texts) == [copies.get(number, text) for number, text in enumerate(texts)]
+
+
+def test_a_corpus_taken_in_shares_has_the_same_passages_and_no_shuffle_holds_all_its_words(spark, monkeypatch):
+    def counted(ranges, words, *arguments, **options):
+        if "words" in words.columns and "number" in words.columns:
+            shuffled.append(words.count())
+        return join(ranges, words, *arguments, **options)
+
+    shared = prose(80, "shared")
+    excerpts = [" ".join(shared.split()[start : start + 30]) for start in (0, 25, 50)]
+    texts = excerpts + [f"{prose(20, n)} {edited(shared, [10 + n])} {prose(20, -n - 1)}" for n in range(30)]
+    table, shuffled, join = documents(spark, enumerate(texts)), [], passages.sharded_join
+    whole = sorted(remove_repeated_passages(table).collect())
+    monkeypatch.setattr(passages, "sharded_join", counted)
+    monkeypatch.setattr(passages, "_LEAST_WORDS_PER_SHARE", 2000)
+    assert sorted(remove_repeated_passages(table).collect()) == whole
+    assert sum(row.removed_words >= 80 for row in whole) == 29 and 0 < max(shuffled) < len(texts)
