@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
-from commentlake.llm import chaining, passages, queries
+from commentlake.llm import chaining, frames, passages, queries
 from commentlake.llm.edit_distances import REPORT_EVERY, close_windows, edit_distance
 from commentlake.llm.passage_alignment import align_ranges
 from commentlake.llm.passage_search import PassageSearch
@@ -263,3 +263,15 @@ def test_a_corpus_taken_in_shares_has_the_same_passages_and_no_shuffle_holds_all
     monkeypatch.setattr(passages, "_LEAST_WORDS_PER_SHARE", 2000)
     assert sorted(remove_repeated_passages(table).collect()) == whole
     assert sum(row.removed_words >= 80 for row in whole) == 29 and 0 < max(shuffled) < len(texts)
+
+
+def test_scratch_tables_are_compressed_with_zstd_and_the_session_is_left_as_it_was(spark, monkeypatch):
+    def noted(table):
+        stored = materialize(table)
+        codecs.update(name.split(".")[-2] for name in stored.inputFiles())
+        return stored
+
+    codecs, materialize = set(), frames.materialize
+    monkeypatch.setattr(frames, "materialize", noted)
+    remove_repeated_passages(documents(spark, enumerate([prose(60, 0)] * 2)))
+    assert codecs == {"zstd"} and spark.conf.get("spark.sql.parquet.compression.codec") == "snappy"
