@@ -9,12 +9,12 @@ import pyarrow as pa
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
-from commentlake.llm import chaining, frames, passages, queries
+from commentlake.llm import chaining, frames, passage_search, passages, queries
 from commentlake.llm.edit_distances import REPORT_EVERY, close_windows, edit_distance
 from commentlake.llm.passage_alignment import align_ranges
 from commentlake.llm.passage_search import PassageSearch
 from commentlake.llm.passages import remove_repeated_passages
-from commentlake.llm.seeds import word_hashes
+from commentlake.llm.seeds import RUN, word_hashes
 from commentlake.sources.tables import table_path
 from tests.llm.support import collect_intact, documents, edited, made_up_words, prose
 from tests.support import frame
@@ -265,6 +265,15 @@ def test_a_corpus_taken_in_shares_has_the_same_passages_and_no_shuffle_holds_all
     assert sum(row.removed_words >= 80 for row in whole) == 29 and 0 < max(shuffled) < len(texts)
 
 
+def test_copies_of_a_range_leave_their_task_once_from_their_first_holder():
+    search, runs = PassageSearch(), pa.array([np.array([(0, 60, 1, 3, 0, False)], RUN).tobytes()] * 3)
+    _, pairs, *_, names = passage_search.wanted_pairs(runs, pa.array([[{"start": 0, "end": 1}]] * 3), search)
+    anchors, keys = pa.array([names[:1].tolist()] * 3), pa.array([pairs[:1].astype(">i8").tobytes()] * 3)
+    words = word_hashes(pa.array([prose(60, 0), prose(60, 0), prose(60, 1)]))
+    rows, *_ = passage_search.held_pairs(runs, anchors, keys, words, pa.array([9, 4, 7]), search)
+    assert sorted(rows) == [1, 2]
+
+
 def test_scratch_tables_are_compressed_with_zstd_and_the_session_is_left_as_it_was(spark, monkeypatch):
     def noted(table):
         stored = materialize(table)
