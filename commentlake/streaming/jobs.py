@@ -93,7 +93,8 @@ def start_daily_sentiment(raw: DataFrame, output: str, lexicon: Lexicon, every:
     def add(store: BatchStore, batch: Batch, new_comments: DataFrame) -> None:
         counts = new_comments.selectExpr("published_day", "sentiment", "1L AS comments")
         days = counts.unionByName(read_daily_sentiment(store.spark, output)).groupBy("published_day", "sentiment")
-        batch.write({"counts": days.agg(F.expr("sum(comments) AS comments")).coalesce(1)})
+        # Only the finished sums meet in one task. Coalesced, it would build a hash table for every shuffle partition.
+        batch.write({"counts": days.agg(F.expr("sum(comments) AS comments")).repartition(1)})
 
     identified = raw.selectExpr("*", f"{dedup.COMMENT_DIGEST} AS digest")
     comments = dated(label(clean_comments(identified, lexicon))).selectExpr(

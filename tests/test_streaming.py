@@ -10,9 +10,18 @@ from commentlake.operators import dedup
 from commentlake.operators.preprocess import preprocess
 from commentlake.plans import ingestion, prediction
 from commentlake.plans.training import TrainingOptions, train
+from commentlake.sources.batches import Batch
 from commentlake.sources.tables import read_table_stream
 from commentlake.streaming import jobs, sinks
-from tests.support import at, raw_comments, stopped_after_publishing, stopped_before_publishing, table, values
+from tests.support import (
+    at,
+    plan_of,
+    raw_comments,
+    stopped_after_publishing,
+    stopped_before_publishing,
+    table,
+    values,
+)
 
 
 @pytest.fixture
@@ -105,3 +114,16 @@ def test_verdicts_equal_those_outside_the_stream(spark, raw, run_stream, tmp_pat
     run_stream("typed_texts", parts, start, publishes_batches=False)
     expected = prediction.analyze_texts(texts, lexicon, model_root).verdicts.drop("method")
     assert values(jobs.read_verdicts(spark, folder)) == values(expected)
+
+
+def test_daily_counts_are_summed_before_they_meet_in_one_task(spark, raw, folder, lexicon, monkeypatch):
+    def noted(batch, tables):
+        plans.append(plan_of(tables["counts"]))
+        write(batch, tables)
+
+    plans, write = [], Batch.write
+    monkeypatch.setattr(Batch, "write", noted)
+    raw.write.parquet(landing := f"{folder}/landing")
+    stream = read_table_stream(spark, landing, "raw_comments")
+    jobs.start_daily_sentiment(stream, f"{folder}/daily", lexicon).awaitTermination()
+    assert plans and all("Exchange SinglePartition" in plan and "Coalesce" not in plan for plan in plans)
