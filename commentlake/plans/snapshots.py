@@ -7,7 +7,8 @@ from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commentlake.functions.literals import quote, string_array
@@ -16,7 +17,7 @@ from commentlake.operators.ranking import first_per_group
 from commentlake.session import run_together, shuffle_partitions
 from commentlake.sources import formats, task_files
 from commentlake.sources.shipping import ship_package
-from commentlake.sources.storage import absolute, literal, matches_any, needs_ascii_names
+from commentlake.sources.storage import absolute, literal, make_folder, matches_any, needs_ascii_names
 from commentlake.sources.tables import COMMENT_COLUMNS, COMMENT_SCHEMA, empty_table
 
 log = logging.getLogger(__name__)
@@ -24,6 +25,8 @@ log = logging.getLogger(__name__)
 FORMATS = ("csv", "json")
 MANIFEST_SCHEMA = "run_id bigint, file_format string, file_name string, folder string, path string, comments bigint"
 
+_CSV_HEADER = ",".join(COMMENT_COLUMNS).encode() + b"\n"
+
 # File systems take names of 255 bytes. Spark writes "snapshot=" first, and three bytes for each of these characters.
 _MAX_NAME_BYTES = 255 - len("snapshot=")
 _ESCAPED = r"""[\x00-\x1F"#%\x27*/:=?\\\x7F{\[\]^]"""
@@ -54,19 +57,15 @@ def write_snapshots(comments: DataFrame, runs: DataFrame, folder: str) -> None:
     """Write the ``comments`` of each of the stored ``runs`` to ``snapshot=<name>`` below ``csv`` and below ``json``.
 
     Rows are spread by ranges, once for both formats, so a large run is written by many tasks and its files, by name,
-    are in the order of ``row_no``.
+    are in the order of ``row_no``. Where tasks can reach ``folder``, which must be hidden until it is complete, they
+    put the files in place themselves. Spark's writers take far longer over each file, and the driver then moves them
+    one by one.
     """
     spark, named = comments.sparkSession, runs.where("snapshot IS NOT NULL")
     if renamed := named.where("snapshot != snapshot_name").count():
         log.warning("%d snapshots cannot have their own names; the column snapshot tells their folders", renamed)
-    rows = lookup_join(comments, named.select("run_id", "snapshot"), ["run_id"], "inner", spread_by="row_no")
-    ranges = rows.repartitionByRange(shuffle_partitions(spark), "run_id", "row_no").persist()
-    try:
-        snapshots = ranges.sortWithinPartitions("snapshot", "row_no").selectExpr("snapshot", *COMMENT_COLUMNS)
-        writers = {"csv": formats.write_csv, "json": formats.write_json_lines}
-        run_together(spark, lambda form: writers[form](snapshots, f"{folder}/{form}", ["snapshot"]), writers)
-    finally:
-        ranges.unpersist()
+    root = absolute(spark, folder)
+    (_write_in_tasks if task_files.can_reach(root) else _write_through_spark)(comments, named, root)
 
 
 def write_snapshot_files(comments: DataFrame, runs: DataFrame, folder: str) -> None:
@@ -79,8 +78,7 @@ def write_snapshot_files(comments: DataFrame, runs: DataFrame, folder: str) -> N
         raise ValueError(f"Tasks cannot name their own files on the file system of {root}")
     ship_package(spark)
     stems = runs.where("snapshot IS NOT NULL").selectExpr("run_id", f"concat({_FOLDER}, '/', {_FILE_STEM}) AS stem")
-    records = {"csv": formats.csv_record(comments, COMMENT_COLUMNS), "json": formats.json_record(COMMENT_COLUMNS)}
-    lines = comments.select("run_id", "row_no", *(records[form].cast("binary").alias(form) for form in FORMATS))
+    lines = comments.select("run_id", "row_no", *_records(comments))
     named = lookup_join(lines, stems, ["run_id"], "inner", spread_by="row_no")
     ordered = named.repartition(shuffle_partitions(spark), "run_id").sortWithinPartitions("run_id", "row_no")
     ordered.mapInArrow(partial(_write_runs, root), "run_id bigint").write.format("noop").mode("append").save()
@@ -124,16 +122,65 @@ def read_snapshots(manifest: DataFrame, root: str, file_format: str) -> DataFram
     return current.select("run_id", "file_format", "file_name", "file_path", *COMMENT_COLUMNS)
 
 
-def _write_runs(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _records(comments: DataFrame) -> list[Column]:
+    records = {"csv": formats.csv_record(comments, COMMENT_COLUMNS), "json": formats.json_record(COMMENT_COLUMNS)}
+    return [records[form].cast("binary").alias(form) for form in FORMATS]
+
+
+def _in_ranges(comments: DataFrame, names: DataFrame) -> DataFrame:
+    rows = lookup_join(comments, names, ["run_id"], "inner", spread_by="row_no")
+    return rows.repartitionByRange(shuffle_partitions(comments.sparkSession), "run_id", "row_no")
+
+
+def _write_through_spark(comments: DataFrame, runs: DataFrame, root: str) -> None:
+    ranges = _in_ranges(comments, runs.select("run_id", "snapshot")).persist()
+    try:
+        snapshots = ranges.sortWithinPartitions("snapshot", "row_no").selectExpr("snapshot", *COMMENT_COLUMNS)
+        writers = {"csv": formats.write_csv, "json": formats.write_json_lines}
+        run_together(runs.sparkSession, lambda form: writers[form](snapshots, f"{root}/{form}", ["snapshot"]), writers)
+    finally:
+        ranges.unpersist()
+
+
+def _write_in_tasks(comments: DataFrame, runs: DataFrame, root: str) -> None:
+    ship_package(comments.sparkSession)
+    for form in FORMATS:
+        make_folder(comments.sparkSession, f"{root}/{form}")
+    ranges = _in_ranges(comments, runs.selectExpr("run_id", f"{_FOLDER} AS folder"))
+    page = F.expr(f"(row_no - 1) DIV {formats.ROWS_PER_CSV_FILE} AS page")
+    lines = ranges.sortWithinPartitions("run_id", "row_no").select("run_id", page, "folder", *_records(comments))
+    lines.mapInArrow(partial(_write_parts, root), "run_id bigint").write.format("noop").mode("append").save()
+
+
+def _groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """The values of ``keys`` and the rows of each series of rows that agree in them, however many batches it spans."""
+
     def parts() -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ends = pc.run_end_encode(batch["run_id"]).run_ends.to_pylist()
+            ends = sorted({end for key in keys for end in pc.run_end_encode(batch[key]).run_ends.to_pylist()})
             yield from (batch[start:end] for start, end in zip([0, *ends], ends))
 
-    for (run_id, stem), own in groupby(parts(), lambda part: (part["run_id"][0].as_py(), part["stem"][0].as_py())):
+    return groupby(parts(), lambda part: tuple(part[key][0].as_py() for key in keys))
+
+
+def _write_parts(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A file is named by its range and page, so a task that runs again replaces its own files."""
+    for (run_id, page, folder), own in _groups(batches, "run_id", "page", "folder"):
+        stem = f"{folder}/part-{TaskContext.get().partitionId():07d}-{page:07d}"
+        csv_file, json_file = (task_files.creating(f"{root}/{form}/{stem}.{form}") for form in FORMATS)
+        with csv_file as as_csv, json_file as as_json:
+            as_csv.write(_CSV_HEADER)
+            for part in own:
+                as_csv.write(b"\n".join(part["csv"].to_pylist()) + b"\n")
+                as_json.write(b"\n".join(part["json"].to_pylist()) + b"\n")
+        yield pa.record_batch({"run_id": [run_id]})
+
+
+def _write_runs(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (run_id, stem), own in _groups(batches, "run_id", "stem"):
         csv_file, json_file = (task_files.creating(f"{root}/{form}/{stem}.{form}") for form in FORMATS)
         with csv_file as as_csv, json_file as as_json:
-            as_csv.write(",".join(COMMENT_COLUMNS).encode() + b"\n")
+            as_csv.write(_CSV_HEADER)
             for number, part in enumerate(own):
                 as_csv.write(b"\n".join(part["csv"].to_pylist()) + b"\n")
                 as_json.write((b",\n" if number else b"[\n") + b",\n".join(part["json"].to_pylist()))

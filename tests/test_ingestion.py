@@ -283,3 +283,30 @@ def test_search_equals_trying_all_pairs(spark, monkeypatch, max_broadcast_rows,
     assert values(found, "keyword", "place", "video_id") == sorted(expected)
     assert "NestedLoop" not in plan_of(found) and "Cartesian" not in plan_of(found)
     assert "LocalTableScan" not in plan_of(found), "the catalog is scanned only for the stored hits"
+
+
+def test_tasks_put_snapshots_in_place_with_the_content_that_sparks_writers_give(spark, tmp_path, monkeypatch):
+    texts = ["great café", 'say "hi",\nbye', " padded ", "", None, "back\\slash", "carriage\rreturn", "#tag"]
+    rows = [(run_id, n + 1, "a", None, text, n, "", NOON, 7) for run_id in (1, 2) for n, text in enumerate(texts)]
+    comments = frame(spark, rows, ingestion.RUN_COMMENT_SCHEMA)
+    names = [(1, "a/b: 100%", "a/b: 100%"), (2, "plain", "plain"), (3, None, None)]
+    runs = frame(spark, names, "run_id bigint, snapshot_name string, snapshot string")
+
+    def written(name):
+        snapshots.write_snapshots(comments, runs, str(tmp_path / name))
+        contents = {}
+        for file in sorted((tmp_path / name).glob("*/snapshot=*/part-*")):
+            header, _, rest = (content := file.read_bytes()).partition(b"\n")
+            is_csv = file.suffix == ".csv"
+            key = file.parent.name, file.suffix, header if is_csv else None
+            contents[key] = contents.get(key, b"") + (rest if is_csv else content)
+        return contents
+
+    with monkeypatch.context() as patch:
+        patch.setattr(snapshots.task_files, "can_reach", lambda location: False)
+        expected = written("by_spark")
+    monkeypatch.setattr(snapshots.formats, "ROWS_PER_CSV_FILE", 3)
+    assert written("by_tasks") == expected and len(expected) == 4
+    files = [path for path in (tmp_path / "by_tasks").rglob("*") if path.is_file()]
+    assert all(path.name.startswith("part-") for path in files)
+    assert max(len(path.read_bytes().splitlines()) for path in files if path.suffix == ".json") <= 3
