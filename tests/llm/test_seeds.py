@@ -53,6 +53,25 @@ def test_frequent_seeds_go_to_no_bucket(spark):
     assert len(dealt) == len(set(dealt["seed"])) == 400
 
 
+def test_more_shuffle_partitions_do_not_split_the_matches_into_more_packets(spark, monkeypatch):
+    table = spark.createDataFrame(hashed([prose(n % 7, 80) for n in range(200)])).coalesce(2)
+    packets = []
+    monkeypatch.setattr(seeds, "release", lambda *parts: packets.append(frames.united(parts).count()))
+    few = sorted(seeds.shared_runs(table, SEED_WORDS).collect())
+    with setting(spark, "spark.sql.shuffle.partitions", "16"):
+        assert sorted(seeds.shared_runs(table, SEED_WORDS).collect()) == few
+    assert packets[1] == packets[0]
+
+
+def test_a_corpus_in_shares_has_its_seeds_shuffled_in_more_passes_with_the_same_runs(spark, monkeypatch):
+    table = spark.createDataFrame(hashed([prose(n % 7, n % 90) for n in range(200)])).coalesce(2)
+    passes = []
+    monkeypatch.setattr(seeds, "release", lambda *parts: passes.append(len(parts)))
+    whole, parted = (frames.united(seeds.shared_run_parts(table, SEED_WORDS, shares)) for shares in (1, 3))
+    assert sorted(parted.collect()) == sorted(whole.collect())
+    assert passes == [4, 6]
+
+
 def test_places_that_would_overflow_are_refused(spark):
     table = spark.createDataFrame(hashed([NOTICE])).selectExpr("shiftleft(1L, 60) AS number", "words")
     with pytest.raises(ValueError, match="63 bits"):
