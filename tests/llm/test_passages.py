@@ -284,3 +284,24 @@ def test_scratch_tables_are_compressed_with_zstd_and_the_session_is_left_as_it_w
     monkeypatch.setattr(frames, "materialize", noted)
     remove_repeated_passages(documents(spark, enumerate([prose(60, 0)] * 2)))
     assert codecs == {"zstd"} and spark.conf.get("spark.sql.parquet.compression.codec") == "snappy"
+
+
+def test_holders_are_ranked_without_their_words_and_those_that_meet_no_later_range_never_get_them(spark, monkeypatch):
+    words, other = made_up_words(80, "copied"), made_up_words(80, "quoted")
+    texts = [" ".join(part) for part in (words[:30], words[50:], words, words, other[:38], other[42:], other)]
+    ranked, tried, with_leader, trials = [], [], passages.with_leader, passages._trials
+
+    def noted_ranking(rows, *arguments):
+        ranked.extend(kind for _, kind in rows.dtypes)
+        return with_leader(rows, *arguments)
+
+    def noted_trials(wanted, holders, search):
+        tried.extend(row.doc_id for row in holders.collect())
+        return trials(wanted, holders, search)
+
+    monkeypatch.setattr(passages, "with_leader", noted_ranking)
+    monkeypatch.setattr(passages, "_trials", noted_trials)
+    rows = remove_repeated_passages(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.removed_words for row in rows] == [0, 0, 0, 80, 0, 0, 0]
+    assert ranked and "binary" not in ranked
+    assert 6 not in tried

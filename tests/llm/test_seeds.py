@@ -88,3 +88,12 @@ def test_hashes_that_differ_only_in_their_low_bits_are_ordered_too():
 def test_samples_for_hot_keys_stop_growing_with_the_cluster(spark):
     with setting(spark, "spark.sql.shuffle.partitions", "100000"):
         assert frames.SAMPLED_ROWS_PER_PARTITION * frames.sampled_partitions(spark) == 400_000
+
+
+def test_few_buckets_are_not_dealt_over_many_tasks(spark, monkeypatch):
+    table = spark.createDataFrame(hashed([prose(n % 7, 80) for n in range(200)])).coalesce(2)
+    tasks, store = [], seeds.store
+    monkeypatch.setattr(seeds, "store", lambda rows: tasks.append(rows.rdd.getNumPartitions()) or store(rows))
+    with setting(spark, "spark.sql.shuffle.partitions", "64"):
+        seeds.shared_runs(table, SEED_WORDS)
+    assert max(tasks) == spark.sparkContext.defaultParallelism
